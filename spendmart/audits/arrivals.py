@@ -11,7 +11,6 @@ from spendmart.functions.dates import month_start, seconds_between
 from spendmart.functions.money import total_or_zero
 from spendmart.operators.filters import filter_in_place
 from spendmart.sources.feeds import Feeds, stack_feeds
-from spendmart.sources.scratch import materialize
 
 
 def arrival_lags(spend: DataFrame, late_after_days: int = 7) -> DataFrame:
@@ -80,18 +79,19 @@ def outages(
     synced, day = F.col("synced_timestamp"), F.to_date("synced_timestamp").alias("day")
     syncs = stack_feeds(feeds).where(synced.isNotNull()).select("platform", synced, day)
     gap_seconds = seconds_between(F.col("gap_start"), F.col("gap_end"))
+    days_in_order = Window.partitionBy("platform").orderBy("day")
     gaps = (
         syncs.groupBy("platform", "day")
         .agg(F.min(synced).alias("gap_end"), F.max(synced).alias("last_sync"))
-        .withColumn("gap_start", F.lag("last_sync").over(Window.partitionBy("platform").orderBy("day")))
+        .withColumn("gap_start", F.lag("last_sync").over(days_in_order))
         .where(gap_seconds > longer_than.total_seconds())
         .select("platform", "gap_start", "gap_end")
     )
 
     catch_up_end = F.col("gap_end") + F.lit(catch_up)
     catch_up_days = F.sequence(F.to_date("gap_end"), F.to_date(catch_up_end))
-    # Stored, so that Spark sees how few they are and broadcasts them instead of shuffling the rows.
-    gap_days = materialize(gaps.withColumn("day", F.explode(catch_up_days)), "gaps")
+    # A feed has at most one gap per day of its history, however many rows it has.
+    gap_days = F.broadcast(gaps.withColumn("day", F.explode(catch_up_days)))
     return (
         syncs.join(gap_days, ["platform", "day"])
         .where((synced >= F.col("gap_end")) & (synced < catch_up_end))

@@ -107,6 +107,8 @@ def invoice_sample(star: StarSchema, per_stratum: int = 10) -> DataFrame:
     drawn = top_per_key(tickets, stratum, [F.asc("ticket"), F.asc("campaign_sk")], per_stratum)
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
-    return drawn.join(sizes, stratum).select(
-        "campaign_sk", "full_date", *stratum, "total_ad_cost", "stratum_rows", weight.alias("weight")
+    return (
+        drawn.join(sizes, stratum)
+        .select("campaign_sk", "full_date", *stratum, "total_ad_cost", "stratum_rows")
+        .withColumn("weight", weight)
     )

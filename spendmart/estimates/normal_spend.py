@@ -117,9 +117,9 @@ def _with_weekday_level(days: DataFrame, fallback: float) -> DataFrame:
         }
     )
     # With an even number of peers, or none, the campaign's overall level has the casting vote.
-    count = F.size("peers")
-    is_even = count.bitwiseAND(1) == 0
-    votes = F.when(is_even, F.array_append("peers", F.col("campaign_level"))).otherwise(F.col("peers"))
+    peers, count = F.col("peers"), F.size("peers")
+    is_odd = count.bitwiseAND(1) == 1
+    votes = F.when(is_odd, peers).otherwise(F.array_append(peers, F.col("campaign_level")))
     median = F.get(F.sort_array(votes), F.shiftright(count, 1))
     return gathered.withColumns({"weekday_level": median, "comparable_days": count})
 

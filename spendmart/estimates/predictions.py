@@ -17,7 +17,7 @@ from spendmart.functions.money import ratio
 from spendmart.models.dimensions import mark_holidays
 from spendmart.models.star import StarSchema
 
-# A campaign's spread starts from this typical log deviation, which weighs as much as this many days.
+# A campaign's spread starts from a typical log deviation, which counts as much as this many days.
 _PRIOR_SPREAD = 0.2
 _PRIOR_DAYS = 10
 # Turns a median absolute deviation into the standard deviation of a normal distribution.

@@ -7,14 +7,11 @@ from spendmart.models.sql import (
     AUDIT_COLUMNS,
     SCREENED_LINES,
     SPEND_MEASURES,
+    WITH_PODCASTS,
     over_models,
-    star_relations,
 )
 from spendmart.sources.feeds import STANDARD_FEEDS
 
-_WITH_PODCASTS = star_relations(
-    "wider_", "FROM raw_rows UNION ALL SELECT 'Podcast Ads', * FROM raw_podcast_ads"
-)
 _DESCRIPTIONS = ", ".join(f"('{spec.platform}', '{spec.description}')" for spec in STANDARD_FEEDS)
 
 
@@ -70,6 +67,7 @@ NAMING_ROWS = over_models("""
     ORDER BY synced_timestamp DESC NULLS LAST, raw_id DESC NULLS LAST, campaign_name DESC NULLS LAST
 """)
 UNLIMITED_DAILY_SPEND = over_models("SELECT * EXCLUDE (campaign_id) FROM daily")
+STORED_DAILY_SPEND = UNLIMITED_DAILY_SPEND
 COST_BY_PLATFORM_AND_DAY = over_models(
     "SELECT platform, ad_date, sum(ad_cost) AS total_ad_cost FROM spend GROUP BY ALL"
 )
@@ -113,7 +111,7 @@ ROWS_WITH_PLATFORM_KEY = over_models(
     SELECT platform, raw_id, ad_date, md5(nullif(platform, 'Podcast Ads')) AS platform_sk
     FROM wider_spend
     """,
-    _WITH_PODCASTS,
+    WITH_PODCASTS,
 )
 LINES_OF_UNKNOWN_PLATFORMS = over_models("""
     SELECT line_id, delivery_date, platform
@@ -124,7 +122,7 @@ ROWS_OUTSIDE_THE_DIMENSIONS = over_models(
     SELECT platform, raw_id, ad_date FROM wider_spend
     WHERE ad_date NOT IN (FROM wider_calendar) OR platform NOT IN (SELECT platform FROM platforms)
     """,
-    _WITH_PODCASTS,
+    WITH_PODCASTS,
 )
 
 CALENDAR_SPAN = over_models("""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.money import CHARGE_TYPE
 
-_DIGITS = r"^\d+\z"
+_DIGITS = r'^"?(\d+)"?\z'
 # The exponent is kept short because rescaling 1e-999999999 to cents would stall a task.
-_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
+_NUMBER = r'^"?([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?)"?\z'
 _TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::(?:[0-5]\d|60)(?:[.,]\d+)?)?"
 _TIME_ZONE = r"(?: ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?))?"
 _ISO_DATE = rf"^((?!0000)\d{{4}}-\d\d-\d\d)(?:[T ]{_TIME_OF_DAY}{_TIME_ZONE})?\z"
@@ -71,16 +71,18 @@ def json_text(payload: Column, key: str) -> Column:
 
 def json_integer(payload: Column, key: str) -> Column:
     """A whole number or a string of digits (``"007"`` is 7) that fits 64 bits."""
-    plain_digits = F.regexp_extract(json_text(payload, key), _DIGITS, 0).try_cast("bigint")
-    # In JSON form a string keeps its quotes, so only true numbers such as -5 or 1e3 pass this cast.
-    number = F.to_json(json_value(payload, key)).try_cast("decimal(38,18)")
+    token = F.to_json(json_value(payload, key))
+    plain_digits = F.regexp_extract(token, _DIGITS, 1).try_cast("bigint")
+    # A string keeps its quotes, so only true numbers such as -5 or 1e3 pass this cast.
+    number = token.try_cast("decimal(38,18)")
     signed_or_scientific = F.when(number % 1 == 0, number.try_cast("bigint"))
     return F.coalesce(plain_digits, signed_or_scientific)
 
 
 def json_money(payload: Column, key: str) -> Column:
     """A number, quoted or not, rounded to cents with halves away from zero; null if too large."""
-    return F.regexp_extract(json_text(payload, key), _NUMBER, 0).try_cast(CHARGE_TYPE)
+    token = F.to_json(json_value(payload, key))
+    return F.regexp_extract(token, _NUMBER, 1).try_cast(CHARGE_TYPE)
 
 
 def json_date(payload: Column, key: str) -> Column:

@@ -12,8 +12,6 @@ from spendmart.functions.payload import parse_payload_once
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec, platform_names, split_feeds
 from spendmart.sources.folders import INBOX_SCHEMA
 
-REJECTS_TABLE = "rejects"
-
 
 def screen_lines(
     lines: DataFrame, specs: Iterable[FeedSpec] = STANDARD_FEEDS, *, require_id: bool = False

@@ -102,14 +102,14 @@ def date_dimension(
 def mark_holidays(days: DataFrame, holidays: DataFrame, area: str = NATIONAL_AREA) -> DataFrame:
     """Set ``is_holiday`` and ``holiday_name`` on calendar days, from one area's holidays.
 
-    A date that is listed several times stays one row, under the first of its names.
+    The list is reduced to one row per date, under the first of its names, and then broadcast.
     """
     listed = (
         holidays.where(F.col("area") == area)
         .groupBy("holiday_date")
         .agg(F.min("holiday_name").alias("holiday_name"))
     )
-    marked = days.join(listed, F.col("full_date") == F.col("holiday_date"), "left")
+    marked = days.join(F.broadcast(listed), F.col("full_date") == F.col("holiday_date"), "left")
     return marked.select(
         *(column for column in days.columns if column != "is_holiday"),
         F.col("holiday_date").isNotNull().alias("is_holiday"),

@@ -118,6 +118,10 @@ def over_models(query: str, *more_relations: str) -> str:
     return f"WITH {','.join(relations)}\nSELECT * FROM ({query})"
 
 
+WITH_PODCASTS = star_relations(
+    "wider_", "FROM raw_rows UNION ALL SELECT 'Podcast Ads', * FROM raw_podcast_ads"
+)
+
 SCREENED_LINES = rf"""
 timed_lines AS (
     SELECT *,

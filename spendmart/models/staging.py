@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from spendmart.functions.payload import (
     json_date,
@@ -17,7 +16,7 @@ from spendmart.functions.payload import (
     json_value,
     parse_payload_once,
 )
-from spendmart.sources.feeds import Feeds, FeedSpec
+from spendmart.sources.feeds import Feeds, FeedSpec, has_parsed_payload
 
 STAGED_COLUMNS = (
     "raw_id",
@@ -32,7 +31,7 @@ STAGED_COLUMNS = (
 
 def with_parsed_payload(raw: DataFrame) -> DataFrame:
     """Add ``payload``, the Variant form of ``raw_payload``, which may be text or parsed already."""
-    if isinstance(raw.schema["raw_payload"].dataType, VariantType):
+    if has_parsed_payload(raw):
         return raw.withColumn("payload", F.col("raw_payload"))
     return raw.withColumn("payload", parse_payload_once(F.col("raw_payload")))
 

@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.sources.scratch import materialize
+
 
 def not_in(rows: DataFrame, column: str, other: DataFrame) -> DataFrame:
     """The rows whose ``column`` is not in the column of the same name in ``other``."""
@@ -26,8 +28,9 @@ def any_not_in(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     looked_up, is_missing = rows, F.lit(False)
     for column, other in others.items():
         match = f"_match_{column}"
-        keys = other.select(F.col(column).alias(match))
-        looked_up = looked_up.join(keys.distinct(), F.col(column) == F.col(match), "left")
+        # Stored keys have a known size: few are broadcast, and with many a hot key gets split.
+        keys = materialize(other.select(F.col(column).alias(match)).distinct(), "keys")
+        looked_up = looked_up.join(keys, F.col(column) == F.col(match), "left")
 
         # True or false, and null for an empty relation.
         holds_null = keys.agg(F.bool_or(F.col(match).isNull())).scalar()

@@ -49,7 +49,9 @@ def similar_pairs(
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     texts = rows.where(F.length(text) >= 3).select(
-        F.xxhash64(text).alias("id"), trigrams(F.col(text)).alias("grams"), F.struct("*").alias("row")
+        F.xxhash64(text).alias("id"),
+        trigrams(F.col(text)).alias("grams"),
+        F.struct("*").alias("row"),
     )
     texts = materialize(texts, "texts")
     members = materialize(_bucket_members(texts, threshold, banding), "buckets")

@@ -42,7 +42,8 @@ def upsert_campaigns(new_rows: Feeds, target: Warehouse, as_of: datetime | None
         if TRACKED_CAMPAIGNS.name in release.tables:
             TRACKED_CAMPAIGNS.merge(release, seen, lambda old, new: _updated(old, new, as_of))
         else:
-            TRACKED_CAMPAIGNS.replace(release, _as_stored(seen.withColumns(audit_timestamps(as_of))))
+            stamped = seen.withColumns(audit_timestamps(as_of))
+            TRACKED_CAMPAIGNS.replace(release, _as_stored(stamped))
 
 
 def read_campaigns(target: Warehouse) -> DataFrame:
@@ -51,8 +52,9 @@ def read_campaigns(target: Warehouse) -> DataFrame:
 
 
 def _updated(stored: DataFrame, seen: DataFrame, as_of: datetime) -> DataFrame:
-    known = stored.select("campaign_sk", "platform", sighting().alias("known"), CREATED_AT, UPDATED_AT)
-    both = known.join(seen, ["campaign_sk", "platform"], "full")
+    keys = ["campaign_sk", "platform"]
+    known = stored.select(*keys, sighting().alias("known"), CREATED_AT, UPDATED_AT)
+    both = known.join(seen, keys, "full")
     now = time_literal(as_of)
     keeps_name = F.col("known.campaign_name").eqNullSafe(F.col("sighting.campaign_name"))
     stamped = both.withColumn("sighting", F.greatest("known", "sighting")).withColumns(

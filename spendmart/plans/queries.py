@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.dates import UPDATED_AT
 from spendmart.functions.keys import surrogate_key
-from spendmart.models.deliveries import REJECTS_TABLE, accepted, as_feeds, screen_lines
+from spendmart.models.deliveries import accepted, as_feeds, screen_lines
 from spendmart.models.fact import FACT_KEYS, FACT_MEASURES
 from spendmart.models.staging import stage_feed
 from spendmart.models.star import derive_star
@@ -90,10 +90,9 @@ def land_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for spec in STANDARD_FEEDS
     }
-    rejects = release.read(REJECTS_TABLE).select(
-        F.lit(REJECTS_TABLE).alias("destination"), "id", "reason"
-    )
-    return tagged_union(landed, "destination").unionByName(rejects, allowMissingColumns=True)
+    rejects = raw_tables.REJECTS.name
+    set_aside = release.read(rejects).select(F.lit(rejects).alias("destination"), "id", "reason")
+    return tagged_union(landed, "destination").unionByName(set_aside, allowMissingColumns=True)
 
 
 def dedupe_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.models.deliveries import (
-    REJECTS_TABLE,
-    accepted,
-    as_feeds,
-    latest_lines,
-    rejected,
-    screen_lines,
-)
+from spendmart.models.deliveries import accepted, as_feeds, latest_lines, rejected, screen_lines
 from spendmart.session import run_concurrently
-from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec
+from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec, has_parsed_payload
 from spendmart.sources.folders import RAW_SCHEMA
 from spendmart.sources.monthly import MonthlyTable
 from spendmart.sources.scratch import materialize
 from spendmart.sources.warehouse import Release, Warehouse
 
+REJECTS = MonthlyTable("rejects", keys=("line_id", "delivery_date"), month_of="delivery_date")
+
 
 def land_lines(
     lines: DataFrame, target: Warehouse, specs: Sequence[FeedSpec] = STANDARD_FEEDS
@@ -33,7 +28,7 @@ def land_lines(
     screened = screen_lines(lines, specs)
     feeds = as_feeds(accepted(screened), specs, parsed=True)
     tables = {spec.raw_table: raw for spec, raw in feeds.items()}
-    return target.publish({**tables, REJECTS_TABLE: rejected(screened)})
+    return target.publish({**tables, REJECTS.name: rejected(screened)})
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
@@ -42,6 +37,9 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     Versions are reduced before the shuffle, so an id that comes a billion times is harmless. Rows
     without an id all stay, and skip the shuffle.
     """
+    if has_parsed_payload(raw):
+        as_text = latest_versions(raw.withColumn("raw_payload", F.to_json("raw_payload")))
+        return as_text.withColumn("raw_payload", F.parse_json("raw_payload"))
     latest = (
         raw.where(F.isnotnull("id"))
         .groupBy("id")
@@ -61,19 +59,15 @@ def compact_feeds(feeds: Feeds, target: Warehouse) -> Release:
 
 
 def store_feeds(feeds: Feeds, target: Warehouse) -> None:
-    """Copy raw feeds into a warehouse by sync month, ready for :func:`upsert_lines`."""
-
-    def store(spec: FeedSpec) -> None:
-        _raw_table(spec).replace(release, feeds[spec].withColumn("action", F.lit("kept")))
-
+    """Copy raw feeds into a warehouse by sync month, the layout in which upserts are cheap."""
     with target.next_release() as release:
-        run_concurrently(target.spark, store, feeds)
+        run_concurrently(target.spark, lambda spec: _store_feed(release, spec, feeds[spec]), feeds)
 
 
 def upsert_lines(
     lines: DataFrame, target: Warehouse, specs: Sequence[FeedSpec] = STANDARD_FEEDS
 ) -> None:
-    """Merge delivered lines into the stored feeds, and set the unusable ones aside with a reason.
+    """Merge delivered lines into the stored feeds, and add the unusable ones to the rejects.
 
     A new id is inserted. A line that is later than all stored rows of its id replaces them, and
     any other is a stale replay, so merging the same lines again changes no row. The ``action``
@@ -88,35 +82,55 @@ def merge_lines(
 ) -> tuple[Feeds, Feeds]:
     """The work of :func:`upsert_lines` within a release. Returns the rows removed and added."""
     screened = screen_lines(lines, specs, require_id=True)
-    release.write(REJECTS_TABLE, rejected(screened))
+    _add_rejects(release, rejected(screened))
     offers = as_feeds(materialize(latest_lines(accepted(screened)), "lines"), specs)
     merged = run_concurrently(
-        release.spark, lambda spec: _merge_feed(release, _raw_table(spec), offers[spec]), specs
+        release.spark, lambda spec: _merge_feed(release, spec, offers[spec]), specs
     )
     removed, added = zip(*merged)
     return dict(zip(specs, removed)), dict(zip(specs, added))
 
 
+def _add_rejects(release: Release, lines: DataFrame) -> None:
+    if REJECTS.name in release.tables:
+        lines = lines.join(release.read(REJECTS.name), list(REJECTS.keys), "left_anti")
+    REJECTS.append(release, lines)
+
+
+def _store_feed(release: Release, spec: FeedSpec, raw: DataFrame) -> None:
+    _raw_table(spec).replace(release, raw.select(*RAW_SCHEMA.names, F.lit("kept").alias("action")))
+
+
 def _merge_feed(
-    release: Release, table: MonthlyTable, offered: DataFrame
+    release: Release, spec: FeedSpec, offered: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Apply one row per id to a raw table, rewriting only the months that lose a row."""
-    stored_times = (
-        release.read(table.name)
-        .join(offered, "id", "left_semi")
-        .groupBy("id")
-        .agg(F.max("synced_timestamp").alias("stored_time"), F.lit("updated").alias("action"))
-    )
-    is_newer = F.isnull("stored_time") | (F.col("synced_timestamp") > F.col("stored_time"))
-    winners = offered.join(stored_times, "id", "left").where(is_newer).drop("stored_time")
-    added = materialize(winners.fillna({"action": "inserted"}), "upserts")
+    table = _raw_table(spec)
+    # A table that was landed or compacted gets the layout for upserts on its first one.
+    if "action" not in release.read(table.name).columns:
+        _store_feed(release, spec, release.read(table.name))
+    added = materialize(_newer_rows(offered, release.read(table.name)), "upserts")
 
     months = table.months_holding(release, added)
     affected = release.read(table.name, months)
-    survivors = affected.join(added, "id", "left_anti")
-    table.replace(release, survivors.unionByName(added), months)
+    table.replace(release, affected.join(added, "id", "left_anti").unionByName(added), months)
     return affected.join(added, "id", "left_semi"), added
 
 
+def _newer_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered rows that are no stale replays, in the form of the stored ones."""
+    if has_parsed_payload(stored):
+        offered = offered.withColumn("raw_payload", F.parse_json("raw_payload"))
+    # Spark moves this join below the aggregation if the offer is small enough to broadcast.
+    stored_times = (
+        stored.groupBy("id")
+        .agg(F.max("synced_timestamp").alias("stored_time"), F.lit("updated").alias("action"))
+        .join(offered, "id", "left_semi")
+    )
+    is_newer = F.isnull("stored_time") | (F.col("synced_timestamp") > F.col("stored_time"))
+    newer = offered.join(stored_times, "id", "left").where(is_newer)
+    return newer.drop("stored_time").fillna({"action": "inserted"})
+
+
 def _raw_table(spec: FeedSpec) -> MonthlyTable:
     return MonthlyTable(spec.raw_table, keys=("id",), month_of="synced_timestamp")

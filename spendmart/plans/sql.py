@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from spendmart.models.sql import SCREENED_LINES, over_models, star_relations
+from spendmart.models.sql import SCREENED_LINES, WITH_PODCASTS, over_models, star_relations
 
 _UPSERTED_ROWS = """
 applied AS (
@@ -54,7 +54,7 @@ ONBOARD_NEW_FEED = over_models(
         total_ad_cost, number_of_records
     FROM wider_fact JOIN wider_campaigns USING (campaign_sk, platform)
     """,
-    star_relations("wider_", "FROM raw_rows UNION ALL SELECT 'Podcast Ads', * FROM raw_podcast_ads"),
+    WITH_PODCASTS,
 )
 
 WRITE_KEYED_LAYOUT = over_models("""

@@ -76,22 +76,25 @@ def spikes(
         .orderBy(F.unix_date("full_date"))
         .rangeBetween(-look_back_days, -1)
     )
-    history = F.col("history")
+    # Whole cents are as exact as decimals, and several times cheaper to collect and sort.
+    cents, history = F.col("cents"), F.col("history")
     middle_two = F.get(history, F.shiftright(n - 1, 1)) + F.get(history, F.shiftright(n, 1))
-    median = F.col("median")
+    median = middle_two / 200
     return (
         star.campaign_days()
         .where(F.col("has_id") & cost.isNotNull())
-        .withColumn("history", F.sort_array(F.collect_list(cost).over(days_before)))
+        .withColumn("cents", (cost * 100).cast("bigint"))
+        .withColumn("history", F.collect_list(cents).over(days_before))
         .withColumn("history_days", F.size(history))
-        .withColumn("median", middle_two / 2)
-        .where((n >= min_history_days) & (cost > median * factor) & (median > 0))
+        .where((n >= min_history_days) & (cents > F.array_min(history) * factor))
+        .withColumn("history", F.sort_array(history))
+        .where((cents * 2 > middle_two * factor) & (middle_two > 0))
         .select(
             "campaign_sk",
             "full_date",
             cost,
             n,
-            median.cast("double").alias("median_cost"),
+            median.alias("median_cost"),
             ratio(cost, median).alias("ratio"),
         )
     )

@@ -56,8 +56,10 @@ def spend_by_period(star: StarSchema, grains: Sequence[str] = GRAINS) -> DataFra
         start = F.col("full_date") if grain == "day" else F.trunc("full_date", grain)
         return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
 
+    # With a campaign's days together, the distinct counts of all grains share this one shuffle.
     return (
         star.campaign_days()
+        .repartition("campaign_sk")
         .select("*", F.inline(F.array(*map(period, grains))))
         .groupBy("grain", "period_start")
         .agg(*rolled_up_measures(), F.count_distinct("campaign_sk").alias("n_campaigns"))

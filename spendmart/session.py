@@ -23,7 +23,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached batch shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # JSON compresses so well that one megabyte of a feed is worth a task of its own.
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    # The check suite alone has more distinct stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -35,7 +35,7 @@ def load_star(spark: SparkSession, data_dir: str, *, with_names: bool = False) -
 
 
 def load_spend_and_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StarSchema]:
-    """The spend rows and their star schema, for queries that read both. Payloads are parsed once."""
+    """The spend rows and their star schema from one parse, for queries that read both."""
     spend = materialize(load_spend(spark, data_dir), "spend")
     return spend, derive_star(spend, STANDARD_FEEDS, SNAPSHOT_TIME, with_names=False)
 

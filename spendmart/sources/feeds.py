@@ -13,9 +13,10 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from spendmart.operators.unions import tagged_union
-from spendmart.sources.folders import RAW_SCHEMA, read_raw
+from spendmart.sources.folders import PARSED_RAW_SCHEMA, RAW_SCHEMA, read_table
 from spendmart.sources.warehouse import Warehouse
 
 
@@ -111,7 +112,8 @@ def read_feeds(
     parsed: bool = False,
 ) -> Feeds:
     """Read raw feeds from a folder of Parquet tables. Set ``parsed`` if payloads are Variants."""
-    return {spec: read_raw(spark, folder, spec.raw_table, parsed=parsed) for spec in specs}
+    schema = PARSED_RAW_SCHEMA if parsed else RAW_SCHEMA
+    return {spec: read_table(spark, folder, spec.raw_table, schema) for spec in specs}
 
 
 def read_catalog_feeds(
@@ -127,6 +129,11 @@ def read_stored_feeds(warehouse: Warehouse, specs: Iterable[FeedSpec] = STANDARD
     return {spec: release.read(spec.raw_table) for spec in specs}
 
 
+def has_parsed_payload(raw: DataFrame) -> bool:
+    """Whether a raw table holds its payloads as Variants, not as JSON text."""
+    return isinstance(raw.schema["raw_payload"].dataType, VariantType)
+
+
 def filter_feeds(feeds: Feeds, condition: Column) -> Feeds:
     """Keep the raw rows that meet a condition, such as a range of sync times, in every feed."""
     return {spec: raw.where(condition) for spec, raw in feeds.items()}

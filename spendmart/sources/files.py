@@ -22,12 +22,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
-def file_size(spark: SparkSession, location: str) -> int | None:
-    """The size of a single file in bytes; None for anything else, such as a folder."""
-    file_system, path = _locate(spark, location)
-    return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else None
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, path = _locate(spark, location)

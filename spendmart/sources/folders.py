@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from spendmart.sources.files import file_size
-
 
 def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
@@ -36,10 +34,6 @@ HOLIDAY_SCHEMA = _schema(
 
 INBOX_TABLE = "sync_inbox"
 
-# Spark gives a file below the first size to one task. The second keeps a JSON parser busy.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_PARSE_TASK_BYTES = 512 * 1024
-
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies within an input folder."""
@@ -51,19 +45,6 @@ def read_table(spark: SparkSession, folder: str, table: str, schema: T.StructTyp
     return spark.read.schema(schema).parquet(table_path(folder, table))
 
 
-def read_raw(spark: SparkSession, folder: str, table: str, *, parsed: bool = False) -> DataFrame:
-    """Read a table of JSON payloads. Set ``parsed`` if they are stored as Variants, not as text.
-
-    JSON compresses so well that a file too small to be split still takes seconds to parse, so its
-    rows are dealt out to a few tasks. Larger tables are never shuffled.
-    """
-    raw = read_table(spark, folder, table, PARSED_RAW_SCHEMA if parsed else RAW_SCHEMA)
-    size = file_size(spark, table_path(folder, table))
-    if size and 2 * _PARSE_TASK_BYTES <= size < _SMALLEST_SPLIT_BYTES:
-        return raw.repartition(size // _PARSE_TASK_BYTES)
-    return raw
-
-
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the sync service has delivered and nobody has landed yet."""
     return read_table(spark, folder, INBOX_TABLE, INBOX_SCHEMA)
@@ -71,7 +52,7 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed of revenue credited to campaigns."""
-    return read_raw(spark, folder, "raw_revenue")
+    return read_table(spark, folder, "raw_revenue", RAW_SCHEMA)
 
 
 def read_holidays(spark: SparkSession, folder: str) -> DataFrame:

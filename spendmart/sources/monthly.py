@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -65,8 +64,3 @@ class MonthlyTable:
             located = release.read(self.name).join(changes, list(self.keys), "left_semi")
         months = located.select(stored_month(self.month_of)).distinct()
         return {month for (month,) in months.collect()}
-
-    def months_between(self, release: Release, first: date, last: date) -> set[str]:
-        """The stored months that overlap a range of dates."""
-        low, high = first.isoformat()[:7], last.isoformat()[:7]
-        return {month for month in release.tables[self.name]["months"] if low <= month <= high}

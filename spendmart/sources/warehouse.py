@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,12 +34,24 @@ from spendmart.sources.scratch import scratch_folder
 ENVIRONMENTS = ("development", "production")
 
 _MONTH_COLUMN = "stored_month"
-_NO_MONTH = "none"
+# In place of a month: the rows without a date, and a folder that is not divided by month.
+_NO_MONTH, _ANY_MONTH = "none", "any"
 
 
 def stored_month(moment: str) -> Column:
     """The month under which a row is stored, as ``yyyy-MM``, from a date or time column."""
-    return F.coalesce(F.substring(F.col(moment).cast("date").cast("string"), 1, 7), F.lit(_NO_MONTH))
+    return F.coalesce(F.substring(F.to_date(moment).cast("string"), 1, 7), F.lit(_NO_MONTH))
+
+
+def months_between(first: date, last: date) -> set[str]:
+    """The stored months that overlap a range of dates."""
+    days = (first + timedelta(offset) for offset in range((last - first).days + 1))
+    return {day.isoformat()[:7] for day in days}
+
+
+def _may_hold(month: str, wanted: Collection[str] | None) -> bool:
+    """Whether the folders listed under ``month`` can hold rows of the wanted months."""
+    return wanted is None or month in wanted or (month == _ANY_MONTH and len(wanted) > 0)
 
 
 @dataclass
@@ -54,7 +67,7 @@ class Release:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or only the given months of one that is stored by month."""
+        """Read a table, or only those of its folders that can hold rows of the given months."""
         if table not in self.tables:
             raise LookupError(f"{self.root} has no table {table}")
         schema = StructType.fromJson(self.tables[table]["schema"])
@@ -68,7 +81,7 @@ class Release:
         return [
             f"{self.root}/{folder}"
             for month, folders in self.tables[table]["months"].items()
-            if months is None or month in months
+            if _may_hold(month, months)
             for folder in folders
         ]
 
@@ -76,7 +89,7 @@ class Release:
         """Store ``rows`` as the whole contents of a table."""
         folder = self.new_folder(table)
         rows.write.parquet(f"{self.root}/{folder}")
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "months": {_NO_MONTH: [folder]}}
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "months": {_ANY_MONTH: [folder]}}
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Store several tables, with their jobs running side by side."""
@@ -87,18 +100,17 @@ class Release:
     ) -> None:
         """Store ``rows`` by the month of a column, in place of some months or of the whole table.
 
-        Months outside ``replacing`` keep their files, so an empty collection appends. Rebalancing
-        splits a crowded month over many tasks and gives a thin month a single file.
+        ``rows`` take the place of exactly what ``read(table, replacing)`` returns. Other months
+        keep their files, so an empty collection appends. Rebalancing splits a crowded month over
+        many tasks and gives a thin month a single file.
         """
         folder = self.new_folder(table)
         by_month = rows.withColumn(_MONTH_COLUMN, stored_month(month_of))
         writer = by_month.hint("rebalance", _MONTH_COLUMN).write.partitionBy(_MONTH_COLUMN)
         writer.parquet(f"{self.root}/{folder}")
 
-        months = {}
-        if replacing is not None and table in self.tables:
-            before = self.tables[table]["months"]
-            months = {month: list(before[month]) for month in before if month not in replacing}
+        before = self.tables[table]["months"] if table in self.tables else {}
+        months = {month: list(before[month]) for month in before if not _may_hold(month, replacing)}
         for name in files.list_names(self.spark, f"{self.root}/{folder}"):
             column, _, month = name.partition("=")
             if column == _MONTH_COLUMN:

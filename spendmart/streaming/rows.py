@@ -44,16 +44,19 @@ def append_first_deliveries(
     """
 
     def fingerprinted(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-        identity = F.array(F.lit(spec.platform), *(F.col(c).cast("string") for c in RAW_SCHEMA.names))
-        return raw.withColumn("fingerprint", F.unhex(F.sha2(F.to_json(identity), 256)))
+        texts = [raw[column].cast("string") for column in RAW_SCHEMA.names]
+        identity = F.to_json(F.array(F.lit(spec.platform), *texts))
+        return raw.withColumn("fingerprint", F.unhex(F.sha2(identity, 256)))
 
     def append_unseen(release: Release, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as unseen:
+        with cached(batch.distinct()) as rows:
             if FIRST_DELIVERIES.name in release.tables:
-                months = FIRST_DELIVERIES.months_holding(release, unseen)
-                seen = release.read(FIRST_DELIVERIES.name, months)
-                unseen = unseen.join(seen, "fingerprint", "left_anti").select(*batch.columns)
-            FIRST_DELIVERIES.append(release, unseen)
+                months = FIRST_DELIVERIES.months_holding(release, rows)
+                stored = release.read(FIRST_DELIVERIES.name, months)
+                # This way round, a small batch is broadcast and the stored rows are not shuffled.
+                repeats = stored.join(rows, "fingerprint", "left_semi")
+                rows = rows.join(repeats, "fingerprint", "left_anti")
+            FIRST_DELIVERIES.append(release, rows.select(*batch.columns))
 
     marked = {spec: fingerprinted(raw, spec) for spec, raw in feeds.items()}
     spend = spend_rows(marked, keep=["fingerprint"])

@@ -1,9 +1,11 @@
-"""Compare Spark results with DuckDB's, or with each other, as bags of rows."""
+"""Compare Spark results with DuckDB's or with each other, and look at their plans."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,20 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
             assert _close(got, want), f"{row}: {got} is not {want}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of every operator."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join may pair every row with every other, and no row may pass through Python."""
+    plan = plan_of(rows)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
+        assert operator not in plan
+
+
 def _close(got: float | None, want: float | None) -> bool:
     if got is None or want is None:
         return got is want
