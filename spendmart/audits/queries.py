@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmart.audits import arrivals, contents, ledger, payloads
+from spendmart.audits import arrivals, contents, irregularities, ledger, payloads
 from spendmart.snapshot import load_spend, load_spend_and_star, load_star
 from spendmart.sources.feeds import read_feeds
 from spendmart.sources.warehouse import Warehouse
@@ -65,3 +65,18 @@ def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     spend, star = load_spend_and_star(spark, data_dir)
     release = ledger.publish_reconciliation(spend, star, Warehouse.temporary(spark))
     return release.read(ledger.RECONCILIATION_TABLE)
+
+
+def conflicting_row_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated row ids whose rows disagree on campaign, name, cost or date."""
+    return irregularities.conflicting_versions(read_feeds(spark, data_dir))
+
+
+def credit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each negative cost, with the charge that it reverses if there is one."""
+    return irregularities.match_credits(load_spend(spark, data_dir))
+
+
+def skipped_spend_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which running campaigns have no spend row, as a sign of partly lost loads."""
+    return irregularities.skipped_days(load_star(spark, data_dir))

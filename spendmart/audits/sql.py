@@ -164,3 +164,40 @@ SPEND_RECONCILIATION = over_models("""
     FROM platforms LEFT JOIN placed USING (platform)
     GROUP BY platform
 """)
+
+CONFLICTING_ROW_VERSIONS = over_models("""
+    SELECT platform, raw_id, count(*) AS n_rows,
+        concat_ws(',',
+            if(count(DISTINCT [campaign_id]) > 1, 'campaign_id', NULL),
+            if(count(DISTINCT [campaign_name]) > 1, 'campaign_name', NULL),
+            if(count(DISTINCT [ad_cost]) > 1, 'ad_cost', NULL),
+            if(count(DISTINCT [ad_date]) > 1, 'ad_date', NULL)
+        ) AS disputed_fields,
+        min(ad_cost) AS lowest_cost, max(ad_cost) AS highest_cost, sum(ad_cost) AS summed_cost
+    FROM spend WHERE raw_id IS NOT NULL
+    GROUP BY platform, raw_id HAVING disputed_fields <> ''
+""")
+
+CREDIT_MATCHES = over_models("""
+    WITH credits AS (
+        SELECT campaign_sk, ad_date AS credit_date, -ad_cost AS amount, count(*) AS n_credits
+        FROM spend WHERE ad_cost < 0 AND campaign_id IS NOT NULL AND ad_date IS NOT NULL
+        GROUP BY ALL
+    )
+    SELECT credits.*, max(ad_date) AS charge_date, credit_date - charge_date AS days_to_credit
+    FROM credits LEFT JOIN spend
+        ON spend.campaign_sk = credits.campaign_sk AND ad_cost = amount AND ad_date <= credit_date
+    GROUP BY credits.campaign_sk, credit_date, amount, n_credits
+""")
+
+SKIPPED_SPEND_DAYS = over_models("""
+    SELECT eve.platform, eve.full_date + 1 AS full_date, count(*) AS running_campaigns,
+        count(*) - count(day.full_date) AS skipped_campaigns,
+        skipped_campaigns / running_campaigns AS skipped_share
+    FROM fact AS eve
+    JOIN fact AS morrow
+        ON morrow.campaign_sk = eve.campaign_sk AND morrow.full_date = eve.full_date + 2
+    LEFT JOIN fact AS day ON day.campaign_sk = eve.campaign_sk AND day.full_date = eve.full_date + 1
+    WHERE eve.campaign_id IS NOT NULL
+    GROUP BY eve.platform, eve.full_date HAVING skipped_campaigns > 0
+""")

@@ -24,6 +24,7 @@ from spendmart.quality.checks import PASS
 from spendmart.quality.quarantine import quarantine_feeds
 from spendmart.quality.report import QualityReport
 from spendmart.quality.suite import check_target
+from spendmart.reports import periods, rankings, timelines, totals
 from spendmart.session import create_session
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec, read_feeds, read_stored_feeds
 from spendmart.sources.folders import read_inbox
@@ -31,12 +32,27 @@ from spendmart.sources.warehouse import ENVIRONMENTS, Warehouse
 from spendmart.streaming import rows, summaries
 from spendmart.streaming.runner import stream_feeds
 
+_REPORTS = {
+    "spend_by_campaign": totals.spend_by_campaign,
+    "spend_by_platform": totals.spend_by_platform,
+    "spend_by_period": totals.spend_by_period,
+    "spend_seasonality": totals.spend_seasonality,
+    "spend_drilldown": totals.spend_drilldown,
+    "spend_growth": periods.spend_growth,
+    "spend_change_bridge": periods.spend_change_bridge,
+    "top_campaigns_by_month": rankings.top_campaigns_by_month,
+    "spend_concentration": rankings.spend_concentration,
+    "campaign_cohorts": rankings.launch_cohorts,
+    "campaign_rolling_spend": timelines.rolling_spend,
+    "campaign_flights": timelines.flights,
+    "spend_spikes": timelines.spikes,
+}
 _FEED_STREAMS = {
-    "daily-spend": summaries.track_daily_spend,
+    "daily_spend": summaries.track_daily_spend,
     "campaigns": summaries.track_campaigns,
     "defects": summaries.monitor_defects,
-    "sync-runs": summaries.track_sync_runs,
-    "first-deliveries": rows.append_first_deliveries,
+    "sync_runs": summaries.track_sync_runs,
+    "first_deliveries": rows.append_first_deliveries,
 }
 
 
@@ -55,6 +71,10 @@ class _Run:
     def target(self) -> Warehouse:
         return Warehouse.for_environment(self.spark, self.args.warehouse, self.args.target)
 
+    @property
+    def star(self) -> StarSchema:
+        return StarSchema.read(self.target.current())
+
     @property
     def feeds(self) -> Feeds:
         stored = Warehouse(self.spark, self.args.source)
@@ -68,6 +88,18 @@ def _land(run: _Run) -> None:
     raw_tables.land_lines(read_inbox(run.spark, run.args.source), run.target, run.specs)
 
 
+def _upsert(run: _Run) -> None:
+    """Merge the delivered lines into the raw tables, and into daily spend if that is stored."""
+    keeps_totals = daily_spend.DAILY_SPEND.name in run.target.current().tables
+    job = daily_spend.apply_corrections if keeps_totals else raw_tables.upsert_lines
+    job(read_inbox(run.spark, run.args.source), run.target, run.specs)
+
+
+def _compact(run: _Run) -> None:
+    """Store the feeds reduced to the latest version of each row id."""
+    raw_tables.compact_feeds(run.feeds, run.target)
+
+
 def _quarantine(run: _Run) -> None:
     """Split the feeds into clean raw tables and a quarantine."""
     as_of = run.args.as_of
@@ -108,14 +140,24 @@ def _stream(run: _Run) -> None:
     _FEED_STREAMS[run.args.job](arriving, run.target, run.args.every).awaitTermination()
 
 
+def _report(run: _Run) -> None:
+    """Store a report over the published star schema as a table beside it."""
+    run.target.publish({run.args.name: _REPORTS[run.args.name](run.star)})
+
+
+def _views(run: _Run) -> None:
+    """Point the views of a catalog database at the current tables."""
+    run.target.register_views(run.args.database)
+
+
 def _cluster(run: _Run) -> None:
     """Rewrite the published star schema for fast lookups by its keys."""
-    publish_for_lookups(StarSchema.read(run.target.current()), run.target)
+    publish_for_lookups(run.star, run.target)
 
 
 def _export(run: _Run) -> None:
     """Export the published star schema as monthly CSV folders, and print where."""
-    print(export_extract(StarSchema.read(run.target.current()), run.target))
+    print(export_extract(run.star, run.target))
 
 
 def _unused(run: _Run) -> None:
@@ -168,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("land", _land, sourced)
+    add("upsert", _upsert, sourced)
+    add("compact", _compact, sourced)
     add("quarantine", _quarantine, timed)
     build = add("build", _build, building)
     build.add_argument("--strict", action="store_true", help="stop on the first unreadable value")
@@ -180,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, sourced)
     stream.add_argument("job", choices=_FEED_STREAMS)
     stream.add_argument("--every", help="such as '5 minutes' (default: stop when caught up)")
+    add("report", _report, targeted).add_argument("name", choices=_REPORTS)
+    add("views", _views, targeted).add_argument("database")
     add("cluster", _cluster, targeted)
     add("export", _export, targeted)
     add("unused", _unused, targeted)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendmart.estimates.inputs import identified_days, is_valid_cost, valid_days
 from spendmart.estimates.normal_spend import with_normal_cost
+from spendmart.functions.dates import date_literal
 from spendmart.functions.money import ratio
 from spendmart.models.dimensions import mark_holidays
 from spendmart.models.star import StarSchema
@@ -33,7 +34,7 @@ def forecast_spend(
     ``start``; ``baseline_cost`` is their mean. Spend from ``start`` on is never learned from. Where
     it is already known, it is shown as ``actual_cost``.
     """
-    first_day = F.lit(start.isoformat()).cast("date")
+    first_day = date_literal(start)
     valid = valid_days(star)
     past = valid.where(F.col("full_date") < first_day)
     future = (

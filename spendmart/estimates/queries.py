@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.estimates import lines, predictions, sketches
+from spendmart.estimates.accruals import pending_spend
 from spendmart.estimates.seasons import seasonal_indexes
 from spendmart.estimates.segments import segment_campaigns
 from spendmart.reports.queries import campaign_roi
-from spendmart.snapshot import load_spend, load_star, stored
+from spendmart.snapshot import SNAPSHOT_TIME, load_spend, load_star, stored
 from spendmart.sources.folders import read_holidays
 
 
@@ -64,3 +65,8 @@ def impute_missing_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each campaign-day is, given weekday, season and holidays."""
     return predictions.anomaly_scores(load_star(spark, data_dir), read_holidays(spark, data_dir))
+
+
+def pending_spend_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each platform's last four weeks will have cost once their late rows have synced."""
+    return pending_spend(load_spend(spark, data_dir), SNAPSHOT_TIME.date())

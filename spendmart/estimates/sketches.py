@@ -62,22 +62,28 @@ def cost_quantiles(star: StarSchema, rank_error: float = 0.0005) -> DataFrame:
     )
 
 
-def heavy_campaigns(spend: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+def heavy_campaigns(
+    spend: DataFrame, share: float = 0.01, error: float = 0.001, tasks_per_merge: int = 500
+) -> DataFrame:
     """The campaigns that hold at least ``share`` of their platform's spend rows.
 
     A frequent-items sketch keeps a fixed number of counters per platform. For any input order an
     estimate is off by less than ``error`` of the platform's rows, so every campaign at ``share``
-    is reported and none below ``share - 2 * error``.
+    is reported and none below ``share - 2 * error``. The tasks' sketches are merged in two steps,
+    because one task could not take in hundreds of thousands of them.
     """
-    most_reported = math.ceil(1 / (share - 2 * error))
-    counters = math.ceil(4 / error)
-    frequent = F.call_function(
-        "approx_top_k", F.col("campaign_sk"), F.lit(most_reported), F.lit(counters)
-    )
+    most_reported = F.lit(math.ceil(1 / (share - 2 * error)))
+    counters = F.lit(math.ceil(4 / error))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("campaign_sk"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        spend.groupBy("platform")
-        .agg(F.count("*").alias("platform_rows"), frequent.alias("frequent"))
-        .select("*", F.inline("frequent").alias("campaign_sk", "estimated_rows"))
+        spend.withColumn("task_group", F.floor(F.spark_partition_id() / tasks_per_merge))
+        .groupBy("platform", "task_group")
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+        .groupBy("platform")
+        .agg(F.sum("n_rows").alias("platform_rows"), merged.alias("sketch"))
+        .select("*", F.inline(frequent).alias("campaign_sk", "estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("platform_rows") * (share - error))
         .select("campaign_sk", "platform", "platform_rows", "estimated_rows")
     )

@@ -1,4 +1,4 @@
-"""The line fits restated in DuckDB SQL, for tests to compare with."""
+"""The estimates that have a closed form, restated in DuckDB SQL for tests to compare with."""
 
 from __future__ import annotations
 
@@ -26,3 +26,28 @@ REVENUE_RESPONSE_FIT = over_models(
     """,
     RETURNS,
 )
+
+PENDING_SPEND_ESTIMATE = over_models("""
+    WITH known AS (
+        SELECT *, DATE '2025-12-31' - ad_date AS age, synced_timestamp::DATE - ad_date AS lag
+        FROM spend WHERE synced_timestamp < TIMESTAMP '2026-01-01'
+    ),
+    recent AS (
+        SELECT platform, ad_date, age, count(*) AS known_rows,
+            coalesce(sum(ad_cost), 0) AS known_cost
+        FROM known WHERE age BETWEEN 0 AND 27 GROUP BY ALL
+    ),
+    rated AS (
+        SELECT * EXCLUDE (age),
+            (
+                SELECT avg((lag <= recent.age)::INT) FROM known
+                WHERE known.platform = recent.platform AND known.age >= 150
+            ) AS completeness
+        FROM recent
+    )
+    SELECT *,
+        known_cost + (1 - completeness)
+            * median(known_cost / nullif(completeness, 0)) OVER (PARTITION BY platform)
+            AS estimated_cost
+    FROM rated
+""")

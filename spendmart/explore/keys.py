@@ -11,7 +11,7 @@ from spendmart.models.dimensions import calendar, platform_dimension
 from spendmart.models.fact import with_date_key, with_platform_key
 from spendmart.models.spend import campaign_key, spend_rows
 from spendmart.models.staging import stage_feeds
-from spendmart.operators.membership import any_not_in, not_in
+from spendmart.operators.membership import any_not_in
 from spendmart.snapshot import SNAPSHOT_TIME, load_spend
 from spendmart.sources.feeds import GOOGLE_ADS, PODCAST_ADS, STANDARD_FEEDS, read_feeds
 from spendmart.sources.folders import read_inbox
@@ -60,7 +60,7 @@ def lines_of_unknown_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that name a platform which the dimension lacks."""
     lines = read_inbox(spark, data_dir).select("line_id", "delivery_date", "platform")
     known = _standard_platforms(spark).withColumnRenamed("platform_name", "platform")
-    return not_in(lines, "platform", known)
+    return any_not_in(lines, {"platform": known})
 
 
 def rows_outside_the_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

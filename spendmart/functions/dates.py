@@ -6,7 +6,7 @@ Times carry no zone and mean UTC. Nothing here depends on the session's time zon
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,6 +75,11 @@ def build_time(as_of: datetime | None = None) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def date_literal(day: date) -> Column:
+    """A date literal that means the same day whatever the machine's time zone or calendar."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def time_literal(moment: datetime) -> Column:
     """A zone-less timestamp literal. ``F.lit`` would shift it by the machine's time zone."""
     return F.lit(build_time(moment).isoformat()).cast("timestamp_ntz")

@@ -1,4 +1,4 @@
-"""SQL's ``NOT IN``, with its rules for nulls, as equi-joins that scale on both sides.
+"""Find the rows whose keys another relation lacks, however large or skewed either side is.
 
 Spark plans a plain ``NOT IN`` as a broadcast of the whole subquery, and several of them joined by
 ``OR`` as nested loops. Neither survives a dimension with billions of keys.
@@ -11,12 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.operators.lookups import lookup_join
 from spendmart.sources.scratch import materialize
 
 
-def not_in(rows: DataFrame, column: str, other: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is not in the column of the same name in ``other``."""
-    return any_not_in(rows, {column: other})
+def without_partner(rows: DataFrame, column: str, other: DataFrame) -> DataFrame:
+    """The rows whose ``column`` has a value that the same column of ``other`` lacks."""
+    looked_up = lookup_join(rows.dropna(subset=column), _stored_keys(other, column), [column])
+    return looked_up.where(F.isnull(_found(column))).select(*rows.columns)
 
 
 def any_not_in(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,13 +29,19 @@ def any_not_in(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     """
     looked_up, is_missing = rows, F.lit(False)
     for column, other in others.items():
-        match = f"_match_{column}"
-        # Stored keys have a known size: few are broadcast, and with many a hot key gets split.
-        keys = materialize(other.select(F.col(column).alias(match)).distinct(), "keys")
-        looked_up = looked_up.join(keys, F.col(column) == F.col(match), "left")
-
+        keys = _stored_keys(other, column)
+        looked_up = lookup_join(looked_up, keys, [column])
         # True or false, and null for an empty relation.
-        holds_null = keys.agg(F.bool_or(F.col(match).isNull())).scalar()
-        is_unmatched = F.col(column).isNotNull() & F.col(match).isNull()
+        holds_null = keys.agg(F.bool_or(F.isnull(column))).scalar()
+        is_unmatched = F.isnotnull(column) & F.isnull(_found(column))
         is_missing |= holds_null.isNull() | (is_unmatched & ~holds_null)
     return looked_up.where(is_missing).select(*rows.columns)
+
+
+def _stored_keys(rows: DataFrame, column: str) -> DataFrame:
+    keys = materialize(rows.select(column).distinct(), "keys")
+    return keys.withColumn(_found(column), F.lit(True))
+
+
+def _found(column: str) -> str:
+    return f"_found_{column}"

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.functions.dates import date_literal
 from spendmart.models.changes import changed_totals
 from spendmart.models.spend import daily_spend, rolled_up_measures, spend_rows
 from spendmart.operators.filters import filter_in_place, having_values
@@ -56,7 +57,7 @@ def backfill(feeds: Feeds, target: Warehouse, first: date, last: date) -> None:
     """
     if last < first:
         raise ValueError(f"the range from {first} to {last} is empty")
-    in_range = F.col("ad_date").between(first.isoformat(), last.isoformat())
+    in_range = F.col("ad_date").between(date_literal(first), date_literal(last))
     fresh = _entries(filter_in_place(spend_rows(feeds), in_range), backfilled=True)
     months = months_between(first, last)
     with target.next_release() as release:
@@ -82,7 +83,7 @@ def apply_corrections(
         )
         delta = materialize(_entries(spend_rows(added)).unionByName(taken_back), "delta")
 
-        months = DAILY_SPEND.months_holding(release, delta)
+        months = DAILY_SPEND.months_of(delta)
         before = release.read(DAILY_SPEND.name, months)
         old = before.join(delta, keys, "left_semi")
         new = _roll_up(old.unionByName(delta))

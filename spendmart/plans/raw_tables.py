@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.models.deliveries import accepted, as_feeds, latest_lines, rejected, screen_lines
+from spendmart.operators.lookups import lookup_join
 from spendmart.session import run_concurrently
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec, has_parsed_payload
 from spendmart.sources.folders import RAW_SCHEMA
@@ -109,27 +110,33 @@ def _merge_feed(
     # A table that was landed or compacted gets the layout for upserts on its first one.
     if "action" not in release.read(table.name).columns:
         _store_feed(release, spec, release.read(table.name))
-    added = materialize(_newer_rows(offered, release.read(table.name)), "upserts")
+    stored = release.read(table.name)
+    newer = materialize(_newer_rows(offered, stored), "upserts")
+    added = newer.select(*stored.columns)
+    outdated_ids = newer.where("replaces").select("id", "replaces")
 
-    months = table.months_holding(release, added)
-    affected = release.read(table.name, months)
-    table.replace(release, affected.join(added, "id", "left_anti").unionByName(added), months)
-    return affected.join(added, "id", "left_semi"), added
+    months = table.months_of(lookup_join(stored, outdated_ids, ["id"]).where("replaces"))
+    affected = lookup_join(release.read(table.name, months), outdated_ids, ["id"])
+    survivors = affected.where(F.isnull("replaces")).drop("replaces")
+    table.replace(release, survivors.unionByName(added), months)
+    return affected.where("replaces"), added
 
 
 def _newer_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered rows that are no stale replays, in the form of the stored ones."""
+    """The offered rows that are no stale replays. ``replaces`` is true if their id is stored."""
     if has_parsed_payload(stored):
         offered = offered.withColumn("raw_payload", F.parse_json("raw_payload"))
     # Spark moves this join below the aggregation if the offer is small enough to broadcast.
     stored_times = (
         stored.groupBy("id")
-        .agg(F.max("synced_timestamp").alias("stored_time"), F.lit("updated").alias("action"))
+        .agg(F.max("synced_timestamp").alias("stored_time"), F.lit(True).alias("replaces"))
         .join(offered, "id", "left_semi")
     )
-    is_newer = F.isnull("stored_time") | (F.col("synced_timestamp") > F.col("stored_time"))
-    newer = offered.join(stored_times, "id", "left").where(is_newer)
-    return newer.drop("stored_time").fillna({"action": "inserted"})
+    return (
+        offered.join(stored_times, "id", "left")
+        .where(F.isnull("stored_time") | (F.col("synced_timestamp") > F.col("stored_time")))
+        .withColumn("action", F.when(F.col("replaces"), "updated").otherwise("inserted"))
+    )
 
 
 def _raw_table(spec: FeedSpec) -> MonthlyTable:

@@ -9,9 +9,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.dates import build_time, time_literal
+from spendmart.functions.dates import build_time, date_literal, time_literal
 from spendmart.functions.money import TOTAL_TYPE
-from spendmart.operators.membership import any_not_in
+from spendmart.operators.membership import any_not_in, without_partner
 from spendmart.operators.unions import tagged_union
 
 PASS, WARN, ERROR = "pass", "warn", "error"
@@ -27,7 +27,7 @@ def has_negative_cost() -> Column:
 
 def has_future_date(today: date | None = None) -> Column:
     """Whether a staged row is dated after ``today``, which defaults to the current UTC date."""
-    return F.col("ad_date") > F.lit((today or build_time().date()).isoformat()).cast("date")
+    return F.col("ad_date") > date_literal(today or build_time().date())
 
 
 def filled_share(column: str) -> Column:
@@ -82,9 +82,7 @@ def check_relationships(
     child: DataFrame, column: str, parent: DataFrame, field: str | None = None
 ) -> DataFrame:
     """The child rows whose non-null key has no parent row; ``field`` defaults to ``column``."""
-    parent_keys = parent.select(F.col(field or column).alias(column))
-    orphans = child.dropna(subset=column).join(parent_keys, column, "left_anti")
-    return orphans.select(*child.columns)
+    return without_partner(child, column, parent.select(F.col(field or column).alias(column)))
 
 
 def orphaned_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

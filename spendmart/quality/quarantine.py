@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.models.staging import payload_fields, with_parsed_payload
+from spendmart.operators.lookups import lookup_join
 from spendmart.quality.checks import check_no_duplicates, has_future_date, has_negative_cost
 from spendmart.sources.feeds import Feeds, FeedSpec, split_feeds, stack_feeds
 from spendmart.sources.folders import RAW_SCHEMA
@@ -20,12 +21,11 @@ QUARANTINE_TABLE = "quarantine"
 def flag_bad_rows(feeds: Feeds, today: date | None = None) -> DataFrame:
     """Every raw row with its platform and comma-separated ``reasons``, empty for a clean row.
 
-    Repeated ids are found from the id column alone and stored. They are normally few and get
-    broadcast, so no payload is shuffled; if they are many, Spark splits a hot id across tasks.
+    Repeated ids are found from the id column alone. While they are few, no payload is shuffled.
     """
     repeated = check_no_duplicates(stack_feeds(feeds).dropna(subset="id"), ["platform", "id"])
     typed = stack_feeds({spec: _typed(raw, spec) for spec, raw in feeds.items()})
-    counted = typed.join(materialize(repeated, "repeated-ids"), ["platform", "id"], "left")
+    counted = lookup_join(typed, materialize(repeated, "repeated-ids"), ["platform", "id"])
     defects = {
         "null_id": F.isnull("id"),
         "repeated_id": F.isnotnull("num_records"),

@@ -59,6 +59,11 @@ def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.spend_concentration(load_star(spark, data_dir))
 
 
+def campaign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new campaigns still spend in later months, and how much."""
+    return rankings.launch_cohorts(load_star(spark, data_dir))
+
+
 def platform_mix_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly spend with one column per platform."""
     columns = {

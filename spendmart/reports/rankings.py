@@ -1,8 +1,8 @@
-"""Which campaigns carry the spend."""
+"""Which campaigns carry the spend: the largest ones, and each generation of launches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import month_start
@@ -37,9 +37,7 @@ def top_campaigns_by_month(star: StarSchema, n: int = 10) -> DataFrame:
     )
 
 
-def spend_concentration(
-    star: StarSchema, a_percent: int = 80, b_percent: int = 95
-) -> DataFrame:
+def spend_concentration(star: StarSchema, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """All campaigns with positive spend, largest first, with the running share and an ABC tier.
 
     Tier A takes campaigns until they hold ``a_percent`` of the spend, tier B until ``b_percent``.
@@ -69,3 +67,23 @@ def spend_concentration(
         ratio(running, overall).alias("running_share"),
         tier.alias("tier"),
     )
+
+
+def launch_cohorts(star: StarSchema) -> DataFrame:
+    """Follow the campaigns that each platform launched in a month through the months after it.
+
+    A campaign is active in a month in which its cost is above 0, and is launched in the first of
+    them. ``retention`` is the share of a cohort that is active at an age.
+    """
+    launch_month = F.min("month").over(Window.partitionBy("campaign_sk"))
+    age = F.months_between("month", "launch_month").cast("int").alias("age_months")
+    # All of a cohort's campaigns are active at age 0, so no age has more.
+    launched = F.max("active_campaigns").over(Window.partitionBy("platform", "launch_month"))
+    return (
+        campaign_months(star)
+        .where(F.col("total_ad_cost") > 0)
+        .withColumn("launch_month", launch_month)
+        .groupBy("platform", "launch_month", age)
+        .agg(F.count("*").alias("active_campaigns"), total("total_ad_cost").alias("total_ad_cost"))
+        .withColumn("retention", ratio(F.col("active_campaigns"), launched))
+    )

@@ -138,6 +138,22 @@ SPEND_CONCENTRATION = over_models("""
     FROM ranked
 """)
 
+CAMPAIGN_COHORTS = over_models("""
+    WITH active AS (
+        SELECT platform, campaign_sk, month, sum(total_ad_cost) AS cost
+        FROM fact WHERE campaign_id IS NOT NULL GROUP BY ALL HAVING cost > 0
+    ),
+    launches AS (
+        SELECT *, count(*) OVER (PARTITION BY platform, launch_month) AS launched
+        FROM (SELECT platform, campaign_sk, min(month) AS launch_month FROM active GROUP BY ALL)
+    )
+    SELECT platform, launch_month, date_diff('month', launch_month, month) AS age_months,
+        count(*) AS active_campaigns, sum(cost) AS total_ad_cost,
+        count(*) / min(launched) AS retention
+    FROM active JOIN launches USING (platform, campaign_sk)
+    GROUP BY ALL
+""")
+
 PLATFORM_MIX_BY_WEEK = over_models(
     """
     SELECT date_trunc('week', full_date)::DATE AS week_start,

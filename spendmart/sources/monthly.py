@@ -41,7 +41,7 @@ class MonthlyTable:
         that take their place.
         """
         with cached(changes):
-            months = self.months_holding(release, changes)
+            months = self._months_holding(release, changes)
             self.replace(release, combine(release.read(self.name, months), changes), months)
 
     def accumulate(
@@ -53,14 +53,17 @@ class MonthlyTable:
         else:
             self.replace(release, partial)
 
-    def months_holding(self, release: Release, changes: DataFrame) -> set[str]:
+    def _months_holding(self, release: Release, changes: DataFrame) -> set[str]:
         """The months in which stored rows with the keys of ``changes`` can lie.
 
         If the month follows from the key, the table is not read at all; otherwise only its key
         columns are.
         """
-        located = changes
-        if self.month_of not in self.keys:
-            located = release.read(self.name).join(changes, list(self.keys), "left_semi")
-        months = located.select(stored_month(self.month_of)).distinct()
+        if self.month_of in self.keys:
+            return self.months_of(changes)
+        return self.months_of(release.read(self.name).join(changes, list(self.keys), "left_semi"))
+
+    def months_of(self, rows: DataFrame) -> set[str]:
+        """The distinct months to which rows belong."""
+        months = rows.select(stored_month(self.month_of)).distinct()
         return {month for (month,) in months.collect()}

@@ -51,7 +51,7 @@ def append_first_deliveries(
     def append_unseen(release: Release, batch: DataFrame) -> None:
         with cached(batch.distinct()) as rows:
             if FIRST_DELIVERIES.name in release.tables:
-                months = FIRST_DELIVERIES.months_holding(release, rows)
+                months = FIRST_DELIVERIES.months_of(rows)
                 stored = release.read(FIRST_DELIVERIES.name, months)
                 # This way round, a small batch is broadcast and the stored rows are not shuffled.
                 repeats = stored.join(rows, "fingerprint", "left_semi")

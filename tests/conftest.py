@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spendmart.operators import lookups
 from spendmart.session import create_session
 from spendmart.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -50,6 +51,14 @@ def many_slices(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def no_lookup_is_small(configure, many_slices, monkeypatch) -> None:
+    """Make a few rows take the way that lookups take on large data."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookups, "MIN_HOT_KEY_ROWS", 4)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

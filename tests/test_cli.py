@@ -10,8 +10,12 @@ import pytest
 
 from spendmart.cli import main
 from spendmart.models.star import DATES, PLATFORMS, STAR_TABLES
-from spendmart.sources.feeds import PODCAST_ADS
+from spendmart.plans.daily_spend import DAILY_SPEND
+from spendmart.sources.feeds import PODCAST_ADS, STANDARD_FEEDS
+from spendmart.sources.folders import RAW_SCHEMA, table_path
 from spendmart.sources.warehouse import Warehouse
+from spendmart.streaming.summaries import LIVE_DAILY_SPEND
+from tests.builders import line, raw_row, write_file, write_tables
 
 
 @pytest.fixture
@@ -40,6 +44,11 @@ def test_from_delivered_lines_to_a_published_extract(spark, run, small_dir, tmp_
         assert outcome == (0, "77 pass, 0 warn, 0 error")
     assert set(Warehouse(spark, f"{marts}/production").current().tables) == set(STAR_TABLES)
 
+    run(f"report spend_by_platform {production}")
+    run(f"views marts {production}")
+    (shares,) = spark.sql("SELECT sum(spend_share) FROM marts.spend_by_platform").first()
+    assert shares == pytest.approx(1)
+
     _, extract = run(f"export {production}")
     assert list(Path(extract).glob("spend_month=*/*.csv"))
     assert run(f"unused {production}") == (0, "")
@@ -55,8 +64,27 @@ def test_a_build_with_a_further_feed_and_a_shorter_calendar(spark, small_dir, tm
     assert (built.read(PLATFORMS).count(), built.read(DATES).count()) == (4, 30)
 
 
-def test_merging_and_backfilling(run, awkward_dir, tmp_path):
-    where = f"--source {awkward_dir} --warehouse {tmp_path}"
-    assert run(f"merge 1 {where}") == (0, "")
-    assert run(f"merge 1 {where}") == (0, "batch 1 was applied before")
-    assert run(f"backfill 2025-06-10 2025-07-20 {where}") == (0, "")
+def test_maintaining_daily_spend(spark, run, tmp_path):
+    inputs = write_tables(
+        tmp_path / "inputs",
+        raw_google_ads=[raw_row(1), raw_row(1), raw_row(2)],
+        sync_inbox=[line(1, 2, "2026-01-02 08:00:00", cost=3)],
+    )
+    target = Warehouse.for_environment(spark, str(tmp_path), "development")
+    from_inputs = f"--source {inputs} --warehouse {tmp_path}"
+    in_place = f"--source {target.root} --warehouse {tmp_path}"
+
+    run(f"compact {from_inputs}")
+    assert run(f"merge 1 {in_place}") == (0, "")
+    assert run(f"merge 1 {in_place}") == (0, "batch 1 was applied before")
+    for command in (f"upsert {from_inputs}", f"backfill 2025-03-01 2025-03-31 {in_place}"):
+        run(command)
+        assert [day.total_ad_cost for day in target.read(DAILY_SPEND.name).collect()] == [13]
+
+
+def test_a_stream_stops_when_it_has_caught_up(spark, run, tmp_path):
+    for spec in STANDARD_FEEDS:
+        folder = Path(table_path(f"{tmp_path}/landing", spec.raw_table))
+        write_file(folder / "first.parquet", [raw_row(1, spec=spec)], RAW_SCHEMA)
+    assert run(f"stream daily_spend --source {tmp_path}/landing --warehouse {tmp_path}") == (0, "")
+    assert Warehouse(spark, f"{tmp_path}/development").read(LIVE_DAILY_SPEND.name).count() == 3

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendmart.estimates import queries
+from spendmart.estimates.accruals import pending_spend
 from spendmart.estimates.predictions import anomaly_scores, forecast_spend, impute_costs
 from spendmart.estimates.seasons import seasonal_indexes
 from spendmart.estimates.sketches import heavy_campaigns
@@ -114,11 +115,13 @@ def test_heavy_campaigns(spark, data_dir):
 
 def test_heavy_campaigns_survive_a_flood_of_single_rows(spark):
     row = F.col("id")
+    without_any = spark.range(300_000, 350_000).select(F.lit("TikTok Ads"), row.cast("string"))
     campaign = F.when(row < 2000, -1).when(row < 3599, -2).when(row > 130_000, -3).otherwise(row)
     spend = spark.range(200_000, numPartitions=3).select(
         F.lit("Google Ads").alias("platform"), campaign.cast("string").alias("campaign_sk")
     )
-    assert_heavy_campaigns(heavy_campaigns(spend), spend)
+    spend = spend.union(without_any)
+    assert_heavy_campaigns(heavy_campaigns(spend, tasks_per_merge=2), spend)
 
 
 def test_seasonal_indexes_balance_every_month(spark, data_dir, fact):
@@ -230,6 +233,14 @@ def test_held_out_costs_never_reach_the_model(spark, predict, is_held_out):
     assert estimates(altered) == pytest.approx(estimates(charges))
 
 
+def test_pending_spend_comes_closer_to_the_final_cost_than_the_known_cost(spark, medium_dir):
+    spend = load_spend(spark, medium_dir)
+    final = spend.groupBy("platform", "ad_date").agg(F.sum("ad_cost").alias("final_cost"))
+    days = frame(pending_spend(spend, date(2025, 8, 1)).join(final, ["platform", "ad_date"]))
+    known, estimated, true = days[["known_cost", "estimated_cost", "final_cost"]].sum()
+    assert abs(estimated - true) < abs(known - true)
+
+
 def test_a_cost_is_imputed_even_with_nothing_to_learn_from(spark):
     (row,) = impute_costs(make_star(spark, [(1, DECEMBER, None)])).collect()
     assert row.baseline_cost is None

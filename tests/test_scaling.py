@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,14 +15,16 @@ from spendmart.models.spend import daily_spend, spend_rows
 from spendmart.models.staging import stage_feed
 from spendmart.operators.filters import having_values
 from spendmart.plans.build import build_star
+from spendmart.plans.queries import fact_apply_corrections
 from spendmart.plans.raw_tables import land_lines
+from spendmart.plans.sql import FACT_APPLY_CORRECTIONS
 from spendmart.quality.quarantine import flag_bad_rows
 from spendmart.reports import rankings, timelines, totals
 from spendmart.sources.feeds import GOOGLE_ADS, read_feeds
 from spendmart.sources.folders import read_inbox
 from spendmart.sources.warehouse import Warehouse
 from tests.builders import AS_OF
-from tests.compare import plan_of
+from tests.compare import assert_matches_sql, plan_of
 
 
 def shuffle_keys(rows) -> list[list[str]]:
@@ -82,20 +85,20 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, star):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(rows))
 
 
-def test_a_hot_row_id_is_split_over_tasks_in_the_quarantine(spark, configure, as_if_large):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
+@pytest.mark.parametrize("hot_id", [77, None])
+def test_no_task_gets_all_copies_of_a_row_in_the_quarantine(spark, no_lookup_is_small, hot_id):
+    row = F.col("id")
     raw = spark.range(30_000, numPartitions=12).select(
-        F.least("id", F.lit(20_000)).alias("id"),
+        F.when(row < 20_000, F.floor(row / 2)).otherwise(hot_id).alias("id"),
         F.lit(None).cast("timestamp_ntz").alias("synced_timestamp"),
-        F.to_json(F.struct(F.md5(F.col("id").cast("string")))).alias("raw_payload"),
+        F.lit("{}").alias("raw_payload"),
     )
-    flagged = flag_bad_rows({GOOGLE_ADS: raw})
-    assert sum("repeated_id" in row.reasons for row in flagged.collect()) == 10_000
-    assert "skew=true" in plan_of(flagged)
+    flagged = flag_bad_rows({GOOGLE_ADS: raw}).withColumn("task", F.spark_partition_id()).collect()
+    assert len(flagged) == 30_000
+    assert sum("repeated_id" in row.reasons for row in flagged) == (30_000 if hot_id else 20_000)
+    assert max(Counter(row.task for row in flagged).values()) < 4000
+
+
+def test_large_lookups_give_the_same_corrections(spark, no_lookup_is_small, awkward_dir):
+    changes = fact_apply_corrections(spark, awkward_dir)
+    assert_matches_sql(changes, FACT_APPLY_CORRECTIONS, awkward_dir)
