@@ -1,5 +1,6 @@
 """Turn advertising-spend JSON feeds into a checked star schema, and report on it, with Spark."""
 
+from spendmart.models.dimensions import CalendarOptions
 from spendmart.models.spend import spend_rows
 from spendmart.models.star import StarSchema
 from spendmart.plans.build import build_star, rebuild_star
@@ -18,6 +19,7 @@ from spendmart.sources.warehouse import Warehouse
 
 __all__ = [
     "STANDARD_FEEDS",
+    "CalendarOptions",
     "FeedSpec",
     "StarSchema",
     "Warehouse",

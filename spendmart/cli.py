@@ -13,7 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from spendmart.models.dimensions import CALENDAR_DAYS
+from spendmart.models.dimensions import DEFAULT_CALENDAR, CalendarOptions
 from spendmart.models.star import StarSchema
 from spendmart.plans import daily_spend, raw_tables
 from spendmart.plans.build import build_star
@@ -109,7 +109,7 @@ def _quarantine(run: _Run) -> None:
 def _build(run: _Run) -> None:
     """Build and publish the star schema, without checks."""
     args = run.args
-    build_star(run.feeds, run.target, args.as_of, calendar_days=args.days, strict=args.strict)
+    build_star(run.feeds, run.target, args.as_of, calendar=args.calendar, strict=args.strict)
 
 
 def _check(run: _Run) -> int:
@@ -119,7 +119,7 @@ def _check(run: _Run) -> int:
 
 def _publish(run: _Run) -> int:
     """Build and check the star schema, and publish it only if no check ends as an error."""
-    attempt = publish_if_sound(run.feeds, run.target, run.args.as_of, calendar_days=run.args.days)
+    attempt = publish_if_sound(run.feeds, run.target, run.args.as_of, calendar=run.args.calendar)
     return _summarize(attempt.report)
 
 
@@ -196,8 +196,10 @@ def _parser() -> argparse.ArgumentParser:
     building = argparse.ArgumentParser(add_help=False, parents=[timed])
     building.add_argument(
         "--days",
-        type=lambda text: None if text == "all" else int(text),
-        default=CALENDAR_DAYS,
+        dest="calendar",
+        type=lambda text: CalendarOptions(days=None if text == "all" else int(text)),
+        default=DEFAULT_CALENDAR,
+        metavar="DAYS",
         help="length of the calendar, or 'all' to reach the latest spend date",
     )
 

@@ -75,7 +75,7 @@ def json_integer(payload: Column, key: str) -> Column:
     plain_digits = F.regexp_extract(token, _DIGITS, 1).try_cast("bigint")
     # A string keeps its quotes, so only true numbers such as -5 or 1e3 pass this cast.
     number = token.try_cast("decimal(38,18)")
-    signed_or_scientific = F.when(number % 1 == 0, number.try_cast("bigint"))
+    signed_or_scientific = F.when(number == F.round(number), number.try_cast("bigint"))
     return F.coalesce(plain_digits, signed_or_scientific)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,18 @@ CALENDAR_DAYS = 730
 NATIONAL_AREA = "national"
 
 
+@dataclass(frozen=True)
+class CalendarOptions:
+    """How a build makes its date dimension; see :func:`calendar` and :func:`mark_holidays`."""
+
+    days: int | None = CALENDAR_DAYS
+    style: WeekStyle = ISO_WEEK
+    holidays: DataFrame | None = None
+
+
+DEFAULT_CALENDAR = CalendarOptions()
+
+
 def sighting(synced: str = "synced_timestamp", raw_id: str = "raw_id") -> Column:
     """How a spend row describes its campaign, ordered so that the greatest is the current one.
 
@@ -88,15 +101,13 @@ def calendar(
 
 
 def date_dimension(
-    spend: DataFrame,
-    as_of: datetime,
-    days: int | None = CALENDAR_DAYS,
-    style: WeekStyle = ISO_WEEK,
+    spend: DataFrame, as_of: datetime, options: CalendarOptions = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The :func:`calendar` as the star schema stores it. It marks no holidays."""
-    return calendar(spend, days, style).withColumns(
-        {"is_holiday": F.lit(False), **audit_timestamps(as_of)}
-    )
+    """The calendar as the star schema stores it. Without a list of holidays, no day is one."""
+    days = calendar(spend, options.days, options.style).withColumn("is_holiday", F.lit(False))
+    if options.holidays is not None:
+        days = mark_holidays(days, options.holidays).drop("holiday_name")
+    return days.withColumns(audit_timestamps(as_of))
 
 
 def mark_holidays(days: DataFrame, holidays: DataFrame, area: str = NATIONAL_AREA) -> DataFrame:

@@ -6,11 +6,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.models.dimensions import (
-    CALENDAR_DAYS,
+    DEFAULT_CALENDAR,
+    CalendarOptions,
     campaign_dimension,
     date_dimension,
     latest_sightings,
@@ -52,6 +53,22 @@ class StarSchema:
         """Each key of the fact, and the dimension that it points to."""
         return {"campaign_sk": self.campaigns, "date_sk": self.dates, "platform_sk": self.platforms}
 
+    def where(
+        self,
+        *,
+        campaigns: Column | None = None,
+        platforms: Column | None = None,
+        dates: Column | None = None,
+    ) -> StarSchema:
+        """The part of the star that lies within a filter on the columns of each dimension."""
+        conditions = {"platform_sk": platforms, "date_sk": dates, "campaign_sk": campaigns}
+        kept, fact = self.dimensions(), self.fact
+        for key, condition in conditions.items():
+            if condition is not None:
+                kept[key] = kept[key].where(condition)
+                fact = fact.join(kept[key], key, "left_semi").select(*self.fact.columns)
+        return StarSchema(kept["campaign_sk"], kept["platform_sk"], kept["date_sk"], fact)
+
     def campaign_days(self, *date_attributes: str) -> DataFrame:
         """The fact rows with ``full_date``, ``platform``, ``has_id`` and any calendar attributes.
 
@@ -89,7 +106,7 @@ def derive_star(
     specs: Iterable[FeedSpec],
     as_of: datetime,
     *,
-    calendar_days: int | None = CALENDAR_DAYS,
+    calendar: CalendarOptions = DEFAULT_CALENDAR,
     with_names: bool = True,
 ) -> StarSchema:
     """Derive all four tables from spend rows with one pass and one large shuffle.
@@ -106,7 +123,7 @@ def derive_star(
         daily = materialize(daily_spend(spend), "daily")
         sightings = latest_sightings(spend)
     platforms = platform_dimension(spend.sparkSession, specs, as_of)
-    dates = date_dimension(daily, as_of, calendar_days)
+    dates = date_dimension(daily, as_of, calendar)
     return StarSchema(
         campaigns=campaign_dimension(sightings, as_of),
         platforms=platforms,

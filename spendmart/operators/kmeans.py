@@ -85,7 +85,5 @@ def _nearest(features: Sequence[str], centres: Centres) -> Column:
 
 
 def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
-    # As one array constant, a centre stays out of the generated code, which is then compiled once.
-    coordinates = F.lit(list(centre))
-    gaps = [F.col(feature) - coordinates[index] for index, feature in enumerate(features)]
-    return sum((gap * gap for gap in gaps[1:]), gaps[0] * gaps[0])
+    gaps = (F.col(feature) - coordinate for feature, coordinate in zip(features, centre))
+    return sum(gap * gap for gap in gaps)

@@ -20,19 +20,22 @@ from spendmart.sources.scratch import materialize
 class Banding:
     """How candidates are proposed.
 
-    ``hashes_per_band`` trades hashing for fewer false candidates; raise it for billions of texts.
     ``miss_rate`` is the chance to miss a pair that lies exactly at the threshold; closer pairs are
     missed far less often. ``tile_size`` is how many texts of one bucket meet in one task.
     """
 
-    hashes_per_band: int = 8
     miss_rate: float = 0.001
     tile_size: int = 1000
 
-    def bands(self, threshold: float) -> int:
-        """The number of bands that keeps the miss rate at the given similarity."""
-        band_misses = 1 - threshold**self.hashes_per_band
-        return math.ceil(math.log(self.miss_rate, band_misses)) if band_misses else 1
+    def shape(self, n_texts: int, threshold: float) -> tuple[int, int]:
+        """The number of bands and of hashes per band.
+
+        Bands grow longer with the number of texts, or chance candidates would grow with its
+        square. More bands then make up for it, so the miss rate stays the same.
+        """
+        hashes = max(6, math.ceil(math.log(n_texts + 1, 5)) + 1)
+        band_misses = 1 - threshold**hashes
+        return math.ceil(math.log(self.miss_rate, band_misses)) if band_misses else 1, hashes
 
 
 DEFAULT_BANDING = Banding()
@@ -54,7 +57,8 @@ def similar_pairs(
         F.struct("*").alias("row"),
     )
     texts = materialize(texts, "texts")
-    members = materialize(_bucket_members(texts, threshold, banding), "buckets")
+    bands, hashes = banding.shape(texts.count(), threshold)
+    members = materialize(_bucket_members(texts, bands, hashes), "buckets")
     candidates = _candidates(members, threshold, banding.tile_size)
 
     pairs = candidates.join(texts.toDF("id_a", "grams_a", "row_a"), "id_a").join(
@@ -70,7 +74,7 @@ def similar_pairs(
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _bucket_members(texts: DataFrame, threshold: float, banding: Banding) -> DataFrame:
+def _bucket_members(texts: DataFrame, bands: int, hashes: int) -> DataFrame:
     """One ``(id, size, bucket)`` per text and band; a bucket's texts agree on all its minima."""
     # Hashing costs far more than the bytes suggest, so the texts are spread over all tasks first.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -78,9 +82,9 @@ def _bucket_members(texts: DataFrame, threshold: float, banding: Banding) -> Dat
         texts.repartition(tasks, "id")
         .select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
         .withColumn("gram", F.xxhash64("gram"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(banding.bands(threshold)))))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     )
-    minima = [F.min(F.xxhash64(F.lit(i), "band", "gram")) for i in range(banding.hashes_per_band)]
+    minima = [F.min(F.xxhash64(F.lit(seed), "band", "gram")) for seed in range(hashes)]
     return grams.groupBy("id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 

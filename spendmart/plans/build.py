@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendmart.functions.dates import build_time
+from spendmart.functions.dates import UPDATED_AT, build_time
+from spendmart.functions.money import total
 from spendmart.models.changes import changed_totals
-from spendmart.models.dimensions import CALENDAR_DAYS
+from spendmart.models.dimensions import DEFAULT_CALENDAR, CalendarOptions
 from spendmart.models.spend import unify
 from spendmart.models.staging import register_staged_views
 from spendmart.models.star import FACT, StarSchema, derive_star
+from spendmart.operators.unions import tagged_union
 from spendmart.sources.feeds import Feeds
 from spendmart.sources.warehouse import Warehouse
 
@@ -21,7 +24,7 @@ def build_star(
     target: Warehouse,
     as_of: datetime | None = None,
     *,
-    calendar_days: int | None = CALENDAR_DAYS,
+    calendar: CalendarOptions = DEFAULT_CALENDAR,
     strict: bool = False,
 ) -> StarSchema:
     """Build the star schema from whole feeds, publish it, and return the stored tables.
@@ -33,7 +36,7 @@ def build_star(
     No check holds the build back; ``spendmart.plans.publish`` has the gated variant.
     """
     spend = unify(register_staged_views(source, strict=strict).values())
-    star = derive_star(spend, source, build_time(as_of), calendar_days=calendar_days)
+    star = derive_star(spend, source, build_time(as_of), calendar=calendar)
     return StarSchema.read(target.publish(star.tables()))
 
 
@@ -46,3 +49,18 @@ def rebuild_star(source: Feeds, target: Warehouse, as_of: datetime | None = None
     new = build_star(source, target, as_of).campaign_days()
     old = StarSchema.read(before).campaign_days() if FACT in before.tables else new.limit(0)
     return changed_totals(old, new, ["campaign_sk", "full_date"])
+
+
+def describe_star(target: Warehouse) -> DataFrame:
+    """What the target's readers see now: each table's rows and build time, and the total cost."""
+
+    def described(table: str, rows: DataFrame) -> DataFrame:
+        cost = F.col("total_ad_cost") if table == FACT else F.lit(None)
+        return rows.agg(
+            F.count("*").alias("n_rows"),
+            total(cost).alias("total_ad_cost"),
+            F.min(UPDATED_AT).alias("built_at"),
+        )
+
+    tables = StarSchema.read(target.current()).tables()
+    return tagged_union({table: described(table, tables[table]) for table in tables}, "table_name")

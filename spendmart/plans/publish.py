@@ -5,15 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from spendmart.functions.dates import build_time
-from spendmart.models.dimensions import CALENDAR_DAYS
+from spendmart.models.dimensions import DEFAULT_CALENDAR, CalendarOptions
 from spendmart.models.spend import spend_rows, staged_by_feed
 from spendmart.models.star import StarSchema, derive_star
+from spendmart.operators.unions import union_all
+from spendmart.quality.checks import ERROR
 from spendmart.quality.report import QualityReport
 from spendmart.quality.suite import check_star
 from spendmart.sources.feeds import Feeds
 from spendmart.sources.scratch import materialize
-from spendmart.sources.warehouse import Warehouse
+from spendmart.sources.warehouse import Release, Warehouse
 
 
 @dataclass(frozen=True)
@@ -22,19 +27,38 @@ class PublishAttempt:
 
     built: StarSchema
     report: QualityReport
+    # The target right after the attempt.
+    release: Release
 
     @property
     def published(self) -> bool:
         """Whether the tables replaced those of the target."""
         return self.report.passed
 
+    def summary(self) -> DataFrame:
+        """For a run log: per table, the outcome, the rows built and the rows now in the target."""
+
+        def of_table(table: str, built: DataFrame) -> DataFrame:
+            stored_rows = F.lit(0)
+            if table in self.release.tables:
+                stored_rows = self.release.read(table).agg(F.count("*")).scalar()
+            return built.agg(F.count("*").alias("built_rows")).select(
+                F.lit(table).alias("table_name"),
+                F.lit(self.report.totals[ERROR]).cast("bigint").alias("error_checks"),
+                F.lit(self.published).alias("published"),
+                "built_rows",
+                stored_rows.cast("bigint").alias("stored_rows"),
+            )
+
+        return union_all(of_table(table, built) for table, built in self.built.tables().items())
+
 
 def publish_if_sound(
     source: Feeds,
     target: Warehouse,
     as_of: datetime | None = None,
     *,
-    calendar_days: int | None = CALENDAR_DAYS,
+    calendar: CalendarOptions = DEFAULT_CALENDAR,
 ) -> PublishAttempt:
     """Build the star schema in scratch space, run the standard checks, then publish or not.
 
@@ -44,9 +68,8 @@ def publish_if_sound(
     as_of = build_time(as_of)
     # Both the build and the staging checks read the spend rows; this way payloads are parsed once.
     spend = materialize(spend_rows(source), "spend")
-    derived = derive_star(spend, source, as_of, calendar_days=calendar_days)
+    derived = derive_star(spend, source, as_of, calendar=calendar)
     built = StarSchema.read(Warehouse.temporary(target.spark).publish(derived.tables()))
     report = check_star(source, staged_by_feed(spend, source), built, as_of)
-    if report.passed:
-        target.publish(built.tables())
-    return PublishAttempt(built, report)
+    release = target.publish(built.tables()) if report.passed else target.current()
+    return PublishAttempt(built, report, release)

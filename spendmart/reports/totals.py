@@ -1,13 +1,12 @@
 """Spend totals along each dimension of the star schema.
 
-Every report reduces the fact first and joins the campaign dimension, if at all, afterwards. That
-dimension grows with the data, so its broadcast is never forced.
+To total only some campaigns, platforms or dates, pass ``star.where(...)``. The campaign dimension
+grows with the data, so its broadcast is never forced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,15 +104,9 @@ def dashboard_slice(
     star: StarSchema, *, platforms: Column, dates: Column, campaigns: Column
 ) -> DataFrame:
     """Monthly spend per platform, within one filter on the columns of each dimension."""
-    chosen = replace(star, dates=star.dates.where(dates), platforms=star.platforms.where(platforms))
-    campaign_months = (
-        chosen.campaign_days()
-        .where(F.col("platform").isNotNull())
-        .groupBy("campaign_sk", "platform", month_start("full_date").alias("month"))
-        .agg(*rolled_up_measures())
-    )
     return (
-        campaign_months.join(star.campaigns.where(campaigns), "campaign_sk", "left_semi")
-        .groupBy("platform", "month")
-        .agg(*rolled_up_measures(), F.count("*").alias("n_campaigns"))
+        star.where(campaigns=campaigns, platforms=platforms, dates=dates)
+        .campaign_days()
+        .groupBy("platform", month_start("full_date").alias("month"))
+        .agg(*rolled_up_measures(), F.count_distinct("campaign_sk").alias("n_campaigns"))
     )

@@ -53,7 +53,7 @@ def append_first_deliveries(
             if FIRST_DELIVERIES.name in release.tables:
                 months = FIRST_DELIVERIES.months_of(rows)
                 stored = release.read(FIRST_DELIVERIES.name, months)
-                # This way round, a small batch is broadcast and the stored rows are not shuffled.
+                # In this order, a small batch is broadcast and the stored rows are not shuffled.
                 repeats = stored.join(rows, "fingerprint", "left_semi")
                 rows = rows.join(repeats, "fingerprint", "left_anti")
             FIRST_DELIVERIES.append(release, rows.select(*batch.columns))

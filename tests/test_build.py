@@ -10,15 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spendmart.models.dimensions import CalendarOptions
 from spendmart.models.fact import FACT_KEYS
 from spendmart.models.star import FACT, StarSchema
-from spendmart.plans.build import build_star, rebuild_star
+from spendmart.plans.build import build_star, describe_star, rebuild_star
 from spendmart.plans.export import export_extract, flat_extract, read_extract
 from spendmart.plans.layout import publish_for_lookups
 from spendmart.plans.publish import publish_if_sound
 from spendmart.snapshot import load_star
 from spendmart.sources.feeds import FeedSpec
-from spendmart.sources.folders import RAW_SCHEMA
+from spendmart.sources.folders import HOLIDAY_SCHEMA, RAW_SCHEMA
 from spendmart.sources.literals import literal_table
 from spendmart.sources.warehouse import Release, Warehouse
 from tests.builders import AS_OF, files_under, make_feeds, make_star, md5, raw_row
@@ -37,6 +38,14 @@ def test_all_tables_share_the_default_build_time(spark, warehouse):
     assert len(stamps) == 1
 
 
+def test_a_build_can_lengthen_the_calendar_and_mark_holidays(spark, warehouse):
+    feeds = make_feeds(spark, [raw_row(1, day="2020-01-01"), raw_row(2, day="2025-03-03")])
+    holidays = literal_table(spark, [("2025-03-03", "national", None)], HOLIDAY_SCHEMA)
+    star = build_star(feeds, warehouse, calendar=CalendarOptions(days=None, holidays=holidays))
+    days = star.campaign_days("year", "is_holiday").select("year", "is_holiday")
+    assert sorted(days.collect()) == [(2020, False), (2025, True)]
+
+
 def test_a_rebuild_reports_its_changes_and_equals_a_fresh_build(spark, warehouse):
     first = [raw_row(1, day=day) for day in ("2024-01-02", "2025-01-01", "2025-12-31")]
     late = [raw_row(4, day="2024-01-01"), raw_row(5, day="2024-01-02", cost=5)]
@@ -69,6 +78,7 @@ def test_a_build_that_dies_in_its_fact_is_restarted_as_it_is(spark, warehouse, m
         build_star(grown, warehouse, NEXT_DAY)
     assert len(warehouse.unused_folders()) == 4
     assert contents(warehouse) == before
+    assert (FACT, 1, 10, AS_OF) in bag(describe_star(warehouse))
 
     fresh = Warehouse.temporary(spark)
     for target in (warehouse, fresh):
@@ -82,10 +92,12 @@ def test_a_failed_gate_leaves_every_file_of_the_target_alone(spark, warehouse):
     assert contents(warehouse) == {name: bag(rows) for name, rows in sound.built.tables().items()}
 
     before = files_under(warehouse.root)
-    blocked = publish_if_sound(make_feeds(spark, [raw_row(1, cost=-1)]), warehouse, NEXT_DAY)
+    with_a_credit = make_feeds(spark, [raw_row(1), raw_row(2, campaign=8, cost=-1)])
+    blocked = publish_if_sound(with_a_credit, warehouse, NEXT_DAY)
     assert not blocked.published
     assert blocked.report.totals == {"pass": 76, "warn": 0, "error": 1}
     assert files_under(warehouse.root) == before
+    assert (FACT, 1, False, 2, 1) in bag(blocked.summary())
 
 
 def test_a_new_platform_needs_only_its_description(spark, warehouse):

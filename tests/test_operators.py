@@ -36,7 +36,10 @@ def test_global_ranks_carry_across_slices(spark, many_slices):
 
 
 @pytest.mark.parametrize("keys", [[], [1], [1, 1, 2], [1, None]])
-def test_any_not_in_follows_the_null_rules_of_sql(spark, keys):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_any_not_in_follows_the_null_rules_of_sql(spark, request, keys, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("no_lookup_is_small")
     rows = literal_table(spark, list(product([1, 2, 3, None], repeat=2)) * 2, "a int, b int")
     first = literal_table(spark, [(key,) for key in keys], "a int")
     second = literal_table(spark, [(2,)], "b int")
