@@ -82,14 +82,13 @@ def fit_calendar_effects(days: DataFrame) -> CalendarEffects:
     return CalendarEffects(months, holiday, sum(row.levels for row in comparisons) / max(n_days, 1))
 
 
-def with_normal_cost(days: DataFrame) -> DataFrame:
+def with_normal_cost(days: DataFrame, effects: CalendarEffects) -> DataFrame:
     """Add ``normal_cost``, always finite and positive, and the ``comparable_days`` behind it.
 
     ``days`` has one row per campaign and day, with ``is_holiday`` and ``known_cost``. That cost is
     positive on the days to learn from and null on the days to predict. All windows are over one
     campaign's days and share a single shuffle.
     """
-    effects = fit_calendar_effects(days)
     campaign = Window.partitionBy("campaign_sk")
     level = F.log("known_cost")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.estimates.inputs import identified_days, is_valid_cost, valid_days
-from spendmart.estimates.normal_spend import with_normal_cost
+from spendmart.estimates.normal_spend import fit_calendar_effects, with_normal_cost
 from spendmart.functions.dates import date_literal
 from spendmart.functions.money import ratio
 from spendmart.models.dimensions import mark_holidays
@@ -35,27 +35,28 @@ def forecast_spend(
     it is already known, it is shown as ``actual_cost``.
     """
     first_day = date_literal(start)
-    valid = valid_days(star)
-    past = valid.where(F.col("full_date") < first_day)
-    future = (
+    valid = valid_days(star).withColumn("is_holiday", F.lit(False))
+    is_ahead = F.col("full_date") >= first_day
+    past = valid.where(~is_ahead).withColumnRenamed("total_ad_cost", "known_cost")
+    running = (
         past.where(F.col("full_date") >= F.date_sub(first_day, look_back))
         .groupBy("campaign_sk")
-        .agg(F.count("*").alias("days"), F.sum("total_ad_cost").alias("cost"))
+        .agg(F.count("*").alias("days"), F.sum("known_cost").alias("cost"))
         .where(F.col("days") >= min_days)
-        .select(
-            "campaign_sk",
-            F.explode(F.sequence(first_day, F.date_add(first_day, horizon - 1))).alias("full_date"),
-            ratio(F.col("cost"), F.col("days")).alias("baseline_cost"),
-        )
     )
-    days = past.withColumnRenamed("total_ad_cost", "known_cost").unionByName(
-        future, allowMissingColumns=True
+    future = running.select(
+        "campaign_sk",
+        F.explode(F.sequence(first_day, F.date_add(first_day, horizon - 1))).alias("full_date"),
+        F.lit(False).alias("is_holiday"),
+        ratio(F.col("cost"), F.col("days")).alias("baseline_cost"),
     )
-    actuals = valid.where(F.col("full_date") >= first_day)
+    # Every campaign teaches the seasons, but only the running ones need levels of their own.
+    own_past = past.join(running, "campaign_sk", "left_semi")
+    days = own_past.unionByName(future, allowMissingColumns=True)
     return (
-        with_normal_cost(days.withColumn("is_holiday", F.lit(False)))
-        .where(F.col("full_date") >= first_day)
-        .join(actuals, ["campaign_sk", "full_date"], "left")
+        with_normal_cost(days, fit_calendar_effects(past))
+        .where(is_ahead)
+        .join(valid.where(is_ahead), ["campaign_sk", "full_date"], "left")
         .select(
             "campaign_sk",
             F.col("full_date").alias("forecast_date"),
@@ -83,7 +84,7 @@ def impute_costs(star: StarSchema, test_day_of_month: int = 15) -> DataFrame:
     campaign = Window.partitionBy("campaign_sk")
     mean = ratio(F.sum("known_cost").over(campaign), F.count("known_cost").over(campaign))
     return (
-        with_normal_cost(days)
+        with_normal_cost(days, fit_calendar_effects(days))
         .withColumn("baseline_cost", mean)
         .where(F.isnotnull("kind"))
         .select(
@@ -116,7 +117,7 @@ def anomaly_scores(star: StarSchema, holidays: DataFrame, threshold: float = 4.0
     variance = (own_spread**2 * n_days + _PRIOR_SPREAD**2 * _PRIOR_DAYS) / (n_days + _PRIOR_DAYS)
     is_anomaly = (F.abs("score") > threshold) & (F.col("comparable_days") >= 2)
     return (
-        with_normal_cost(days)
+        with_normal_cost(days, fit_calendar_effects(days))
         .withColumn("deviation", deviation)
         .withColumn("score", F.col("deviation") / F.sqrt(variance))
         .select(

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from spendmart.sources.scratch import cached
 from spendmart.sources.warehouse import Release, stored_month
 
+MAX_FOLDERS_PER_MONTH = 100
+
 
 @dataclass(frozen=True)
 class MonthlyTable:
@@ -26,8 +28,11 @@ class MonthlyTable:
         release.write_months(self.name, rows, self.month_of, replacing=months)
 
     def append(self, release: Release, rows: DataFrame) -> None:
-        """Add ``rows`` without touching a stored file."""
-        self.replace(release, rows, months=())
+        """Add ``rows``. Stored files stay, unless many appends have left a month in fragments."""
+        fragmented = release.months_with_folders(self.name, at_least=MAX_FOLDERS_PER_MONTH)
+        if fragmented:
+            rows = release.read(self.name, fragmented).unionByName(rows)
+        self.replace(release, rows, fragmented)
 
     def merge(
         self,

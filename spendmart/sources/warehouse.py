@@ -80,11 +80,15 @@ class Release:
         """The folders that hold a table's rows, or those of the given months."""
         return [
             f"{self.root}/{folder}"
-            for month, folders in self.tables[table]["months"].items()
+            for month, folders in self._months(table).items()
             if _may_hold(month, months)
             for folder in folders
         ]
 
+    def months_with_folders(self, table: str, at_least: int) -> set[str]:
+        """The months of a table that are spread over that many folders; none if it is absent."""
+        return {month for month, folders in self._months(table).items() if len(folders) >= at_least}
+
     def write(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the whole contents of a table."""
         folder = self.new_folder(table)
@@ -109,7 +113,7 @@ class Release:
         writer = by_month.hint("rebalance", _MONTH_COLUMN).write.partitionBy(_MONTH_COLUMN)
         writer.parquet(f"{self.root}/{folder}")
 
-        before = self.tables[table]["months"] if table in self.tables else {}
+        before = self._months(table)
         months = {month: list(before[month]) for month in before if not _may_hold(month, replacing)}
         for name in files.list_names(self.spark, f"{self.root}/{folder}"):
             column, _, month = name.partition("=")
@@ -126,6 +130,9 @@ class Release:
         """The text of the release file."""
         return json.dumps({"number": self.number, "tables": self.tables, "notes": self.notes})
 
+    def _months(self, table: str) -> dict[str, list[str]]:
+        return self.tables[table]["months"] if table in self.tables else {}
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections import Counter
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,10 +46,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan, with the details of every operator."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Capturing the output would not be thread-safe."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable_plan(rows: DataFrame) -> None:

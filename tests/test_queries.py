@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
+from typing import NamedTuple
 
 import pytest
 
@@ -28,7 +31,13 @@ _WITHOUT_SQL = {
 }
 
 
-def _queries_with_sql(module_names: list[str]) -> list:
+class Case(NamedTuple):
+    query: Callable
+    sql: str
+    folder: str
+
+
+def _cases(folder: str, module_names: list[str]) -> list:
     """Each public function of the modules, and the constant of its name in the package's SQL."""
     cases = []
     for module in map(import_module, module_names):
@@ -36,24 +45,37 @@ def _queries_with_sql(module_names: list[str]) -> list:
         for name, query in inspect.getmembers(module, inspect.isfunction):
             is_own = query.__module__ == module.__name__ and not name.startswith("_")
             if is_own and name not in _WITHOUT_SQL:
-                cases.append(pytest.param(query, getattr(sql, name.upper()), id=name))
+                case = Case(query, getattr(sql, name.upper()), folder)
+                cases.append(pytest.param(case, id=f"{name}-{folder}"))
     return cases
 
 
-@pytest.mark.parametrize(("query", "sql"), _queries_with_sql(_JOB_MODULES))
-def test_on_sample_tables(spark, small_dir, query, sql):
-    result = query(spark, small_dir)
-    assert_scalable_plan(result)
-    assert_matches_sql(result, sql, small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir, empty_dir) -> Iterator[dict[Case, Future]]:
+    """Start all selected cases side by side; a single one leaves most cores idle."""
+    folders = {"sample": small_dir, "awkward": awkward_dir, "empty": empty_dir}
 
+    def compare(case: Case) -> None:
+        session = spark.newSession()
+        # Some of the awkward sync times do not exist in this zone, which must not matter.
+        session.conf.set("spark.sql.session.timeZone", "America/New_York")
+        result = case.query(session, folders[case.folder])
+        assert_scalable_plan(result)
+        assert_matches_sql(result, case.sql, folders[case.folder])
 
-@pytest.mark.parametrize(("query", "sql"), _queries_with_sql(_JOB_MODULES + _EXPLORE_MODULES))
-def test_on_awkward_tables(spark, configure, awkward_dir, query, sql):
-    # Some of the sync times do not exist in this zone, which must not matter.
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params["case"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(compare, case) for case in cases}
 
 
-@pytest.mark.parametrize(("query", "sql"), _queries_with_sql(_JOB_MODULES))
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize(
+    "case",
+    [
+        *_cases("sample", _JOB_MODULES + _EXPLORE_MODULES),
+        *_cases("awkward", _JOB_MODULES + _EXPLORE_MODULES),
+        *_cases("empty", _JOB_MODULES),
+    ],
+)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

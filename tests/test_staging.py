@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spendmart.audits.payloads import cast_failures, schema_drift
 from spendmart.functions.payload import parse_payload
 from spendmart.models.spend import spend_rows, unify_platform_first
 from spendmart.models.staging import register_staged_views, stage_feed, stage_feeds
@@ -32,13 +33,18 @@ def test_an_unreadable_value_is_null_in_its_own_column_only(spark):
     ]
 
 
-def test_stored_variants_stage_like_their_text(spark, awkward_dir, tmp_path):
+def test_stored_variants_are_read_like_their_text(spark, awkward_dir, tmp_path):
     text_feeds = read_feeds(spark, awkward_dir)
     for spec, raw in text_feeds.items():
         parsed = raw.withColumn("raw_payload", parse_payload(F.col("raw_payload")))
         parsed.write.parquet(table_path(str(tmp_path), spec.raw_table))
     parsed_feeds = read_feeds(spark, str(tmp_path), parsed=True)
     assert bag(spend_rows(parsed_feeds)) == bag(spend_rows(text_feeds))
+    assert bag(schema_drift(parsed_feeds)) == bag(schema_drift(text_feeds))
+    well_formed_failures = cast_failures(text_feeds).where("found_type <> 'malformed'")
+    assert bag(cast_failures(parsed_feeds)) == bag(well_formed_failures)
+    with pytest.raises(PySparkException, match="unreadable values"):
+        stage_feed(parsed_feeds[GOOGLE_ADS], GOOGLE_ADS, strict=True).count()
 
 
 @pytest.mark.parametrize(

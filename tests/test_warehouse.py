@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from spendmart.sources import monthly
 from spendmart.sources.literals import literal_table
 from spendmart.sources.monthly import MonthlyTable
 from spendmart.sources.scratch import materialize, shared_folder
@@ -73,6 +74,18 @@ def test_a_merge_rewrites_only_the_months_that_hold_its_keys(spark, warehouse):
     assert second.folders("visits", ["2025-01"]) == []
 
 
+def test_appends_keep_every_row_and_do_not_pile_up_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(monthly, "MAX_FOLDERS_PER_MONTH", 2)
+    table = MonthlyTable("visits", keys=("key",), month_of="day")
+    visits = [literal_table(spark, [(key, "2025-01-05")], "key int, day date") for key in range(6)]
+    warehouse.publish({"visits": visits[0]})
+    for visit in visits[1:]:
+        with warehouse.next_release() as release:
+            table.append(release, visit)
+    assert sorted(row.key for row in warehouse.read("visits").collect()) == list(range(6))
+    assert len(release.folders("visits")) <= 2
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
