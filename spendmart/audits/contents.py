@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.money import total
 from spendmart.models.spend import spend_rows
+from spendmart.models.staging import PAYLOAD_COLUMNS
 from spendmart.operators.filters import having_values
 from spendmart.operators.ranking import top_per_key
 from spendmart.sources.feeds import Feeds
 
-PROFILED_COLUMNS = ("raw_id", "campaign_id", "campaign_name", "ad_cost", "ad_date")
+PROFILED_COLUMNS = ("raw_id", *PAYLOAD_COLUMNS)
 
 
 def newest_rows(feeds: Feeds, n: int = 5) -> DataFrame:
     """The ``n`` most recently synced rows of each feed, staged, in a repeatable order."""
     candidates = spend_rows({spec: _among_latest(raw, n) for spec, raw in feeds.items()})
-    order = [F.desc(column) for column in ("synced_timestamp", *PROFILED_COLUMNS)]
+    order = [F.desc(column) for column in ("synced_timestamp", "raw_id", *PAYLOAD_COLUMNS)]
     return top_per_key(candidates, ["platform"], order, n).select(
-        "platform", "position", "raw_id", "synced_timestamp", *PROFILED_COLUMNS[1:]
+        "platform", "position", "raw_id", "synced_timestamp", *PAYLOAD_COLUMNS
     )
 
 
@@ -53,7 +56,7 @@ def profile_columns(
         # In one column's rows, all the other columns are null.
         return F.coalesce(*(aggregate(column).cast("string") for column in columns))
 
-    is_filled = F.coalesce(*(F.when(F.isnotnull(column), True) for column in columns), F.lit(False))
+    is_filled = reduce(or_, map(F.isnotnull, columns))
     most_frequent = F.min(F.when(is_filled, F.struct(-F.col("n"), *columns)))
     return value_counts.groupBy(per, "column_name").agg(
         F.sum("n").alias("n_rows"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.money import ratio, total
 from spendmart.models.spend import spend_rows
+from spendmart.models.staging import PAYLOAD_COLUMNS
 from spendmart.models.star import StarSchema
 from spendmart.operators.filters import filter_in_place, having_values
 from spendmart.operators.lookups import lookup_join
@@ -14,8 +15,6 @@ from spendmart.quality.checks import check_unique
 from spendmart.sources.feeds import Feeds
 from spendmart.sources.scratch import materialize
 
-_COMPARED_FIELDS = ("campaign_id", "campaign_name", "ad_cost", "ad_date")
-
 
 def conflicting_versions(feeds: Feeds) -> DataFrame:
     """The repeated row ids whose rows disagree, and on which fields.
@@ -37,7 +36,7 @@ def conflicting_versions(feeds: Feeds) -> DataFrame:
         .groupBy("platform", "raw_id")
         .agg(
             F.count("*").alias("n_rows"),
-            F.concat_ws(",", *map(if_disputed, _COMPARED_FIELDS)).alias("disputed_fields"),
+            F.concat_ws(",", *map(if_disputed, PAYLOAD_COLUMNS)).alias("disputed_fields"),
             F.min("ad_cost").alias("lowest_cost"),
             F.max("ad_cost").alias("highest_cost"),
             total("ad_cost").alias("summed_cost"),

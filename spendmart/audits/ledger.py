@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import month_start
 from spendmart.functions.keys import surrogate_key
-from spendmart.functions.money import TOTAL_TYPE, total, total_or_zero
+from spendmart.functions.money import total, total_or_zero
 from spendmart.models.star import StarSchema
 from spendmart.operators.filters import having_values
 from spendmart.operators.ranking import top_per_key
@@ -41,30 +41,37 @@ def reconcile(spend: DataFrame, star: StarSchema) -> DataFrame:
     Uncounted rows have no row id: they add cost to the fact, but no record.
     """
     reason, cost = F.col("reason"), F.col("ad_cost")
-    staged = _with_exclusion_reason(spend, star).groupBy("platform").agg(
+    placed = _with_exclusion_reason(spend, star)
+    staged = placed.groupBy("platform").agg(
         F.count("*").alias("raw_rows"),
-        F.sum(cost).alias("staged_cost"),
+        total(cost).alias("staged_cost"),
         F.count_if(reason.isNull() & F.isnull("raw_id")).alias("uncounted_rows"),
         F.count_if(reason == NO_DATE).alias("no_date_rows"),
-        F.sum(F.when(reason == NO_DATE, cost)).alias("no_date_cost"),
+        total(F.when(reason == NO_DATE, cost)).alias("no_date_cost"),
         F.count_if(reason == AFTER_CALENDAR).alias("dropped_rows"),
-        F.sum(F.when(reason == AFTER_CALENDAR, cost)).alias("dropped_cost"),
+        total(F.when(reason == AFTER_CALENDAR, cost)).alias("dropped_cost"),
     )
     in_fact = star.fact.groupBy("platform_sk").agg(
-        F.sum("number_of_records").alias("fact_records"), F.sum("total_ad_cost").alias("fact_cost")
+        F.sum("number_of_records").alias("fact_records"), total("total_ad_cost").alias("fact_cost")
     )
-    platforms = star.platforms.select("platform_sk", F.col("platform_name").alias("platform"))
-    both = platforms.join(staged, "platform", "left").join(in_fact, "platform_sk", "left")
-
-    def zero_filled(column: str) -> Column:
-        data_type = TOTAL_TYPE if column.endswith("_cost") else "bigint"
-        return F.coalesce(column, F.lit(0)).cast(data_type).alias(column)
-
-    figures = (
-        *("raw_rows", "staged_cost", "fact_records", "fact_cost", "uncounted_rows"),
-        *("no_date_rows", "no_date_cost", "dropped_rows", "dropped_cost"),
+    return (
+        star.platforms.withColumnRenamed("platform_name", "platform")
+        .join(staged, "platform", "left")
+        .join(in_fact, "platform_sk", "left")
+        .select(
+            "platform",
+            "raw_rows",
+            "staged_cost",
+            "fact_records",
+            "fact_cost",
+            "uncounted_rows",
+            "no_date_rows",
+            "no_date_cost",
+            "dropped_rows",
+            "dropped_cost",
+        )
+        .fillna(0)
     )
-    return both.select("platform", *map(zero_filled, figures))
 
 
 def _with_exclusion_reason(spend: DataFrame, star: StarSchema) -> DataFrame:

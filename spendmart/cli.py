@@ -174,7 +174,8 @@ def _summarize(report: QualityReport) -> int:
     return 0 if report.passed else 1
 
 
-def _parser() -> argparse.ArgumentParser:
+def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
+    """Four sets of options, each of which includes the one before."""
     targeted = argparse.ArgumentParser(add_help=False)
     targeted.add_argument("--warehouse", required=True, help="base folder of the stored tables")
     targeted.add_argument("--target", choices=ENVIRONMENTS, default="development")
@@ -202,7 +203,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="DAYS",
         help="length of the calendar, or 'all' to reach the latest spend date",
     )
+    return targeted, sourced, timed, building
+
 
+def _parser() -> argparse.ArgumentParser:
+    targeted, sourced, timed, building = _shared_options()
     parser = argparse.ArgumentParser(prog="spendmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 

@@ -62,7 +62,7 @@ def fit_calendar_effects(days: DataFrame) -> CalendarEffects:
         .groupBy("kind", "kind_before")
         .agg(
             F.count("*").alias("n"),
-            F.percentile_approx("change", 0.5).alias("change"),
+            F.percentile_approx("change", 0.5, accuracy=1000).alias("change"),
             F.sum("level").alias("levels"),
         )
         .collect()

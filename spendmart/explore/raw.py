@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.functions import payload as readers
 from spendmart.functions.dates import parse_sync_time
+from spendmart.functions.payload import json_type
 from spendmart.models.dimensions import platform_dimension
-from spendmart.models.staging import with_parsed_payload
+from spendmart.models.staging import stage_feed, with_parsed_payload
 from spendmart.operators.unions import tagged_union
 from spendmart.snapshot import SNAPSHOT_TIME
-from spendmart.sources.feeds import GOOGLE_ADS, Feeds, FeedSpec, read_feeds, stack_feeds
+from spendmart.sources.feeds import GOOGLE_ADS, Feeds, read_feeds, stack_feeds
 from spendmart.sources.folders import read_inbox
 
 
@@ -51,29 +49,28 @@ def payload_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payloads of each feed are objects, other JSON, ``malformed`` or ``absent``."""
     parsed = with_parsed_payload(raw_rows_by_platform(spark, data_dir))
     unparsed = F.when(F.isnull("raw_payload"), "absent").otherwise("malformed")
-    kind = F.coalesce(readers.json_type(F.col("payload")), unparsed).alias("kind")
+    kind = F.coalesce(json_type(F.col("payload")), unparsed).alias("kind")
     return parsed.groupBy("platform", kind).agg(F.count("*").alias("n_rows"))
 
 
 def campaign_names_as_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's campaign name, decoded from its payload."""
-    return _as_read(read_feeds(spark, data_dir), readers.json_text, "name_key", "campaign_name")
+    return _as_read(read_feeds(spark, data_dir), "campaign_name")
 
 
 def integer_ids_as_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Google row's campaign id, read as a 64-bit integer."""
-    feeds = read_feeds(spark, data_dir, [GOOGLE_ADS])
-    return _as_read(feeds, readers.json_integer, "id_key", "campaign_id")
+    return _as_read(read_feeds(spark, data_dir, [GOOGLE_ADS]), "campaign_id")
 
 
 def costs_as_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's cost, rounded to cents."""
-    return _as_read(read_feeds(spark, data_dir), readers.json_money, "cost_key", "ad_cost")
+    return _as_read(read_feeds(spark, data_dir), "ad_cost")
 
 
 def dates_as_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's spend date, without any time of day."""
-    return _as_read(read_feeds(spark, data_dir), readers.json_date, "date_key", "ad_date")
+    return _as_read(read_feeds(spark, data_dir), "ad_date")
 
 
 def sync_times_as_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +79,6 @@ def sync_times_as_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_inbox(spark, data_dir).select("line_id", "synced_text", typed)
 
 
-def _as_read(
-    feeds: Feeds, read: Callable[[Column, str], Column], key_field: str, column: str
-) -> DataFrame:
-    """One payload field of every feed; ``key_field`` is the spec's attribute that names its key."""
-
-    def field_of(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-        value = read(F.col("payload"), getattr(spec, key_field))
-        return with_parsed_payload(raw).select(F.col("id").alias("raw_id"), value.alias(column))
-
-    return stack_feeds({spec: field_of(raw, spec) for spec, raw in feeds.items()})
+def _as_read(feeds: Feeds, field: str) -> DataFrame:
+    values = {spec: stage_feed(raw, spec).select("raw_id", field) for spec, raw in feeds.items()}
+    return stack_feeds(values)

@@ -18,15 +18,8 @@ from spendmart.functions.payload import (
 )
 from spendmart.sources.feeds import Feeds, FeedSpec, has_parsed_payload
 
-STAGED_COLUMNS = (
-    "raw_id",
-    "synced_timestamp",
-    "campaign_id",
-    "campaign_name",
-    "ad_cost",
-    "ad_date",
-    "platform",
-)
+PAYLOAD_COLUMNS = ("campaign_id", "campaign_name", "ad_cost", "ad_date")
+STAGED_COLUMNS = ("raw_id", "synced_timestamp", *PAYLOAD_COLUMNS, "platform")
 
 
 def with_parsed_payload(raw: DataFrame) -> DataFrame:

@@ -50,15 +50,15 @@ def export_extract(star: StarSchema, target: Warehouse) -> str:
     So no month of an earlier export lingers, and no reader meets half an export.
     """
     with target.next_release() as release:
-        release.notes[EXTRACT] = release.new_folder(EXTRACT)
+        release.exports[EXTRACT] = release.new_folder(EXTRACT)
         writer = flat_extract(star).hint("rebalance", "spend_month").write.options(**_CSV_DIALECT)
-        writer.partitionBy("spend_month").csv(f"{target.root}/{release.notes[EXTRACT]}")
+        writer.partitionBy("spend_month").csv(f"{target.root}/{release.exports[EXTRACT]}")
     return extract_folder(target)
 
 
 def extract_folder(target: Warehouse) -> str:
     """The folder of the target's current extract."""
-    return f"{target.root}/{target.current().notes[EXTRACT]}"
+    return f"{target.root}/{target.current().exports[EXTRACT]}"
 
 
 def read_extract(target: Warehouse) -> DataFrame:

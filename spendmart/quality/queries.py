@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.money import MAX_DAILY_COST
 from spendmart.models.spend import staged_by_feed
-from spendmart.models.staging import stage_feeds
+from spendmart.models.staging import PAYLOAD_COLUMNS, stage_feeds
 from spendmart.models.star import FACT
 from spendmart.operators.unions import tagged_union, union_all
 from spendmart.plans.build import build_star
@@ -19,8 +19,6 @@ from spendmart.sources.feeds import PODCAST_ADS, STANDARD_FEEDS, platform_names,
 from spendmart.sources.folders import read_inbox
 from spendmart.sources.warehouse import Warehouse
 
-_PAYLOAD_COLUMNS = ("campaign_id", "campaign_name", "ad_cost", "ad_date")
-
 # The documented, inclusive bounds of the star schema's numbers.
 _FACT_BOUNDS = {"total_ad_cost": (0, MAX_DAILY_COST)}
 _CALENDAR_BOUNDS = {"month": (1, 12), "week": (1, 53), "day_of_week": (1, 7)}
@@ -28,7 +26,7 @@ _CALENDAR_BOUNDS = {"month": (1, 12), "week": (1, 53), "day_of_week": (1, 7)}
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that lack a required value, once per value."""
-    required = ("raw_id", "synced_timestamp", *_PAYLOAD_COLUMNS)
+    required = ("raw_id", "synced_timestamp", *PAYLOAD_COLUMNS)
     lacking = checks.check_not_null(load_spend(spark, data_dir), required)
     return lacking.select("platform", "column_name", "raw_id", "synced_timestamp")
 
@@ -55,7 +53,7 @@ def check_not_null_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged fields, and the fact's cost, if they are filled in under 99% of their rows."""
     spend, star = load_spend_and_star(spark, data_dir)
     sparse = {
-        view: checks.check_not_null_proportion(rows, _PAYLOAD_COLUMNS)
+        view: checks.check_not_null_proportion(rows, PAYLOAD_COLUMNS)
         for view, rows in staged_by_feed(spend, STANDARD_FEEDS).items()
     }
     sparse[FACT] = checks.check_not_null_proportion(star.fact, ["total_ad_cost"])

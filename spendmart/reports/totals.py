@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.dates import month_start
 from spendmart.functions.money import ratio
+from spendmart.models.fact import FACT_MEASURES
 from spendmart.models.spend import rolled_up_measures
 from spendmart.models.star import StarSchema
 
@@ -22,14 +23,16 @@ SEASONAL_ATTRIBUTES = ("day_name", "is_weekend", "month")
 
 def spend_by_campaign(star: StarSchema) -> DataFrame:
     """Each campaign's spend and span of days, under its current name."""
-    totals = star.campaign_days().groupBy("campaign_sk", "platform").agg(
+    days = star.campaign_days()
+    totals = days.groupBy("campaign_sk", "platform").agg(
         *rolled_up_measures(),
         F.count("*").alias("n_days"),
         F.min("full_date").alias("first_date"),
         F.max("full_date").alias("last_date"),
     )
     identity = ["campaign_sk", "platform", "campaign_id", "campaign_name"]
-    return star.with_campaign_names(totals).select(*identity, *totals.columns[2:])
+    figures = [*FACT_MEASURES, "n_days", "first_date", "last_date"]
+    return star.with_campaign_names(totals).select(*identity, *figures)
 
 
 def spend_by_platform(star: StarSchema) -> DataFrame:
@@ -40,7 +43,8 @@ def spend_by_platform(star: StarSchema) -> DataFrame:
     all_spend = star.fact.agg(F.sum("total_ad_cost")).scalar()
     return totals.join(F.broadcast(star.platforms), "platform_sk").select(
         "platform_name",
-        *totals.columns[1:],
+        *FACT_MEASURES,
+        "n_campaigns",
         ratio(F.col("total_ad_cost"), all_spend).alias("spend_share"),
     )
 
@@ -75,9 +79,8 @@ def spend_seasonality(
         .agg(*rolled_up_measures())
         .withColumns({attribute: F.col(attribute).cast("string") for attribute in attributes})
     )
-    measures = ["total_ad_cost", "number_of_records"]
     return (
-        platform_days.unpivot(["platform", *measures], list(attributes), "attribute", "value")
+        platform_days.unpivot(["platform", *FACT_MEASURES], list(attributes), "attribute", "value")
         .groupBy("platform", "attribute", "value")
         .agg(*rolled_up_measures(), F.count("*").alias("n_days"))
         .withColumn("avg_daily_cost", ratio(F.col("total_ad_cost"), F.col("n_days")))

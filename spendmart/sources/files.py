@@ -10,16 +10,16 @@ from pyspark.sql import SparkSession
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern; None if there is none."""
     file_system, path = _locate(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[-1].getPath().toString() if matches else None
+    entries = file_system.globStatus(path)
+    return entries[-1].getPath().toString() if entries else None
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder is absent."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern, each beginning with ``folder``."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (entry.getPath().toString() for entry in file_system.globStatus(path))
+    return ["/".join([folder, *location.split("/")[-depth:]]) for location in found]
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -33,6 +33,7 @@ from spendmart.sources.scratch import scratch_folder
 
 ENVIRONMENTS = ("development", "production")
 
+_WRITE_ID_PATTERN = "[0-9a-f]" * 32
 _MONTH_COLUMN = "stored_month"
 # In place of a month: the rows without a date, and a folder that is not divided by month.
 _NO_MONTH, _ANY_MONTH = "none", "any"
@@ -49,11 +50,6 @@ def months_between(first: date, last: date) -> set[str]:
     return {day.isoformat()[:7] for day in days}
 
 
-def _may_hold(month: str, wanted: Collection[str] | None) -> bool:
-    """Whether the folders listed under ``month`` can hold rows of the wanted months."""
-    return wanted is None or month in wanted or (month == _ANY_MONTH and len(wanted) > 0)
-
-
 @dataclass
 class Release:
     """One consistent state of a warehouse. Writes change this object, not what others see."""
@@ -63,6 +59,8 @@ class Release:
     number: int = 0
     # Per table, its schema and the folders of each month.
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    # Per export, the folder of its files, which are not Parquet.
+    exports: dict[str, str] = field(default_factory=dict)
     # Bookkeeping that must change in the same step as the data, such as the batches applied.
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -115,11 +113,13 @@ class Release:
 
         before = self._months(table)
         months = {month: list(before[month]) for month in before if not _may_hold(month, replacing)}
-        for name in files.list_names(self.spark, f"{self.root}/{folder}"):
-            column, _, month = name.partition("=")
-            if column == _MONTH_COLUMN:
-                months.setdefault(month, []).append(f"{folder}/{name}")
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "months": months}
+        for written in _month_folders(self.spark, f"{self.root}/{folder}"):
+            month = written.rpartition("=")[2]
+            months.setdefault(month, []).append(f"{folder}/{_MONTH_COLUMN}={month}")
+        if months:
+            self.tables[table] = {"schema": rows.schema.jsonValue(), "months": months}
+        else:
+            self.write(table, literal_table(self.spark, [], rows.schema))
 
     @staticmethod
     def new_folder(table: str) -> str:
@@ -128,7 +128,8 @@ class Release:
 
     def to_json(self) -> str:
         """The text of the release file."""
-        return json.dumps({"number": self.number, "tables": self.tables, "notes": self.notes})
+        stored_fields = ("number", "tables", "exports", "notes")
+        return json.dumps({name: getattr(self, name) for name in stored_fields})
 
     def _months(self, table: str) -> dict[str, list[str]]:
         return self.tables[table]["months"] if table in self.tables else {}
@@ -181,22 +182,37 @@ class Warehouse:
         return release
 
     def register_views(self, database: str) -> None:
-        """Point catalog views at the current tables, so that SQL and BI tools find them by name."""
+        """Point catalog views at the current tables, so that SQL and BI tools find them by name.
+
+        A view stays on its release, so call this again after each job.
+        """
         release = self.current()
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for table in release.tables:
-            parts = [f"SELECT * FROM parquet.`{folder}`" for folder in release.folders(table)]
-            if parts:
-                view = f"`{database}`.`{table}`"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+            parts = (f"SELECT * FROM parquet.`{folder}`" for folder in release.folders(table))
+            query = " UNION ALL ".join(parts)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS {query}")
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current release does not use: old versions and unpublished writes."""
-        in_use = self.current().to_json()
-        return [
-            f"{self.root}/{table}/{write}"
-            for table in files.list_names(self.spark, self.root)
-            if not table.startswith("_")
-            for write in files.list_names(self.spark, f"{self.root}/{table}")
-            if f"{table}/{write}" not in in_use
-        ]
+        """Folders that the current release does not use: old versions and unpublished writes.
+
+        Anything under the root that is not named like a write is never listed.
+        """
+        release = self.current()
+        in_use = {folder for table in release.tables for folder in release.folders(table)}
+        in_use.update(f"{self.root}/{folder}" for folder in release.exports.values())
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        folders = []
+        for write in files.matches(self.spark, self.root, f"*/{_WRITE_ID_PATTERN}"):
+            has_live_month = write in partly_in_use
+            folders += _month_folders(self.spark, write) if has_live_month else [write]
+        return [folder for folder in folders if folder not in in_use]
+
+
+def _month_folders(spark: SparkSession, write: str) -> list[str]:
+    return files.matches(spark, write, f"{_MONTH_COLUMN}=*")
+
+
+def _may_hold(month: str, wanted: Collection[str] | None) -> bool:
+    """Whether the folders listed under ``month`` can hold rows of the wanted months."""
+    return wanted is None or month in wanted or (month == _ANY_MONTH and len(wanted) > 0)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendmart.functions.money import total
 from spendmart.models.dimensions import sighting
 from spendmart.models.spend import daily_spend, rolled_up_measures, spend_rows
+from spendmart.models.staging import PAYLOAD_COLUMNS
 from spendmart.operators.filters import having_values
 from spendmart.operators.sessions import merge_sessions, time_slot
 from spendmart.quality.checks import has_negative_cost
@@ -81,8 +84,7 @@ def monitor_defects(
 ) -> StreamingQuery:
     """Count defective rows per feed and sync day, with an alert above ``alert_percent`` of all."""
     sync_date = F.to_date("synced_timestamp")
-    required = ("raw_id", "campaign_id", "campaign_name", "ad_cost", "ad_date")
-    is_incomplete = F.greatest(*map(F.isnull, required))
+    is_incomplete = reduce(or_, map(F.isnull, ("raw_id", *PAYLOAD_COLUMNS)))
     is_future = F.col("ad_date") > sync_date
     counters = {
         "n_rows": F.lit(True),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -21,6 +22,7 @@ def test_a_reader_keeps_its_release_while_a_table_is_replaced(spark, warehouse):
     old, old_files = warehouse.read("numbers"), files_under(warehouse.root)
     old_folders = warehouse.current().folders("numbers")
     warehouse.publish({"numbers": spark.range(5)})
+    Path(warehouse.root, "numbers", "notes of a colleague").mkdir()
 
     assert (old.count(), warehouse.read("numbers").count()) == (3, 5)
     assert warehouse.read("others").count() == 1
@@ -71,7 +73,7 @@ def test_a_merge_rewrites_only_the_months_that_hold_its_keys(spark, warehouse):
     }
     assert second.read("visits").count() == 5
     assert set(first.folders("visits", ["2025-02", "2025-03"])) < set(second.folders("visits"))
-    assert second.folders("visits", ["2025-01"]) == []
+    assert warehouse.unused_folders() == first.folders("visits", ["2025-01", "none"])
 
 
 def test_appends_keep_every_row_and_do_not_pile_up_folders(spark, warehouse, monkeypatch):
@@ -86,6 +88,15 @@ def test_appends_keep_every_row_and_do_not_pile_up_folders(spark, warehouse, mon
     assert len(release.folders("visits")) <= 2
 
 
+def test_a_view_follows_a_table_that_has_become_empty(spark, warehouse):
+    table = MonthlyTable("visits", keys=("day",), month_of="day")
+    for days in (["2025-01-05", "2025-02-05"], []):
+        with warehouse.next_release() as release:
+            table.replace(release, literal_table(spark, [(day,) for day in days], "day date"))
+        warehouse.register_views("site")
+        assert spark.table("site.visits").count() == len(days)
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
