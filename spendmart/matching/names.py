@@ -9,6 +9,7 @@ from spendmart.functions.money import total
 from spendmart.functions.text import clean_name
 from spendmart.operators.components import connected_components
 from spendmart.operators.filters import having_values
+from spendmart.operators.lookups import lookup_join
 from spendmart.operators.similarity import DEFAULT_BANDING, Banding, similar_pairs
 from spendmart.sources.scratch import materialize
 
@@ -65,6 +66,5 @@ def families(spend: DataFrame) -> DataFrame:
         F.count_distinct("platform").cast("int").alias("n_platforms"),
         total("cost").alias("family_cost"),
     )
-    # With both sides stored, Spark can split a giant family over many tasks in this join.
-    described = members.join(materialize(summaries, "families"), "component")
+    described = lookup_join(members, materialize(summaries, "families"), ["component"])
     return described.select("campaign_sk", "family_sk", "family_size", "n_platforms", "family_cost")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
     """Like ``where``, but evaluated on the columns as they are, instead of being pushed down.
 
-    A filter on a field of JSON text cannot reach the scan. Pushing it down would only make Spark
-    extract the field twice, once to test it and once to return it. A generator stops that.
+    A filter on a computed column, such as a field of JSON text, cannot reach the scan. Pushing it
+    down would only make Spark compute the column twice, to test it and to return it. A generator
+    stops that.
     """
     return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 

@@ -1,7 +1,9 @@
 """Find nearly equal texts without comparing every text with every other.
 
-MinHash banding (Broder 1997; Indyk and Motwani 1998) proposes candidates, and each is then scored
-exactly on its whole text. So a reported pair is always right, and a true pair is rarely missed.
+MinHash banding (Broder 1997; Indyk and Motwani 1998) sorts the texts into buckets. Texts made from
+one template crowd a bucket without being similar enough, so each bucket is split again by its
+texts' rarest trigrams (Xiao et al. 2008), which loses no pair. What still meets is scored exactly,
+on the whole texts. So a reported pair is always right, and a true pair is rarely missed.
 """
 
 from __future__ import annotations
@@ -9,10 +11,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.text import trigrams
+from spendmart.operators.filters import filter_in_place
+from spendmart.operators.lookups import lookup_join
 from spendmart.sources.scratch import materialize
 
 
@@ -21,7 +25,7 @@ class Banding:
     """How candidates are proposed.
 
     ``miss_rate`` is the chance to miss a pair that lies exactly at the threshold; closer pairs are
-    missed far less often. ``tile_size`` is how many texts of one bucket meet in one task.
+    missed far less often. About ``tile_size`` texts of a group meet as many others in one task.
     """
 
     miss_rate: float = 0.001
@@ -57,73 +61,110 @@ def similar_pairs(
         F.struct("*").alias("row"),
     )
     texts = materialize(texts, "texts")
-    bands, hashes = banding.shape(texts.count(), threshold)
-    members = materialize(_bucket_members(texts, bands, hashes), "buckets")
-    candidates = _candidates(members, threshold, banding.tile_size)
-
-    pairs = candidates.join(texts.toDF("id_a", "grams_a", "row_a"), "id_a").join(
-        texts.toDF("id_b", "grams_b", "row_b"), "id_b"
-    )
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
     in_order = F.col("row_a")[text] < F.col("row_b")[text]
-    scored = pairs.select(
-        F.when(in_order, F.col("row_a")).otherwise(F.col("row_b")).alias("a"),
-        F.when(in_order, F.col("row_b")).otherwise(F.col("row_a")).alias("b"),
-        (shared / (F.size("grams_a") + F.size("grams_b") - shared)).alias("similarity"),
+    scored = (
+        candidate_pairs(texts, threshold, banding)
+        .join(texts.toDF("id_a", "grams_a", "row_a"), "id_a")
+        .join(texts.toDF("id_b", "grams_b", "row_b"), "id_b")
+        .withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
+        .select(
+            F.when(in_order, F.col("row_a")).otherwise(F.col("row_b")).alias("a"),
+            F.when(in_order, F.col("row_b")).otherwise(F.col("row_a")).alias("b"),
+            _jaccard(F.col("shared"), F.size("grams_a"), F.size("grams_b")).alias("similarity"),
+        )
     )
-    return scored.where(F.col("similarity") >= threshold)
+    return filter_in_place(scored, F.col("similarity") >= threshold)
+
+
+def candidate_pairs(
+    texts: DataFrame, threshold: float, banding: Banding = DEFAULT_BANDING
+) -> DataFrame:
+    """The distinct ``(id_a, id_b)`` that are worth scoring, from rows of ``(id, grams)``."""
+    bands, hashes = banding.shape(texts.count(), threshold)
+    buckets = materialize(_bucket_members(texts, bands, hashes), "buckets")
+    members = _with_company(buckets, "bucket", leads=F.lit(True))
+    groups = materialize(_split_by_rare_grams(members, texts, threshold), "groups")
+    sized = _with_company(groups, "group", leads=F.col("leads"))
+    return _meet_in_tiles(sized, threshold, banding.tile_size)
 
 
 def _bucket_members(texts: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """One ``(id, size, bucket)`` per text and band; a bucket's texts agree on all its minima."""
+    """One ``(id, bucket)`` per text and band. A bucket's texts agree on all the band's minima."""
     # Hashing costs far more than the bytes suggest, so the texts are spread over all tasks first.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grams = (
-        texts.repartition(tasks, "id")
-        .select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-        .withColumn("gram", F.xxhash64("gram"))
+    minima = [F.min(F.xxhash64(F.lit(seed), "band", "gram")) for seed in range(hashes)]
+    return (
+        _hashed_grams(texts.repartition(tasks, "id"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("id", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
-    minima = [F.min(F.xxhash64(F.lit(seed), "band", "gram")) for seed in range(hashes)]
-    return grams.groupBy("id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
-def _candidates(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """The distinct ``(id_a, id_b)`` that share a bucket and whose sizes allow the threshold.
+def _split_by_rare_grams(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Divide each bucket into one ``group`` per rare trigram of its members.
 
-    A crowded bucket is cut into tiles, and each pair of tiles is a join key of its own. So no
-    candidate is dropped and no task receives a whole bucket.
+    Two texts are certain to meet under the rarest trigram that they share, and there neither can
+    share any that is rarer. So a text joins only the groups in which enough of it is ``shareable``
+    to reach the threshold, and ``leads`` only where that holds for a partner of its own size.
     """
-    shared_buckets = (
-        members.groupBy("bucket")
-        .count()
-        .where(F.col("count") > 1)
-        .select("bucket", F.ceil(F.col("count") / tile_size).alias("tiles"))
-    )
-    tiled = members.join(materialize(shared_buckets, "bucket-sizes"), "bucket")
-    tile = F.pmod("id", "tiles")
-    left = tiled.select(
-        "bucket",
-        tile.alias("tile_a"),
-        F.explode(F.sequence(tile, F.col("tiles") - 1)).alias("tile_b"),
-        F.col("id").alias("left_id"),
-        F.col("size").alias("left_size"),
+    grams = _hashed_grams(texts)
+    frequencies = materialize(grams.groupBy("gram").count(), "gram-counts")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "gram")
+    size, shareable = F.col("size"), F.col("shareable")
+    return (
+        lookup_join(grams, frequencies, ["gram"])
+        .withColumn("shareable", F.row_number().over(commonest_first))
+        .where(shareable / size >= threshold)
+        .join(members, "id")
+        .select("id", size, F.xxhash64("bucket", "gram").alias("group"), shareable)
+        .withColumn("leads", _jaccard(shareable, size, size) >= threshold)
     )
-    right = tiled.select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), tile)).alias("tile_a"),
-        tile.alias("tile_b"),
-        F.col("id").alias("right_id"),
-        F.col("size").alias("right_size"),
+
+
+def _jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
+    return shared / (size_a + size_b - shared)
+
+
+def _hashed_grams(texts: DataFrame) -> DataFrame:
+    grams = texts.select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    return grams.withColumn("gram", F.xxhash64("gram"))
+
+
+def _with_company(members: DataFrame, key: str, leads: Column) -> DataFrame:
+    """The members whose ``key`` can give a pair, with its ``n_members`` and ``n_leaders``."""
+    counts = (
+        members.groupBy(key)
+        .agg(F.count("*").alias("n_members"), F.count_if(leads).alias("n_leaders"))
+        .where((F.col("n_members") > 1) & (F.col("n_leaders") > 0))
     )
-    sizes_allow = F.least("left_size", "right_size") / F.greatest("left_size", "right_size")
-    met_once = (F.col("tile_a") != F.col("tile_b")) | (F.col("left_id") < F.col("right_id"))
-    return (
-        left.join(right, ["bucket", "tile_a", "tile_b"])
-        .where(met_once & (sizes_allow >= threshold))
-        .select(
-            F.least("left_id", "right_id").alias("id_a"),
-            F.greatest("left_id", "right_id").alias("id_b"),
+    return lookup_join(members, materialize(counts, "sizes"), [key]).dropna(subset="n_members")
+
+
+def _meet_in_tiles(groups: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Pair each leader with the larger members of its group that could reach the threshold.
+
+    Both sides of a large group are cut into tiles, and each pair of tiles is a join key of its
+    own. So nothing is dropped, and no task receives a whole group.
+    """
+
+    def tiled(members: DataFrame, side: str, count: str, other: str, other_count: str) -> DataFrame:
+        other_tiles = F.sequence(F.lit(0), F.ceil(F.col(other_count) / tile_size) - 1)
+        return members.select(
+            "group",
+            *(F.col(name).alias(f"{name}_{side}") for name in ("id", "size", "shareable")),
+            F.pmod("id", F.ceil(F.col(count) / tile_size)).alias(f"tile_{side}"),
+            F.explode(other_tiles).alias(f"tile_{other}"),
         )
+
+    leaders = tiled(groups.where("leads"), "a", "n_leaders", "b", "n_members")
+    partners = tiled(groups, "b", "n_members", "a", "n_leaders")
+    is_smaller = F.array("size_a", "id_a") < F.array("size_b", "id_b")
+    at_best = _jaccard(F.least("shareable_a", "shareable_b"), F.col("size_a"), F.col("size_b"))
+    return (
+        leaders.join(partners, ["group", "tile_a", "tile_b"])
+        .where(is_smaller & (at_best >= threshold))
+        .select("id_a", "id_b")
         .distinct()
     )

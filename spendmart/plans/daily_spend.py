@@ -21,7 +21,7 @@ from spendmart.plans.raw_tables import merge_lines
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec
 from spendmart.sources.monthly import MonthlyTable
 from spendmart.sources.scratch import materialize
-from spendmart.sources.warehouse import Warehouse, months_between
+from spendmart.sources.warehouse import Warehouse, stored_months
 
 DAILY_SPEND = MonthlyTable("daily_spend", keys=("campaign_sk", "ad_date"), month_of="ad_date")
 CHANGES_TABLE = "daily_spend_changes"
@@ -59,7 +59,7 @@ def backfill(feeds: Feeds, target: Warehouse, first: date, last: date) -> None:
         raise ValueError(f"the range from {first} to {last} is empty")
     in_range = F.col("ad_date").between(date_literal(first), date_literal(last))
     fresh = _entries(filter_in_place(spend_rows(feeds), in_range), backfilled=True)
-    months = months_between(first, last)
+    months = stored_months(first, last)
     with target.next_release() as release:
         untouched = release.read(DAILY_SPEND.name, months).where(~in_range)
         DAILY_SPEND.replace(release, untouched.unionByName(fresh), months)

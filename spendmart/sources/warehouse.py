@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendmart.functions.dates import date_literal
 from spendmart.session import run_concurrently
 from spendmart.sources import files
 from spendmart.sources.literals import literal_table
@@ -37,17 +38,20 @@ _WRITE_ID_PATTERN = "[0-9a-f]" * 32
 _MONTH_COLUMN = "stored_month"
 # In place of a month: the rows without a date, and a folder that is not divided by month.
 _NO_MONTH, _ANY_MONTH = "none", "any"
+# Dates beyond these share the first or last month, so stray dates cannot multiply the folders.
+_EARLIEST, _LATEST = date(2000, 1, 1), date(2059, 12, 31)
 
 
 def stored_month(moment: str) -> Column:
     """The month under which a row is stored, as ``yyyy-MM``, from a date or time column."""
-    return F.coalesce(F.substring(F.to_date(moment).cast("string"), 1, 7), F.lit(_NO_MONTH))
+    day = F.least(F.greatest(F.to_date(moment), date_literal(_EARLIEST)), date_literal(_LATEST))
+    return F.when(F.isnull(moment), _NO_MONTH).otherwise(F.substring(day.cast("string"), 1, 7))
 
 
-def months_between(first: date, last: date) -> set[str]:
-    """The stored months that overlap a range of dates."""
-    days = (first + timedelta(offset) for offset in range((last - first).days + 1))
-    return {day.isoformat()[:7] for day in days}
+def stored_months(first: date, last: date) -> set[str]:
+    """The months under which the dates of a range are stored."""
+    start, end = (min(max(day, _EARLIEST), _LATEST) for day in (first, last))
+    return {f"{start + timedelta(offset):%Y-%m}" for offset in range((end - start).days + 1)}
 
 
 @dataclass

@@ -132,6 +132,19 @@ def test_a_backfill_replaces_its_range_and_nothing_else(spark, warehouse):
     assert warehouse.current().folders(DAILY_SPEND.name, ["2025-05"]) == may
 
 
+def test_stray_dates_share_two_folders_and_can_still_be_backfilled(spark, warehouse):
+    years = (1, 1970, 1999, 2100, 9999)
+
+    def feeds(cost: int):
+        return make_feeds(spark, [raw_row(1, day=date(year, 1, 1), cost=cost) for year in years])
+
+    daily_spend.load_daily_spend(feeds(10), warehouse)
+    daily_spend.backfill(feeds(20), warehouse, date(1970, 1, 1), date(1970, 1, 1))
+    stored = warehouse.read(DAILY_SPEND.name).select(F.year("ad_date"), "total_ad_cost")
+    assert sorted(stored.collect()) == [(year, 20 if year == 1970 else 10) for year in years]
+    assert len(warehouse.current().folders(DAILY_SPEND.name)) == 2
+
+
 def test_corrections_take_old_values_back(spark, warehouse):
     rows = [raw_row(1, day="2025-03-01"), raw_row(2, cost=None), raw_row(3), raw_row(4, campaign=8)]
     feeds = make_feeds(spark, rows)

@@ -10,12 +10,13 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
+from spendmart.functions.text import trigrams
 from spendmart.operators.components import connected_components
 from spendmart.operators.kmeans import refine_clusters
 from spendmart.operators.membership import any_not_in
 from spendmart.operators.ranking import rank_globally
 from spendmart.operators.sessions import merge_sessions, time_slot
-from spendmart.operators.similarity import Banding, similar_pairs
+from spendmart.operators.similarity import Banding, candidate_pairs, similar_pairs
 from spendmart.sources.literals import literal_table
 from tests import brute_force
 from tests.builders import AS_OF
@@ -69,14 +70,15 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize(("threshold", "tile_size"), [(0.8, 1000), (0.8, 3), (1.0, 1000)])
-def test_similar_pairs_are_found_once_however_buckets_are_tiled(spark, threshold, tile_size):
+@pytest.mark.parametrize(("threshold", "tile_size"), [(0.8, 1000), (0.8, 3), (0.7, 3), (1.0, 1000)])
+def test_similar_pairs_are_found_once_however_groups_are_tiled(spark, threshold, tile_size):
     rng = random.Random(4)
     long_text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3000))
     texts = [
         *(f"garden tools spring sale leads wave {wave}" for wave in range(40)),
         *["", "ab", "aaa", "aaaa", "😀🌱😀🌱", "🌱😀🌱😀"],
         *["two\nlines two\nlines", "two\nlines two"],
+        *(long_text[start:end] for start in range(4) for end in range(8, 34)),
         *[long_text, long_text + "x", long_text[:1500] + long_text[:1500:-1]],
     ]
     rows = literal_table(spark, [(text,) for text in (*texts, None)], "text string")
@@ -85,6 +87,14 @@ def test_similar_pairs_are_found_once_however_buckets_are_tiled(spark, threshold
     assert found == brute_force.similar_pairs(texts, threshold)
 
 
+def test_texts_from_one_template_are_not_all_compared(spark):
+    code = F.substring(F.md5(F.col("id").cast("string")), 1, 6)
+    grams = trigrams(F.concat(F.lit("spring garden tools leads "), code))
+    all_pairs = 2000 * 1999 / 2
+    candidates = candidate_pairs(spark.range(2000).withColumn("grams", grams), 0.8)
+    assert candidates.count() < 0.01 * all_pairs
+
+
 def test_sessions_from_slots_equal_sessions_from_events(spark):
     rng = random.Random(5)
     pause, tick = timedelta(minutes=30), timedelta(microseconds=1)
