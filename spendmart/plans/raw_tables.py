@@ -140,4 +140,4 @@ def _newer_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _raw_table(spec: FeedSpec) -> MonthlyTable:
-    return MonthlyTable(spec.raw_table, keys=("id",), month_of="synced_timestamp")
+    return MonthlyTable(spec.raw_table, keys=("id",), month_of="synced_timestamp", rebalance=False)

@@ -15,16 +15,24 @@ MAX_FOLDERS_PER_MONTH = 100
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A table stored by the month of one column, whose rows are matched on ``keys``."""
+    """A table stored by the month of one column, whose rows are matched on ``keys``.
+
+    Before a write, ``rebalance`` splits a crowded month over many tasks and gives a thin month a
+    single file. Turn it off to save that shuffle for rows that come nearly in month order.
+    """
 
     name: str
     keys: tuple[str, ...]
     month_of: str
+    rebalance: bool = True
 
     def replace(
         self, release: Release, rows: DataFrame, months: Collection[str] | None = None
     ) -> None:
         """Store ``rows`` in place of the given months, or of the whole table."""
+        if self.rebalance:
+            by_month = rows.withColumn("_month", stored_month(self.month_of))
+            rows = by_month.hint("rebalance", "_month").drop("_month")
         release.write_months(self.name, rows, self.month_of, replacing=months)
 
     def append(self, release: Release, rows: DataFrame) -> None:

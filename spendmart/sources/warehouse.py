@@ -107,13 +107,11 @@ class Release:
         """Store ``rows`` by the month of a column, in place of some months or of the whole table.
 
         ``rows`` take the place of exactly what ``read(table, replacing)`` returns. Other months
-        keep their files, so an empty collection appends. Rebalancing splits a crowded month over
-        many tasks and gives a thin month a single file.
+        keep their files, so an empty collection appends.
         """
         folder = self.new_folder(table)
         by_month = rows.withColumn(_MONTH_COLUMN, stored_month(month_of))
-        writer = by_month.hint("rebalance", _MONTH_COLUMN).write.partitionBy(_MONTH_COLUMN)
-        writer.parquet(f"{self.root}/{folder}")
+        by_month.write.partitionBy(_MONTH_COLUMN).parquet(f"{self.root}/{folder}")
 
         before = self._months(table)
         months = {month: list(before[month]) for month in before if not _may_hold(month, replacing)}

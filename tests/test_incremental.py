@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from spendmart.models.spend import spend_rows
 from spendmart.plans import daily_spend, raw_tables
 from spendmart.plans.campaigns import read_campaigns, upsert_campaigns
 from spendmart.plans.daily_spend import DAILY_SPEND
@@ -66,6 +67,17 @@ def test_landing_stores_parsed_payloads_and_replaces_them(spark, warehouse):
     assert warehouse.read(REJECTS.name).collect() == [(*bad_time, "sync_time")]
 
 
+@pytest.mark.parametrize("cost_keys", [("cost", "Cost"), ("Cost",), ("cost", "", "a.b c")])
+def test_landed_payloads_keep_similar_and_odd_keys_apart(spark, warehouse, cost_keys):
+    # Keys that most rows have become Parquet columns of their own.
+    amounts = ["1.005", "-2", '"3.5"', "99999999.995", "1e2", "null"]
+    texts = [f'{{"{key}": {amount}}}' for key in cost_keys for amount in amounts]
+    lines = [(*line(number, number, LATER)[:-1], text) for number, text in enumerate(texts)]
+    raw_tables.land_lines(make_inbox(spark, lines), warehouse)
+    as_text = make_feeds(spark, [(number, LATER, text) for number, text in enumerate(texts)])
+    assert bag(spend_rows(read_stored_feeds(warehouse))) == bag(spend_rows(as_text))
+
+
 def test_landed_feeds_can_be_compacted(spark, warehouse):
     versions = [line(1, 1, LATER, cost=1), line(2, 1, LATER, cost=2), line(3, None, LATER, cost=3)]
     raw_tables.land_lines(make_inbox(spark, versions), warehouse)
