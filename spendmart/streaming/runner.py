@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from spendmart.sources import files
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec
 from spendmart.sources.folders import INBOX_SCHEMA, INBOX_TABLE, RAW_SCHEMA, table_path
 from spendmart.sources.warehouse import Release, Warehouse
@@ -51,12 +52,17 @@ def start_applying(
     """Start a stream that hands each batch to ``apply`` and publishes the result.
 
     Spark may deliver the last batch again after a crash. Its number is published together with
-    its effect, so the second delivery is recognised and skipped.
+    its effect, so the second delivery is recognised and skipped. A new or restored checkpoint would
+    number other rows the same, so the stream refuses to run from one.
     """
-    progress_note = f"{job}_last_batch"
+    checkpoint = f"{target.root}/_checkpoints/{job}"
+    identity_note, progress_note = f"{job}_checkpoint", f"{job}_last_batch"
 
     def apply_once(batch: DataFrame, number: int) -> None:
+        identity = files.read_text(target.spark, f"{checkpoint}/metadata")
         with target.next_release() as release:
+            if release.notes.setdefault(identity_note, identity) != identity:
+                raise RuntimeError(f"the tables of {job} were fed from another checkpoint")
             applied = release.notes.get(progress_note, -1)
             if number < applied:
                 raise RuntimeError(f"the checkpoint of {job} is older than the tables it feeds")
@@ -64,7 +70,6 @@ def start_applying(
                 apply(release, batch)
                 release.notes[progress_note] = number
 
-    checkpoint = f"{target.root}/_checkpoints/{job}"
     return triggered(rows, checkpoint, every).foreachBatch(apply_once).start()
 
 

@@ -39,6 +39,7 @@ _SYNC_TIMES = [
     *["2025-07-01 00:00:00", "2025-11-01 00:00:00", "2025-12-01 00:00:00", "2025-12-16 00:00:00"],
     *["2025-12-31 00:00:00", "2025-12-31 10:00:00", None],
 ]
+# Deliberately corrupted text, made up for the tests.
 _BROKEN_PAYLOADS = [
     *[None, "", " ", "null", "{}", "[]", "7", '"text"', '{"cost": 1', "upstream timeout"],
     *['{"cost": 1, "cost": 2}', '{"cost": 1} trailing', '[{"cost": 1}]', '{"Cost": 1, "a.b": 2}'],

@@ -124,6 +124,7 @@ def test_the_keyed_layout_lets_every_key_skip_most_files(spark, configure, mediu
 
 def test_an_export_replaces_the_one_before_and_loses_nothing(spark, warehouse):
     export_extract(make_star(spark, [(1, "2024-05-01", 1)]), warehouse)
+    # Made-up names that CSV is known to mangle.
     names = [None, "", "NULL", "\\N", " a ", '",', 'a\\"', "\\", "a\r\nb\r", "\n", "\0", "#😀"]
     rows = [raw_row(number, campaign=number, name=name) for number, name in enumerate(names)]
     star = build_star(make_feeds(spark, rows), warehouse, AS_OF)

@@ -37,6 +37,7 @@ def read_tokens(spark, reader, tokens) -> dict:
 
 def test_only_complete_json_is_well_formed(spark):
     well_formed = ["{}", ' {"a": 1}\n', '{"a": {"b": "}"}}', "null", "7", '"text"', "[1, 2]"]
+    # Deliberately corrupted text, made up for this test.
     malformed = [
         *["", " ", "{", '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 007}', '{"a": 1, "a": 1}'],
         *['{"a": 1} x', '{"a": 1}}', "{}{}", "{}, {}", "1 2", "1, 2", "null]", "1 }", None],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -29,7 +30,10 @@ class Landing:
     def deliver(self, table_rows, table=GOOGLE_ADS.raw_table, schema=RAW_SCHEMA) -> None:
         self.arrivals += 1
         path = Path(table_path(self.folder, table), f"{self.arrivals}.parquet")
-        write_file(path, table_rows, schema)
+        # A running stream ignores hidden files, and so never meets a half-written one.
+        hidden = path.with_name(f".{path.name}")
+        write_file(hidden, table_rows, schema)
+        hidden.rename(path)
 
     def deliver_third(self, data_dir: str, third: int) -> None:
         """Deliver a random third of each standard feed."""
@@ -107,6 +111,29 @@ def test_a_stream_refuses_tables_that_are_ahead_of_its_checkpoint(landing, wareh
         landing.run(summaries.track_sync_runs, warehouse)
 
 
+def test_a_stream_refuses_tables_copied_without_its_checkpoint(spark, landing, warehouse, tmp_path):
+    landing.deliver([raw_row(1)])
+    landing.run(summaries.track_sync_runs, warehouse)
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    shutil.copytree(warehouse.root, copy.root, ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        landing.run(summaries.track_sync_runs, copy)
+
+
+def test_a_running_stream_picks_up_new_files(spark, landing, warehouse):
+    landing.deliver([raw_row(1)])
+    feeds = stream_feeds(spark, landing.folder, [GOOGLE_ADS])
+    stream = summaries.monitor_defects(feeds, warehouse, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        landing.deliver([raw_row(2, cost=-1)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    (day,) = warehouse.read(summaries.DAILY_DEFECTS).collect()
+    assert (day.n_rows, day.negative_rows, day.alert) == (2, 1, True)
+
+
 def test_a_late_row_unites_two_runs(landing, warehouse):
     stored = []
     for times in (("08:00", "09:00"), ("08:30",)):
