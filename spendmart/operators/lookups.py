@@ -4,29 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.sources.scratch import materialize
+
 MAX_BROADCAST_ROWS = 500_000
 MIN_HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1000
+# No part of a hot key need be smaller than this share of all rows with a hot key.
+SMALLEST_SHARE = 1e-6
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join with a stored table that has one narrow row per key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join with a stored table that has one narrow row per key: left, inner, semi or anti.
 
-    A lookup that is counted to be small is broadcast. Otherwise the rows of the most frequent keys
-    stay where they are and get a broadcast of just their part of it, and only the other rows are
-    shuffled. Spark's own skew handling goes by compressed size, so it overlooks a flood of
-    identical rows; here it remains as a second line of defence.
+    A lookup that is counted to be small is broadcast. Otherwise the rows of every frequent key are
+    salted into parts, and each part meets its own copy of the lookup row. Spark's own skew
+    handling goes by compressed size, so it overlooks a flood of identical rows; here it remains as
+    a second line of defence.
     """
     keys = list(keys)
     if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), keys, "left")
-
-    key_hash = F.xxhash64(*keys)
-    frequent = rows.groupBy(key_hash).count().where(F.col("count") >= MIN_HOT_KEY_ROWS)
-    hottest = frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    is_hot = key_hash.isin([hashed for hashed, _ in hottest])
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, "left")
-    return rows.where(~is_hot).join(lookup, keys, "left").unionByName(in_place)
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    hot = F.broadcast(materialize(_hot_keys(rows, keys), "hot-keys"))
+    typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+    has_hot_key = F.xxhash64(*typed_keys) == F.col("_key_hash")
+    n_parts = F.coalesce("_n_parts", F.lit(1))
+
+    def salted(side: DataFrame, part: Column) -> DataFrame:
+        return side.join(hot, has_hot_key, "left").withColumn("_part", part).drop(*hot.columns)
+
+    # The salt is the input partition: it tells identical rows apart and is the same on a retry.
+    dealt = salted(rows, F.spark_partition_id() % n_parts)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return dealt.join(copies, [*keys, "_part"], how).drop("_part")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash and number of parts of each key that needs several: under 1 / SMALLEST_SHARE."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    frequent = materialize(counts.where(F.col("count") >= MIN_HOT_KEY_ROWS), "frequent-keys")
+    total = frequent.agg(F.sum("count")).first()[0] or 0
+    n_parts = F.ceil(F.col("count") / max(MIN_HOT_KEY_ROWS, total * SMALLEST_SHARE))
+    return frequent.where(n_parts > 1).select("_key_hash", n_parts.cast("int").alias("_n_parts"))

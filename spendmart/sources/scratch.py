@@ -42,7 +42,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 
