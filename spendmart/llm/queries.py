@@ -5,15 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmart.llm.host_words import count_words
+from spendmart.llm.language import identify_languages, train_languages
+from spendmart.llm.minhash import MinHash, near_duplicate_groups
+from spendmart.llm.neighbours import build_index, nearest_neighbours
 from spendmart.llm.packing import pack_documents
+from spendmart.llm.piece_model import PieceModel
+from spendmart.llm.pieces import decode_pieces, encode_pieces
 from spendmart.llm.quality import calibrate, judge_quality
 from spendmart.llm.sharding import assign_shards
 from spendmart.llm.substring_dedup import remove_repeats
 from spendmart.llm.tables import read_corpus_table
 from spendmart.llm.token_ids import tokenizer_file
+from spendmart.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, match_rules, train_url_model
 
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 N_SHARDS = 8
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +58,23 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter of them."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_languages(documents.where(~held_out))
+    return identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for every fiftieth of them."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 50 == 0)
+    return nearest_neighbours(build_index(embeddings), queries, k=5)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, under cutoffs calibrated per source on the labels."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -61,6 +92,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.load(tokenizer_file(PIECE_VOCABULARY))
+    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), model)
+    return decode_pieces(encoded, model, text_column="decoded").select(
+        "doc_id",
+        F.coalesce(F.array_size("ids"), F.lit(0)).cast("bigint").alias("n_ids"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        "ids",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, MinHash(shingle_words=4))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict. The classifier learns from the pages that a rule decides.
+
+    Host names are split by the words in the text of all pages.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
+    urls = pages.select("page_id", "url")
+    model = train_url_model(match_rules(urls, URL_RULES), count_words(texts))
+    return judge_urls(urls, model, URL_RULES).drop("url")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
     documents = read_corpus_table(spark, data_dir, "documents")
