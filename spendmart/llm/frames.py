@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
-from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spendmart.sources.literals import literal_table
@@ -28,9 +27,14 @@ def restore(carried: DataFrame, **results: Column) -> DataFrame:
     return carried.select(*_named(inputs), *_named(results))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and leave every other character alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def count_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def group_over_all_tasks(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows that are small in bytes but costly, whose partitions Spark must not merge."""
+    return rows.repartition(count_tasks(rows), *keys).groupBy(*keys)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.arrays import offsets_of
+from spendmart.llm.frames import group_over_all_tasks
 from spendmart.operators.lookups import lookup_join
 from spendmart.sources.scratch import materialize
 
@@ -105,11 +106,8 @@ def _span_tiles(members: DataFrame, leads: Column, compare: Comparison) -> DataF
             yield linked.filter(nodes != roots)
 
     member = F.struct((~leads).alias("follows"), "node", "connected", "payload")
-    # Tiles are small in bytes but costly, so Spark must not merge their partitions.
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        members.repartition(n_tasks, "group", "tile")
-        .groupBy("group", "tile")
+        group_over_all_tasks(members, "group", "tile")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .mapInArrow(span, "group bigint, node bigint, root bigint")
     )

@@ -90,25 +90,37 @@ class MinHash:
                 )
 
     def compare_signatures(self, signatures: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        """The test of whether two signatures agree enough for their texts to be worth comparing."""
         minima = flat_bytes(signatures)[0].view("<u2").reshape(-1, self.n_hashes)
         deviation = math.sqrt(self.n_hashes * self.similarity * (1 - self.similarity))
         needed = self.n_hashes * self.similarity - _VERIFICATION_MARGIN * deviation
         return lambda one, others: (minima[others] == minima[one]).sum(1, np.int32) >= needed
 
     def compare_texts(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        """The test of whether two texts are similar, on their full sets and in integers."""
         sets = shingle_sets(texts, self.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
-        offsets = offsets_of(sizes)
-        distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        shingles = np.concatenate(sets)
+        _, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        # Only a shingle of several texts can be in an intersection, which bounds each of them.
+        recurs = holders[numbers] > 1
+        numbers, offsets = numbers[recurs], offsets_of(recurs)[offsets_of(sizes)]
+        n_recurring = np.diff(offsets)
         least = Fraction(self.similarity).limit_denominator(1_000_000)
 
         def alike(one: int, others: np.ndarray) -> np.ndarray:
-            is_held = np.zeros(len(distinct), bool)
-            is_held[shingles[offsets[one] : offsets[one + 1]]] = True
-            held = is_held[shingles[ranges(offsets[others], sizes[others])]]
-            shared = np.add.reduceat(held, offsets_of(sizes[others])[:-1], dtype=np.int64)
-            union = sizes[one] + sizes[others] - shared
-            return shared * least.denominator >= union * least.numerator
+            def suffices(shared: np.ndarray) -> np.ndarray:
+                union = sizes[one] + sizes[others] - shared
+                return shared * least.denominator >= union * least.numerator
+
+            shared = np.minimum(n_recurring[one], n_recurring[others])
+            is_possible = suffices(shared)
+            starts, lengths = offsets[others[is_possible]], n_recurring[others[is_possible]]
+            is_held = np.zeros(len(holders), bool)
+            is_held[numbers[offsets[one] : offsets[one + 1]]] = True
+            held = is_held[numbers[ranges(starts, lengths)]]
+            shared[is_possible] = np.add.reduceat(held, offsets_of(lengths)[:-1], dtype=np.int64)
+            return suffices(shared)
 
         return alike
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from spendmart.llm.arrays import binary_array, flat_bytes, flat_lists
 from spendmart.llm.binary_codes import BinaryCoder, MultiIndex
+from spendmart.llm.frames import count_tasks, group_over_all_tasks
 from spendmart.operators.ranking import top_per_key
 from spendmart.sources.scratch import materialize
 
@@ -72,13 +73,13 @@ def nearest_neighbours(
     k: int,
     *,
     recall: float = 0.98,
-    block_rows: int = 4096,
+    block_bytes: int = 32 << 20,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's k nearest found.
 
-    ``recall`` is the chance, at least, that a true neighbour lies within the searched radius.
+    ``recall`` is the intended chance that a true neighbour lies within the searched radius.
     Scores are exact cosines in double precision, and ties go to the smaller id. The row with the
     query's own id is no candidate; with fewer than k candidates, all are returned. Queries are
     unusable for the reasons of :func:`build_index` and then have no rows. Empty tables give an
@@ -87,15 +88,16 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall < 1:
         raise ValueError("k must be at least 1, and recall between 0 and 1")
     coded = materialize(_coded(_usable(queries, id_column, vector_column), index.coder), "queries")
+    n_blocks = _count_blocks(index, coded.count(), block_bytes)
 
     def best(asked: DataFrame) -> DataFrame:
-        matches = _search(index, asked, coded.count(), k, block_rows)
+        matches = _search(index, asked, n_blocks, k)
         return top_per_key(matches, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
 
     scouted = best(coded.withColumn("radius", F.lit(None).cast("int")))
-    bounds = scouted.where(F.col("position") == k).select(F.col("query_id").alias("vec_id"), "score")
+    last = scouted.where(F.col("position") == k).select(F.col("query_id").alias("vec_id"), "score")
     radius = _radius(F.coalesce("score", F.lit(-1.0)), index.coder.n_bits, recall)
-    found = best(coded.join(bounds, "vec_id", "left").select(*coded.columns, radius.alias("radius")))
+    found = best(coded.join(last, "vec_id", "left").withColumn("radius", radius))
     return found.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
@@ -135,26 +137,26 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return scaled, np.sqrt((scaled * scaled).sum(1))
 
 
-def _search(
-    index: VectorIndex, queries: DataFrame, n_queries: int, k: int, block_rows: int
-) -> DataFrame:
+def _count_blocks(index: VectorIndex, n_queries: int, block_bytes: int) -> dict[str, int]:
+    """As few blocks as fit in memory, since each side is shuffled once per block of the other.
+
+    The index is cut further while tasks would be idle and its blocks still fill their tables.
+    """
+    block_rows, n_rows = max(block_bytes // (8 * index.coder.dimension), 1), index.rows.count()
+    n_query_blocks = n_queries // block_rows + 1
+    useful = min(count_tasks(index.rows) // n_query_blocks, n_rows >> index.coder.substring_bits)
+    return {"index_block": max(n_rows // block_rows + 1, useful), "query_block": n_query_blocks}
+
+
+def _search(index: VectorIndex, queries: DataFrame, n_blocks: dict[str, int], k: int) -> DataFrame:
     """The k best rows of each block of the index for each query."""
     coder = index.coder
-    n_blocks = {
-        "index_block": max(-(-index.rows.count() // block_rows), 1),
-        "query_block": max(-(-n_queries // block_rows), 1),
-    }
-    # Tiles are small in bytes but costly, so Spark must not merge their partitions.
-    n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        every_other = F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))
-        return (
-            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_blocks[own]).cast("int"))
-            .withColumn(other, F.explode(every_other))
-            .repartition(n_tasks, *n_blocks)
-            .groupBy(*n_blocks)
-        )
+        own_block = F.pmod(F.xxhash64("vec_id"), n_blocks[own]).cast("int")
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1)))
+        placed = rows.withColumn(own, own_block).withColumn(other, every_other)
+        return group_over_all_tasks(placed, *n_blocks)
 
     stored = tiles(index.rows, "index_block", "query_block")
     return stored.cogroup(tiles(queries, "query_block", "index_block")).applyInArrow(

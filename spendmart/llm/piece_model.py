@@ -41,7 +41,7 @@ class MergeHistory:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or byte-pair vocabulary. In ``surfaces`` a plain space stands for the space mark."""
+    """A unigram or byte-pair vocabulary. In ``surfaces`` a space stands for the space mark."""
 
     definition: bytes
     surfaces: list[bytes]
@@ -60,9 +60,9 @@ class PieceModel:
         """Read a model file. Word and character models, and reserved pieces, are refused."""
         definition = Path(path).read_bytes()
         fields = list(_fields(definition))
-        trainer, normalizer = (dict(_fields(dict(fields)[part])) for part in (_TRAINER, _NORMALIZER))
+        trainer, normalizer = (dict(_fields(dict(fields)[n])) for n in (_TRAINER, _NORMALIZER))
         kind = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        types = {dict(_fields(value)).get(_PIECE_TYPE) for field, value in fields if field == _PIECE}
+        types = {dict(_fields(value)).get(_PIECE_TYPE) for n, value in fields if n == _PIECE}
         if kind not in (_UNIGRAM, _BYTE_PAIR) or trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError(f"{path} is no unigram or byte-pair model with leading spaces")
         if types & {_USER_DEFINED, _UNUSED}:

@@ -37,7 +37,8 @@ def encode_pieces(
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        normalizer, lattice = SentencePieceProcessor(model_proto=model.definition), PieceLattice(model)
+        normalizer = SentencePieceProcessor(model_proto=model.definition)
+        lattice = PieceLattice(model)
         for texts in in_portions(batches, 4 * STRETCH_BYTES):
             normalized = map(normalizer.normalize, texts.fill_null("").to_pylist())
             joined = b"".join(text.encode() + bytes([SEPARATOR]) for text in normalized)

@@ -23,7 +23,6 @@ from spendmart.sources.scratch import materialize
 SIDES = ("chosen", "rejected")
 SECTIONS = ("prompt", *SIDES)
 
-_LAST_TURN = 2**63 - 1
 _ROWS_AT_ONCE = 256
 
 
@@ -58,7 +57,7 @@ def format_preferences(
 
     Equal conversations are all prompt, with a null ``fork_turn``; a conversation on one side only
     is all completion. A null text is empty, a null role is ``unknown_role``, and a null turn number
-    comes last. Repeated rows count once, and different rows of one turn number go by role and
+    counts as -1. Repeated rows count once, and different rows of one turn number go by role and
     text. Rows without an id cannot be paired and are left out. Empty tables give an empty result,
     and other input columns are ignored.
     """
@@ -70,8 +69,8 @@ def format_preferences(
     part = F.call_function("div", F.col("turn"), F.lit(turns_per_row)).alias("part")
 
     def gathered(name: str) -> Column:
-        members = F.collect_set(F.when(section == name, F.struct("turn", "role", "text")))
-        return F.transform(F.sort_array(members), lambda turn: _segments(turn, template)).alias(name)
+        own = F.collect_set(F.when(section == name, F.struct("turn", "role", "text")))
+        return F.transform(F.sort_array(own), lambda turn: _segments(turn, template)).alias(name)
 
     def rendered(name: str) -> Column:
         def text(turn: Column) -> Column:
@@ -80,6 +79,7 @@ def format_preferences(
         return F.concat_ws("", F.transform(name, text)).alias(name)
 
     tokenize = _tokenizer(read_definition(tokenizer_path), template.end_of_turn)
+    tokens = {name: F.col("tokens")[place] for place, name in enumerate(SECTIONS)}
     return (
         placed.where((section != "prompt") | (F.col("side") == "chosen"))
         .groupBy("pair", part, "fork_turn", "trainable")
@@ -91,8 +91,8 @@ def format_preferences(
             "fork_turn",
             "trainable",
             *map(rendered, SECTIONS),
-            *(F.col("tokens")[at]["ids"].alias(f"{name}_ids") for at, name in enumerate(SECTIONS)),
-            *(F.col("tokens")[at]["mask"].alias(f"{name}_mask") for at, name in enumerate(SIDES, 1)),
+            *(tokens[name]["ids"].alias(f"{name}_ids") for name in SECTIONS),
+            *(tokens[name]["mask"].alias(f"{name}_mask") for name in SIDES),
         )
     )
 
@@ -101,14 +101,14 @@ def _turns(rows: DataFrame, side: str, id_column: str, template: ChatTemplate) -
     return rows.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("pair"),
         F.lit(side).alias("side"),
-        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn"),
         F.coalesce(F.make_valid_utf8("role"), F.lit(template.unknown_role)).alias("role"),
         F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
     )
 
 
 def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each pair's ``fork_turn`` and ``trainable``, from partial aggregates of the turns' digests."""
+    """Each pair's ``fork_turn`` and ``trainable``, from partial aggregates of turn digests."""
     is_learned = (F.col("role") == template.learned_role).alias("learned")
     digest = F.unhex(F.sha2(F.to_json(F.struct("role", "text")), 256))
     presence = turns.groupBy("pair", "turn", is_learned, digest).agg(
@@ -130,6 +130,7 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
 
 def _tokenizer(definition: str, end_of_turn: str) -> Callable[[Column], Column]:
     """A function from sections of turns to their ids and masks. No token spans two segments."""
+    end_ids, _ = TextEncoder(definition).encode(pa.array([end_of_turn]))
 
     @F.arrow_udf("array<struct<ids: array<int>, mask: array<tinyint>>>")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -139,7 +140,6 @@ def _tokenizer(definition: str, end_of_turn: str) -> Callable[[Column], Column]:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 yield _tokenize_rows(batch[start : start + _ROWS_AT_ONCE], encoder, end_ids)
 
-    end_ids, _ = TextEncoder(definition).encode(pa.array([end_of_turn]))
     return tokenize
 
 

@@ -38,7 +38,6 @@ from spendmart.llm.arrays import (
     flat_lists,
     list_array,
     offsets_of,
-    ranges,
     scramble,
     true_runs,
 )
@@ -256,7 +255,8 @@ class _Job:
             .aggregate([("start", "list")])
             .rename_columns({"start_list": "starts"})
         )
-        note = {"home": shard, "shard": shard, "starts": np.concatenate(true_runs(home_at != shard))}
+        sent_away = np.concatenate(true_runs(home_at != shard))
+        note = {"home": shard, "shard": shard, "starts": sent_away}
         return pa.concat_tables([passages, pa.Table.from_pylist([note], passages.schema)])
 
     def find_fresh(self, own: pa.Table, arrivals: pa.Table) -> pa.Table:

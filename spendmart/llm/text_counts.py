@@ -69,8 +69,7 @@ def _characters_in(text: Column, pattern: str) -> Column:
 def _word_windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
     return F.transform(
-        firsts,
-        lambda first, at: F.concat_ws(" ", first, *(words[at + i] for i in range(1, REPEAT_WINDOW))),
+        firsts, lambda _, at: F.concat_ws(" ", *(words[at + i] for i in range(REPEAT_WINDOW)))
     )
 
 

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.llm.frames import ascii_lower, carry, restore
+from spendmart.functions.text import ascii_lower
+from spendmart.llm.frames import carry, restore
 from spendmart.llm.host_words import NAME, segment_names
 from spendmart.operators.lookups import lookup_join
 from spendmart.sources.scratch import materialize
@@ -75,14 +76,10 @@ def train_url_model(
     rows the model gives every URL even odds.
     """
     word_counts = materialize(word_counts, "word-counts")
-    verdict = F.col(verdict_column)
     tallies = [F.count_if(F.col("verdict") == name).alias(name) for name in (ALLOW, BLOCK)]
-    examples = materialize(
-        carry(labelled.where(verdict.isin(ALLOW, BLOCK)), verdict=verdict, **_parts(F.col(url_column)))
-        .groupBy(*_names())
-        .agg(*tallies),
-        "examples",
-    )
+    parts = carry(labelled, verdict=F.col(verdict_column), **_parts(F.col(url_column)))
+    judged = parts.where(F.col("verdict").isin(ALLOW, BLOCK))
+    examples = materialize(judged.groupBy(*_names()).agg(*tallies), "examples")
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (ALLOW, BLOCK)]
     tokens = materialize(_tokens(examples, word_counts).groupBy("token").agg(*sums), "tokens")
     n_pages, n_tokens = examples.agg(*sums).first(), tokens.agg(*sums).first()
@@ -117,14 +114,14 @@ def judge_urls(
     distinct = materialize(parts.select("key", *_names()).distinct(), "urls")
     weighed = lookup_join(_tokens(distinct, model.word_counts), model.weights, ["token"], "inner")
     # Decimal sums do not depend on the order of their terms.
-    evidence = weighed.groupBy("key").agg(F.sum(F.col("weight").cast("decimal(24,12)")).alias("sum"))
-    scored = lookup_join(parts, materialize(evidence, "evidence"), ["key"])
+    evidence = F.sum(F.col("weight").cast("decimal(24,12)")).cast("double").alias("evidence")
+    scores = materialize(weighed.groupBy("key").agg(evidence), "evidence")
 
-    probability = 1 / (1 + F.exp(-model.prior - F.coalesce(F.col("sum").cast("double"), F.lit(0.0))))
+    probability = 1 / (1 + F.exp(-model.prior - F.coalesce("evidence", F.lit(0.0))))
     ruling = _ruling(rules)
     learned = F.when(probability > threshold, BLOCK).otherwise(ALLOW)
     return restore(
-        scored,
+        lookup_join(parts, scores, ["key"]),
         host=F.col("host"),
         path=F.col("path"),
         rule=ruling["rule"],
