@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.sources.scratch import materialize
+from spendmart.operators.lookups import lookup_join
+from spendmart.sources.scratch import materialize, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,16 +17,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor, so a chain of n nodes takes about log n ever smaller steps, and the
     loop runs until no edge is left.
 
-    A hub costs no more than other nodes: its neighbours are reduced before the shuffle, and both
-    sides of each join are stored tables, which lets Spark split a hot key over many tasks.
+    A hub costs no more than other nodes: its neighbours are reduced before the shuffle, and every
+    join is a lookup that splits a hub, or a giant component's label, over many tasks.
     """
+    return materialize_result(edges.sparkSession, lambda: _label(edges), "components")
+
+
+def _label(edges: DataFrame) -> DataFrame:
     remaining = materialize(_simple(edges), "edges")
     steps: list[DataFrame] = []
     while not steps or not remaining.isEmpty():
         merges = materialize(_first_neighbours(remaining, seed=len(steps)), "merges")
         remaining = materialize(_contract(remaining, merges), "edges")
         steps.append(merges)
-    return reduce(_follow, reversed(steps))
+    labels = steps.pop()
+    while steps:
+        labels = materialize(_follow(labels, steps.pop()), "labels")
+    return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """Move both ends of every edge to the nodes that they merged into."""
     for end in ("a", "b"):
-        moved = edges.join(merges.withColumnRenamed("node", end), end)
+        moved = lookup_join(edges, merges.withColumnRenamed("node", end), [end])
         edges = moved.drop(end).withColumnRenamed("component", end)
     return _simple(edges)
 
@@ -59,6 +65,6 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry the labels of one step through all later steps."""
     final = later.toDF("component", "final")
-    return earlier.join(final, "component", "left").select(
+    return lookup_join(earlier, final, ["component"]).select(
         "node", F.coalesce("final", "component").alias("component")
     )

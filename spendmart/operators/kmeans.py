@@ -34,6 +34,8 @@ def refine_clusters(
         if moved_share <= settled_share and len(moved_centres) <= len(centres):
             break
         assignment, centres = proposal, moved_centres
+    else:
+        raise ArithmeticError(f"the clusters did not settle in {max_passes} passes")
 
     distances = [
         F.when(F.col("cluster") == cluster, F.sqrt(_squared_distance(features, centre)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,14 @@ from spendmart.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 MIN_HOT_KEY_ROWS = 100_000
+MAX_KEYS_IN_PLACE = 1000
 # No part of a hot key need be smaller than this share of all rows with a hot key.
 SMALLEST_SHARE = 1e-6
+# A Bloom filter has at most this many 64-bit words; more keys only make it less selective.
+MAX_FILTER_WORDS = 16_000_000
+
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
 
 
 def lookup_join(
@@ -20,18 +27,70 @@ def lookup_join(
 ) -> DataFrame:
     """Join with a stored table that has one narrow row per key: left, inner, semi or anti.
 
-    A lookup that is counted to be small is broadcast. Otherwise the rows of every frequent key are
-    salted into parts, and each part meets its own copy of the lookup row. Spark's own skew
-    handling goes by compressed size, so it overlooks a flood of identical rows; here it remains as
-    a second line of defence.
+    A lookup that is counted to be small is broadcast. Otherwise the rows of the most frequent keys
+    stay where they are and get a broadcast of just their part of it. The other rows are shuffled,
+    with any further hot keys salted into parts. Spark's own skew handling goes by compressed size,
+    so it overlooks a flood of identical rows; here it remains as a second line of defence.
     """
     keys = list(keys)
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot = F.broadcast(materialize(_hot_keys(rows, keys), "hot-keys"))
-    typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
-    has_hot_key = F.xxhash64(*typed_keys) == F.col("_key_hash")
+    key_hash = _key_hash(rows, keys)
+    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
+    frequent = materialize(counts.where(F.col("count") >= MIN_HOT_KEY_ROWS), "hot-keys")
+    hottest = frequent.orderBy(F.desc("count")).take(MAX_KEYS_IN_PLACE)
+    stays = key_hash.isin([hashed for hashed, _ in hottest])
+    in_place = rows.where(stays).join(F.broadcast(lookup.where(stays)), keys, how)
+    if len(hottest) < MAX_KEYS_IN_PLACE:
+        return rows.where(~stays).join(lookup, keys, how).unionByName(in_place)
+    return _salted_join(rows.where(~stays), lookup, keys, how, frequent).unionByName(in_place)
+
+
+def rare_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`lookup_join` for wide rows of which few have a partner.
+
+    A lookup that is too large to broadcast is reduced to a Bloom filter of bounded size. Only the
+    rows that pass the filter are shuffled for the exact join; all others stay where they are.
+    """
+    n_keys = lookup.count()
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
+    key_hash = _key_hash(rows, keys)
+    word = F.pmod(key_hash, min(n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS))
+    places = (F.pmod(F.xxhash64(key_hash, F.lit(n)), 64).cast("int") for n in range(_BITS_PER_KEY))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda some, mask: some.bitwiseOR(mask), masks)
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    screened = rows.join(F.broadcast(materialize(words, "filter")), word == F.col("_word"), "left")
+    is_suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+
+    joined = lookup_join(screened.where(is_suspect).drop(*words.columns), lookup, keys, how)
+    if how in ("inner", "semi"):
+        return joined
+    cleared = screened.where(~is_suspect).drop(*words.columns)
+    return joined.unionByName(cleared, allowMissingColumns=True)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is the same on both sides of a join, even if their key types differ in width."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, frequent: DataFrame
+) -> DataFrame:
+    """Deal each frequent key into parts, each of which meets its own copy of the lookup row.
+
+    Fewer than 1 / SMALLEST_SHARE keys can need several parts, which bounds the broadcast.
+    """
+    total = frequent.agg(F.sum("count")).first()[0]
+    needed = F.ceil(F.col("count") / max(MIN_HOT_KEY_ROWS, total * SMALLEST_SHARE)).cast("int")
+    hot = F.broadcast(frequent.where(needed > 1).select("_key_hash", needed.alias("_n_parts")))
+    has_hot_key = _key_hash(rows, keys) == F.col("_key_hash")
     n_parts = F.coalesce("_n_parts", F.lit(1))
 
     def salted(side: DataFrame, part: Column) -> DataFrame:
@@ -41,12 +100,3 @@ def lookup_join(
     dealt = salted(rows, F.spark_partition_id() % n_parts)
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return dealt.join(copies, [*keys, "_part"], how).drop("_part")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash and number of parts of each key that needs several: under 1 / SMALLEST_SHARE."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    frequent = materialize(counts.where(F.col("count") >= MIN_HOT_KEY_ROWS), "frequent-keys")
-    total = frequent.agg(F.sum("count")).first()[0] or 0
-    n_parts = F.ceil(F.col("count") / max(MIN_HOT_KEY_ROWS, total * SMALLEST_SHARE))
-    return frequent.where(n_parts > 1).select("_key_hash", n_parts.cast("int").alias("_n_parts"))

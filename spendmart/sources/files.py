@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -54,6 +55,26 @@ def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return location
 
 
+def release_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder of :func:`new_temporary_folder` early. Any other path is left alone."""
+    file_system, path = _locate(spark, location)
+    if file_system.cancelDeleteOnExit(path):
+        file_system.delete(path, True)
+
+
+def move_folder(spark: SparkSession, source: str, destination: str) -> bool:
+    """Give a folder a new, unused name. Returns False if that lies on another file system."""
+    file_system, path = _locate(spark, source)
+    other_system, new_path = _locate(spark, destination)
+    if not file_system.getUri().equals(other_system.getUri()):
+        return False
+    try:
+        return file_system.mkdirs(new_path.getParent()) and file_system.rename(path, new_path)
+    except Py4JJavaError:
+        # Mount points and encryption zones refuse renames between them.
+        return False
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

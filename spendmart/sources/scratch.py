@@ -7,15 +7,19 @@ executor never loses them.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmart.sources.files import new_temporary_folder
+from spendmart.sources.files import new_temporary_folder, release_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders of the tables that were materialized in the innermost open scope.
+_SCOPE: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -25,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spendmart-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -41,9 +44,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     need, and Spark knows the true size, so it broadcasts the table only if it really is small.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(location, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = scratch_folder(spark, label)
+    _SCOPE.get([]).append(folder)
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, not when the application does."""
+    folders: list[str] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            release_temporary_folder(spark, folder)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``job`` returns, and remove the tables that it materialized on the way."""
+    outer_folders = _SCOPE.get([])
+    with scratch_scope(spark):
+        result = materialize(job(), label)
+        outer_folders.append(_SCOPE.get().pop())
+    return result
 
 
 @contextmanager

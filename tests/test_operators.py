@@ -125,6 +125,12 @@ def test_k_means_refills_empty_clusters(spark):
     assert [row.distance for row in clustered] == [0.5] * 8
 
 
+def test_k_means_never_returns_unsettled_clusters(spark):
+    points = literal_table(spark, [(x, int(x > 0)) for x in range(50)], "x double, cluster int")
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        refine_clusters(points, ["x"], k=2, max_passes=2)
+
+
 def test_k_means_with_fewer_distinct_points_than_clusters(spark):
     points = literal_table(spark, [(0.1, 0), (0.1, 0), (0.1, 0), (0.1, 1)], "x double, cluster int")
     distances = [row.distance for row in refine_clusters(points, ["x"], k=4).collect()]
