@@ -9,8 +9,8 @@ from spendmart.functions.money import ratio, total
 from spendmart.models.spend import spend_rows
 from spendmart.models.staging import PAYLOAD_COLUMNS
 from spendmart.models.star import StarSchema
-from spendmart.operators.filters import filter_in_place, having_values
-from spendmart.operators.lookups import lookup_join
+from spendmart.operators.filters import filter_in_place
+from spendmart.operators.lookups import rare_lookup_join
 from spendmart.quality.checks import check_unique
 from spendmart.sources.feeds import Feeds
 from spendmart.sources.scratch import materialize
@@ -25,7 +25,7 @@ def conflicting_versions(feeds: Feeds) -> DataFrame:
 
     def repeated_rows(raw: DataFrame) -> DataFrame:
         repeated_ids = materialize(check_unique(raw, "id"), "repeated-ids")
-        return lookup_join(raw, repeated_ids, ["id"]).where(F.isnotnull("n_records"))
+        return rare_lookup_join(raw, repeated_ids, ["id"], "semi")
 
     def if_disputed(field: str) -> Column:
         is_partly_null = F.count(field).between(1, F.count("*") - 1)
@@ -46,54 +46,105 @@ def conflicting_versions(feeds: Feeds) -> DataFrame:
 
 
 def match_credits(spend: DataFrame) -> DataFrame:
-    """Each credit with the latest charge of the same campaign and amount on or before its day.
+    """Pair each credit with the latest unused charge of its campaign and amount, up to its day.
 
-    A credit with a ``charge_date`` is most likely a reversal; one without needs an explanation.
-    Rows are first reduced to one per campaign, amount and day, which bounds the window.
+    One row counts the ``n_credits`` of a day that go with the charges of one ``charge_date``. These
+    are most likely reversals. Credits without a ``charge_date``, such as a second refund or one
+    that lacks a campaign id or date, need an explanation. Rows are first reduced to one per
+    campaign, amount and day, which bounds each history.
     """
     cost = F.col("ad_cost")
-    days = (
-        filter_in_place(having_values(spend, "campaign_id", "ad_date"), cost != 0)
-        .groupBy("campaign_sk", "ad_date", F.abs(cost).alias("amount"))
-        .agg(F.count_if(cost < 0).alias("n_credits"), F.bool_or(cost > 0).alias("was_charged"))
-    )
-    so_far = Window.partitionBy("campaign_sk", "amount").orderBy("ad_date")
-    last_charged = F.max(F.when(F.col("was_charged"), F.col("ad_date"))).over(so_far)
+    is_charge = (cost > 0) & F.isnotnull("campaign_id") & F.isnotnull("ad_date")
+    history = Window.partitionBy("campaign_sk", "amount")
+    balance = F.sum(F.col("charges") - F.col("credits")).over(history.orderBy("ad_date"))
+    days = F.sort_array(F.collect_list(F.struct("ad_date", "charges", "credits", "balance")))
     return (
-        days.withColumn("charge_date", last_charged)
-        .where(F.col("n_credits") > 0)
+        filter_in_place(spend, is_charge | (cost < 0))
+        .groupBy("campaign_sk", F.abs(cost).alias("amount"), "ad_date")
+        .agg(F.count_if(cost > 0).alias("charges"), F.count_if(cost < 0).alias("credits"))
+        .withColumns({"balance": balance, "all_credits": F.sum("credits").over(history)})
+        .where(F.col("all_credits") > 0)
+        .groupBy("campaign_sk", "amount")
+        .agg(days.alias("days"))
+        .select("campaign_sk", "amount", F.inline(_pair_off(F.col("days"))))
         .select(
             "campaign_sk",
-            F.col("ad_date").alias("credit_date"),
+            "credit_date",
             "amount",
             "n_credits",
             "charge_date",
-            F.datediff("ad_date", "charge_date").alias("days_to_credit"),
+            F.datediff("credit_date", "charge_date").alias("days_to_credit"),
         )
     )
 
 
-def skipped_days(star: StarSchema) -> DataFrame:
-    """Per platform and day, the campaigns with fact rows the day before and after, but not then.
+def _pair_off(days: Column) -> Column:
+    """Walk through the days with a stack of unused charges, whose height is the running balance.
 
-    A few are pauses. A high ``skipped_share`` means that part of that day's load was lost, which
-    no check on the rows that did arrive can show.
+    A layer holds the charges of one day between two heights. The bottom layer has no date and no
+    end, and takes the credits that find no charge.
     """
-    days = Window.partitionBy("campaign_sk").orderBy("full_date")
 
-    def days_until(rows_ahead: int) -> Column:
-        return F.datediff(F.lead("full_date", rows_ahead).over(days), "full_date")
+    def layer(day: Column, low: Column, high: Column) -> Column:
+        return F.struct(day.alias("day"), low.alias("low"), high.alias("high"))
+
+    def step(state: Column, day: Column) -> Column:
+        balance = day["balance"]
+        peak = balance + day["credits"]
+        stack = F.array_append(state["stack"], layer(day["ad_date"], peak - day["charges"], peak))
+
+        def taken(old: Column) -> Column:
+            return F.struct(
+                day["ad_date"].alias("credit_date"),
+                old["day"].alias("charge_date"),
+                (old["high"] - F.greatest(old["low"], balance)).alias("n_credits"),
+            )
+
+        left = F.transform(stack, lambda old: old.withField("high", F.least(old["high"], balance)))
+        pairs = F.filter(F.transform(stack, taken), lambda pair: pair["n_credits"] > 0)
+        return F.struct(
+            F.filter(left, lambda old: old["high"] > old["low"]).alias("stack"),
+            F.concat(state["pairs"], pairs).alias("pairs"),
+        )
+
+    bottom = layer(F.lit(None), F.lit(-(2**62)), F.lit(0))
+    start = F.struct(F.array(bottom), F.array()).cast(
+        "struct<stack: array<struct<day: date, low: bigint, high: bigint>>, "
+        "pairs: array<struct<credit_date: date, charge_date: date, n_credits: bigint>>>"
+    )
+    return F.aggregate(days, start, step, lambda state: state["pairs"])
 
-    return (
+
+def skipped_days(star: StarSchema) -> DataFrame:
+    """Per platform, day and ``gap_days``, the campaigns in a gap of that length between fact rows.
+
+    ``running_campaigns`` have fact rows both before and after the day. A few gaps are pauses. A
+    high ``skipped_share`` for one length means that part of those days' loads was lost, which no
+    check on the rows that did arrive can show.
+    """
+    history = Window.partitionBy("campaign_sk").orderBy("full_date")
+    # Each fact row but a campaign's last opens a stretch, of itself and the gap that follows it.
+    stretches = (
         star.campaign_days()
         .where("has_id")
-        .withColumns({"skips_next": days_until(1) == 2, "runs_through_next": days_until(2) == 2})
-        .where(F.col("skips_next") | F.col("runs_through_next"))
-        .groupBy("platform", F.date_add("full_date", 1).alias("full_date"))
+        .withColumn("gap_days", F.datediff(F.lead("full_date").over(history), "full_date") - 1)
+        .withColumn("is_first", F.row_number().over(history) == 1)
+        .where(F.isnotnull("gap_days"))
+        .groupBy("platform", "full_date", "gap_days", "is_first")
+        .count()
+    )
+    is_skipped = F.col("offset") > 0
+    running = F.sum("running").over(Window.partitionBy("platform", "full_date"))
+    return (
+        stretches.withColumn("offset", F.explode(F.sequence(F.lit(0), "gap_days")))
+        .where(is_skipped | ~F.col("is_first"))
+        .groupBy("platform", F.date_add("full_date", "offset").alias("full_date"), "gap_days")
         .agg(
-            F.count("*").alias("running_campaigns"),
-            F.count_if("skips_next").alias("skipped_campaigns"),
+            F.sum("count").alias("running"),
+            F.sum(F.when(is_skipped, F.col("count"))).alias("skipped_campaigns"),
         )
-        .where(F.col("skipped_campaigns") > 0)
-        .withColumn("skipped_share", ratio(F.col("skipped_campaigns"), F.col("running_campaigns")))
+        .withColumn("running", running)
+        .where(F.isnotnull("skipped_campaigns"))
+        .withColumn("skipped_share", ratio(F.col("skipped_campaigns"), F.col("running")))
+        .withColumnRenamed("running", "running_campaigns")
     )

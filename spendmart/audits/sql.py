@@ -178,26 +178,45 @@ CONFLICTING_ROW_VERSIONS = over_models("""
     GROUP BY platform, raw_id HAVING disputed_fields <> ''
 """)
 
+# Charges open brackets and credits close them: partners are neighbours at the same depth.
 CREDIT_MATCHES = over_models("""
-    WITH credits AS (
-        SELECT campaign_sk, ad_date AS credit_date, -ad_cost AS amount, count(*) AS n_credits
-        FROM spend WHERE ad_cost < 0 AND campaign_id IS NOT NULL AND ad_date IS NOT NULL
-        GROUP BY ALL
+    WITH events AS (
+        SELECT campaign_sk, abs(ad_cost) AS amount, ad_date, ad_cost > 0 AS is_charge,
+            row_number() OVER history AS number,
+            sum(sign(ad_cost)) OVER (history ROWS UNBOUNDED PRECEDING) + (ad_cost < 0)::INT AS depth
+        FROM spend
+        WHERE ad_cost < 0 OR ad_cost > 0 AND campaign_id IS NOT NULL AND ad_date IS NOT NULL
+        WINDOW history AS (
+            PARTITION BY campaign_sk, abs(ad_cost) ORDER BY ad_date NULLS FIRST, ad_cost DESC
+        )
+    ),
+    paired AS (
+        SELECT *,
+            lag(if(is_charge, ad_date, NULL))
+                OVER (PARTITION BY campaign_sk, amount, depth ORDER BY number) AS charge_date
+        FROM events
     )
-    SELECT credits.*, max(ad_date) AS charge_date, credit_date - charge_date AS days_to_credit
-    FROM credits LEFT JOIN spend
-        ON spend.campaign_sk = credits.campaign_sk AND ad_cost = amount AND ad_date <= credit_date
-    GROUP BY credits.campaign_sk, credit_date, amount, n_credits
+    SELECT campaign_sk, ad_date AS credit_date, amount, count(*) AS n_credits, charge_date,
+        ad_date - charge_date AS days_to_credit
+    FROM paired WHERE NOT is_charge GROUP BY ALL
 """)
 
 SKIPPED_SPEND_DAYS = over_models("""
-    SELECT eve.platform, eve.full_date + 1 AS full_date, count(*) AS running_campaigns,
-        count(*) - count(day.full_date) AS skipped_campaigns,
-        skipped_campaigns / running_campaigns AS skipped_share
-    FROM fact AS eve
-    JOIN fact AS morrow
-        ON morrow.campaign_sk = eve.campaign_sk AND morrow.full_date = eve.full_date + 2
-    LEFT JOIN fact AS day ON day.campaign_sk = eve.campaign_sk AND day.full_date = eve.full_date + 1
-    WHERE eve.campaign_id IS NOT NULL
-    GROUP BY eve.platform, eve.full_date HAVING skipped_campaigns > 0
+    WITH running AS (
+        SELECT platform, campaign_sk,
+            unnest(range(min(full_date) + 1, max(full_date), INTERVAL 1 DAY))::DATE AS day
+        FROM fact WHERE campaign_id IS NOT NULL GROUP BY platform, campaign_sk
+    ),
+    gaps AS (
+        SELECT running.platform, day, later.full_date - earlier.full_date - 1 AS gap_days,
+            count(*) OVER (PARTITION BY running.platform, day) AS running_campaigns
+        FROM running
+        ASOF JOIN fact AS earlier
+            ON earlier.campaign_sk = running.campaign_sk AND day >= earlier.full_date
+        ASOF JOIN fact AS later
+            ON later.campaign_sk = running.campaign_sk AND day <= later.full_date
+    )
+    SELECT platform, day AS full_date, gap_days, running_campaigns, count(*) AS skipped_campaigns,
+        count(*) / running_campaigns AS skipped_share
+    FROM gaps WHERE gap_days > 0 GROUP BY platform, day, gap_days, running_campaigns
 """)

@@ -4,55 +4,91 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import date_literal
-from spendmart.functions.money import ratio, total_or_zero
+from spendmart.functions.money import or_zero, ratio, total
 from spendmart.operators.filters import filter_in_place
+from spendmart.sources.scratch import materialize
 
 
-def pending_spend(
-    spend: DataFrame, today: date, recent_days: int = 28, settled_days: int = 150
-) -> DataFrame:
+def pending_spend(spend: DataFrame, today: date, recent_days: int = 28) -> DataFrame:
     """Estimate what each platform's recent days will have cost once all late rows are in.
 
-    Days older than ``settled_days`` show which share of a day's rows has usually arrived at each
-    age, its ``completeness``. The share that is still out is valued at a typical recent day's cost
-    and added to the known cost (Bornhuetter and Ferguson 1972), so that a dashboard does not
-    mistake the sync delay for a slump. Only rows synced before ``today`` are used.
+    Every platform with a known row gets all ``recent_days``, also those of which nothing has
+    arrived. A day's ``completeness`` is the share of rows that usually arrive between it and the
+    platform's last sync, so it is 0 for the days of an outage. The share that is still out is
+    valued at a typical day's cost and added to the known cost (Bornhuetter and Ferguson 1972), so
+    that a dashboard does not mistake the sync delay for a slump. A day that has more rows than
+    its age promises has that much less to come. Rows synced from ``today`` on are not used.
     """
-    if settled_days < recent_days:
-        raise ValueError("a day cannot be both recent and settled")
     yesterday = F.date_sub(date_literal(today), 1)
-    sync_date = F.to_date("synced_timestamp")
     age = F.datediff(yesterday, "ad_date")
-    is_recent, is_settled = age.between(0, recent_days - 1), age >= settled_days
-    # One scale serves both: a recent row counts at its day's age, a settled one at its lag.
-    step = F.when(is_recent, age).otherwise(F.datediff(sync_date, "ad_date"))
-    steps = (
-        filter_in_place(spend, (sync_date <= yesterday) & (is_recent | is_settled))
-        .groupBy("platform", step.alias("age"))
-        .agg(
-            F.count_if(is_settled).alias("settled_rows"),
-            F.count_if(is_recent).alias("known_rows"),
-            total_or_zero(F.when(is_recent, F.col("ad_cost"))).alias("known_cost"),
-        )
+    sync_age = F.datediff(yesterday, F.to_date("synced_timestamp"))
+    known = filter_in_place(spend, (age >= 0) & (sync_age.isNull() | (sync_age >= 0)))
+    # One row per platform, spend date and sync date, however many spend rows there are.
+    triangle = materialize(
+        known.groupBy("platform", age.alias("age"), sync_age.alias("sync_age")).agg(
+            F.count("*").alias("n_rows"), total("ad_cost").alias("cost")
+        ),
+        "triangle",
     )
     platform = Window.partitionBy("platform")
-    settled = F.sum("settled_rows")
-    completeness = ratio(settled.over(platform.orderBy("age")), settled.over(platform))
-    known, arrived = F.col("known_cost"), F.col("completeness")
-    typical_day = F.median(ratio(known, arrived)).over(platform)
+    last_syncs = triangle.groupBy("platform").agg(F.min("sync_age").alias("sync_age"))
+    grid = last_syncs.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(recent_days - 1))))
+    days = (
+        triangle.unionByName(grid, allowMissingColumns=True)
+        .withColumn("lag", F.col("age") - F.coalesce(F.min("sync_age").over(platform), F.lit(0)))
+        .groupBy("platform", "age", "lag")
+        .agg(F.sum("n_rows").alias("known_rows"), or_zero(F.sum("cost")).alias("known_cost"))
+    )
+
+    # A day is complete but for the shares that arrive at longer lags than it has seen.
+    longer_lags = platform.orderBy(F.desc("lag")).rangeBetween(Window.unboundedPreceding, -1)
+    arrived = F.coalesce(F.product("earlier_share").over(longer_lags), F.lit(1.0))
+    completeness, cost, n_rows = F.col("completeness"), F.col("known_cost"), F.col("known_rows")
+    is_typical = n_rows.isNotNull() & (F.col("recency") <= recent_days)
+
+    def typical(value: Column) -> Column:
+        return F.median(F.when(is_typical, ratio(value, completeness))).over(platform)
+
+    missing = F.least(1 - completeness, F.greatest(1 - ratio(n_rows, typical(n_rows)), F.lit(0.0)))
+    missing = F.when(n_rows.isNull(), 1 - completeness).otherwise(missing)
     return (
-        steps.withColumn("completeness", completeness)
-        .where(F.col("known_rows") > 0)
+        days.unionByName(_arrival_shares(triangle), allowMissingColumns=True)
+        .withColumn("completeness", F.when(F.col("lag") < 0, 0.0).otherwise(arrived))
+        .where(F.isnotnull("age"))
+        .withColumn("recency", F.count("known_rows").over(platform.orderBy("age")))
+        .withColumn("estimated_cost", cost + missing * F.coalesce(typical(cost), F.lit(0.0)))
+        .where(F.col("age") < recent_days)
         .select(
             "platform",
             F.date_sub(yesterday, F.col("age")).alias("ad_date"),
-            "known_rows",
+            F.coalesce(n_rows, F.lit(0)).alias("known_rows"),
             "known_cost",
             "completeness",
-            (known + (1 - arrived) * typical_day).alias("estimated_cost"),
+            "estimated_cost",
         )
     )
+
+
+def _arrival_shares(triangle: DataFrame) -> DataFrame:
+    """Per platform and ``lag``: of the rows that came within it, the share that came earlier.
+
+    Only days that are old enough to show a lag count for it. This is the chain-ladder method, which
+    uses rows of every age and so works on a young feed too.
+    """
+    platform, timed = Window.partitionBy("platform"), triangle.where(F.isnotnull("sync_age"))
+    seen_for = F.col("age") - F.min("sync_age").over(platform)
+    rows = timed.withColumn("seen_for", seen_for).where(F.col("seen_for") >= 0)
+    lag = F.greatest(F.col("age") - F.col("sync_age"), F.lit(0)).alias("lag")
+    comings = rows.select("platform", lag, F.col("n_rows").alias("came"), F.lit(0).alias("left"))
+    leavings = rows.select("platform", F.col("seen_for") + 1, F.lit(0), "n_rows")
+    watched = F.sum(F.col("came") - F.col("left")).over(platform.orderBy("lag"))
+    return (
+        comings.union(leavings)
+        .groupBy("platform", "lag")
+        .agg(F.sum("came").alias("came"), F.sum("left").alias("left"))
+        .select("platform", "lag", (1 - ratio(F.col("came"), watched)).alias("earlier_share"))
+    )

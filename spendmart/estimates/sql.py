@@ -29,25 +29,50 @@ REVENUE_RESPONSE_FIT = over_models(
 
 PENDING_SPEND_ESTIMATE = over_models("""
     WITH known AS (
-        SELECT *, DATE '2025-12-31' - ad_date AS age, synced_timestamp::DATE - ad_date AS lag
-        FROM spend WHERE synced_timestamp < TIMESTAMP '2026-01-01'
+        SELECT platform, ad_date, ad_cost, synced_timestamp::DATE AS sync_date,
+            coalesce(max(sync_date) OVER (PARTITION BY platform), DATE '2025-12-31') AS last_sync
+        FROM spend
+        WHERE ad_date < '2026-01-01' AND coalesce(synced_timestamp < '2026-01-01', true)
     ),
-    recent AS (
-        SELECT platform, ad_date, age, count(*) AS known_rows,
+    timed AS (
+        SELECT platform, greatest(sync_date - ad_date, 0) AS lag, last_sync - ad_date AS seen_for
+        FROM known WHERE sync_date IS NOT NULL AND ad_date <= last_sync
+    ),
+    shares AS (
+        SELECT platform, step, avg((lag < step)::INT) AS earlier_share
+        FROM (SELECT DISTINCT platform, lag AS step FROM timed) JOIN timed USING (platform)
+        WHERE step BETWEEN lag AND seen_for GROUP BY ALL
+    ),
+    days AS (
+        SELECT platform, ad_date, last_sync, count(is_row) AS known_rows,
             coalesce(sum(ad_cost), 0) AS known_cost
-        FROM known WHERE age BETWEEN 0 AND 27 GROUP BY ALL
+        FROM (
+            SELECT *, true AS is_row FROM known
+            UNION ALL BY NAME
+            SELECT DISTINCT platform, last_sync, DATE '2025-12-31' - age::INT AS ad_date
+            FROM known, range(28) AS ages(age)
+        )
+        GROUP BY ALL
     ),
     rated AS (
-        SELECT * EXCLUDE (age),
-            (
-                SELECT avg((lag <= recent.age)::INT) FROM known
-                WHERE known.platform = recent.platform AND known.age >= 150
-            ) AS completeness
-        FROM recent
+        SELECT *,
+            if(ad_date > last_sync, 0, (
+                SELECT coalesce(product(earlier_share), 1) FROM shares
+                WHERE shares.platform = days.platform AND step > last_sync - ad_date
+            )) AS completeness
+        FROM days
+    ),
+    typical AS (
+        SELECT platform, median(known_cost / nullif(completeness, 0)) AS cost,
+            median(known_rows / nullif(completeness, 0)) AS n_rows
+        FROM (
+            FROM rated WHERE known_rows > 0
+            QUALIFY row_number() OVER (PARTITION BY platform ORDER BY ad_date DESC) <= 28
+        )
+        GROUP BY platform
     )
-    SELECT *,
-        known_cost + (1 - completeness)
-            * median(known_cost / nullif(completeness, 0)) OVER (PARTITION BY platform)
-            AS estimated_cost
-    FROM rated
+    SELECT platform, ad_date, known_rows, known_cost, completeness,
+        known_cost + coalesce(cost, 0)
+            * least(1 - completeness, greatest(1 - known_rows / n_rows, 0)) AS estimated_cost
+    FROM rated JOIN typical USING (platform) WHERE ad_date > DATE '2025-12-31' - 28
 """)

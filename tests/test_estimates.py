@@ -15,10 +15,11 @@ from spendmart.estimates.accruals import pending_spend
 from spendmart.estimates.predictions import anomaly_scores, forecast_spend, impute_costs
 from spendmart.estimates.seasons import seasonal_indexes
 from spendmart.estimates.sketches import heavy_campaigns
+from spendmart.models.spend import spend_rows
 from spendmart.snapshot import load_spend, load_star
 from spendmart.sources.folders import HOLIDAY_SCHEMA
 from spendmart.sources.literals import literal_table
-from tests.builders import make_star, md5
+from tests.builders import make_feeds, make_star, md5, raw_row
 from tests.compare import assert_scalable_plan
 
 DECEMBER = date(2025, 12, 1)
@@ -233,14 +234,31 @@ def test_held_out_costs_never_reach_the_model(spark, predict, is_held_out):
     assert estimates(altered) == pytest.approx(estimates(charges))
 
 
-def test_pending_spend_comes_closer_to_the_final_cost_than_the_known_cost(spark, medium_dir):
+@pytest.mark.parametrize("today", [date(2024, 5, 1), date(2025, 8, 1), date(2025, 10, 4)])
+def test_pending_spend_comes_closer_to_the_final_cost_than_the_known_cost(spark, medium_dir, today):
     spend = load_spend(spark, medium_dir)
     final = spend.groupBy("platform", "ad_date").agg(F.sum("ad_cost").alias("final_cost"))
-    days = frame(pending_spend(spend, date(2025, 8, 1)).join(final, ["platform", "ad_date"]))
+    days = frame(pending_spend(spend, today).join(final, ["platform", "ad_date"], "left"))
+    assert days.groupby("platform").ad_date.nunique().tolist() == [28, 28, 28]
     known, estimated, true = days[["known_cost", "estimated_cost", "final_cost"]].sum()
     assert abs(estimated - true) < abs(known - true)
 
 
+def test_a_young_feed_in_an_outage_has_an_estimate_for_every_day(spark):
+    # Each day costs 40: three charges sync on the day and one two days later, until 10 March.
+    rows = [
+        raw_row(1, f"2025-03-{day + lag:02} 23:00", day=date(2025, 3, day))
+        for day in range(1, 11)
+        for lag in (0, 0, 0, 2)
+        if day + lag <= 10
+    ]
+    estimates = pending_spend(spend_rows(make_feeds(spark, rows)), date(2025, 3, 14))
+    days = frame(estimates).sort_values("ad_date")
+    assert days.known_cost.tolist() == [0] * 15 + [40] * 8 + [30, 30, 0, 0, 0]
+    assert days.completeness.tolist() == [1] * 23 + [0.75, 0.75, 0, 0, 0]
+    assert days.estimated_cost.tolist() == [0] * 15 + [40] * 13
+
+
 def test_a_cost_is_imputed_even_with_nothing_to_learn_from(spark):
     (row,) = impute_costs(make_star(spark, [(1, DECEMBER, None)])).collect()
     assert row.baseline_cost is None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -14,6 +15,7 @@ from spendmart.models.star import derive_star
 from spendmart.reports import periods, rankings, timelines, totals
 from spendmart.sources.feeds import STANDARD_FEEDS
 from tests.builders import AS_OF, make_feeds, make_star, raw_row
+from tests.compare import bag
 
 
 def march(day: int) -> date:
@@ -120,3 +122,28 @@ def test_a_credit_is_matched_only_with_an_earlier_charge_of_its_campaign(spark):
     rows = [raw_row(1, campaign=c, day=march(day), cost=cost) for c, day, cost in charges]
     credits = irregularities.match_credits(spend_rows(make_feeds(spark, rows))).collect()
     assert {row.days_to_credit for row in credits} == {5, None}
+
+
+def test_each_charge_explains_one_credit_and_every_credit_is_listed(spark):
+    double_refund = [(1, march(1), 50), (1, march(2), -50), (1, march(3), -50)]
+    two_pairs = [(1, march(1), 7), (1, march(2), 7), (1, march(5), -7), (1, march(6), -7)]
+    in_bulk = [*[(1, march(1), 9)] * 2, (1, march(4), 9), *[(1, march(4), -9)] * 5]
+    incomplete = [(None, march(1), 3), (None, march(2), -3), (1, None, 4), (1, None, -4)]
+    charges = double_refund + two_pairs + in_bulk + incomplete
+    rows = [raw_row(1, campaign=c, day=day, cost=cost) for c, day, cost in charges]
+    credits = irregularities.match_credits(spend_rows(make_feeds(spark, rows)))
+    found = credits.select("amount", F.day("credit_date"), F.day("charge_date"), "n_credits")
+    assert bag(found) == Counter(
+        [(50, 2, 1, 1), (50, 3, None, 1), (7, 5, 2, 1), (7, 6, 1, 1)]
+        + [(9, 4, 4, 1), (9, 4, 1, 2), (9, 4, None, 2), (3, 2, None, 1), (4, None, None, 1)]
+    )
+
+
+def test_every_day_of_a_gap_is_reported_with_its_length(spark):
+    days_with_rows = {1: [1, 2, 3, 4, 7, 8], 2: [4, 7], 3: [1, 8], 4: [5, 6, 7], None: [1, 9]}
+    star = make_star(spark, [(c, march(d), 1) for c, days in days_with_rows.items() for d in days])
+    gaps = irregularities.skipped_days(star).withColumn("day", F.day("full_date"))
+    assert in_order(gaps, "gap_days", "day", "skipped_campaigns", "running_campaigns") == [
+        *[(2, 5, 2, 3), (2, 6, 2, 4)],
+        *[(6, 2, 1, 2), (6, 3, 1, 2), (6, 4, 1, 2), (6, 5, 1, 3), (6, 6, 1, 4), (6, 7, 1, 2)],
+    ]
