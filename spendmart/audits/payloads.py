@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.payload import json_type
-from spendmart.models.staging import payload_fields, unreadable_values, with_parsed_payload
+from spendmart.models.staging import unreadable_values, with_parsed_payload, with_payload_fields
 from spendmart.sources.feeds import Feeds, FeedSpec, stack_feeds
 
 
@@ -15,8 +15,7 @@ def cast_failures(feeds: Feeds) -> DataFrame:
 
     def failures_of(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         return (
-            with_parsed_payload(raw)
-            .withColumns(payload_fields(spec))
+            with_payload_fields(raw, spec)
             .withColumn("failure", F.explode(unreadable_values(spec)))
             .where(F.col("failure").isNotNull())
             .select("id", "synced_timestamp", "failure.*")

@@ -8,26 +8,29 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from spendmart.models.dimensions import DEFAULT_CALENDAR, CalendarOptions
+from spendmart.models.dimensions import CalendarOptions
 from spendmart.models.star import StarSchema
-from spendmart.plans import daily_spend, raw_tables
-from spendmart.plans.build import build_star
+from spendmart.plans import daily_spend, deliveries, raw_tables
+from spendmart.plans.build import build_star, stored_calendar
+from spendmart.plans.catalog import database_warehouse, refresh_catalog
 from spendmart.plans.export import export_extract
 from spendmart.plans.layout import publish_for_lookups
 from spendmart.plans.publish import publish_if_sound
+from spendmart.plans.reporting import refresh_reporting
 from spendmart.quality.checks import PASS
 from spendmart.quality.quarantine import quarantine_feeds
+from spendmart.quality.replay import replay_quarantine
 from spendmart.quality.report import QualityReport
 from spendmart.quality.suite import check_target
-from spendmart.reports import periods, rankings, timelines, totals
+from spendmart.reports import budgets, periods, rankings, timelines, totals
 from spendmart.session import create_session
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec, read_feeds, read_stored_feeds
-from spendmart.sources.folders import read_inbox
+from spendmart.sources.folders import HOLIDAY_SCHEMA, read_budgets, read_inbox
 from spendmart.sources.warehouse import ENVIRONMENTS, Warehouse
 from spendmart.streaming import rows, summaries
 from spendmart.streaming.runner import stream_feeds
@@ -82,6 +85,21 @@ class _Run:
             return read_stored_feeds(stored, self.specs)
         return read_feeds(self.spark, self.args.source, self.specs)
 
+    @property
+    def today(self) -> date | None:
+        return self.args.as_of.date() if self.args.as_of else None
+
+    def calendar(self, target: Warehouse | None = None) -> CalendarOptions:
+        """The calendar of the target's last build, with the changes that the arguments ask for."""
+        options = stored_calendar((target or self.target).current())
+        if self.args.days:
+            days = None if self.args.days == "all" else int(self.args.days)
+            options = replace(options, days=days)
+        if self.args.holidays:
+            holidays = self.spark.read.schema(HOLIDAY_SCHEMA).parquet(self.args.holidays)
+            options = replace(options, holidays=holidays)
+        return options
+
 
 def _land(run: _Run) -> None:
     """Replace the raw tables with the delivered lines."""
@@ -102,14 +120,24 @@ def _compact(run: _Run) -> None:
 
 def _quarantine(run: _Run) -> None:
     """Split the feeds into clean raw tables and a quarantine."""
-    as_of = run.args.as_of
-    quarantine_feeds(run.feeds, run.target, as_of.date() if as_of else None)
+    quarantine_feeds(run.feeds, run.target, run.today)
+
+
+def _replay(run: _Run) -> None:
+    """Retest the quarantine with alternative payload keys, and release the rows that now pass."""
+    alternatives = dict(pair.split("=", 1) for pair in run.args.alternative)
+    keys = {
+        spec: {key: alternatives[key] for key in spec.payload_keys if key in alternatives}
+        for spec in run.specs
+    }
+    outcomes = replay_quarantine(run.target, keys, run.today).groupBy("outcome").count()
+    print(", ".join(f"{count} {outcome}" for outcome, count in sorted(outcomes.collect())))
 
 
 def _build(run: _Run) -> None:
     """Build and publish the star schema, without checks."""
     args = run.args
-    build_star(run.feeds, run.target, args.as_of, calendar=args.calendar, strict=args.strict)
+    build_star(run.feeds, run.target, args.as_of, calendar=run.calendar(), strict=args.strict)
 
 
 def _check(run: _Run) -> int:
@@ -119,10 +147,43 @@ def _check(run: _Run) -> int:
 
 def _publish(run: _Run) -> int:
     """Build and check the star schema, and publish it only if no check ends as an error."""
-    attempt = publish_if_sound(run.feeds, run.target, run.args.as_of, calendar=run.args.calendar)
+    attempt = publish_if_sound(run.feeds, run.target, run.args.as_of, calendar=run.calendar())
     return _summarize(attempt.report)
 
 
+def _catalog(run: _Run) -> int:
+    """Build from a database of raw tables into one whose views follow every build."""
+    args = run.args
+    calendar = run.calendar(database_warehouse(run.spark, args.target_database))
+    report = refresh_catalog(
+        run.spark,
+        args.source_database,
+        args.target_database,
+        args.as_of,
+        specs=run.specs,
+        calendar=calendar,
+        gated=args.gated,
+    )
+    return _summarize(report) if report else 0
+
+
+def _refresh(run: _Run) -> None:
+    """Rebuild the star schema, replace the CSV extract at a fixed address, and print its folder."""
+    address, as_of = run.args.address, run.args.as_of
+    print(refresh_reporting(run.feeds, run.target, address, as_of, calendar=run.calendar()))
+
+
+def _start(run: _Run) -> None:
+    """Store the feeds with their star schema, ready for daily deliveries."""
+    deliveries.start_star(run.feeds, run.target, run.args.as_of, calendar=run.calendar())
+
+
+def _deliver(run: _Run) -> None:
+    """Apply one day's delivered lines to the stored feeds and their star schema."""
+    lines = read_inbox(run.spark, run.args.source)
+    deliveries.apply_delivery(lines, run.target, run.args.day, run.args.as_of, run.specs)
+
+
 def _merge(run: _Run) -> None:
     """Add a numbered batch of newly synced rows to the daily spend table."""
     if not daily_spend.merge_batch(run.feeds, run.target, run.args.batch):
@@ -145,8 +206,14 @@ def _report(run: _Run) -> None:
     run.target.publish({run.args.name: _REPORTS[run.args.name](run.star)})
 
 
+def _pacing(run: _Run) -> None:
+    """Store each campaign's spend against its budget, as of a reporting day."""
+    lines = read_budgets(run.spark, run.args.source)
+    run.target.publish({"budget_pacing": budgets.budget_pacing(run.star, lines, run.args.day)})
+
+
 def _views(run: _Run) -> None:
-    """Point the views of a catalog database at the current tables."""
+    """Give a catalog database views of the tables, which every later job refreshes."""
     run.target.register_views(run.args.database)
 
 
@@ -160,6 +227,11 @@ def _export(run: _Run) -> None:
     print(export_extract(run.star, run.target))
 
 
+def _fold(run: _Run) -> None:
+    """Rewrite the tables that upserts have patched, so that they are read without a join."""
+    run.target.fold_patches()
+
+
 def _unused(run: _Run) -> None:
     """List the folders that the current tables no longer use."""
     print(*run.target.unused_folders(), sep="\n")
@@ -175,14 +247,14 @@ def _summarize(report: QualityReport) -> int:
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    """Four sets of options, each of which includes the one before."""
-    targeted = argparse.ArgumentParser(add_help=False)
-    targeted.add_argument("--warehouse", required=True, help="base folder of the stored tables")
-    targeted.add_argument("--target", choices=ENVIRONMENTS, default="development")
-
-    sourced = argparse.ArgumentParser(add_help=False, parents=[targeted])
-    sourced.add_argument("--source", required=True, help="folder of input tables, or a warehouse")
-    sourced.add_argument(
+    """The sets of options that several commands take."""
+    target, source, feeds, time, calendar = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    target.add_argument("--warehouse", required=True, help="base folder of the stored tables")
+    target.add_argument("--target", choices=ENVIRONMENTS, default="development")
+    source.add_argument("--source", required=True, help="folder of input tables, or a warehouse")
+    feeds.add_argument(
         "--add-feed",
         action="append",
         default=[],
@@ -190,52 +262,60 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
         metavar="JSON",
         help="a further feed, as an object with the fields of FeedSpec",
     )
-
-    timed = argparse.ArgumentParser(add_help=False, parents=[sourced])
-    timed.add_argument("--as-of", type=datetime.fromisoformat, help="the run's time (default: now)")
-
-    building = argparse.ArgumentParser(add_help=False, parents=[timed])
-    building.add_argument(
+    time.add_argument("--as-of", type=datetime.fromisoformat, help="the run's time (default: now)")
+    calendar.add_argument(
         "--days",
-        dest="calendar",
-        type=lambda text: CalendarOptions(days=None if text == "all" else int(text)),
-        default=DEFAULT_CALENDAR,
-        metavar="DAYS",
-        help="length of the calendar, or 'all' to reach the latest spend date",
+        type=lambda text: text if text == "all" else str(int(text)),
+        help="length of the calendar, or 'all' to reach the latest spend date (default: as before)",
     )
-    return targeted, sourced, timed, building
+    calendar.add_argument("--holidays", help="Parquet table of holidays (default: as before)")
+    return target, source, feeds, time, calendar
 
 
 def _parser() -> argparse.ArgumentParser:
-    targeted, sourced, timed, building = _shared_options()
+    target, source, feeds, time, calendar = _shared_options()
+    sourced = (target, source, feeds)
+    building = (*sourced, time, calendar)
     parser = argparse.ArgumentParser(prog="spendmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, action, options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=action.__doc__, parents=[options])
+    def add(name: str, action, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=action.__doc__, parents=options)
         command.set_defaults(action=action)
         return command
 
-    add("land", _land, sourced)
-    add("upsert", _upsert, sourced)
-    add("compact", _compact, sourced)
-    add("quarantine", _quarantine, timed)
-    build = add("build", _build, building)
+    add("land", _land, *sourced)
+    add("upsert", _upsert, *sourced)
+    add("compact", _compact, *sourced)
+    add("quarantine", _quarantine, *sourced, time)
+    add("replay", _replay, target, feeds, time).add_argument(
+        "alternative", nargs="*", metavar="KEY=OTHER", help="read OTHER where a payload lacks KEY"
+    )
+    build = add("build", _build, *building)
     build.add_argument("--strict", action="store_true", help="stop on the first unreadable value")
-    add("check", _check, timed)
-    add("publish", _publish, building)
-    add("merge", _merge, sourced).add_argument("batch", type=int)
-    backfill = add("backfill", _backfill, sourced)
+    add("check", _check, *sourced, time)
+    add("publish", _publish, *building)
+    catalog = add("catalog", _catalog, feeds, time, calendar)
+    catalog.add_argument("source_database")
+    catalog.add_argument("target_database")
+    catalog.add_argument("--gated", action="store_true", help="publish only if the checks pass")
+    add("refresh", _refresh, *building).add_argument("address", help="folder of the extract")
+    add("start", _start, *building)
+    add("deliver", _deliver, *sourced, time).add_argument("day", type=date.fromisoformat)
+    add("merge", _merge, *sourced).add_argument("batch", type=int)
+    backfill = add("backfill", _backfill, *sourced)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
-    stream = add("stream", _stream, sourced)
+    stream = add("stream", _stream, *sourced)
     stream.add_argument("job", choices=_FEED_STREAMS)
     stream.add_argument("--every", help="such as '5 minutes' (default: stop when caught up)")
-    add("report", _report, targeted).add_argument("name", choices=_REPORTS)
-    add("views", _views, targeted).add_argument("database")
-    add("cluster", _cluster, targeted)
-    add("export", _export, targeted)
-    add("unused", _unused, targeted)
+    add("report", _report, target).add_argument("name", choices=_REPORTS)
+    add("pacing", _pacing, target, source).add_argument("day", type=date.fromisoformat)
+    add("views", _views, target).add_argument("database")
+    add("cluster", _cluster, target)
+    add("export", _export, target)
+    add("fold", _fold, target)
+    add("unused", _unused, target)
     return parser
 
 

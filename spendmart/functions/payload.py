@@ -4,22 +4,33 @@ Each reader looks at one top-level key of a parsed payload (a Variant column) an
 missing key, a JSON null or a value that it cannot read. Spark's own casts are too forgiving for
 billing data: they read ``true`` as 1.00, ``7.6`` as campaign 7 and ``2024`` as a date. So a value
 is matched against the accepted format first, and only the matched text is cast.
+
+The readers give SQL text, so that one definition serves both DataFrames and lasting catalog views.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendmart.functions.money import CHARGE_TYPE
 
-_DIGITS = r'^"?(\d+)"?\z'
-# The exponent is kept short because rescaling 1e-999999999 to cents would stall a task.
-_NUMBER = r'^"?([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?)"?\z'
-_TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::(?:[0-5]\d|60)(?:[.,]\d+)?)?"
-_TIME_ZONE = r"(?: ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?))?"
-_ISO_DATE = rf"^((?!0000)\d{{4}}-\d\d-\d\d)(?:[T ]{_TIME_OF_DAY}{_TIME_ZONE})?\z"
-
+_DIGITS = r"^\d+\z"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+# Rescaling by an exponent of 100,000 or more would stall a task. Such a number is too large or,
+# like any power of ten times zero, worth nothing.
+_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})?\z"
+_ZERO = r"^[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++\z"
+_NEGLIGIBLE = rf"^{_MANTISSA}[eE]-0*+\d{{6,}}+\z"
+# A valid time of day, with or without separators. Whatever names its zone is ignored.
+_TIME_OF_DAY = r"(?:[01]?\d|2[0-4])(?::?[0-5]\d(?::?(?:[0-5]\d|60))?)?(?![\d:]).*"
+_ISO_DATE = rf"^((?!0000)\d{{4}}-\d\d-\d\d)(?:[T ]{_TIME_OF_DAY})?\z"
+
+# In well-formed JSON: everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_NUMBER_MARKER = "spendmart: number "
 _END_MARKER = "spendmart: end of payload"
 
 # The first three letters of each SQL type that parsed JSON can have, and its JSON type.
@@ -35,67 +46,108 @@ _JSON_TYPES = {
 }
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse JSON text to a Variant; null if it is malformed or an object repeats a key.
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_payload(text: str) -> str:
+    """Parse a column of JSON text to a Variant; null if it is malformed or repeats a key.
 
     Spark stops reading after the first complete value, so it accepts ``{"a": 1} junk``. Nothing
     can follow a flat object whose only closing brace ends the text. Any other text is first tried
     as an array element, to see that the parser arrives at a marker placed behind it.
     """
-    has_one_closing_brace = F.size(F.split(text, r"\}", 3)) == 2
-    is_flat_object = text.startswith("{") & text.endswith("}") & has_one_closing_brace
-    with_marker = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    reaches_marker = F.try_variant_get(with_marker, "$[1]", "string") == _END_MARKER
-    return F.when(is_flat_object | reaches_marker, F.try_parse_json(text))
+    has_one_brace = rf"size(split({text}, '\\}}', 3)) = 2"
+    is_flat_object = f"startswith({text}, '{{') AND endswith({text}, '}}') AND {has_one_brace}"
+    with_marker = f"""try_parse_json(concat('[', {text}, ',"{_END_MARKER}"]'))"""
+    reaches_marker = f"try_variant_get({with_marker}, '$[1]', 'string') = '{_END_MARKER}'"
+    return f"CASE WHEN {is_flat_object} OR {reaches_marker} THEN try_parse_json({text}) END"
 
 
-def parse_payload_once(text: Column) -> Column:
+def parse_payload_once(text: str) -> str:
     """:func:`parse_payload` as a one-row generator, to be given a column of its own.
 
     Spark copies a plain projection into every filter that it pushes down, which would parse a
     payload once per mention of a field. A filter on a generator's output stays above it, while
     filters on the other columns still reach the scan.
     """
-    return F.explode_outer(F.array(parse_payload(text)))
+    return f"explode_outer(array({parse_payload(text)}))"
 
 
-def json_value(payload: Column, key: str) -> Column:
-    """The value under ``key`` as a Variant. A JSON null stays distinct from a missing key."""
-    return F.try_variant_get(payload, _path(key), "variant")
+@dataclass(frozen=True)
+class Payload:
+    """The readers for the Variant column ``parsed``.
 
+    A Variant holds a number with an exponent, or of over 38 digits, as a double. If ``source``
+    names the column of JSON text that was parsed, only such a number is read from there again,
+    digit for digit.
+    """
 
-def json_text(payload: Column, key: str) -> Column:
-    """The decoded, untrimmed string under ``key``; another kind of value gives its JSON text."""
-    return F.try_variant_get(payload, _path(key), "string")
+    parsed: str
+    source: str | None = None
+
+    def value(self, key: str) -> str:
+        """The value under ``key`` as a Variant. A JSON null stays distinct from a missing key."""
+        return _get(self.parsed, key, "variant")
+
+    def token(self, key: str) -> str:
+        """The JSON text of the value under ``key``; a string keeps its quotes."""
+        return self._exact(key, f"to_json({self.value(key)})")
+
+    def text(self, key: str) -> str:
+        """The decoded, untrimmed string under ``key``; another value gives its JSON text."""
+        return self._exact(key, _get(self.parsed, key, "string"))
+
+    def integer(self, key: str) -> str:
+        """A whole number or a string of digits (``"007"`` is 7) that fits 64 bits."""
+        plain = f"try_cast({_matched(_get(self.parsed, key, 'string'), _DIGITS)} AS BIGINT)"
+        # A string keeps its quotes, so only true numbers such as -5 or 1e3 match.
+        number = _matched(_replaced(self.token(key), _ZERO, "0"), _NUMBER)
+        rounded = f"try_cast(try_cast({number} AS DECIMAL(19, 0)) AS BIGINT)"
+        is_whole = f"{_significant_digits(number)} = {_significant_digits(f'string({rounded})')}"
+        return f"coalesce({plain}, CASE WHEN {is_whole} THEN {rounded} END)"
+
+    def money(self, key: str) -> str:
+        """A number, quoted or not, rounded to cents, halves away from zero; null if too large."""
+        text = _replaced(self.text(key), f"^(?:{_ZERO}|{_NEGLIGIBLE})", "0")
+        return f"try_cast({_matched(text, _NUMBER)} AS {CHARGE_TYPE})"
+
+    def date(self, key: str) -> str:
+        """A valid ``yyyy-MM-dd``. A time of day after it is dropped, with no zone shift."""
+        return f"try_cast({_matched(_get(self.parsed, key, 'string'), _ISO_DATE, 1)} AS DATE)"
+
+    def _exact(self, key: str, usual: str) -> str:
+        """``usual``, unless the value can hold a double: then its numbers are parsed as strings."""
+        if self.source is None:
+            return usual
+        marked = _replaced(self.source, _UP_TO_NUMBER, f'$1"{_NUMBER_MARKER}$2"')
+        value = f"to_json({_get(f'try_parse_json({marked})', key, 'variant')})"
+        spelled = _replaced(value, f'"{_NUMBER_MARKER}([^"]*)"', "$1")
+        is_lossy = f"schema_of_variant({self.value(key)}) RLIKE 'DOUBLE|VARIANT'"
+        return f"CASE WHEN {is_lossy} THEN {spelled} ELSE {usual} END"
 
 
-def json_integer(payload: Column, key: str) -> Column:
-    """A whole number or a string of digits (``"007"`` is 7) that fits 64 bits."""
-    token = F.to_json(json_value(payload, key))
-    plain_digits = F.regexp_extract(token, _DIGITS, 1).try_cast("bigint")
-    # A string keeps its quotes, so only true numbers such as -5 or 1e3 pass this cast.
-    number = token.try_cast("decimal(38,18)")
-    signed_or_scientific = F.when(number == F.round(number), number.try_cast("bigint"))
-    return F.coalesce(plain_digits, signed_or_scientific)
+def json_type(value: Column) -> Column:
+    """Name the JSON type of a Variant: string, number, boolean, null, object or array."""
+    json_types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return json_types[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def json_money(payload: Column, key: str) -> Column:
-    """A number, quoted or not, rounded to cents with halves away from zero; null if too large."""
-    token = F.to_json(json_value(payload, key))
-    return F.regexp_extract(token, _NUMBER, 1).try_cast(CHARGE_TYPE)
+def _get(parsed: str, key: str, data_type: str) -> str:
+    """Read a top-level key, which may hold dots or spaces."""
+    path = f'$["{key}"]' if "'" in key else f"$['{key}']"
+    return f"try_variant_get({parsed}, {sql_string(path)}, '{data_type}')"
 
 
-def json_date(payload: Column, key: str) -> Column:
-    """A valid ``yyyy-MM-dd``. A time of day after it is dropped, with no zone shift."""
-    return F.regexp_extract(json_text(payload, key), _ISO_DATE, 1).try_cast("date")
+def _matched(text: str, pattern: str, group: int = 0) -> str:
+    return f"regexp_extract({text}, {sql_string(pattern)}, {group})"
 
 
-def json_type(value: Column) -> Column:
-    """Name the JSON type of a Variant: string, number, boolean, null, object or array."""
-    json_types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return json_types[F.substring(F.schema_of_variant(value), 1, 3)]
+def _replaced(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({text}, {sql_string(pattern)}, {sql_string(replacement)})"
 
 
-def _path(key: str) -> str:
-    """The Variant path of a top-level key, which may hold dots or spaces."""
-    return f'$["{key}"]' if "'" in key else f"$['{key}']"
+def _significant_digits(number: str) -> str:
+    """Rounding to a whole number changes these exactly if there was a fraction."""
+    return f"btrim({_replaced(number, '[eE].*|[.-]', '')}, '0')"

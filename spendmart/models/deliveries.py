@@ -24,7 +24,7 @@ def screen_lines(
     typed = lines.select(
         "*",
         parse_sync_time(F.col("synced_text")).alias("synced_timestamp"),
-        parse_payload_once(F.col("payload_text")).alias("payload"),
+        F.expr(parse_payload_once("payload_text")).alias("payload"),
     )
     is_known = F.col("platform").isNotNull() & F.col("platform").isin(platform_names(specs))
     reason = (

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.payload import json_date, json_money, json_text
-from spendmart.models.staging import with_parsed_payload
+from spendmart.models.staging import payload_of, with_parsed_payload
 
 
 def stage_revenue(raw: DataFrame) -> DataFrame:
     """One typed row per raw revenue row, with null for whatever is missing or unreadable."""
-    payload = F.col("payload")
+    payload = payload_of(raw)
     return with_parsed_payload(raw).select(
-        json_text(payload, "platform").alias("platform"),
-        json_text(payload, "campaign_id").alias("campaign_id"),
-        json_money(payload, "revenue").alias("revenue"),
-        json_date(payload, "order_date").alias("order_date"),
+        F.expr(payload.text("platform")).alias("platform"),
+        F.expr(payload.text("campaign_id")).alias("campaign_id"),
+        F.expr(payload.money("revenue")).alias("revenue"),
+        F.expr(payload.date("order_date")).alias("order_date"),
     )

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.functions.payload import (
-    json_date,
-    json_integer,
-    json_money,
-    json_text,
-    json_type,
-    json_value,
-    parse_payload_once,
-)
+from spendmart.functions.payload import Payload, json_type, parse_payload_once, sql_string
 from spendmart.sources.feeds import Feeds, FeedSpec, has_parsed_payload
 
 PAYLOAD_COLUMNS = ("campaign_id", "campaign_name", "ad_cost", "ad_date")
@@ -24,27 +16,24 @@ STAGED_COLUMNS = ("raw_id", "synced_timestamp", *PAYLOAD_COLUMNS, "platform")
 
 def with_parsed_payload(raw: DataFrame) -> DataFrame:
     """Add ``payload``, the Variant form of ``raw_payload``, which may be text or parsed already."""
-    if has_parsed_payload(raw):
-        return raw.withColumn("payload", F.col("raw_payload"))
-    return raw.withColumn("payload", parse_payload_once(F.col("raw_payload")))
+    return raw.withColumn("payload", F.expr(_parsed(raw)))
 
 
-def payload_fields(spec: FeedSpec) -> dict[str, Column]:
-    """The four typed spend fields of a feed, read from the ``payload`` column."""
-    payload = F.col("payload")
-    read_id = json_integer if spec.id_type == "integer" else json_text
-    return {
-        "campaign_id": read_id(payload, spec.id_key),
-        "campaign_name": json_text(payload, spec.name_key),
-        "ad_cost": json_money(payload, spec.cost_key),
-        "ad_date": json_date(payload, spec.date_key),
-    }
+def payload_of(raw: DataFrame) -> Payload:
+    """The readers for the ``payload`` column that :func:`with_parsed_payload` adds to ``raw``."""
+    return Payload("payload", None if has_parsed_payload(raw) else "raw_payload")
+
+
+def with_payload_fields(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Add ``payload`` and the four typed spend fields of a feed."""
+    fields = {name: F.expr(field) for name, field in _fields(raw, spec).items()}
+    return with_parsed_payload(raw).withColumns(fields)
 
 
 def unreadable_values(spec: FeedSpec) -> Column:
     """List a row's values that are present but unreadable, as (column_name, found_type).
 
-    The row needs ``raw_payload``, ``payload`` and the columns of :func:`payload_fields`.
+    The row needs ``raw_payload`` and the columns of :func:`with_payload_fields`.
     """
 
     def failure(column: str, is_present: Column, result: str, found_type: Column) -> Column:
@@ -55,7 +44,7 @@ def unreadable_values(spec: FeedSpec) -> Column:
     failures = [failure("raw_payload", has_payload, "payload", F.lit("malformed"))]
     typed_keys = {"campaign_id": spec.id_key, "ad_cost": spec.cost_key, "ad_date": spec.date_key}
     for column, key in typed_keys.items():
-        found_type = json_type(json_value(F.col("payload"), key))
+        found_type = json_type(F.expr(Payload("payload").value(key)))
         failures.append(failure(column, found_type != "null", column, found_type))
     return F.array(*failures)
 
@@ -69,7 +58,7 @@ def stage_feed(
     ``strict``, reading the result fails on the first malformed payload or unreadable value.
     ``keep`` names further columns of ``raw`` to pass through.
     """
-    typed = with_parsed_payload(raw).withColumns(payload_fields(spec))
+    typed = with_payload_fields(raw, spec)
     if strict:
         typed = _fail_on_unreadable(typed, spec)
     named = typed.withColumns({"raw_id": F.col("id"), "platform": F.lit(spec.platform)})
@@ -89,6 +78,36 @@ def register_staged_views(feeds: Feeds, *, strict: bool = False) -> dict[str, Da
     return staged
 
 
+def create_staged_views(
+    spark: SparkSession, source_database: str, target_database: str, specs: Iterable[FeedSpec]
+) -> None:
+    """Stage a catalog's raw tables as views that outlive the session and store no rows."""
+    for spec in specs:
+        source = f"{source_database}.{spec.raw_table}"
+        raw = spark.read.table(source)
+        fields = ", ".join(f"{field} AS {name}" for name, field in _fields(raw, spec).items())
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {target_database}.{spec.staged_view} AS
+            SELECT id AS raw_id, synced_timestamp, {fields}, {sql_string(spec.platform)} AS platform
+            FROM (SELECT *, {_parsed(raw)} AS payload FROM {source})
+        """)
+
+
+def _parsed(raw: DataFrame) -> str:
+    return "raw_payload" if has_parsed_payload(raw) else parse_payload_once("raw_payload")
+
+
+def _fields(raw: DataFrame, spec: FeedSpec) -> dict[str, str]:
+    payload = payload_of(raw)
+    read_id = payload.integer if spec.id_type == "integer" else payload.text
+    return {
+        "campaign_id": read_id(spec.id_key),
+        "campaign_name": payload.text(spec.name_key),
+        "ad_cost": payload.money(spec.cost_key),
+        "ad_date": payload.date(spec.date_key),
+    }
+
+
 def _fail_on_unreadable(typed: DataFrame, spec: FeedSpec) -> DataFrame:
     """Assert in a filter, which Spark evaluates even when the reader needs none of the fields."""
     failures = F.array_compact(unreadable_values(spec))

@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.lookups import lookup_join
 from spendmart.sources.scratch import materialize
 
+ANY_NOT_IN = "_any_not_in"
+
 
 def without_partner(rows: DataFrame, column: str, other: DataFrame) -> DataFrame:
     """The rows whose ``column`` has a value that the same column of ``other`` lacks."""
     looked_up = lookup_join(rows.dropna(subset=column), _stored_keys(other, column), [column])
-    return looked_up.where(F.isnull(_found(column))).select(*rows.columns)
+    return looked_up.where(is_unmatched(column)).select(*rows.columns)
 
 
 def any_not_in(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,15 +29,24 @@ def any_not_in(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     As in SQL, everything is missing from an empty relation, even null. Otherwise a null is never
     missing, and nothing is missing from a relation that holds a null.
     """
-    looked_up, is_missing = rows, F.lit(False)
+    return look_up_keys(rows, others).where(ANY_NOT_IN).select(*rows.columns)
+
+
+def look_up_keys(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """Look several columns up in one pass, for :func:`is_unmatched` and the flag ``ANY_NOT_IN``."""
+    is_missing = F.lit(False)
     for column, other in others.items():
         keys = _stored_keys(other, column)
-        looked_up = lookup_join(looked_up, keys, [column])
+        rows = lookup_join(rows, keys, [column])
         # True or false, and null for an empty relation.
         holds_null = keys.agg(F.bool_or(F.isnull(column))).scalar()
-        is_unmatched = F.isnotnull(column) & F.isnull(_found(column))
-        is_missing |= holds_null.isNull() | (is_unmatched & ~holds_null)
-    return looked_up.where(is_missing).select(*rows.columns)
+        is_missing |= holds_null.isNull() | (is_unmatched(column) & ~holds_null)
+    return rows.withColumn(ANY_NOT_IN, is_missing)
+
+
+def is_unmatched(column: str) -> Column:
+    """Whether a column that was looked up has a value that was not found."""
+    return F.isnotnull(column) & F.isnull(_found(column))
 
 
 def _stored_keys(rows: DataFrame, column: str) -> DataFrame:

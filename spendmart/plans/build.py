@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.dates import UPDATED_AT, build_time
+from spendmart.functions.dates import UPDATED_AT, WeekStyle, build_time
 from spendmart.functions.money import total
 from spendmart.models.changes import changed_totals
 from spendmart.models.dimensions import DEFAULT_CALENDAR, CalendarOptions
@@ -16,7 +17,11 @@ from spendmart.models.staging import register_staged_views
 from spendmart.models.star import FACT, StarSchema, derive_star
 from spendmart.operators.unions import tagged_union
 from spendmart.sources.feeds import Feeds
-from spendmart.sources.warehouse import Warehouse
+from spendmart.sources.warehouse import Release, Warehouse
+
+HOLIDAYS = "holiday_calendar"
+
+_OPTIONS = "build_options"
 
 
 def build_star(
@@ -35,22 +40,61 @@ def build_star(
 
     No check holds the build back; ``spendmart.plans.publish`` has the gated variant.
     """
-    spend = unify(register_staged_views(source, strict=strict).values())
-    star = derive_star(spend, source, build_time(as_of), calendar=calendar)
-    return StarSchema.read(target.publish(star.tables()))
+    with target.next_release() as release:
+        spend = unify(register_staged_views(source, strict=strict).values())
+        star = derive_star(spend, source, build_time(as_of), calendar=calendar)
+        release.write_all(star.tables())
+        record_options(release, calendar, strict)
+    return StarSchema.read(release)
 
 
-def rebuild_star(source: Feeds, target: Warehouse, as_of: datetime | None = None) -> DataFrame:
+def rebuild_star(
+    source: Feeds,
+    target: Warehouse,
+    as_of: datetime | None = None,
+    *,
+    calendar: CalendarOptions | None = None,
+    strict: bool | None = None,
+) -> DataFrame:
     """Run the scheduled full build and return the stored fact rows that it changed.
 
-    The feeds are read again in full, so a late row corrects the day that it was spent on.
+    The feeds are read again in full, so a late row corrects the day that it was spent on. An
+    option that is not given stays as the target's last build had it.
     """
     before = target.current()
-    new = build_star(source, target, as_of).campaign_days()
+    strict = was_strict(before) if strict is None else strict
+    calendar = calendar or stored_calendar(before)
+    new = build_star(source, target, as_of, calendar=calendar, strict=strict).campaign_days()
     old = StarSchema.read(before).campaign_days() if FACT in before.tables else new.limit(0)
     return changed_totals(old, new, ["campaign_sk", "full_date"])
 
 
+def record_options(release: Release, calendar: CalendarOptions, strict: bool = False) -> None:
+    """Publish a build's options with its tables, for later builds and deliveries to keep."""
+    release.notes[_OPTIONS] = {
+        "days": calendar.days,
+        "style": asdict(calendar.style),
+        "holidays": calendar.holidays is not None,
+        "strict": strict,
+    }
+    if calendar.holidays is not None:
+        release.write(HOLIDAYS, calendar.holidays)
+
+
+def stored_calendar(release: Release) -> CalendarOptions:
+    """The calendar options of the last build; the default ones if there was none."""
+    options = release.notes.get(_OPTIONS)
+    if not options:
+        return DEFAULT_CALENDAR
+    holidays = release.read(HOLIDAYS) if options["holidays"] else None
+    return CalendarOptions(options["days"], WeekStyle(**options["style"]), holidays)
+
+
+def was_strict(release: Release) -> bool:
+    """Whether the last build stopped on unreadable values."""
+    return release.notes.get(_OPTIONS, {}).get("strict", False)
+
+
 def describe_star(target: Warehouse) -> DataFrame:
     """What the target's readers see now: each table's rows and build time, and the total cost."""
 

@@ -1,8 +1,8 @@
 """Keep a stored table of daily campaign spend current without rebuilding it.
 
-The table has no calendar limit and is stored by month, so a job rewrites only the months that it
-changes. Besides its two measures, each row counts its spend rows and their non-null costs. These
-tell a correction when the last cost, or the last row, of a day has been taken back.
+The table has no calendar limit. Batches and corrections write only the rows that they change, and
+a backfill only its months. Besides its two measures, each row counts its spend rows and their
+non-null costs. These tell a correction when a day's last cost, or last row, has been taken back.
 """
 
 from __future__ import annotations
@@ -83,11 +83,9 @@ def apply_corrections(
         )
         delta = materialize(_entries(spend_rows(added)).unionByName(taken_back), "delta")
 
-        months = DAILY_SPEND.months_of(delta)
-        before = release.read(DAILY_SPEND.name, months)
-        old = before.join(delta, keys, "left_semi")
-        new = _roll_up(old.unionByName(delta))
-        DAILY_SPEND.replace(release, before.join(delta, keys, "left_anti").unionByName(new), months)
+        old = materialize(DAILY_SPEND.matching(release, delta), "old-totals")
+        new = materialize(_roll_up(old.unionByName(delta)), "new-totals")
+        release.patch(DAILY_SPEND.name, keys, new, gone=old.join(new, keys, "left_anti"))
         changes = changed_totals(
             old, new, keys, only_new="insert", only_old="delete", different="update"
         )

@@ -22,6 +22,8 @@ EXTRACT_COLUMNS = {
     "number_of_records": "bigint",
 }
 
+_DECLARED_COLUMNS = "bi_extract_columns"
+
 # Quoting as in RFC 4180. Null is an empty field, while empty text is written as "".
 _CSV_DIALECT = {
     "header": True,
@@ -33,25 +35,28 @@ _CSV_DIALECT = {
 }
 
 
-def flat_extract(star: StarSchema) -> DataFrame:
+def flat_extract(star: StarSchema, *, with_holidays: bool = False) -> DataFrame:
     """One row per fact row, with its date, platform and campaign spelled out."""
+    attributes = ["is_holiday"] if with_holidays else []
     return (
-        star.with_campaign_names(star.campaign_days())
+        star.with_campaign_names(star.campaign_days(*attributes))
         .withColumnRenamed("platform", "platform_name")
         .withColumn("spend_month", F.date_format("full_date", "yyyy-MM"))
-        .select(*EXTRACT_COLUMNS)
+        .select(*EXTRACT_COLUMNS, *attributes)
     )
 
 
-def export_extract(star: StarSchema, target: Warehouse) -> str:
+def export_extract(star: StarSchema, target: Warehouse, *, with_holidays: bool = False) -> str:
     """Write the extract with one subfolder per month, and return its folder.
 
     Each export gets a new folder, which becomes the target's current extract once it is complete.
     So no month of an earlier export lingers, and no reader meets half an export.
     """
+    extract = flat_extract(star, with_holidays=with_holidays)
     with target.next_release() as release:
         release.exports[EXTRACT] = release.new_folder(EXTRACT)
-        writer = flat_extract(star).hint("rebalance", "spend_month").write.options(**_CSV_DIALECT)
+        release.notes[_DECLARED_COLUMNS] = dict(extract.dtypes)
+        writer = extract.hint("rebalance", "spend_month").write.options(**_CSV_DIALECT)
         writer.partitionBy("spend_month").csv(f"{target.root}/{release.exports[EXTRACT]}")
     return extract_folder(target)
 
@@ -63,8 +68,9 @@ def extract_folder(target: Warehouse) -> str:
 
 def read_extract(target: Warehouse) -> DataFrame:
     """Read the current extract back, with every value exactly as it was exported."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in EXTRACT_COLUMNS.items())
+    columns = target.current().notes.get(_DECLARED_COLUMNS, EXTRACT_COLUMNS)
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
     # By default "" is read as null too. With a marker that no text equals, only empty fields are.
     reader = target.spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     rows = reader.schema(schema).csv(extract_folder(target), mode="FAILFAST")
-    return rows.select(*EXTRACT_COLUMNS)
+    return rows.select(*columns)

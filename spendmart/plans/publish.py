@@ -13,6 +13,7 @@ from spendmart.models.dimensions import DEFAULT_CALENDAR, CalendarOptions
 from spendmart.models.spend import spend_rows, staged_by_feed
 from spendmart.models.star import StarSchema, derive_star
 from spendmart.operators.unions import union_all
+from spendmart.plans.build import record_options
 from spendmart.quality.checks import ERROR
 from spendmart.quality.report import QualityReport
 from spendmart.quality.suite import check_star
@@ -62,14 +63,19 @@ def publish_if_sound(
 ) -> PublishAttempt:
     """Build the star schema in scratch space, run the standard checks, then publish or not.
 
-    If no check ends as an error, all four tables are replaced in one step; warnings never block.
-    Otherwise not a single file is written to the target.
+    If no check ends as an error, the tables' folders are moved into the target and replace all four
+    tables in one step; warnings never block. Otherwise not a single file is written to the target.
     """
     as_of = build_time(as_of)
-    # Both the build and the staging checks read the spend rows; this way payloads are parsed once.
-    spend = materialize(spend_rows(source), "spend")
-    derived = derive_star(spend, source, as_of, calendar=calendar)
-    built = StarSchema.read(Warehouse.temporary(target.spark).publish(derived.tables()))
-    report = check_star(source, staged_by_feed(spend, source), built, as_of)
-    release = target.publish(built.tables()) if report.passed else target.current()
-    return PublishAttempt(built, report, release)
+    with Warehouse.temporary(target.spark).next_release() as trial:
+        # Both the build and the staging checks read the spend rows, and payloads are parsed once.
+        spend = materialize(spend_rows(source), "spend")
+        trial.write_all(derive_star(spend, source, as_of, calendar=calendar).tables())
+        built = StarSchema.read(trial)
+        report = check_star(source, staged_by_feed(spend, source), built, as_of)
+    if not report.passed:
+        return PublishAttempt(built, report, target.current())
+    with target.next_release() as release:
+        release.adopt(trial)
+        record_options(release, calendar)
+    return PublishAttempt(StarSchema.read(release), report, release)

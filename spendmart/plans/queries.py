@@ -10,9 +10,9 @@ from spendmart.functions.keys import surrogate_key
 from spendmart.models.deliveries import accepted, as_feeds, screen_lines
 from spendmart.models.fact import FACT_KEYS, FACT_MEASURES
 from spendmart.models.staging import stage_feed
-from spendmart.models.star import derive_star
+from spendmart.models.star import StarSchema, derive_star
 from spendmart.operators.unions import tagged_union
-from spendmart.plans import campaigns, daily_spend, export, raw_tables
+from spendmart.plans import campaigns, daily_spend, deliveries, export, raw_tables
 from spendmart.plans.build import build_star
 from spendmart.plans.layout import publish_for_lookups
 from spendmart.snapshot import DELIVERY_TIME, SNAPSHOT_TIME, load_spend, load_star
@@ -125,3 +125,23 @@ def dim_campaigns_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = as_feeds(accepted(screen_lines(read_inbox(spark, data_dir))), STANDARD_FEEDS)
     campaigns.upsert_campaigns(delivered, target, DELIVERY_TIME)
     return campaigns.read_campaigns(target)
+
+
+def star_apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, apply each day's delivery and the last one again, and return the fact."""
+    inbox, target = read_inbox(spark, data_dir), Warehouse.temporary(spark)
+    deliveries.start_star(read_feeds(spark, data_dir), target, SNAPSHOT_TIME)
+    days = sorted(day for (day,) in inbox.select("delivery_date").distinct().collect())
+    for day in days + days[-1:]:
+        deliveries.apply_delivery(inbox, target, day, DELIVERY_TIME)
+
+    star, changes = StarSchema.read(target.current()), target.read(deliveries.FACT_CHANGES)
+    fact = star.campaign_days().join(changes, ["campaign_sk", "date_sk"], "left")
+    return star.with_campaign_names(fact).select(
+        "campaign_sk",
+        "full_date",
+        F.col("platform").alias("platform_name"),
+        "campaign_name",
+        *FACT_MEASURES,
+        F.col("day").alias("last_changed"),
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.models.deliveries import accepted, as_feeds, latest_lines, rejected, screen_lines
-from spendmart.operators.lookups import lookup_join
+from spendmart.operators.lookups import rare_lookup_join
+from spendmart.quality.checks import check_unique
 from spendmart.session import run_concurrently
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec, has_parsed_payload
 from spendmart.sources.folders import RAW_SCHEMA
@@ -35,23 +36,22 @@ def land_lines(
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per id: the latest, ties to the greatest payload text, with ``n_versions``.
 
-    Versions are reduced before the shuffle, so an id that comes a billion times is harmless. Rows
-    without an id all stay, and skip the shuffle.
+    Repeated ids are found from the id column, and only their payloads are shuffled. Those are
+    reduced first, so an id that comes a billion times is harmless. Rows without an id all stay.
     """
-    if has_parsed_payload(raw):
-        as_text = latest_versions(raw.withColumn("raw_payload", F.to_json("raw_payload")))
-        return as_text.withColumn("raw_payload", F.parse_json("raw_payload"))
+    rows = raw.select(*RAW_SCHEMA.names)
+    repeated_ids = materialize(check_unique(rows, "id").select("id"), "repeated-ids")
+    as_text, as_stored = (F.to_json, F.parse_json) if has_parsed_payload(raw) else (F.col, F.col)
+    version = F.struct("synced_timestamp", as_text("raw_payload").alias("text"))
     latest = (
-        raw.where(F.isnotnull("id"))
+        rare_lookup_join(rows, repeated_ids, ["id"], "semi")
         .groupBy("id")
-        .agg(
-            F.max(F.struct("synced_timestamp", "raw_payload")).alias("latest"),
-            F.count("*").alias("n_versions"),
-        )
-        .select("id", "latest.*", "n_versions")
+        .agg(F.max(version).alias("latest"), F.count("*").alias("n_versions"))
+        .withColumn("raw_payload", as_stored("latest.text"))
+        .select("id", "latest.synced_timestamp", "raw_payload", "n_versions")
     )
-    without_id = raw.where(F.isnull("id")).select(*RAW_SCHEMA.names, F.lit(1).alias("n_versions"))
-    return latest.unionByName(without_id)
+    singles = rare_lookup_join(rows, repeated_ids, ["id"], "anti")
+    return latest.unionByName(singles.withColumn("n_versions", F.lit(1)))
 
 
 def compact_feeds(feeds: Feeds, target: Warehouse) -> Release:
@@ -60,9 +60,14 @@ def compact_feeds(feeds: Feeds, target: Warehouse) -> Release:
 
 
 def store_feeds(feeds: Feeds, target: Warehouse) -> None:
-    """Copy raw feeds into a warehouse by sync month, the layout in which upserts are cheap."""
+    """Copy raw feeds into a warehouse by sync month, ready for upserts."""
     with target.next_release() as release:
-        run_concurrently(target.spark, lambda spec: _store_feed(release, spec, feeds[spec]), feeds)
+        write_feeds(release, feeds)
+
+
+def write_feeds(release: Release, feeds: Feeds) -> None:
+    """The work of :func:`store_feeds` within a release."""
+    run_concurrently(release.spark, lambda spec: _store_feed(release, spec, feeds[spec]), feeds)
 
 
 def upsert_lines(
@@ -105,7 +110,7 @@ def _store_feed(release: Release, spec: FeedSpec, raw: DataFrame) -> None:
 def _merge_feed(
     release: Release, spec: FeedSpec, offered: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply one row per id to a raw table, rewriting only the months that lose a row."""
+    """Apply one row per id to a raw table. Only the new rows are written, as a patch."""
     table = _raw_table(spec)
     # A table that was landed or compacted gets the layout for upserts on its first one.
     if "action" not in release.read(table.name).columns:
@@ -113,13 +118,9 @@ def _merge_feed(
     stored = release.read(table.name)
     newer = materialize(_newer_rows(offered, stored), "upserts")
     added = newer.select(*stored.columns)
-    outdated_ids = newer.where("replaces").select("id", "replaces")
-
-    months = table.months_of(lookup_join(stored, outdated_ids, ["id"]).where("replaces"))
-    affected = lookup_join(release.read(table.name, months), outdated_ids, ["id"])
-    survivors = affected.where(F.isnull("replaces")).drop("replaces")
-    table.replace(release, survivors.unionByName(added), months)
-    return affected.where("replaces"), added
+    if not added.isEmpty():
+        release.patch(table.name, table.keys, added)
+    return rare_lookup_join(stored, newer.where("replaces").select("id"), ["id"], "semi"), added
 
 
 def _newer_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:

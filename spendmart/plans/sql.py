@@ -120,3 +120,62 @@ DIM_CAMPAIGNS_UPSERT = over_models(
     SCREENED_LINES,
     star_relations("later_", f"FROM raw_rows UNION ALL {_ACCEPTED_AS_RAW}"),
 )
+
+# A delivery's line is stored if it is later than all that came before it for its id. So every raw
+# row is in the feeds from one delivery until another, and the fact can be read off for each.
+_ROW_LIFETIMES = """
+offers AS (
+    SELECT *, DATE '0001-01-01' AS since FROM raw_rows
+    UNION ALL
+    SELECT platform, id, synced_timestamp, payload_text, delivery_date
+    FROM lines WHERE reason IS NULL AND id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY platform, id, delivery_date ORDER BY synced_timestamp DESC, line_id DESC
+    )
+),
+taken AS (
+    FROM offers AS own ANTI JOIN offers AS earlier
+        ON earlier.platform = own.platform AND earlier.id = own.id AND earlier.since < own.since
+            AND earlier.synced_timestamp >= own.synced_timestamp
+),
+lifetimes AS (
+    SELECT *,
+        (
+            SELECT coalesce(min(later.since), DATE '9999-12-31') FROM taken AS later
+            WHERE later.platform = own.platform AND later.id = own.id AND later.since > own.since
+        ) AS until
+    FROM taken AS own
+)"""
+
+STAR_APPLY_DELIVERIES = over_models(
+    """
+    WITH steps AS (
+        SELECT day, row_number() OVER (ORDER BY day) AS step
+        FROM (SELECT delivery_date AS day FROM sync_inbox UNION SELECT DATE '0001-01-01')
+    ),
+    states AS (
+        SELECT step, day, platform, campaign_id, ad_date,
+            sum(ad_cost) AS total_ad_cost, count(id) AS number_of_records
+        FROM steps JOIN lived_typed ON since <= day AND day < until
+        WHERE ad_date IS NOT NULL
+        GROUP BY step, day, platform, campaign_id, ad_date
+        QUALIFY ad_date < min(ad_date) OVER (PARTITION BY step) + 730
+    ),
+    changes AS (
+        SELECT platform, campaign_id, ad_date, day FROM states
+        QUALIFY step > 1 AND (step - 1, total_ad_cost, number_of_records)
+            IS DISTINCT FROM lag((step, total_ad_cost, number_of_records))
+                OVER (PARTITION BY platform, campaign_id, ad_date ORDER BY step)
+    )
+    SELECT campaign_sk, full_date, fact.platform AS platform_name, campaign_name,
+        total_ad_cost, number_of_records, max(day) AS last_changed
+    FROM final_fact AS fact JOIN final_campaigns USING (campaign_sk)
+    LEFT JOIN changes ON changes.platform = fact.platform AND ad_date = full_date
+        AND changes.campaign_id IS NOT DISTINCT FROM fact.campaign_id
+    GROUP BY ALL
+    """,
+    SCREENED_LINES,
+    _ROW_LIFETIMES,
+    star_relations("lived_", "FROM lifetimes"),
+    star_relations("final_", "FROM lifetimes WHERE until = '9999-12-31'"),
+)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.models.staging import payload_fields, with_parsed_payload
-from spendmart.operators.lookups import lookup_join
-from spendmart.quality.checks import check_no_duplicates, has_future_date, has_negative_cost
+from spendmart.models.staging import with_payload_fields
+from spendmart.operators.lookups import rare_lookup_join
+from spendmart.quality.checks import check_unique, has_future_date, has_negative_cost
+from spendmart.session import run_concurrently
 from spendmart.sources.feeds import Feeds, FeedSpec, split_feeds, stack_feeds
 from spendmart.sources.folders import RAW_SCHEMA
 from spendmart.sources.scratch import materialize
@@ -21,14 +22,25 @@ QUARANTINE_TABLE = "quarantine"
 def flag_bad_rows(feeds: Feeds, today: date | None = None) -> DataFrame:
     """Every raw row with its platform and comma-separated ``reasons``, empty for a clean row.
 
-    Repeated ids are found from the id column alone. While they are few, no payload is shuffled.
+    Repeated ids are found from the id column alone, and only rows that may have one are shuffled.
+    Payloads are parsed after that.
     """
-    repeated = check_no_duplicates(stack_feeds(feeds).dropna(subset="id"), ["platform", "id"])
-    typed = stack_feeds({spec: _typed(raw, spec) for spec, raw in feeds.items()})
-    counted = lookup_join(typed, materialize(repeated, "repeated-ids"), ["platform", "id"])
+
+    def flagged(spec: FeedSpec) -> DataFrame:
+        repeated = materialize(check_unique(feeds[spec], "id"), "repeated-ids")
+        typed = with_payload_fields(rare_lookup_join(feeds[spec], repeated, ["id"]), spec)
+        reasons = defect_reasons(F.isnotnull("n_records"), today)
+        return typed.select(*RAW_SCHEMA.names, reasons.alias("reasons"))
+
+    spark = next(iter(feeds.values())).sparkSession
+    return stack_feeds(dict(zip(feeds, run_concurrently(spark, flagged, feeds))))
+
+
+def defect_reasons(is_repeated: Column, today: date | None = None) -> Column:
+    """The comma-separated reasons against a raw row that has its typed fields beside it."""
     defects = {
         "null_id": F.isnull("id"),
-        "repeated_id": F.isnotnull("num_records"),
+        "repeated_id": is_repeated,
         "null_sync_time": F.isnull("synced_timestamp"),
         "no_campaign_id": F.isnull("campaign_id"),
         "no_campaign_name": F.isnull("campaign_name"),
@@ -37,8 +49,7 @@ def flag_bad_rows(feeds: Feeds, today: date | None = None) -> DataFrame:
         "negative_cost": has_negative_cost(),
         "future_date": has_future_date(today),
     }
-    reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in defects.items()))
-    return counted.select("platform", *RAW_SCHEMA.names, reasons.alias("reasons"))
+    return F.concat_ws(",", *(F.when(applies, reason) for reason, applies in defects.items()))
 
 
 def quarantine_feeds(feeds: Feeds, target: Warehouse, today: date | None = None) -> Release:
@@ -46,15 +57,10 @@ def quarantine_feeds(feeds: Feeds, target: Warehouse, today: date | None = None)
 
     Every raw row lands in exactly one of them, and both replace those of an earlier run.
     """
-    flagged = materialize(flag_bad_rows(feeds, today), "flagged")
-    is_clean = F.col("reasons") == ""
-    clean = split_feeds(flagged.where(is_clean), feeds)
-    tables = {spec.raw_table: rows for spec, rows in clean.items()}
-    return target.publish({**tables, QUARANTINE_TABLE: flagged.where(~is_clean)})
-
-
-def _typed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The raw columns side by side with the typed fields, with one id type for all feeds."""
-    fields = payload_fields(spec)
-    fields["campaign_id"] = fields["campaign_id"].cast("string")
-    return with_parsed_payload(raw).withColumns(fields).select(*RAW_SCHEMA.names, *fields)
+    with target.next_release() as release:
+        flagged = materialize(flag_bad_rows(feeds, today), "flagged")
+        is_clean = F.col("reasons") == ""
+        clean = split_feeds(flagged.where(is_clean), feeds)
+        tables = {spec.raw_table: rows for spec, rows in clean.items()}
+        release.write_all({**tables, QUARANTINE_TABLE: flagged.where(~is_clean)})
+    return release

@@ -13,6 +13,7 @@ from spendmart.operators.unions import tagged_union, union_all
 from spendmart.plans.build import build_star
 from spendmart.quality import checks
 from spendmart.quality.quarantine import QUARANTINE_TABLE, quarantine_feeds
+from spendmart.quality.replay import replay_quarantine
 from spendmart.quality.suite import check_target
 from spendmart.snapshot import SNAPSHOT_TIME, load_spend, load_spend_and_star, load_star
 from spendmart.sources.feeds import PODCAST_ADS, STANDARD_FEEDS, platform_names, read_feeds
@@ -106,3 +107,11 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean rows and the quarantine, and return the quarantine."""
     feeds, target = read_feeds(spark, data_dir), Warehouse.temporary(spark)
     return quarantine_feeds(feeds, target, SNAPSHOT_TIME.date()).read(QUARANTINE_TABLE)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine bad rows, then retest them with capitalised cost keys read and repeats settled."""
+    feeds, target = read_feeds(spark, data_dir), Warehouse.temporary(spark)
+    quarantine_feeds(feeds, target, SNAPSHOT_TIME.date())
+    capitalised = {spec: {spec.cost_key: spec.cost_key.capitalize()} for spec in feeds}
+    return replay_quarantine(target, capitalised, SNAPSHOT_TIME.date())

@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from spendmart.quality.checks import ERROR, PASS, WARN
 from spendmart.session import run_concurrently
 from spendmart.sources.literals import literal_table
+from spendmart.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
 Relations = Mapping[str, DataFrame]
+# What a tally reads: a relation by name, or one that a function derives from the named ones.
+Source = str | Callable[[Relations], DataFrame]
 
 _REPORT_SCHEMA = (
     "relation string, check_name string, column_name string, "
@@ -32,16 +35,16 @@ _CHECK_ERRORS = (PySparkException, Py4JJavaError, KeyError)
 class Check:
     """What to test and how much a failure matters. Failures are counted in one of two ways.
 
-    ``tallies`` maps relation names to aggregates, whose results are added up. All tallies of one
-    relation share a single scan, so this is the way for anything that a row shows by itself.
-    ``violations`` builds a DataFrame whose rows are counted, for checks that group or join.
+    ``tallies`` maps sources to aggregates, whose results are added up. All tallies of one source
+    share a single pass, so this is the way for checks that can share any work.
+    ``violations`` builds a DataFrame whose rows are counted, for a check that stands alone.
     """
 
     relation: str
     name: str
     column: str = "*"
     severity: str = ERROR
-    tallies: Mapping[str, Column] = field(default_factory=dict)
+    tallies: Mapping[Source, Column] = field(default_factory=dict)
     violations: Callable[[Relations], DataFrame] | None = None
 
 
@@ -87,29 +90,31 @@ def run_checks(spark: SparkSession, relations: Relations, checks: Sequence[Check
     No check stops another. One that cannot be evaluated, for instance because its column is gone,
     is logged and counts as failed.
     """
-    scans: dict[str, list[Check]] = defaultdict(list)
+    scans: dict[Source, list[Check]] = defaultdict(list)
     for check in checks:
-        for name in check.tallies:
-            scans[name].append(check)
-    jobs = [partial(_tally, relations, name, sharing) for name, sharing in scans.items()]
+        for source in check.tallies:
+            scans[source].append(check)
+    jobs = [partial(_tally, relations, source, sharing) for source, sharing in scans.items()]
     jobs += [partial(_count_violations, relations, check) for check in checks if check.violations]
 
     parts: dict[Check, list[int | None]] = defaultdict(list)
-    for counts in run_concurrently(spark, lambda job: job(), jobs):
-        for check, count in counts:
-            parts[check].append(count)
+    with scratch_scope(spark):
+        for counts in run_concurrently(spark, lambda job: job(), jobs):
+            for check, count in counts:
+                parts[check].append(count)
     report = QualityReport(tuple(_result(check, parts[check]) for check in checks))
     logger.info("checks finished: %s", report.totals)
     return report
 
 
-def _tally(relations: Relations, name: str, checks: Sequence[Check]) -> Counts:
+def _tally(relations: Relations, source: Source, checks: Sequence[Check]) -> Counts:
     """Compute tallies in one scan. If that fails, try them singly to find the one at fault."""
     try:
-        row = relations[name].agg(*(check.tallies[name] for check in checks)).first()
+        rows = relations[source] if isinstance(source, str) else source(relations)
+        row = rows.agg(*(check.tallies[source] for check in checks)).first()
     except _CHECK_ERRORS:
         if len(checks) > 1:
-            return [count for check in checks for count in _tally(relations, name, [check])]
+            return [count for check in checks for count in _tally(relations, source, [check])]
         return _not_evaluated(checks[0])
     return [(check, int(count or 0)) for check, count in zip(checks, row)]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from spendmart.models.sql import over_models
+from spendmart.models.sql import money, over_models
 
 FLAGGED_ROWS = """
 flagged AS (
@@ -169,3 +169,43 @@ CHECK_RANGE = over_models("""
     SELECT 'total_ad_cost' AS column_name, campaign_sk, full_date, total_ad_cost AS value
     FROM fact WHERE total_ad_cost NOT BETWEEN 0 AND 9999999.99
 """)
+
+QUARANTINE_REPLAY = over_models(f"""
+    WITH bad AS (
+        SELECT *,
+            id IS NOT NULL AND 1 < row_number() OVER (
+                PARTITION BY platform, id
+                ORDER BY synced_timestamp DESC NULLS LAST, raw_payload DESC NULLS LAST
+            ) AS is_superseded,
+            if(
+                list_contains(json_keys(payload), cost_key),
+                cost_text,
+                json_extract_string(payload, upper(cost_key[1]) || cost_key[2:])
+            ) AS mended_text
+        FROM typed
+        QUALIFY count(id) OVER (PARTITION BY platform, id) <> 1 OR synced_timestamp IS NULL
+            OR campaign_id IS NULL OR campaign_name IS NULL
+            OR coalesce(ad_cost < 0, true) OR coalesce(ad_date > '2026-01-01', true)
+    ),
+    retested AS (
+        SELECT *, {money("mended_text")} AS mended_cost,
+            concat_ws(',',
+                if(id IS NULL, 'null_id', NULL),
+                if(synced_timestamp IS NULL, 'null_sync_time', NULL),
+                if(campaign_id IS NULL, 'no_campaign_id', NULL),
+                if(campaign_name IS NULL, 'no_campaign_name', NULL),
+                if(mended_cost IS NULL, 'no_cost', NULL),
+                if(ad_date IS NULL, 'no_date', NULL),
+                if(mended_cost < 0, 'negative_cost', NULL),
+                if(ad_date > DATE '2026-01-01', 'future_date', NULL)
+            ) AS remaining
+        FROM bad
+    )
+    SELECT platform, id AS raw_id, synced_timestamp,
+        md5(coalesce(campaign_id, '_dbt_utils_surrogate_key_null_') || '-' || platform)
+            AS campaign_sk,
+        mended_cost AS ad_cost, ad_date,
+        if(is_superseded, 'superseded', if(remaining = '', 'released', 'held')) AS outcome,
+        if(outcome = 'held', remaining, NULL) AS reasons
+    FROM retested
+""")

@@ -15,7 +15,7 @@ from spendmart.functions.dates import UPDATED_AT, build_time, time_literal
 from spendmart.models.fact import FACT_KEYS, FACT_MEASURES
 from spendmart.models.staging import STAGED_COLUMNS, stage_feeds
 from spendmart.models.star import CAMPAIGNS, DATES, FACT, PLATFORMS, StarSchema
-from spendmart.operators.membership import any_not_in
+from spendmart.operators.membership import ANY_NOT_IN, is_unmatched, look_up_keys
 from spendmart.quality import checks
 from spendmart.quality.report import Check, QualityReport, Relations, run_checks
 from spendmart.sources.feeds import Feeds, FeedSpec, platform_names
@@ -79,23 +79,18 @@ def accepted_values(relation: str, column: str, accepted: Sequence[str]) -> Chec
     )
 
 
-def relationships(child: str, key: str, parent: str) -> Check:
-    """A failure is a child row whose non-null key the parent lacks."""
-    return Check(
-        child,
-        "relationships",
-        key,
-        violations=lambda tables: checks.check_relationships(tables[child], key, tables[parent]),
-    )
-
-
 def _feed_checks(spec: FeedSpec) -> list[Check]:
+    def repeated_ids(tables: Relations):
+        return checks.check_unique(tables[spec.raw_table], "id")
+
+    # Staging passes every id on, so one count serves both layers and no payload is read for it.
+    n_repeated = {repeated_ids: F.count("*")}
     return [
         *not_null(spec.staged_view, STAGED_COLUMNS),
-        unique(spec.staged_view, "raw_id"),
+        Check(spec.staged_view, "unique", "raw_id", tallies=n_repeated),
         accepted_values(spec.staged_view, "platform", [spec.platform]),
         *not_null(spec.raw_table, RAW_SCHEMA.names),
-        unique(spec.raw_table, "id"),
+        Check(spec.raw_table, "unique", "id", tallies=n_repeated),
     ]
 
 
@@ -127,16 +122,19 @@ def _fact_checks(as_of: datetime) -> list[Check]:
     def repeated_keys(tables: Relations):
         return checks.check_no_duplicates(tables[FACT], FACT_KEYS)
 
-    def orphans(tables: Relations):
-        return any_not_in(tables[FACT], {key: tables[dim] for key, dim in _DIMENSION_OF.items()})
+    def looked_up(tables: Relations):
+        return look_up_keys(tables[FACT], {key: tables[dim] for key, dim in _DIMENSION_OF.items()})
+
+    def orphans(is_orphan: Column | str):
+        return {looked_up: F.count_if(is_orphan)}
 
     too_few_costs = checks.filled_share("total_ad_cost") < checks.MIN_FILLED_SHARE
     is_stale = F.max(UPDATED_AT) < time_literal(as_of - checks.MAX_AGE)
     return [
         *not_null(FACT, (*FACT_KEYS, *FACT_MEASURES)),
-        *(relationships(FACT, key, dimension) for key, dimension in _DIMENSION_OF.items()),
+        *(Check(FACT, "relationships", k, tallies=orphans(is_unmatched(k))) for k in _DIMENSION_OF),
         Check(FACT, "not_null_proportion", "total_ad_cost", tallies={FACT: too_few_costs}),
         Check(FACT, "recency", UPDATED_AT, severity=checks.WARN, tallies={FACT: is_stale}),
         Check(FACT, "no_duplicates", violations=repeated_keys),
-        Check(FACT, "foreign_keys", severity=checks.WARN, violations=orphans),
+        Check(FACT, "foreign_keys", severity=checks.WARN, tallies=orphans(ANY_NOT_IN)),
     ]

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.functions.text import ascii_lower
 from spendmart.models.history import name_history
 from spendmart.models.revenue import stage_revenue
-from spendmart.reports import periods, rankings, returns, timelines, totals
+from spendmart.reports import budgets, periods, rankings, returns, timelines, totals
 from spendmart.snapshot import load_spend_and_star, load_star
 from spendmart.sources.feeds import FACEBOOK_ADS, GOOGLE_ADS, TIKTOK_ADS
-from spendmart.sources.folders import read_holidays, read_revenue
+from spendmart.sources.folders import read_budgets, read_holidays, read_revenue
 
 
 def spend_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +116,9 @@ def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly campaign spend against credited revenue."""
     revenue = stage_revenue(read_revenue(spark, data_dir))
     return returns.campaign_roi(load_star(spark, data_dir, with_names=True), revenue)
+
+
+def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly campaign spend against budgets as of 2025-12-15, with that month's end projected."""
+    star = load_star(spark, data_dir, with_names=True)
+    return budgets.budget_pacing(star, read_budgets(spark, data_dir), date(2025, 12, 15))

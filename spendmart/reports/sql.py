@@ -310,3 +310,38 @@ SPEND_BY_NAME_IN_FORCE = over_models(
 )
 
 CAMPAIGN_ROI = over_models("SELECT * FROM returns", RETURNS)
+
+BUDGET_PACING = over_models("""
+    WITH budgets AS (
+        SELECT DISTINCT ON (platform, campaign_id, month)
+            md5(campaign_id || '-' || platform) AS campaign_sk, platform, campaign_id,
+            date_trunc('month', budget_month)::DATE AS month, amount AS budget
+        FROM campaign_budgets SEMI JOIN platforms USING (platform)
+        WHERE campaign_id IS NOT NULL AND budget_month < '2026-01-01' AND amount >= 0
+            AND coalesce(set_at < '2025-12-16', true)
+        ORDER BY set_at DESC NULLS LAST, budget_id DESC
+    ),
+    days AS (
+        SELECT *,
+            sum(total_ad_cost) OVER (PARTITION BY campaign_sk, month ORDER BY full_date) AS so_far
+        FROM fact WHERE total_ad_cost IS NOT NULL AND full_date <= '2025-12-15'
+    ),
+    months AS (
+        SELECT campaign_sk, month, platform,
+            coalesce(days.campaign_id, budgets.campaign_id) AS campaign_id, budget,
+            coalesce(sum(total_ad_cost), 0) AS spent,
+            min(full_date) FILTER (so_far > budget) AS exceeded_on
+        FROM days FULL JOIN budgets USING (campaign_sk, month, platform)
+        GROUP BY ALL
+    )
+    SELECT * EXCLUDE (exceeded_on),
+        if(month = '2025-12-01', round(spent * 3100 / 15)::BIGINT * 0.01, spent) AS projected_cost,
+        exceeded_on,
+        CASE
+            WHEN budget IS NULL THEN 'unbudgeted'
+            WHEN spent > budget THEN 'over'
+            WHEN projected_cost > budget THEN 'at_risk'
+            ELSE 'within'
+        END AS status
+    FROM months
+""")

@@ -31,6 +31,14 @@ INBOX_SCHEMA = _schema(
 HOLIDAY_SCHEMA = _schema(
     holiday_date=T.DateType(), area=T.StringType(), holiday_name=T.StringType()
 )
+BUDGET_SCHEMA = _schema(
+    budget_id=T.LongType(),
+    platform=T.StringType(),
+    campaign_id=T.StringType(),
+    budget_month=T.DateType(),
+    amount=T.DecimalType(12, 2),
+    set_at=T.TimestampNTZType(),
+)
 
 INBOX_TABLE = "sync_inbox"
 
@@ -58,3 +66,8 @@ def read_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def read_holidays(spark: SparkSession, folder: str) -> DataFrame:
     """The hand-kept list of national and regional holidays."""
     return read_table(spark, folder, "holiday_calendar", HOLIDAY_SCHEMA)
+
+
+def read_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly campaign budgets as planners enter them, revisions included."""
+    return read_table(spark, folder, "campaign_budgets", BUDGET_SCHEMA)

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from spendmart.sources.scratch import cached
+from spendmart.operators.lookups import rare_lookup_join
+from spendmart.sources.scratch import materialize
 from spendmart.sources.warehouse import Release, stored_month
 
 MAX_FOLDERS_PER_MONTH = 100
@@ -48,14 +49,19 @@ class MonthlyTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Rewrite only the months that can hold a key of ``changes``.
+        """Patch the keys of ``changes``, which has one row per key. Only those rows are written.
 
-        ``combine`` gets the stored rows of those months and the changes, and returns the rows
+        ``combine`` gets the stored rows with those keys and the changes, and returns the rows
         that take their place.
         """
-        with cached(changes):
-            months = self._months_holding(release, changes)
-            self.replace(release, combine(release.read(self.name, months), changes), months)
+        changes = materialize(changes, "changes")
+        release.patch(self.name, self.keys, combine(self.matching(release, changes), changes))
+
+    def matching(self, release: Release, changes: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``changes``. If keys tell months, no other is read."""
+        months = self.months_of(changes) if self.month_of in self.keys else None
+        stored = release.read(self.name, months)
+        return rare_lookup_join(stored, changes.select(*self.keys), self.keys, "semi")
 
     def accumulate(
         self, release: Release, partial: DataFrame, roll_up: Callable[[DataFrame], DataFrame]
@@ -66,16 +72,6 @@ class MonthlyTable:
         else:
             self.replace(release, partial)
 
-    def _months_holding(self, release: Release, changes: DataFrame) -> set[str]:
-        """The months in which stored rows with the keys of ``changes`` can lie.
-
-        If the month follows from the key, the table is not read at all; otherwise only its key
-        columns are.
-        """
-        if self.month_of in self.keys:
-            return self.months_of(changes)
-        return self.months_of(release.read(self.name).join(changes, list(self.keys), "left_semi"))
-
     def months_of(self, rows: DataFrame) -> set[str]:
         """The distinct months to which rows belong."""
         months = rows.select(stored_month(self.month_of)).distinct()

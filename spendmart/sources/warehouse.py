@@ -8,6 +8,9 @@ table. Publishing the next release is the only step that readers can see::
     <root>/fct_campaign_performance/<write id>/part-*.parquet
     <root>/daily_spend/<write id>/stored_month=2025-06/part-*.parquet
 
+A job that changes a few keys of a large table writes only a *patch*: one new row or tombstone per
+key. Reading joins the patches in, and :meth:`Warehouse.fold_patches` makes them part of the table.
+
 Nothing here deletes data. :meth:`Warehouse.unused_folders` lists what a retention job may remove.
 A warehouse is meant for one writer at a time; the slower of two fails when it publishes.
 """
@@ -15,8 +18,9 @@ A warehouse is meant for one writer at a time; the slower of two fails when it p
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -28,11 +32,13 @@ from pyspark.sql.types import StructType
 
 from spendmart.functions.dates import date_literal
 from spendmart.session import run_concurrently
-from spendmart.sources import files
+from spendmart.sources import files, patches
 from spendmart.sources.literals import literal_table
-from spendmart.sources.scratch import scratch_folder
+from spendmart.sources.scratch import scratch_folder, scratch_scope
 
 ENVIRONMENTS = ("development", "production")
+# A table with this many patches has them merged into one, at a cost that follows their size.
+MAX_PATCHES = 50
 
 _WRITE_ID_PATTERN = "[0-9a-f]" * 32
 _MONTH_COLUMN = "stored_month"
@@ -61,22 +67,30 @@ class Release:
     spark: SparkSession
     root: str
     number: int = 0
-    # Per table, its schema and the folders of each month.
+    # Per table, its schema, the folders of each month, and any patches with their keys.
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     # Per export, the folder of its files, which are not Parquet.
     exports: dict[str, str] = field(default_factory=dict)
     # Bookkeeping that must change in the same step as the data, such as the batches applied.
     notes: dict[str, Any] = field(default_factory=dict)
+    # The catalog databases whose views follow this warehouse.
+    databases: list[str] = field(default_factory=list)
 
     def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or only those of its folders that can hold rows of the given months."""
+        """Read a table, or only those of its folders that can hold rows of the given months.
+
+        A patched table can be read by month only if its keys tell the month.
+        """
         if table not in self.tables:
             raise LookupError(f"{self.root} has no table {table}")
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        folders = self.folders(table, months)
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self._scan(self._schema(table), self.folders(table, months))
+        if not self.patch_folders(table):
+            return rows
+        entry = self.tables[table]
+        changes = self._changes(table)
+        if months is not None:
+            changes = changes.where(stored_month(entry["month_of"]).isin(*months))
+        return patches.apply_changes(rows, changes, entry["keys"])
 
     def folders(self, table: str, months: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table's rows, or those of the given months."""
@@ -87,14 +101,17 @@ class Release:
             for folder in folders
         ]
 
+    def patch_folders(self, table: str) -> list[str]:
+        """The folders of a table's patches, oldest first."""
+        return [f"{self.root}/{patch}" for patch in self.tables.get(table, {}).get("patches", [])]
+
     def months_with_folders(self, table: str, at_least: int) -> set[str]:
         """The months of a table that are spread over that many folders; none if it is absent."""
         return {month for month, folders in self._months(table).items() if len(folders) >= at_least}
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the whole contents of a table."""
-        folder = self.new_folder(table)
-        rows.write.parquet(f"{self.root}/{folder}")
+        folder = self._store(table, rows)
         self.tables[table] = {"schema": rows.schema.jsonValue(), "months": {_ANY_MONTH: [folder]}}
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -118,10 +135,53 @@ class Release:
         for written in _month_folders(self.spark, f"{self.root}/{folder}"):
             month = written.rpartition("=")[2]
             months.setdefault(month, []).append(f"{folder}/{_MONTH_COLUMN}={month}")
-        if months:
-            self.tables[table] = {"schema": rows.schema.jsonValue(), "months": months}
-        else:
-            self.write(table, literal_table(self.spark, [], rows.schema))
+        if not months:
+            months = {_ANY_MONTH: [self._store(table, literal_table(self.spark, [], rows.schema))]}
+
+        entry = {"schema": rows.schema.jsonValue(), "months": months, "month_of": month_of}
+        if replacing is not None and self.patch_folders(table):
+            others = self._changes(table).where(~stored_month(month_of).isin(*replacing))
+            entry = {**self.tables[table], **entry, "patches": [self._store(table, others)]}
+        self.tables[table] = entry
+
+    def patch(
+        self, table: str, keys: Sequence[str], rows: DataFrame, gone: DataFrame | None = None
+    ) -> None:
+        """Let each of ``rows`` replace all stored rows with its key, and drop the ``gone`` keys.
+
+        Keys must be distinct and not null. No stored file is rewritten.
+        """
+        entry = self.tables[table]
+        entry.update(keys=list(keys), version=entry.get("version", 0) + 1)
+        changes = patches.as_changes(rows, gone, keys, self._schema(table), entry["version"])
+        if len(self.patch_folders(table)) >= MAX_PATCHES:
+            changes = patches.latest_changes(self._changes(table).unionByName(changes), keys)
+            entry["patches"] = []
+        entry.setdefault("patches", []).append(self._store(table, changes))
+
+    def adopt(self, other: Release) -> None:
+        """Take over the tables of a temporary warehouse; on one file system, by moving them."""
+        for table, entry in other.tables.items():
+            (source,), folder = other.folders(table), self.new_folder(table)
+            if files.move_folder(self.spark, source, f"{self.root}/{folder}"):
+                self.tables[table] = {**entry, "months": {_ANY_MONTH: [folder]}}
+            else:
+                self.write(table, other.read(table))
+
+    def point_views(self, tables: Iterable[str]) -> None:
+        """Make the catalog views of some tables read this release."""
+
+        def scan(folders: Sequence[str]) -> str:
+            return " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
+
+        for table in tables:
+            query = scan(self.folders(table))
+            if self.patch_folders(table):
+                changes, keys = scan(self.patch_folders(table)), self.tables[table]["keys"]
+                query = patches.apply_changes_sql(query, changes, keys, self._schema(table).names)
+            for database in self.databases:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS {query}")
 
     @staticmethod
     def new_folder(table: str) -> str:
@@ -130,12 +190,28 @@ class Release:
 
     def to_json(self) -> str:
         """The text of the release file."""
-        stored_fields = ("number", "tables", "exports", "notes")
+        stored_fields = ("number", "tables", "exports", "notes", "databases")
         return json.dumps({name: getattr(self, name) for name in stored_fields})
 
     def _months(self, table: str) -> dict[str, list[str]]:
         return self.tables[table]["months"] if table in self.tables else {}
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.tables[table]["schema"])
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _changes(self, table: str) -> DataFrame:
+        return self._scan(patches.change_schema(self._schema(table)), self.patch_folders(table))
+
+    def _store(self, table: str, rows: DataFrame) -> str:
+        folder = self.new_folder(table)
+        rows.write.parquet(f"{self.root}/{folder}")
+        return folder
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -168,14 +244,20 @@ class Warehouse:
 
     @contextmanager
     def next_release(self) -> Iterator[Release]:
-        """Collect the writes of a block and publish them together if it ends without an error."""
+        """Collect the writes of a block and publish them together if it ends without an error.
+
+        The block's scratch tables are then removed, and the views of changed tables refreshed.
+        """
         release = self.current()
-        unchanged = release.to_json()
-        yield release
-        if release.to_json() != unchanged:
+        before = json.loads(release.to_json())
+        with scratch_scope(self.spark):
+            yield release
+        if json.loads(release.to_json()) != before:
             release.number += 1
             location = f"{self.root}/_releases/{release.number:010d}.json"
             files.publish_text(self.spark, location, release.to_json())
+            tables = release.tables.items()
+            release.point_views(name for name, now in tables if now != before["tables"].get(name))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Release:
         """Replace the given tables in one step, and leave all others as they are."""
@@ -183,26 +265,33 @@ class Warehouse:
             release.write_all(tables)
         return release
 
-    def register_views(self, database: str) -> None:
-        """Point catalog views at the current tables, so that SQL and BI tools find them by name.
+    def fold_patches(self) -> None:
+        """Rewrite each patched table as a whole, so that reading it takes no join any more."""
+        with self.next_release() as release:
+            for table in list(filter(release.patch_folders, release.tables)):
+                if month_of := release.tables[table].get("month_of"):
+                    release.write_months(table, release.read(table), month_of)
+                else:
+                    release.write(table, release.read(table))
 
-        A view stays on its release, so call this again after each job.
-        """
-        release = self.current()
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        for table in release.tables:
-            parts = (f"SELECT * FROM parquet.`{folder}`" for folder in release.folders(table))
-            query = " UNION ALL ".join(parts)
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS {query}")
+    def register_views(self, database: str) -> None:
+        """Give SQL and BI tools a view of each table by name. Every later release refreshes it."""
+        with self.next_release() as release:
+            release.databases = sorted({*release.databases, database})
+        release.point_views(release.tables)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current release does not use: old versions and unpublished writes.
+        """Folders that nothing reads any more: old versions and unpublished writes.
 
-        Anything under the root that is not named like a write is never listed.
+        A folder is spared while a catalog view still names it, as after a crash between publishing
+        and refreshing. Anything under the root that is not named like a write is never listed.
         """
         release = self.current()
-        in_use = {folder for table in release.tables for folder in release.folders(table)}
-        in_use.update(f"{self.root}/{folder}" for folder in release.exports.values())
+        in_use = {f"{self.root}/{folder}" for folder in release.exports.values()}
+        for table in release.tables:
+            in_use.update(release.folders(table), release.patch_folders(table))
+            for database in release.databases:
+                in_use.update(self._folders_of_view(f"`{database}`.`{table}`"))
         partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
         folders = []
         for write in files.matches(self.spark, self.root, f"*/{_WRITE_ID_PATTERN}"):
@@ -210,6 +299,13 @@ class Warehouse:
             folders += _month_folders(self.spark, write) if has_live_month else [write]
         return [folder for folder in folders if folder not in in_use]
 
+    def _folders_of_view(self, view: str) -> list[str]:
+        if not self.spark.catalog.tableExists(view):
+            return []
+        (definition,) = self.spark.sql(f"SHOW CREATE TABLE {view}").first()
+        written = f"/([^/`]+/{_WRITE_ID_PATTERN}(?:/{_MONTH_COLUMN}=[^`]+)?)`"
+        return [f"{self.root}/{folder}" for folder in re.findall(written, definition)]
+
 
 def _month_folders(spark: SparkSession, write: str) -> list[str]:
     return files.matches(spark, write, f"{_MONTH_COLUMN}=*")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 from spendmart.sources.feeds import PODCAST_ADS, STANDARD_FEEDS, FeedSpec
@@ -54,6 +55,7 @@ def write_awkward_tables(folder: Path) -> str:
         raw_revenue=_revenue(rng),
         sync_inbox=_lines(rng),
         holiday_calendar=_holidays(),
+        campaign_budgets=_budgets(rng),
     )
 
 
@@ -117,6 +119,17 @@ def _lines(rng: random.Random) -> list[tuple]:
     return [*lines, (400, date(2026, 1, 3), None, 1, times[0], "{}")]
 
 
+def _budgets(rng: random.Random) -> list[tuple]:
+    choices = (
+        [*(spec.platform for spec in _SPECS), "google ads", None],
+        ["7", "007", "100", "100", "101", "101", "a1 ", "unspent", None],
+        [date(2025, 11, 1), date(2025, 11, 30), date(2025, 12, 31), date(2026, 1, 1), None],
+        [*map(Decimal, ["0", "-1", "19.99", "299.85", "400", "619.69", "5000"]), None],
+        [datetime(2025, 10, 1), datetime(2025, 12, 15, 23, 59), datetime(2025, 12, 16), None],
+    )
+    return [(number, *map(rng.choice, choices)) for number in range(900)]
+
+
 def _holidays() -> list[tuple]:
     return [
         (date(2024, 1, 1), "national", "First Day"),

@@ -24,7 +24,7 @@ from spendmart.sources.feeds import (
     TIKTOK_ADS,
     Feeds,
 )
-from spendmart.sources.folders import HOLIDAY_SCHEMA, INBOX_SCHEMA, RAW_SCHEMA
+from spendmart.sources.folders import BUDGET_SCHEMA, HOLIDAY_SCHEMA, INBOX_SCHEMA, RAW_SCHEMA
 from spendmart.sources.literals import literal_table
 
 AS_OF = datetime(2026, 1, 1)
@@ -34,6 +34,7 @@ _TABLE_SCHEMAS = {
     "raw_revenue": RAW_SCHEMA,
     "sync_inbox": INBOX_SCHEMA,
     "holiday_calendar": HOLIDAY_SCHEMA,
+    "campaign_budgets": BUDGET_SCHEMA,
 }
 
 
@@ -92,3 +93,8 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
 def files_under(root: str) -> dict[str, int]:
     """Every file below a folder, with its modification time."""
     return {str(path): path.stat().st_mtime_ns for path in Path(root).rglob("*") if path.is_file()}
+
+
+def rows_under(root: str) -> int:
+    """The number of rows in all Parquet files below a folder, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(root).rglob("*.parquet"))

@@ -10,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spendmart.functions.dates import WeekStyle
 from spendmart.models.dimensions import CalendarOptions
 from spendmart.models.fact import FACT_KEYS
-from spendmart.models.star import FACT, StarSchema
+from spendmart.models.star import DATES, FACT, StarSchema
 from spendmart.plans.build import build_star, describe_star, rebuild_star
 from spendmart.plans.export import export_extract, flat_extract, read_extract
 from spendmart.plans.layout import publish_for_lookups
 from spendmart.plans.publish import publish_if_sound
 from spendmart.snapshot import load_star
+from spendmart.sources import files
 from spendmart.sources.feeds import FeedSpec
 from spendmart.sources.folders import HOLIDAY_SCHEMA, RAW_SCHEMA
 from spendmart.sources.literals import literal_table
@@ -62,6 +64,32 @@ def test_a_rebuild_reports_its_changes_and_equals_a_fresh_build(spark, warehouse
     assert contents(warehouse) == contents(fresh)
 
 
+def test_a_rebuild_keeps_the_options_of_the_build_before(spark, warehouse):
+    rows = [raw_row(1, day="2020-01-01"), raw_row(2, day="2025-03-03", cost=500)]
+    holidays = literal_table(spark, [("2025-03-03", "national", None)], HOLIDAY_SCHEMA)
+    calendar = CalendarOptions(None, WeekStyle(short_names=True), holidays)
+    build_star(make_feeds(spark, rows), warehouse, AS_OF, calendar=calendar, strict=True)
+
+    assert rebuild_star(make_feeds(spark, rows), warehouse, NEXT_DAY).collect() == []
+    assert warehouse.read(DATES).where("is_holiday").select("day_name").collect() == [("Mon",)]
+    with pytest.raises(Exception, match="unreadable values"):
+        rebuild_star(make_feeds(spark, [raw_row(1, cost="n/a")]), warehouse)
+    changes = rebuild_star(make_feeds(spark, rows), warehouse, calendar=CalendarOptions())
+    assert changes.select("change", "old_total").collect() == [("removed", 500)]
+
+
+def test_the_star_has_its_documented_column_types(spark, warehouse):
+    star = build_star(make_feeds(spark, [raw_row(1)]), warehouse)
+    types = [[data_type for _, data_type in rows.dtypes] for rows in star.tables().values()]
+    assert {tuple(table[-2:]) for table in types} == {("timestamp_ntz",) * 2}
+    assert [table[:-2] for table in types] == [
+        ["string"] * 4,
+        ["string"] * 3,
+        ["string", "date", "int", "int", "int", "int", "string", "boolean", "boolean"],
+        ["string", "string", "string", "decimal(20,2)", "bigint"],
+    ]
+
+
 def test_a_build_that_dies_in_its_fact_is_restarted_as_it_is(spark, warehouse, monkeypatch):
     build_star(make_feeds(spark, [raw_row(1)]), warehouse, AS_OF)
     before = contents(warehouse)
@@ -100,6 +128,17 @@ def test_a_failed_gate_leaves_every_file_of_the_target_alone(spark, warehouse):
     assert (FACT, 1, False, 2, 1) in bag(blocked.summary())
 
 
+@pytest.mark.parametrize(("can_move", "n_writes"), [(True, 1), (False, 2)])
+def test_a_gate_copies_the_star_only_between_file_systems(
+    spark, warehouse, written_plans, monkeypatch, can_move, n_writes
+):
+    if not can_move:
+        monkeypatch.setattr(files, "move_folder", lambda *_: False)
+    assert publish_if_sound(make_feeds(spark, [raw_row(1)]), warehouse, AS_OF).published
+    assert sum("dbt_updated_at" in plan for plan in written_plans) == 4 * n_writes
+    assert (FACT, 1, 10, AS_OF) in bag(describe_star(warehouse))
+
+
 def test_a_new_platform_needs_only_its_description(spark, warehouse):
     radio = FeedSpec("Radio Ads", "Broadcast spots", "ref", "title", "fee", "aired", "integer")
     raw = literal_table(spark, [raw_row(1, spec=radio, campaign="012")], RAW_SCHEMA)
@@ -115,11 +154,11 @@ def test_the_keyed_layout_lets_every_key_skip_most_files(spark, configure, mediu
     assert contents(warehouse) == {name: bag(rows) for name, rows in star.tables().items()}
 
     (folder,) = warehouse.current().folders(FACT)
-    files = [pq.read_metadata(path).row_group(0) for path in Path(folder).glob("*.parquet")]
+    groups = [pq.read_metadata(path).row_group(0) for path in Path(folder).glob("*.parquet")]
     wanted = stored.fact.where(F.col("platform_sk") == md5("TikTok Ads")).first()
     for index, key in enumerate(FACT_KEYS):
-        ranges = [file.column(index).statistics for file in files]
-        assert sum(span.min <= wanted[key] <= span.max for span in ranges) < 0.4 * len(files)
+        ranges = [group.column(index).statistics for group in groups]
+        assert sum(span.min <= wanted[key] <= span.max for span in ranges) < 0.4 * len(groups)
 
 
 def test_an_export_replaces_the_one_before_and_loses_nothing(spark, warehouse):

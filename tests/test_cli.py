@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import dataclasses
 import json
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from spendmart.cli import main
-from spendmart.models.star import DATES, PLATFORMS, STAR_TABLES
+from spendmart.models.star import DATES, FACT, PLATFORMS, STAR_TABLES
 from spendmart.plans.daily_spend import DAILY_SPEND
+from spendmart.plans.export import read_extract
 from spendmart.sources.feeds import PODCAST_ADS, STANDARD_FEEDS
 from spendmart.sources.folders import RAW_SCHEMA, table_path
 from spendmart.sources.warehouse import Warehouse
 from spendmart.streaming.summaries import LIVE_DAILY_SPEND
-from tests.builders import line, raw_row, write_file, write_tables
+from tests.builders import line, make_feeds, raw_row, write_file, write_tables
 
 
 @pytest.fixture
@@ -88,3 +91,72 @@ def test_a_stream_stops_when_it_has_caught_up(spark, run, tmp_path):
         write_file(folder / "first.parquet", [raw_row(1, spec=spec)], RAW_SCHEMA)
     assert run(f"stream daily_spend --source {tmp_path}/landing --warehouse {tmp_path}") == (0, "")
     assert Warehouse(spark, f"{tmp_path}/development").read(LIVE_DAILY_SPEND.name).count() == 3
+
+
+def test_catalog_names_follow_every_build_that_passes(spark, run):
+    def add(*rows) -> None:
+        for spec, raw in make_feeds(spark, rows).items():
+            raw.write.saveAsTable(f"synced.{spec.raw_table}", "parquet", mode="append")
+
+    def costs_by_name() -> tuple:
+        return spark.newSession().sql(f"""
+            SELECT (SELECT sum(ad_cost) FROM served.stg_google_ads),
+                (SELECT sum(total_ad_cost) FROM served.{FACT})
+        """).first()
+
+    spark.sql("CREATE DATABASE synced")
+    add(raw_row(1, day="2020-01-01"))
+    assert run("catalog synced served --days all") == (0, "")
+    add(raw_row(2, cost=5))
+    assert costs_by_name() == (15, 10)
+    assert run("catalog synced served --gated") == (0, "77 pass, 0 warn, 0 error")
+    add(raw_row(3, cost=-1))
+    assert run("catalog synced served --gated")[0] == 1
+    assert costs_by_name() == (14, 15)
+
+
+def test_the_extract_keeps_its_address_calendar_and_holidays(spark, run, tmp_path):
+    holidays = [(date(2025, 3, 3), "national", None)]
+    first = write_tables(
+        tmp_path / "first", raw_google_ads=[raw_row(1, day="2019-05-05")], holiday_calendar=holidays
+    )
+    second = write_tables(
+        tmp_path / "second", raw_google_ads=[raw_row(1, day="2020-01-01"), raw_row(2)]
+    )
+    refresh = f"refresh {tmp_path}/extract --warehouse {tmp_path} --source"
+    run(f"{refresh} {first} --days all --holidays {table_path(first, 'holiday_calendar')}")
+    run(f"{refresh} {second}")
+    extract = read_extract(Warehouse(spark, f"{tmp_path}/extract"))
+    months = sorted(extract.select("spend_month", "is_holiday").collect())
+    assert months == [("2020-01", False), ("2025-03", True)]
+
+
+def test_from_a_delivery_to_budget_pacing(spark, run, tmp_path):
+    inputs = write_tables(
+        tmp_path / "inputs",
+        raw_google_ads=[raw_row(1, cost=70), raw_row(2, day="2025-03-04", cost=-5)],
+        sync_inbox=[line(1, 2, "2026-01-02 08:00:00", day="2025-03-04", cost=-50)],
+        campaign_budgets=[(1, "Google Ads", "7", date(2025, 3, 9), Decimal(60), None)],
+    )
+    for command in ("start", "deliver 2026-01-02", "pacing 2025-03-10"):
+        assert run(f"{command} --source {inputs} --warehouse {tmp_path}") == (0, "")
+    run(f"fold --warehouse {tmp_path}")
+    release = Warehouse.for_environment(spark, str(tmp_path), "development").current()
+    assert release.read("budget_pacing").first()[4:] == (60, 20, 62, date(2025, 3, 3), "at_risk")
+    assert (release.patch_folders(FACT), release.read(FACT).count()) == ([], 2)
+
+
+def test_a_replay_releases_each_mended_row_once(spark, run, tmp_path):
+    row_id, synced, text = raw_row(2, cost=5)
+    capitalised = (row_id, synced, " " + text.replace('"cost"', '"Cost"'))
+    rows = [raw_row(1), capitalised, capitalised, raw_row(3, cost=None)]
+    inputs = write_tables(tmp_path / "inputs", raw_google_ads=rows)
+    run(f"quarantine --source {inputs} --warehouse {tmp_path}")
+    replay = f"replay cost=Cost --warehouse {tmp_path}"
+    assert [run(replay)[1] for _ in range(2)] == ["1 held, 1 released, 1 superseded", "1 held"]
+
+    target = Warehouse.for_environment(spark, str(tmp_path), "development")
+    run(f"build --source {target.root} --warehouse {tmp_path}")
+    assert [day.total_ad_cost for day in target.read(FACT).collect()] == [15]
+    kept = dict(target.read("quarantine").select("outcome", "raw_payload").collect())
+    assert kept == {"superseded": capitalised[2], "held": rows[3][2]}

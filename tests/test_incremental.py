@@ -7,8 +7,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from spendmart.functions.dates import CREATED_AT, UPDATED_AT
+from spendmart.models.dimensions import CalendarOptions
 from spendmart.models.spend import spend_rows
-from spendmart.plans import daily_spend, raw_tables
+from spendmart.models.star import StarSchema
+from spendmart.plans import daily_spend, deliveries, raw_tables
+from spendmart.plans.build import build_star
 from spendmart.plans.campaigns import read_campaigns, upsert_campaigns
 from spendmart.plans.daily_spend import DAILY_SPEND
 from spendmart.plans.raw_tables import REJECTS
@@ -22,7 +26,7 @@ from spendmart.sources.feeds import (
 )
 from spendmart.sources.folders import PARSED_RAW_SCHEMA, read_inbox
 from spendmart.sources.warehouse import Warehouse
-from tests.builders import AS_OF, line, make_feeds, make_inbox, raw_row
+from tests.builders import AS_OF, line, make_feeds, make_inbox, raw_row, rows_under
 from tests.compare import bag
 
 LATER = "2026-01-02 08:00:00"
@@ -183,6 +187,52 @@ def test_corrected_totals_equal_a_fresh_load_and_stay_so(spark, awkward_dir, war
     assert stored_totals(warehouse) == totals_of_one_load(spark, read_stored_feeds(warehouse))
 
 
+def test_a_delivery_writes_a_small_multiple_of_its_own_rows(spark, warehouse):
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(700)]
+    feeds = make_feeds(spark, [raw_row(n, f"{day} 23:00", day=day) for n, day in enumerate(days)])
+    raw_tables.store_feeds(feeds, warehouse)
+    daily_spend.load_daily_spend(feeds, warehouse)
+    before = rows_under(warehouse.root)
+
+    in_every_month = [line(n, n, LATER, day=days[n], cost=11) for n in range(0, 700, 28)]
+    daily_spend.apply_corrections(make_inbox(spark, in_every_month), warehouse)
+    # Per line: its raw row, its day's total, and an entry in the list of changes.
+    assert rows_under(warehouse.root) - before == 3 * len(in_every_month)
+    assert stored_totals(warehouse) == totals_of_one_load(spark, read_stored_feeds(warehouse))
+
+    daily_spend.backfill(feeds, warehouse, days[20], days[40])
+    totals = dict(warehouse.read(DAILY_SPEND.name).select("ad_date", "total_ad_cost").collect())
+    assert [totals[days[n]] for n in (0, 28, 56, 84)] == [11, 10, 11, 11]
+    assert warehouse.read(DAILY_SPEND.name).count() == len(days)
+
+
+def test_after_each_delivery_the_star_equals_a_fresh_build(spark, warehouse, die_before_publishing):
+    def contents(star: StarSchema) -> list:
+        return [bag(rows.drop(CREATED_AT, UPDATED_AT)) for rows in star.tables().values()]
+
+    calendar, day = CalendarOptions(days=10), date(2026, 1, 2)
+    rows = [
+        raw_row(1, campaign=1, day="2025-03-01"),
+        raw_row(2, campaign=2, day="2025-03-05", name="Old name"),
+        raw_row(3, campaign=2, day="2025-03-06", name="New name"),
+        raw_row(4, campaign=3, day="2025-03-12"),
+    ]
+    deliveries.start_star(make_feeds(spark, rows), warehouse, AS_OF, calendar=calendar)
+    # Campaign 1 and the first day go, campaign 2 gets its old name back, and 12 March comes in.
+    removing = [line(1, 1, LATER, campaign=3, day=None), line(2, 3, LATER, day="2025-03-06")]
+    earlier_start = [line(3, 5, LATER, campaign=4, day="2025-02-24"), line(4, None, LATER)]
+
+    die_before_publishing(deliveries.apply_delivery, make_inbox(spark, removing), warehouse, day)
+    for lines in (removing, earlier_start):
+        deliveries.apply_delivery(make_inbox(spark, lines), warehouse, day)
+        feeds = read_stored_feeds(warehouse)
+        fresh = build_star(feeds, Warehouse.temporary(spark), calendar=calendar)
+        assert contents(StarSchema.read(warehouse.current())) == contents(fresh)
+    settled = warehouse.current()
+    deliveries.apply_delivery(make_inbox(spark, earlier_start), warehouse, day)
+    assert warehouse.current() == settled
+
+
 def test_the_tracked_dimension_keeps_true_audit_times(spark, warehouse):
     first, second, third = (AS_OF + timedelta(days) for days in range(3))
     stored = [raw_row(number, campaign=number) for number in (1, 2, 3)]

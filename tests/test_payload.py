@@ -11,28 +11,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spendmart.functions.payload import (
-    json_date,
-    json_integer,
-    json_money,
-    json_text,
-    json_type,
-    json_value,
-    parse_payload,
-)
+from spendmart.functions.payload import Payload, json_type, parse_payload
 from spendmart.sources.literals import literal_table
 
 few_large_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
+PAYLOAD = Payload("parsed", source="text")
+
 
 def evaluate(spark, expression, texts) -> list:
     rows = literal_table(spark, [(text,) for text in texts], "text string")
-    return [value for (value,) in rows.select(expression(parse_payload(F.col("text")))).collect()]
+    parsed = rows.withColumn("parsed", F.expr(parse_payload("text")))
+    return [value for (value,) in parsed.select(expression).collect()]
 
 
-def read_tokens(spark, reader, tokens) -> dict:
+def read_tokens(spark, reader, tokens, then=lambda value: value) -> dict:
     payloads = [f'{{"key": {token}}}' for token in tokens]
-    return dict(zip(tokens, evaluate(spark, lambda payload: reader(payload, "key"), payloads)))
+    return dict(zip(tokens, evaluate(spark, then(F.expr(reader("key"))), payloads)))
 
 
 def test_only_complete_json_is_well_formed(spark):
@@ -42,7 +37,7 @@ def test_only_complete_json_is_well_formed(spark):
         *["", " ", "{", '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 007}', '{"a": 1, "a": 1}'],
         *['{"a": 1} x', '{"a": 1}}', "{}{}", "{}, {}", "1 2", "1, 2", "null]", "1 }", None],
     ]
-    parsed = evaluate(spark, F.isnotnull, well_formed + malformed)
+    parsed = evaluate(spark, F.isnotnull("parsed"), well_formed + malformed)
     assert parsed == [True] * len(well_formed) + [False] * len(malformed)
 
 
@@ -56,37 +51,53 @@ def test_money(spark):
         "12": "12.00",
         "1.25e2": "125.00",
         "99999999.994": "99999999.99",
+        '"1e0002"': "100.00",
+        "1.004999999999999999e0": "1.00",
+        "1.00" + "4" + "9" * 45: "1.00",
+        f"0.{'0' * 200}1e202": "10.00",
+        **dict.fromkeys(['"0e99"', "0e99", '"1e-1000"', '"1e-999999999"'], "0.00"),
     }
     unreadable = [
-        *["99999999.995", "100000000", "1e400", '"1e-999999999"', '"12,50"', '"$3.10"', '" 3"'],
+        *["99999999.995", "100000000", "1e400", '"1e999999999"', '"12,50"', '"$3.10"', '" 3"'],
         *['"3\\n"', '"\\"3\\""', '"٣"', '"NaN"', '""', "true", "null", "[1]", '{"value": 1}'],
     ]
     expected = {token: Decimal(cost) for token, cost in readable.items()}
     expected |= dict.fromkeys(unreadable)
-    assert read_tokens(spark, json_money, list(expected)) == expected
+    assert read_tokens(spark, PAYLOAD.money, list(expected)) == expected
 
 
 def test_integers(spark):
     readable = {"7": 7, '"007"': 7, "-5": -5, "7.0": 7, "1e3": 1000, str(2**63 - 1): 2**63 - 1}
     unreadable = [str(2**63), f'"{2**63}"', "7.6", '"-5"', '"7.0"', '"7 "', '"x"', '""', "true"]
+    readable |= {"9.007199254740993e15": 9007199254740993, "0e99": 0, "-1200e-2": -12, "-0.0": 0}
+    unreadable += ["7.0000000000000000001", f"7.{'0' * 60}1", "1e-400", "0.5", "1e19", '"1e3"']
     expected = readable | dict.fromkeys(unreadable)
-    assert read_tokens(spark, json_integer, list(expected)) == expected
+    assert read_tokens(spark, PAYLOAD.integer, list(expected)) == expected
 
 
 def test_dates(spark):
     suffixes = ["", " 23:59", " 00:00:00", "T23:30:00-08:00", "T00:00:00.123Z"]
+    suffixes += ["T101500", "T10:15:00z", " 10:15:00 GMT", " 10:15 PM"]
     readable = {f'"2024-02-29{suffix}"': date(2024, 2, 29) for suffix in suffixes}
     unreadable = [
         *['"2025-02-29"', '"2024-2-9"', '"2024"', '"29/02/2024"', '" 2024-02-29"', '"0000-01-01"'],
         *['"2024-02-29T"', '"2024-02-29 noon"', '"2024-02-29\\n"', "20240229", "1709164800"],
+        *['"2024-02-29 25:00"', '"2024-02-29T10:61"'],
     ]
     expected = readable | dict.fromkeys(unreadable)
-    assert read_tokens(spark, json_date, list(expected)) == expected
+    assert read_tokens(spark, PAYLOAD.date, list(expected)) == expected
 
 
 def test_other_values_read_as_their_json_text(spark):
     expected = {"7": "7", '"007"': "007", "true": "true", "[1, 2]": "[1,2]", "null": None}
-    assert read_tokens(spark, json_text, list(expected)) == expected
+    assert read_tokens(spark, PAYLOAD.text, list(expected)) == expected
+
+
+def test_long_numbers_keep_every_digit_as_text(spark):
+    long_id = "1" * 39
+    nested = f'{{"a":["7 \\"8\\" \\\\",{long_id}3,1e400],"b 2":true}}'
+    tokens = [f"{long_id}1", f"{long_id}2", "1.004999999999999999e0", nested]
+    assert read_tokens(spark, PAYLOAD.text, tokens) == dict(zip(tokens, tokens))
 
 
 def test_json_types(spark):
@@ -94,14 +105,14 @@ def test_json_types(spark):
         **dict.fromkeys(["1", "1.5", "1e3", str(2**70)], "number"),
         **{'"1"': "string", "false": "boolean", "null": "null", "{}": "object", "[]": "array"},
     }
-    types = read_tokens(spark, lambda *field: json_type(json_value(*field)), list(expected))
+    types = read_tokens(spark, PAYLOAD.value, list(expected), then=json_type)
     assert types == expected
 
 
 @pytest.mark.parametrize("key", ["cost", "metrics.cost", "day's cost"])
 def test_only_the_exact_top_level_key_counts(spark, key):
     documents = [{key: 1}, {key.upper(): 2}, {"metrics": {"cost": 3, key: 3}}, [{key: 4}]]
-    texts = evaluate(spark, lambda payload: json_text(payload, key), map(json.dumps, documents))
+    texts = evaluate(spark, F.expr(PAYLOAD.text(key)), map(json.dumps, documents))
     assert texts == ["1", None, None, None]
 
 
@@ -109,7 +120,7 @@ def test_only_the_exact_top_level_key_counts(spark, key):
 @given(names=st.lists(st.text(), min_size=30), escaped=st.booleans())
 def test_any_text_survives_unchanged(spark, names, escaped):
     expected = {json.dumps(name, ensure_ascii=escaped): name for name in names}
-    assert read_tokens(spark, json_text, list(expected)) == expected
+    assert read_tokens(spark, PAYLOAD.text, list(expected)) == expected
 
 
 @few_large_examples
@@ -117,4 +128,4 @@ def test_any_text_survives_unchanged(spark, names, escaped):
 def test_any_amount_is_rounded_like_a_python_decimal(spark, amounts):
     rounded = {str(amount): amount.quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts}
     expected = {token: cost if abs(cost) < 10**8 else None for token, cost in rounded.items()}
-    assert read_tokens(spark, json_money, list(expected)) == expected
+    assert read_tokens(spark, PAYLOAD.money, list(expected)) == expected

@@ -9,6 +9,7 @@ from importlib import import_module
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, assert_scalable_plan
 
@@ -52,9 +53,17 @@ def _cases(folder: str, module_names: list[str]) -> list:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small_dir, awkward_dir, empty_dir) -> Iterator[dict[Case, Future]]:
-    """Start all selected cases side by side; a single one leaves most cores idle."""
+    """Start all selected cases side by side; a single one leaves most cores idle.
+
+    The plans that a query writes on its way are checked like that of its result.
+    """
+    write = DataFrameWriter.parquet
     folders = {"sample": small_dir, "awkward": awkward_dir, "empty": empty_dir}
 
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
     def compare(case: Case) -> None:
         session = spark.newSession()
         # Some of the awkward sync times do not exist in this zone, which must not matter.
@@ -65,7 +74,8 @@ def comparisons(request, spark, small_dir, awkward_dir, empty_dir) -> Iterator[d
 
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [test.callspec.params["case"] for test in tests]
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
         yield {case: pool.submit(compare, case) for case in cases}
 
 

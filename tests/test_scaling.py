@@ -9,18 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendmart.audits.contents import newest_rows
+from spendmart.audits.irregularities import conflicting_versions
 from spendmart.audits.ledger import invoice_sample
 from spendmart.estimates.predictions import impute_costs
 from spendmart.models.spend import daily_spend, spend_rows
-from spendmart.models.staging import stage_feed
+from spendmart.models.staging import stage_feed, with_parsed_payload
 from spendmart.operators.filters import having_values
+from spendmart.operators.lookups import lookup_join
 from spendmart.plans.build import build_star
 from spendmart.plans.queries import fact_apply_corrections
-from spendmart.plans.raw_tables import land_lines
+from spendmart.plans.raw_tables import land_lines, latest_versions
 from spendmart.plans.sql import FACT_APPLY_CORRECTIONS
 from spendmart.quality.quarantine import flag_bad_rows
+from spendmart.quality.suite import standard_checks
 from spendmart.reports import rankings, timelines, totals
-from spendmart.sources.feeds import GOOGLE_ADS, read_feeds
+from spendmart.sources.feeds import GOOGLE_ADS, STANDARD_FEEDS, read_feeds
 from spendmart.sources.folders import read_inbox
 from spendmart.sources.warehouse import Warehouse
 from tests.builders import AS_OF
@@ -33,6 +36,24 @@ def shuffle_keys(rows) -> list[list[str]]:
     return [re.findall(r"(\w+)#\d+", arguments) for arguments in shuffles]
 
 
+def ordinary_parses(plan: str) -> int:
+    """The JSON parses of a plan, less those that run only for a number which needs rereading."""
+    rereads = re.findall(r"DOUBLE\|VARIANT\) THEN (?:(?!ELSE).)*?parseJson", plan)
+    return plan.count("parseJson") - len(rereads)
+
+
+def rows_shuffled_by(rows) -> int:
+    """Run a plan that is not adaptive, and add up the rows that its shuffles wrote."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture(scope="module")
 def star(spark, small_dir):
     return build_star(read_feeds(spark, small_dir), Warehouse.temporary(spark), AS_OF)
@@ -45,9 +66,10 @@ def as_if_large(configure) -> None:
 
 
 def test_filters_never_parse_a_payload_again(spark, small_dir):
-    staged = stage_feed(read_feeds(spark, small_dir)[GOOGLE_ADS], GOOGLE_ADS)
+    raw = read_feeds(spark, small_dir)[GOOGLE_ADS]
+    staged, parsed = stage_feed(raw, GOOGLE_ADS), plan_of(with_parsed_payload(raw))
     filtered = plan_of(staged.where("ad_cost > 0 AND ad_date > '2025-01-01' AND raw_id > 5"))
-    assert filtered.count("parseJson") == plan_of(staged).count("parseJson")
+    assert ordinary_parses(filtered) == ordinary_parses(plan_of(staged)) == ordinary_parses(parsed)
     assert "GreaterThan(id,5)" in filtered
     complete = plan_of(having_values(staged, "ad_cost", "ad_date"))
     assert complete.count("variant_get") == plan_of(staged).count("variant_get")
@@ -99,6 +121,44 @@ def test_no_task_gets_all_copies_of_a_row_in_the_quarantine(spark, no_lookup_is_
     assert max(Counter(row.task for row in flagged).values()) < 4000
 
 
+@pytest.mark.parametrize(
+    "job",
+    [flag_bad_rows, conflicting_versions, lambda feeds: latest_versions(feeds[GOOGLE_ADS])],
+    ids=["quarantine", "conflicts", "compaction"],
+)
+def test_only_the_payloads_of_suspect_ids_are_shuffled(spark, no_lookup_is_small, configure, job):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    raw = spark.range(20_000, numPartitions=4).select(
+        (F.col("id") % 19_900).alias("id"),
+        F.lit(None).cast("timestamp_ntz").alias("synced_timestamp"),
+        F.format_string('{"cost": %d}', "id").alias("raw_payload"),
+    )
+    result = job({GOOGLE_ADS: raw})
+    # 200 rows have a repeated id.
+    assert 200 <= rows_shuffled_by(result) < 1000
+    one_parse = plan_of(stage_feed(raw, GOOGLE_ADS)).count("parseJson")
+    assert plan_of(result).count("parseJson") <= one_parse
+
+
+def test_each_of_many_hot_keys_is_split(spark, no_lookup_is_small):
+    rows = spark.range(1500 * 40, numPartitions=10).select((F.col("id") % 1500).alias("key"))
+    lookup = spark.range(1500).selectExpr("int(id) AS key", "id AS value")
+    joined = lookup_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(joined) == 1500 * 40 and all(row.key == row.value for row in joined)
+    assert max(Counter((row.key, row.task) for row in joined).values()) < 40
+
+
+def test_checks_on_ids_and_keys_share_their_passes(spark, small_dir):
+    def sources(*names: str) -> set:
+        suite = standard_checks(STANDARD_FEEDS, AS_OF)
+        return {source for check in suite if check.name in names for source in check.tallies}
+
+    raw = {spec.raw_table: rows for spec, rows in read_feeds(spark, small_dir).items()}
+    scans = [re.findall("ReadSchema: (.*)", plan_of(source(raw))) for source in sources("unique")]
+    assert scans == [["struct<id:bigint>"]] * 3
+    assert len(sources("relationships", "foreign_keys")) == 1
+
+
 def test_large_lookups_give_the_same_corrections(spark, no_lookup_is_small, awkward_dir):
     changes = fact_apply_corrections(spark, awkward_dir)
     assert_matches_sql(changes, FACT_APPLY_CORRECTIONS, awkward_dir)

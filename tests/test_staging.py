@@ -36,7 +36,7 @@ def test_an_unreadable_value_is_null_in_its_own_column_only(spark):
 def test_stored_variants_are_read_like_their_text(spark, awkward_dir, tmp_path):
     text_feeds = read_feeds(spark, awkward_dir)
     for spec, raw in text_feeds.items():
-        parsed = raw.withColumn("raw_payload", parse_payload(F.col("raw_payload")))
+        parsed = raw.withColumn("raw_payload", F.expr(parse_payload("raw_payload")))
         parsed.write.parquet(table_path(str(tmp_path), spec.raw_table))
     parsed_feeds = read_feeds(spark, str(tmp_path), parsed=True)
     assert bag(spend_rows(parsed_feeds)) == bag(spend_rows(text_feeds))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,12 +10,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spendmart.sources import monthly
+from spendmart.session import run_concurrently
+from spendmart.sources import files, monthly
+from spendmart.sources import warehouse as warehouses
 from spendmart.sources.literals import literal_table
 from spendmart.sources.monthly import MonthlyTable
-from spendmart.sources.scratch import materialize, shared_folder
-from spendmart.sources.warehouse import Warehouse
-from tests.builders import files_under
+from spendmart.sources.scratch import materialize, materialize_result, shared_folder
+from spendmart.sources.warehouse import Release, Warehouse
+from tests.builders import files_under, rows_under
+from tests.compare import bag, plan_of
 
 
 def test_a_reader_keeps_its_release_while_a_table_is_replaced(spark, warehouse):
@@ -52,7 +56,7 @@ def test_environments_are_separate(spark, tmp_path):
         Warehouse.for_environment(spark, str(tmp_path), "prod")
 
 
-def test_a_merge_rewrites_only_the_months_that_hold_its_keys(spark, warehouse):
+def test_a_merge_writes_only_the_rows_of_its_keys(spark, warehouse):
     table = MonthlyTable("visits", keys=("key",), month_of="last_day")
 
     def add(*rows):
@@ -72,8 +76,46 @@ def test_a_merge_rewrites_only_the_months_that_hold_its_keys(spark, warehouse):
         **{4: date(2025, 3, 5), 5: None},
     }
     assert second.read("visits").count() == 5
-    assert set(first.folders("visits", ["2025-02", "2025-03"])) < set(second.folders("visits"))
-    assert warehouse.unused_folders() == first.folders("visits", ["2025-01", "none"])
+    assert second.folders("visits") == first.folders("visits")
+    assert rows_under(warehouse.root) == 4 + 3
+    assert warehouse.unused_folders() == []
+
+    warehouse.fold_patches()
+    assert bag(warehouse.read("visits")) == bag(second.read("visits"))
+    assert "Join" not in plan_of(warehouse.read("visits"))
+    assert set(second.patch_folders("visits")) < set(warehouse.unused_folders())
+
+
+def test_tables_and_views_follow_many_patches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "MAX_PATCHES", 2)
+
+    def table(*rows):
+        return literal_table(spark, rows, "key int, value string")
+
+    warehouse.publish({"t": table((1, "a"), (1, "copy"), (2, "b"), (None, "no key"))})
+    warehouse.register_views("patched")
+    steps = [
+        (table((1, "c")), table((2, None)), {1: "c"}),
+        (table((2, "back"), (3, "d")), table((1, None)), {2: "back", 3: "d"}),
+        (table((3, "e")), None, {2: "back", 3: "e"}),
+    ]
+    for rows, gone, expected in steps:
+        with warehouse.next_release() as release:
+            release.patch("t", ["key"], rows, gone)
+        wanted = Counter([*expected.items(), (None, "no key")])
+        assert bag(warehouse.read("t")) == bag(spark.table("patched.t")) == wanted
+    assert len(release.patch_folders("t")) == 1
+
+
+def test_folders_that_a_stale_view_reads_are_spared(spark, warehouse, monkeypatch):
+    first = warehouse.publish({"numbers": spark.range(1)})
+    warehouse.register_views("stale")
+    with monkeypatch.context() as crash:
+        crash.setattr(Release, "point_views", lambda *_: None)
+        warehouse.publish({"numbers": spark.range(2)})
+    assert warehouse.unused_folders() == []
+    warehouse.register_views("stale")
+    assert warehouse.unused_folders() == first.folders("numbers")
 
 
 def test_appends_keep_every_row_and_do_not_pile_up_folders(spark, warehouse, monkeypatch):
@@ -98,8 +140,26 @@ def test_a_view_follows_a_table_that_has_become_empty(spark, warehouse):
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(3), "test").inputFiles()
-    assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
+    paths = materialize(spark.range(3), "test").inputFiles()
+    assert paths and all(shared_folder(spark).removeprefix("file:") in path for path in paths)
+
+
+def test_a_job_removes_its_own_scratch_tables_and_nothing_else(spark, warehouse):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    def two_steps():
+        steps.append(materialize(spark.range(3), "test"))
+        return steps[-1]
+
+    steps = []
+    result = materialize_result(spark, two_steps, "test")
+    with warehouse.next_release() as release:
+        steps += run_concurrently(spark, lambda _: materialize(result, "test"), range(2))
+        release.write("numbers", steps[-1])
+    assert [exists(rows) for rows in (result, *steps)] == [True, False, False, False]
+    files.release_temporary_folder(spark, warehouse.root)
+    assert warehouse.read("numbers").count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
