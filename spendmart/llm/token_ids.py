@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import os
-from array import array
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spendmart.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 8 << 20
 
-_MAX_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 140
-_WORDS_AT_ONCE = 4096
+_WORDS_PER_TEXT = 128
+_TEXTS_AT_ONCE = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,48 +43,72 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = special_tokens_as_text
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(" " in token.content or token.rstrip for token in added)
-        )
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._token_bytes = _token_bytes(tokenizer) if _works_by_word(tokenizer) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts as a ragged array. A null text has none."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            # Only after characters that are surely no white space: visible ASCII, U+00C0 to U+07FF.
-            last, lead = data[1:-1], data[:-2]
-            ends_word = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
-            is_cut[2:-1] = (data[2:] == 0x20) & ends_word
+        if self._token_bytes is None:
+            return self._encode_whole(binary_array(data, text_offsets))
+        is_cut = _word_ends(data)
         is_cut[text_offsets] = True
         word_offsets = np.flatnonzero(is_cut)
 
         words = binary_array(data, word_offsets).dictionary_encode()
-        ids, offsets = self._encode_distinct(words.dictionary.to_numpy(False).tolist())
+        ids, offsets = self._encode_words(words.dictionary)
         word = np.asarray(words.indices)
         lengths = np.diff(offsets)[word]
         words_before = np.searchsorted(word_offsets, text_offsets)
         return ids[ranges(offsets[word], lengths)], offsets_of(lengths)[words_before]
 
-    def _encode_distinct(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(
-                [word.decode() for word in some], add_special_tokens=False
-            )
-            packed = [array("i", encoding.ids).tobytes() for encoding in encodings]
-            known.update(zip(some, packed))
-            self._known_bytes += _BYTES_PER_ENTRY * len(some) + sum(map(len, some + packed))
-        data, offsets = flat_bytes(pa.array([known[word] for word in words], pa.large_binary()))
-        return data.view(np.int32), offsets // 4
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs more than a word, so words are joined, and their ids parted by length."""
+        data, offsets = flat_bytes(words)
+        starts_text = ~_word_ends(data)[offsets]
+        starts_text[::_WORDS_PER_TEXT] = True
+        ids, _ = self._encode_whole(binary_array(data, offsets[starts_text]))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings, parts, lengths = texts.cast(pa.string()), [np.zeros(0, np.int32)], []
+        for start in range(0, len(strings), _TEXTS_AT_ONCE):
+            some = strings[start : start + _TEXTS_AT_ONCE].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lengths += map(len, encodings)
+            parts.append(np.fromiter(chain.from_iterable(e.ids for e in encodings), np.int32))
+        return np.concatenate(parts), offsets_of(lengths)
+
+
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens spell a text byte for byte, and none reaches across a word's end."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The length of each token. A byte-level vocabulary writes one character per byte."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[token_id] = len(token.content.encode())
+    return lengths
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Flag each space after a sure non-space: visible ASCII, or U+00C0 to U+07FF."""
+    flags = np.zeros(len(data) + 1, bool)
+    last, lead = data[1:-1], data[:-2]
+    ends_word = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
+    flags[2:-1] = (data[2:] == 0x20) & ends_word
+    return flags
