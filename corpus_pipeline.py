@@ -6,6 +6,8 @@ but the last return the columns of the documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from spendmart.llm.queries import BYTE_PAIR_VOCABULARY
 from spendmart.llm.substring_dedup import remove_repeats
 from spendmart.llm.tables import read_corpus_table
 from spendmart.llm.token_ids import tokenizer_file
-from spendmart.sources.scratch import materialize
+from spendmart.sources.scratch import materialize_result
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,8 +80,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
+    """Apply all stages to the folder's documents, storing each result in the shared folder.
+
+    A stage's intermediate tables are removed as soon as its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
