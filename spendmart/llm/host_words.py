@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.operators.lookups import lookup_join
+from spendmart.operators.lookups import lookup_join, rare_lookup_join
 from spendmart.sources.scratch import materialize
 
 # A label of a host name has at most 63 characters; longer runs are cut into names of that length.
@@ -32,11 +32,11 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
 
     A stretch that is no known word costs by its length, so an unknown name stays whole. Among
     equally likely splits, the one with the longer last word wins. Null and empty names, null words
-    and counts below 1 are ignored, and the counts of a repeated word are added.
+    and counts below 1 are ignored, and the counts of a repeated word are added. ``word_counts``
+    is read twice, so it should be a stored table.
     """
     usable = word_counts.where(F.col("word").isNotNull() & (F.col("count") >= 1))
-    counts = materialize(usable.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    log_total = math.log(counts.agg(F.sum("count")).first()[0] or 1)
+    log_total = math.log(usable.agg(F.sum("count")).first()[0] or 1)
 
     names = materialize(names.select("name").where(F.length("name") > 0).distinct(), "names")
     substrings = (
@@ -44,7 +44,12 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
         .withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.length("name"))))
         .withColumn("word", F.col("name").substr(F.col("start") + 1, F.col("end") - F.col("start")))
     )
-    needed = counts.join(substrings.select("word").distinct(), "word", "semi")
+    wanted = materialize(substrings.select("word").distinct(), "substrings")
+    needed = (
+        rare_lookup_join(usable, wanted, ["word"], "semi")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+    )
     edge = F.when(F.col("count").isNotNull(), F.struct("start", "end", "count"))
     lattices = (
         lookup_join(substrings, materialize(needed, "word-counts"), ["word"])

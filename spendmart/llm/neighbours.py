@@ -165,7 +165,10 @@ def _search(index: VectorIndex, queries: DataFrame, n_blocks: dict[str, int], k:
 
 
 def _search_tile(rows: pa.Table, queries: pa.Table, coder: BinaryCoder, k: int) -> pa.Table:
-    """A query without a radius takes the rows that share one whole substring with it."""
+    """A query takes the rows that share a whole substring with it, and any within its radius.
+
+    So the second pass finds again whatever the first one did, and never ends with fewer than k.
+    """
 
     def unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
         vectors = flat_lists(table["vector"])[0].reshape(-1, coder.dimension)
@@ -175,11 +178,11 @@ def _search_tile(rows: pa.Table, queries: pa.Table, coder: BinaryCoder, k: int)
     ids, codes, vectors, norms = unpack(rows)
     tables = MultiIndex(codes, coder.substring_bits)
     found = [(ids[:0], ids[:0], norms[:0])]
-    for radius, query_id, code, vector, norm in zip(queries["radius"].to_pylist(), *unpack(queries)):
-        if radius is None:
-            near = tables.probe(code, coder.n_substrings - 1)
-        else:
-            near = tables.within(code, radius)
+    radii = queries["radius"].to_pylist()
+    for radius, query_id, code, vector, norm in zip(radii, *unpack(queries)):
+        near = tables.probe(code, coder.n_substrings - 1)
+        if radius is not None:
+            near = np.union1d(near, tables.within(code, radius))
         near = near[ids[near] != query_id]
         # A sum per row, unlike a matrix product, gives equal vectors exactly equal scores.
         scores = (vectors[near] * vector).sum(1) / (norms[near] * norm)

@@ -74,6 +74,14 @@ def test_unusable_rows_ties_and_too_few_candidates(spark):
     assert [row.vec_id for row in first if row.vec_id != 4] == [3, 5, 2]
 
 
+def test_even_a_low_recall_target_returns_k_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((40, 16)).repeat(4, axis=0) + rng.normal(0, 0.2, (160, 16))
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    found = nearest_neighbours(build_index(rows), rows, 3, recall=0.3).collect()
+    assert recall_of(found, vectors, range(160), 3) > 0.3
+
+
 def test_a_flood_of_one_vector_gives_its_smallest_ids(spark):
     rows = embeddings(spark, [(n, [0.1, 0.7, 0.3]) for n in range(600)])
     found = nearest_neighbours(build_index(rows), rows.where("vec_id = 1"), 3, block_bytes=2400)
