@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.money import CHARGE_TYPE
 
-_DIGITS = r"^\d+\z"
+_DIGITS = r'^"?(\d+)"?\z'
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-# Rescaling by an exponent of 100,000 or more would stall a task. Such a number is too large or,
-# like any power of ten times zero, worth nothing.
-_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})?\z"
-_ZERO = r"^[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++\z"
-_NEGLIGIBLE = rf"^{_MANTISSA}[eE]-0*+\d{{6,}}+\z"
+# Rescaling by an exponent of 100,000 or more would stall a task. Such a number is either too large
+# or, like zero times any power of ten, worth nothing. Unquoted, it has then been parsed to 0.0.
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})?"
+_ZERO = r"[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++"
+_WORTHLESS = rf'^(?:-?0\.0|"{_ZERO}"|"{_MANTISSA}[eE]-0*+\d{{6,}}")\z'
 # A valid time of day, with or without separators. Whatever names its zone is ignored.
 _TIME_OF_DAY = r"(?:[01]?\d|2[0-4])(?::?[0-5]\d(?::?(?:[0-5]\d|60))?)?(?![\d:]).*"
 _ISO_DATE = rf"^((?!0000)\d{{4}}-\d\d-\d\d)(?:[T ]{_TIME_OF_DAY})?\z"
 
-# In well-formed JSON: everything up to the next number outside a string, and that number.
-_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# In well-formed JSON: all up to the next number with an exponent or 39 characters, and that number.
+_UP_TO_LONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|[\d.-]{1,38}+(?![\d.eE]))*+)(-?\d[\d.eE+-]*+)'
+)
 _NUMBER_MARKER = "spendmart: number "
 _END_MARKER = "spendmart: end of payload"
 
@@ -101,30 +103,33 @@ class Payload:
 
     def integer(self, key: str) -> str:
         """A whole number or a string of digits (``"007"`` is 7) that fits 64 bits."""
-        plain = f"try_cast({_matched(_get(self.parsed, key, 'string'), _DIGITS)} AS BIGINT)"
+        plain = f"try_cast({_matched(f'to_json({self.value(key)})', _DIGITS)} AS BIGINT)"
         # A string keeps its quotes, so only true numbers such as -5 or 1e3 match.
-        number = _matched(_replaced(self.token(key), _ZERO, "0"), _NUMBER)
-        rounded = f"try_cast(try_cast({number} AS DECIMAL(19, 0)) AS BIGINT)"
-        is_whole = f"{_significant_digits(number)} = {_significant_digits(f'string({rounded})')}"
-        return f"coalesce({plain}, CASE WHEN {is_whole} THEN {rounded} END)"
+        number = _matched(_replaced(self.token(key), rf"^{_ZERO}\z", "0"), rf"^({_NUMBER})\z")
+        rounded = "try_cast(try_cast(n AS DECIMAL(19, 0)) AS BIGINT)"
+        is_whole = f"{_significant_digits('n')} = {_significant_digits(f'string({rounded})')}"
+        # A lambda keeps the rare case out of the generated code, which is fast only if short.
+        other_spelling = f"transform(array({number}), n -> if({is_whole}, {rounded}, NULL))[0]"
+        return f"coalesce({plain}, {other_spelling})"
 
     def money(self, key: str) -> str:
         """A number, quoted or not, rounded to cents, halves away from zero; null if too large."""
-        text = _replaced(self.text(key), f"^(?:{_ZERO}|{_NEGLIGIBLE})", "0")
-        return f"try_cast({_matched(text, _NUMBER)} AS {CHARGE_TYPE})"
+        number = _matched(self.token(key), rf'^"?({_NUMBER})"?\z')
+        is_worthless = f"to_json({self.value(key)}) RLIKE {sql_string(_WORTHLESS)}"
+        return f"coalesce(try_cast({number} AS {CHARGE_TYPE}), if({is_worthless}, 0.00, NULL))"
 
     def date(self, key: str) -> str:
         """A valid ``yyyy-MM-dd``. A time of day after it is dropped, with no zone shift."""
-        return f"try_cast({_matched(_get(self.parsed, key, 'string'), _ISO_DATE, 1)} AS DATE)"
+        return f"try_cast({_matched(_get(self.parsed, key, 'string'), _ISO_DATE)} AS DATE)"
 
     def _exact(self, key: str, usual: str) -> str:
         """``usual``, unless the value can hold a double: then its numbers are parsed as strings."""
         if self.source is None:
             return usual
-        marked = _replaced(self.source, _UP_TO_NUMBER, f'$1"{_NUMBER_MARKER}$2"')
+        marked = _replaced(self.source, _UP_TO_LONG_NUMBER, f'$1"{_NUMBER_MARKER}$2"')
         value = f"to_json({_get(f'try_parse_json({marked})', key, 'variant')})"
         spelled = _replaced(value, f'"{_NUMBER_MARKER}([^"]*)"', "$1")
-        is_lossy = f"schema_of_variant({self.value(key)}) RLIKE 'DOUBLE|VARIANT'"
+        is_lossy = f"left(schema_of_variant({self.value(key)}), 3) IN ('DOU', 'OBJ', 'ARR')"
         return f"CASE WHEN {is_lossy} THEN {spelled} ELSE {usual} END"
 
 
@@ -140,8 +145,8 @@ def _get(parsed: str, key: str, data_type: str) -> str:
     return f"try_variant_get({parsed}, {sql_string(path)}, '{data_type}')"
 
 
-def _matched(text: str, pattern: str, group: int = 0) -> str:
-    return f"regexp_extract({text}, {sql_string(pattern)}, {group})"
+def _matched(text: str, pattern: str) -> str:
+    return f"regexp_extract({text}, {sql_string(pattern)}, 1)"
 
 
 def _replaced(text: str, pattern: str, replacement: str) -> str:

@@ -38,7 +38,7 @@ def shuffle_keys(rows) -> list[list[str]]:
 
 def ordinary_parses(plan: str) -> int:
     """The JSON parses of a plan, less those that run only for a number which needs rereading."""
-    rereads = re.findall(r"DOUBLE\|VARIANT\) THEN (?:(?!ELSE).)*?parseJson", plan)
+    rereads = re.findall(r"IN \(DOU,OBJ,ARR\) THEN (?:(?!ELSE).)*?parseJson", plan)
     return plan.count("parseJson") - len(rereads)
 
 

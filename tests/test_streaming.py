@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -17,7 +17,7 @@ from spendmart.sources.folders import INBOX_SCHEMA, INBOX_TABLE, RAW_SCHEMA, rea
 from spendmart.sources.warehouse import Warehouse
 from spendmart.streaming import rows, summaries
 from spendmart.streaming.runner import stream_feeds, stream_inbox
-from tests.builders import line, raw_row, write_file
+from tests.builders import line, raw_row, rows_under, write_file
 from tests.compare import bag
 
 
@@ -134,6 +134,21 @@ def test_a_running_stream_picks_up_new_files(spark, landing, warehouse):
     assert (day.n_rows, day.negative_rows, day.alert) == (2, 1, True)
 
 
+def test_a_small_batch_writes_only_its_own_rows(spark, landing, warehouse):
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(400)]
+    written = []
+    for numbers in (range(400), range(0, 400, 40)):
+        landing.deliver([raw_row(n, day=days[n]) for n in numbers])
+        lines = [line(n, n, f"{days[n]} 08:00:00") for n in numbers]
+        landing.deliver(lines, INBOX_TABLE, INBOX_SCHEMA)
+        landing.run(summaries.track_daily_spend, warehouse)
+        rows.upsert_latest_lines(stream_inbox(spark, landing.folder), warehouse).awaitTermination()
+        written.append(rows_under(warehouse.root))
+    assert written == [2 * 400, 2 * 410]
+    tables = (summaries.LIVE_DAILY_SPEND.name, rows.LATEST_LINES.name)
+    assert [warehouse.read(table).count() for table in tables] == [400, 400]
+
+
 def test_a_late_row_unites_two_runs(landing, warehouse):
     stored = []
     for times in (("08:00", "09:00"), ("08:30",)):
