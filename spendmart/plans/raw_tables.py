@@ -112,10 +112,11 @@ def _merge_feed(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply one row per id to a raw table. Only the new rows are written, as a patch."""
     table = _raw_table(spec)
-    # A table that was landed or compacted gets the layout for upserts on its first one.
-    if "action" not in release.read(table.name).columns:
-        _store_feed(release, spec, release.read(table.name))
     stored = release.read(table.name)
+    # A table that was landed or compacted gets the layout for upserts on its first one.
+    if "action" not in stored.columns:
+        _store_feed(release, spec, stored)
+        stored = release.read(table.name)
     newer = materialize(_newer_rows(offered, stored), "upserts")
     added = newer.select(*stored.columns)
     if not added.isEmpty():

@@ -88,7 +88,7 @@ class Release:
             return rows
         entry = self.tables[table]
         changes = self._changes(table)
-        if months is not None:
+        if months is not None and "month_of" in entry:
             changes = changes.where(stored_month(entry["month_of"]).isin(*months))
         return patches.apply_changes(rows, changes, entry["keys"])
 
