@@ -8,14 +8,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spendmart.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 
+_MAX_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_TEXT = 128
 _TEXTS_AT_ONCE = 64
 
@@ -33,8 +35,8 @@ def read_definition(path: str) -> str:
 class TextEncoder:
     """Gives the ids that the tokenizer gives with ``add_special_tokens=False``.
 
-    A byte-level tokenizer never merges across the space after a word, so its texts are cut there
-    and each distinct word is encoded once. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges across the end of a word, so its texts are cut there and
+    each distinct word is encoded once. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, *, special_tokens_as_text: bool = False):
@@ -44,6 +46,7 @@ class TextEncoder:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = special_tokens_as_text
         self._token_bytes = _token_bytes(tokenizer) if _works_by_word(tokenizer) else None
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts as a ragged array. A null text has none."""
@@ -55,11 +58,27 @@ class TextEncoder:
         word_offsets = np.flatnonzero(is_cut)
 
         words = binary_array(data, word_offsets).dictionary_encode()
-        ids, offsets = self._encode_words(words.dictionary)
-        word = np.asarray(words.indices)
-        lengths = np.diff(offsets)[word]
+        word = self._remember(words.dictionary)[np.asarray(words.indices)]
+        lengths = np.diff(self._offsets)[word]
         words_before = np.searchsorted(word_offsets, text_offsets)
-        return ids[ranges(offsets[word], lengths)], offsets_of(lengths)[words_before]
+        return self._ids[ranges(self._offsets[word], lengths)], offsets_of(lengths)[words_before]
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._ids, self._offsets = self._encode_whole(self._words)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among those remembered, once the new ones are encoded."""
+        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        ids, offsets = self._encode_words(new_words)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
+        self._ids = np.append(self._ids, ids)
+        return places
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A call costs more than a word, so words are joined, and their ids parted by length."""
@@ -91,7 +110,8 @@ def _works_by_word(tokenizer: Tokenizer) -> bool:
         and isinstance(model, BPE)
         and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
         and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(set(token.content) & set(" \n.,") for token in added)
     )
 
 
@@ -106,9 +126,15 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Flag each space after a sure non-space: visible ASCII, or U+00C0 to U+07FF."""
+    """Flag places at which the byte-level split pattern ends a word in any context.
+
+    These are a space or line break after a sure non-space (visible ASCII, or U+00C0 to U+07FF),
+    and a full stop or comma after an ASCII letter.
+    """
+    lead, last, following = data[:-2], data[1:-1], data[2:]
+    is_visible = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
+    is_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
     flags = np.zeros(len(data) + 1, bool)
-    last, lead = data[1:-1], data[:-2]
-    ends_word = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
-    flags[2:-1] = (data[2:] == 0x20) & ends_word
+    flags[2:-1] = is_visible & ((following == ord(" ")) | (following == ord("\n")))
+    flags[2:-1] |= is_letter & ((following == ord(".")) | (following == ord(",")))
     return flags

@@ -31,7 +31,7 @@ many_examples = settings(max_examples=150, deadline=None, database=None, derando
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_tokenizer_s_own_ids(vocabulary):
     rng = random.Random(1)
-    parts = [*"   \n\t\u00a0\u2003\x85aé世😀1'.", "the", "'s", "<|endoftext|>"]
+    parts = [*"   \n\t\u00a0\u2003\x85aé世😀1'.,Z", "the", "'s", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(2000)] + ODD_TEXTS
     ids, offsets = TextEncoder(read_definition(tokenizer_file(vocabulary))).encode(pa.array(texts))
     tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
