@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.arrays import flat_bytes, offsets_of, portions, ranges
@@ -27,14 +27,16 @@ from spendmart.llm.frames import carry, restore
 from spendmart.llm.linking import link_groups
 from spendmart.llm.shingles import shingle_sets
 from spendmart.llm.stars import star_components
-from spendmart.operators.lookups import lookup_join
+from spendmart.operators.lookups import lookup_join, rare_lookup_join
 from spendmart.operators.ranking import first_per_key
-from spendmart.sources.scratch import materialize
+from spendmart.sources.scratch import materialize, materialize_result
 
 _PORTION_BYTES = 1 << 19
 _SHINGLES_AT_ONCE = 512
 # Signatures may agree this many standard deviations less than those of a just similar pair.
 _VERIFICATION_MARGIN = 5
+# A row is known by its id as text, in which nulls are equal, and by the hash of its text.
+_ROW_KEY = ("id_key", "text_hash")
 _SKETCHES = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature binary"
 
 
@@ -142,9 +144,7 @@ def near_duplicate_groups(
     empty table gives an empty result, and other input columns are ignored.
     """
     rows = _keyed(documents, id_column, text_column)
-    return _group_rows(rows, minhash).select(
-        "doc_id", "n_shingles", "component_id", _is_kept().alias("kept")
-    )
+    return _group_rows(rows, minhash).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(
@@ -158,80 +158,90 @@ def drop_near_duplicates(
 
     Exactly one row of each group stays, even if several have its least id.
     """
-    rows, keys = _keyed(documents, id_column, text_column), ["id_key", "text_hash"]
-    judged = _group_rows(rows, minhash).where(F.col("n_shingles") > 0)
-    judged = materialize(judged.select(*keys, "group", _is_kept().alias("kept")), "groups")
-    tied = judged.where("kept").groupBy("group").count().where(F.col("count") > 1)
-    contested = lookup_join(judged.where("kept"), materialize(tied, "tied"), ["group"], "semi")
-    notes = materialize(judged.where(~F.col("kept")).unionByName(contested).distinct(), "notes")
-
-    survivors = lookup_join(rows, notes, keys, "anti").select("row")
+    rows = _keyed(documents, id_column, text_column)
+    grouped = _group_rows(rows, minhash).where(F.col("group").isNotNull())
+    # One note per row that goes, and per row that must compete with another of its group.
+    kinds = grouped.groupBy("group", "kept", *_ROW_KEY).count()
+    rivalries = grouped.where("kept").groupBy("group").count().where(F.col("count") > 1)
+    contested = kinds.where("kept").join(rivalries, "group", "semi")
+    notes = materialize(kinds.where(~F.col("kept")).unionByName(contested), "notes")
+
+    survivors = rare_lookup_join(rows, notes, _ROW_KEY, "anti").select("row")
     if not notes.where("kept").isEmpty():
-        rivals = lookup_join(rows, notes.where("kept"), keys, "inner").select("group", "row")
+        rivals = rare_lookup_join(rows, notes.where("kept"), _ROW_KEY, "inner")
         winners = first_per_key(rivals, ["group"], [F.xxhash64(F.to_json("row"))])
         survivors = survivors.unionByName(winners.select("row"))
     return restore(survivors)
 
 
 def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """A row is known by ``id_key``, in which nulls are equal, and by the hash of its text."""
     doc_id, text = F.col(id_column).cast("bigint"), F.col(text_column).cast("binary")
-    keyed = carry(documents, doc_id=doc_id, text=text, text_hash=F.xxhash64(text))
-    return _with_id_key(keyed)
+    return _with_id_key(carry(documents, doc_id=doc_id, text=text, text_hash=F.xxhash64(text)))
 
 
 def _with_id_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id_key", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
 
 
-def _is_kept() -> Column:
-    return F.col("doc_id").eqNullSafe(F.col("component_id"))
-
-
 def _group_rows(rows: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each row's keys, ``n_shingles``, ``component_id``, and a ``group`` that is never shared."""
+    """Each row's key and results, with a ``group`` unless it is alone, as a stored table."""
+
+    def judge() -> DataFrame:
+        sketches = _sketch_rows(rows, minhash)
+        is_node = (F.col("n_shingles") > 0) & (F.col("number") == F.col("node"))
+        components = _link_nodes(sketches.where(is_node), rows, minhash)
+        grouped = lookup_join(sketches, components, ["node"]).select(
+            *_ROW_KEY, "doc_id", "n_shingles", F.coalesce("component", "first_copy").alias("group")
+        )
+        leaders = (
+            grouped.dropna(subset="group").groupBy("group").agg(F.min("doc_id").alias("least"))
+        )
+        component_id = F.coalesce("least", "doc_id")
+        return lookup_join(grouped, materialize(leaders, "leaders"), ["group"]).withColumns(
+            {"component_id": component_id, "kept": F.col("doc_id").eqNullSafe(component_id)}
+        )
+
+    return materialize_result(rows.sparkSession, judge, "groups")
+
+
+def _sketch_rows(rows: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each row's sketch and ``number``. Its ``node`` is the first number with the same set."""
     sketched = rows.select("doc_id", "text_hash", "text").mapInArrow(minhash.sketch, _SKETCHES)
-    sketches = _with_id_key(materialize(sketched, "sketches"))
-    first = F.min(F.struct("id_key", "text_hash", "signature")).alias("first")
-    nodes = materialize(
+    numbered = sketched.withColumn("number", F.monotonically_increasing_id())
+    sketches = _with_id_key(materialize(numbered, "sketches"))
+    copies = (
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("least_id"), first)
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "least_id", "first.*"),
-        "nodes",
+        .agg(F.min("number").alias("first_copy"), F.count("*").alias("n_copies"))
+        .where(F.col("n_copies") > 1)
     )
+    marked = rare_lookup_join(sketches, materialize(copies, "copies"), ["digest"])
+    return marked.withColumn("node", F.coalesce("first_copy", "number"))
 
+
+def _link_nodes(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
+    """``(node, component)`` for the nodes with a confirmed link."""
     buckets = materialize(_shared_buckets(nodes, minhash), "buckets")
-    signatures = nodes.select("node", F.col("signature").alias("payload"))
-    verified = link_groups(buckets.join(signatures, "node"), minhash.compare_signatures)
-    clusters = (
-        star_components(verified)
-        .join(buckets.select("node", "centrality").distinct(), "node")
-        .join(nodes.select("node", "id_key", "text_hash"), "node")
-    )
-    texts = lookup_join(rows, materialize(clusters, "clusters"), ["id_key", "text_hash"], "inner")
-    members = texts.select(
-        F.col("component").alias("group"), "node", "centrality", F.col("text").alias("payload")
+    candidates = rare_lookup_join(nodes, buckets, ["node"], "inner")
+    signatures = candidates.withColumn("group", F.explode("groups")).select(
+        "group", "node", "centrality", F.col("signature").alias("payload")
     )
-    components = star_components(link_groups(members.distinct(), minhash.compare_texts))
+    clusters = star_components(link_groups(signatures, minhash.compare_signatures))
 
-    grouped = lookup_join(nodes, components, ["node"]).select(
-        "digest", "least_id", "component", F.coalesce("component", "node").alias("group")
+    clustered = lookup_join(candidates, clusters, ["node"], "inner").select(
+        *_ROW_KEY, F.col("component").alias("group"), "node", "centrality"
     )
-    linked = grouped.where(F.col("component").isNotNull())
-    leaders = linked.groupBy("group").agg(F.min("least_id").alias("leader"))
-    by_digest = lookup_join(grouped, materialize(leaders, "leaders"), ["group"]).select(
-        "digest", "group", F.coalesce("leader", "least_id").alias("leader")
+    texts = rare_lookup_join(rows, materialize(clustered, "clusters"), _ROW_KEY, "inner").select(
+        "group", "node", "centrality", F.col("text").alias("payload")
     )
-    judged = lookup_join(sketches, materialize(by_digest, "leaders"), ["digest"])
-    return judged.withColumn("component_id", F.coalesce("leader", "doc_id"))
+    return star_components(link_groups(texts.distinct(), minhash.compare_texts))
 
 
 def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(group, node, centrality)`` for the buckets of several nodes.
+    """For each node that shares a bucket, those buckets as ``groups``: at most one per band.
 
-    Near copies meet in most bands, so only one of the buckets with the same members is kept. A
-    node is the more central the fuller its buckets are.
+    Near copies meet in most bands, so only one of the buckets with the same members is kept. The
+    fuller its buckets are, the higher is a node's ``centrality``.
     """
     width = 2 * minhash.band_size
     bands = (
@@ -247,6 +257,8 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.min("group").alias("group"), F.sum("size").alias("weight"))
         .select("group", "weight")
     )
-    centrality = F.sum("weight").over(Window.partitionBy("node")).alias("centrality")
-    members = lookup_join(entries, materialize(shared, "shared"), ["group"], "inner")
-    return members.select("group", "node", centrality)
+    return (
+        rare_lookup_join(entries, materialize(shared, "shared"), ["group"], "inner")
+        .groupBy("node")
+        .agg(F.collect_list("group").alias("groups"), F.sum("weight").alias("centrality"))
+    )
