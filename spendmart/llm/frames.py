@@ -13,6 +13,8 @@ from spendmart.sources.scratch import materialize
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+# A table of ids and counts is at least this many times smaller than the texts that it is about.
+_NARROWNESS = 32
 
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:
@@ -37,6 +39,12 @@ def group_over_all_tasks(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(count_tasks(rows), *keys).groupBy(*keys)
 
 
+def store_narrow(rows: DataFrame, label: str) -> DataFrame:
+    """Materialize ids and counts in fewer files than the session's partitions, sized for texts."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.coalesce(max(n_cores, count_tasks(rows) // _NARROWNESS)), label)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add ``row_number``, gapless from 0 along ``order``, and count the rows.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.arrays import offsets_of
-from spendmart.llm.frames import group_over_all_tasks
+from spendmart.llm.frames import group_over_all_tasks, store_narrow
 from spendmart.operators.lookups import lookup_join
 from spendmart.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def link_groups(members: DataFrame, compare: Comparison) -> DataFrame:
     members = materialize(members, "members")
     pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
     sized = members.groupBy("group").agg(_blocks_for(F.lit(True)).alias("n_blocks"), pivot)
-    large = materialize(sized.where(F.col("n_blocks") > 1), "large-groups")
+    large = store_narrow(sized.where(F.col("n_blocks") > 1), "large-groups")
     members = lookup_join(members, large, ["group"])
 
     n_blocks = F.coalesce("n_blocks", F.lit(1))
@@ -62,7 +62,7 @@ def _link_strays(members: DataFrame, compare: Comparison) -> DataFrame:
         _blocks_for(~F.col("connected")).alias("n_stray"),
         _blocks_for(F.col("connected")).alias("n_connected"),
     )
-    layout = materialize(layout.where(F.col("n_stray") > 0), "layout")
+    layout = store_narrow(layout.where(F.col("n_stray") > 0), "layout")
     n_stray, n_connected = F.col("n_stray"), F.col("n_connected")
     block = F.when(F.col("connected"), n_stray + _block_among(n_connected))
     block = block.otherwise(_block_among(n_stray))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.arrays import flat_bytes, offsets_of, portions, ranges
-from spendmart.llm.frames import carry, restore
+from spendmart.llm.frames import carry, restore, store_narrow
 from spendmart.llm.linking import link_groups
 from spendmart.llm.shingles import shingle_sets
 from spendmart.llm.stars import star_components
@@ -164,7 +164,7 @@ def drop_near_duplicates(
     kinds = grouped.groupBy("group", "kept", *_ROW_KEY).count()
     rivalries = grouped.where("kept").groupBy("group").count().where(F.col("count") > 1)
     contested = kinds.where("kept").join(rivalries, "group", "semi")
-    notes = materialize(kinds.where(~F.col("kept")).unionByName(contested), "notes")
+    notes = store_narrow(kinds.where(~F.col("kept")).unionByName(contested), "notes")
 
     survivors = rare_lookup_join(rows, notes, _ROW_KEY, "anti").select("row")
     if not notes.where("kept").isEmpty():
@@ -197,7 +197,7 @@ def _group_rows(rows: DataFrame, minhash: MinHash) -> DataFrame:
             grouped.dropna(subset="group").groupBy("group").agg(F.min("doc_id").alias("least"))
         )
         component_id = F.coalesce("least", "doc_id")
-        return lookup_join(grouped, materialize(leaders, "leaders"), ["group"]).withColumns(
+        return lookup_join(grouped, store_narrow(leaders, "leaders"), ["group"]).withColumns(
             {"component_id": component_id, "kept": F.col("doc_id").eqNullSafe(component_id)}
         )
 
@@ -215,13 +215,13 @@ def _sketch_rows(rows: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.min("number").alias("first_copy"), F.count("*").alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
-    marked = rare_lookup_join(sketches, materialize(copies, "copies"), ["digest"])
+    marked = rare_lookup_join(sketches, store_narrow(copies, "copies"), ["digest"])
     return marked.withColumn("node", F.coalesce("first_copy", "number"))
 
 
 def _link_nodes(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
     """``(node, component)`` for the nodes with a confirmed link."""
-    buckets = materialize(_shared_buckets(nodes, minhash), "buckets")
+    buckets = store_narrow(_shared_buckets(nodes, minhash), "buckets")
     candidates = rare_lookup_join(nodes, buckets, ["node"], "inner")
     signatures = candidates.withColumn("group", F.explode("groups")).select(
         "group", "node", "centrality", F.col("signature").alias("payload")
@@ -258,7 +258,7 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         .select("group", "weight")
     )
     return (
-        rare_lookup_join(entries, materialize(shared, "shared"), ["group"], "inner")
+        rare_lookup_join(entries, store_narrow(shared, "shared"), ["group"], "inner")
         .groupBy("node")
         .agg(F.collect_list("group").alias("groups"), F.sum("weight").alias("centrality"))
     )

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.llm.frames import store_narrow
 from spendmart.operators.lookups import lookup_join
-from spendmart.sources.scratch import materialize
 
 
 def star_components(edges: DataFrame) -> DataFrame:
@@ -20,8 +20,8 @@ def star_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
-        pairs = materialize(pairs.where(F.col("high") != F.col("low")).distinct(), "edges")
-        nodes = materialize(_neighbourhoods(pairs), "nodes")
+        pairs = store_narrow(pairs.where(F.col("high") != F.col("low")).distinct(), "edges")
+        nodes = store_narrow(_neighbourhoods(pairs), "nodes")
         if nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return nodes.select("node", F.col("least").alias("component"))
         pairs = _small_star(_large_star(pairs, nodes))
@@ -41,7 +41,7 @@ def _large_star(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the least of them."""
-    least = materialize(pairs.groupBy("high").agg(F.min("low").alias("least")), "nodes")
+    least = store_narrow(pairs.groupBy("high").agg(F.min("low").alias("least")), "nodes")
     return lookup_join(pairs, least, ["high"]).select(
         F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low")
     )
