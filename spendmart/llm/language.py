@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from spendmart.llm.arrays import flat_bytes, in_portions, offsets_of, portions
 from spendmart.llm.frames import carry, restore
 from spendmart.operators.lookups import lookup_join
-from spendmart.operators.ranking import top_per_key
 from spendmart.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -64,7 +63,7 @@ def train_languages(
     """Learn from the rows that have a language and a text with a letter.
 
     Document frequencies and usual distances come from all of them. Only the centroids are fitted
-    on a sample: each language's ``sample_per_language`` distinct texts with the smallest hashes.
+    on a sample: at most ``sample_per_language`` distinct texts of each language, picked by hash.
     Without such rows the model knows no language. More than ``MAX_LANGUAGES`` labels are an error.
     """
     labelled = documents.select(
@@ -72,10 +71,9 @@ def train_languages(
         F.make_valid_utf8(text_column).alias("text"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    distinct = hashed.select("lang", "hash").distinct()
-    chosen = top_per_key(distinct, ["lang"], [F.col("hash")], sample_per_language)
-    chosen = materialize(chosen, "language-sample")
-    languages = sorted(row.lang for row in chosen.where("position = 1").take(MAX_LANGUAGES + 1))
+    slots = hashed.groupBy("lang", F.pmod("hash", sample_per_language).alias("slot"))
+    chosen = materialize(slots.agg(F.min("hash").alias("hash")), "language-sample")
+    languages = sorted(row.lang for row in chosen.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")
 
