@@ -57,11 +57,10 @@ def build_index(
         raise ValueError("a code needs at least one substring, of 1 to 16 bits")
     usable = materialize(_usable(vectors, id_column, vector_column), "vectors")
     dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-    sample = (
-        usable.where(F.size("vector") == dimension)
-        .orderBy(F.xxhash64(F.lit(seed), "vec_id"))
-        .take(sample_rows)
-    )
+    # The filter keeps each partition from offering a whole sample of its own.
+    lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), max(usable.count(), 1))
+    drawn = usable.where((F.size("vector") == dimension) & (lot < sample_rows))
+    sample = drawn.orderBy(lot, "vec_id").take(sample_rows)
     scaled, norms = _scaled(np.array([row.vector for row in sample]).reshape(-1, dimension))
     coder = BinaryCoder.fit(scaled / norms[:, None], n_substrings, substring_bits, seed)
     return VectorIndex(coder, materialize(_coded(usable, coder), "index"))
