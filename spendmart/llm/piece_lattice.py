@@ -4,6 +4,8 @@ Binary search in the stretch's suffix array gives each piece the range of its oc
 occurrence is an edge from its start to its end. The edges are sorted by position and relaxed in
 that order, which leaves every position with the last piece of the best path to it. Since no path
 crosses a position that no edge spans, all *runs* between such positions are relaxed side by side.
+For the same reason a *segment*, the text between two byte pairs that no piece holds, has the same
+ids wherever it stands. So a segment that recurs in a batch is put into the index only once.
 
 For a unigram model the best path has the highest score. For a byte-pair model it is the only path
 on which every two neighbours, encoded by themselves, stay those two pieces (Berglund and van der
@@ -16,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from spendmart.llm.arrays import equal_runs, ranges
+from spendmart.llm.arrays import binary_array, equal_runs, flat_bytes, ranges
 from spendmart.llm.piece_model import NEVER, MergeHistory, PieceModel
 from spendmart.llm.suffix_arrays import search, sort_pairs, suffix_array
 
@@ -46,8 +48,27 @@ class PieceLattice:
         self._verdicts = np.full(_REMEMBERED_PAIRS if model.merges else 0, -1)
 
     def encode(self, text: np.ndarray) -> np.ndarray:
-        """The ids of texts that each end with ``SEPARATOR``, worked off in bounded stretches."""
-        cuts = np.append(np.flatnonzero(~self._may_adjoin[text[:-1], text[1:]]) + 1, len(text))
+        """The ids of texts that each end with ``SEPARATOR``."""
+        segments = binary_array(text, self._segment_offsets(text)).dictionary_encode()
+        distinct, offsets = flat_bytes(segments.dictionary)
+        joined = np.insert(distinct, offsets[1:], SEPARATOR)
+        ids = self._encode_in_stretches(joined)
+
+        # The texts' own separator is a segment too, so not every one closes a segment.
+        closing = np.cumsum(1 + (distinct[offsets[:-1]] == SEPARATOR)) - 1
+        ends = np.flatnonzero(ids == END_OF_TEXT)[closing]
+        starts, segment = np.append(0, ends[:-1] + 1), np.asarray(segments.indices)
+        ids = ids[ranges(starts[segment], (ends - starts)[segment])]
+        # A run of unknown characters is one id.
+        is_unknown = ids == self._model.unknown_id
+        return ids[~(is_unknown & np.append(False, is_unknown[:-1]))]
+
+    def _segment_offsets(self, text: np.ndarray) -> np.ndarray:
+        pairs = text[:-1].astype(np.uint16) << 8 | text[1:]
+        return np.flatnonzero(np.concatenate(([True], ~self._may_adjoin.take(pairs), [True])))
+
+    def _encode_in_stretches(self, text: np.ndarray) -> np.ndarray:
+        cuts = self._segment_offsets(text)
         wanted = np.linspace(0, len(text), -(-len(text) // STRETCH_BYTES) + 1)[1:]
         ends = np.unique(cuts[np.searchsorted(cuts, wanted.astype(np.int64))])
         stretches = (np.append(part, np.uint8(SEPARATOR)) for part in np.split(text, ends[:-1]))
@@ -125,17 +146,15 @@ class PieceLattice:
         return entries & 1 == 1
 
     def _spell_unknowns(self, text: np.ndarray, pieces: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Unknown characters become their bytes, or else one unknown id for each run of them."""
+        """Each byte of an unknown character becomes its byte id, or else the unknown id."""
         model, lengths = self._model, self._lengths[pieces]
         n_ids = np.where(pieces < self._n_pieces, 1, lengths)
         ids, leads = np.repeat(pieces, n_ids), text[ranges(ends - lengths, n_ids)]
         ids[leads == SEPARATOR] = END_OF_TEXT
         is_unknown = ids >= self._n_pieces
-        if model.byte_ids is not None:
-            ids[is_unknown] = model.byte_ids[leads[is_unknown]]
-            return ids.astype(np.int32)
-        ids[is_unknown] = model.unknown_id
-        return ids[~(is_unknown & np.append(False, is_unknown[:-1]))].astype(np.int32)
+        has_bytes = model.byte_ids is not None
+        ids[is_unknown] = model.byte_ids[leads[is_unknown]] if has_bytes else model.unknown_id
+        return ids.astype(np.int32)
 
 
 def _never_merge(merges: MergeHistory, left: np.ndarray, right: np.ndarray) -> np.ndarray:

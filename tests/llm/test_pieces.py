@@ -58,6 +58,21 @@ def test_byte_pair_ids_of_jumbled_pieces_ties_and_odd_texts(spark, model, librar
     assert encoded(spark, model, texts) == wanted
 
 
+def test_a_recurring_segment_is_indexed_once(model, library, monkeypatch):
+    indexed, build = [], piece_lattice.suffix_array
+
+    def record_and_build(text: np.ndarray, depth: int) -> np.ndarray:
+        indexed.append(len(text))
+        return build(text, depth)
+
+    monkeypatch.setattr(piece_lattice, "suffix_array", record_and_build)
+    text, end = "over and over, 𒀀 again " * 500, bytes([piece_lattice.SEPARATOR])
+    batch = np.frombuffer((f" {text}".encode() + end + end) * 2, np.uint8)
+    wanted = [*library.encode(text), *[piece_lattice.END_OF_TEXT] * 2] * 2
+    assert piece_lattice.PieceLattice(model).encode(batch).tolist() == wanted
+    assert sum(indexed) < 50
+
+
 def test_unigram_ids_with_unknown_characters(spark, tmp_path):
     rng = random.Random(2)
     longer = sorted({"".join(rng.choices("abé▁", k=rng.randint(2, 4))) for _ in range(60)})
