@@ -147,7 +147,7 @@ class _WindowIndex:
 
     def __init__(self, texts: _Texts):
         self.texts = texts
-        self.order = suffix_array(texts.data)
+        self.order = suffix_array(texts.data, depth=texts.min_bytes)
         opens_class = common_prefixes(texts.data, self.order, texts.min_bytes) < texts.min_bytes
         self.first_slots = np.flatnonzero(opens_class)
         self.class_of_slot = np.cumsum(opens_class, dtype=np.int32) - 1
@@ -164,7 +164,8 @@ class _WindowIndex:
         width = self.texts.min_bytes
         own_windows = windows(self.texts.data, f"S{width}")
         other_windows = windows(other.texts.data, f"S{width}")
-        real = np.unique(other.class_of_slot[other.texts.is_window[other.order]])
+        real = other.class_of_slot[other.texts.is_window[other.order]]
+        real = real[equal_runs(real)[:-1]]
         for theirs in np.array_split(real, len(real) // _NEEDLES_AT_ONCE + 1):
             needles = other_windows[other.order[other.first_slots[theirs]]]
             slots = search(self.texts.data, self.order, needles, "right") - 1

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 
 # Kasai's scan is sequential, so the text is cut into lanes of this length that advance together.
-_LANE = 48
+_LANE = 16
+# As many lanes as keep their part of the text in the processor's cache.
+_LANES_AT_ONCE = 8192
 
 
 def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
@@ -24,19 +26,22 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
     order = np.empty(size, np.int64)
 
     slots = members = np.arange(size)
-    keys = (windows(text, ">u8") >> np.uint64(64 - 8 * lead)).astype(np.int64)
+    keys = (windows(text, ">u8") >> np.uint64(64 - 8 * lead)).view(np.int64)
     while len(slots):
         keys, members = sort_pairs(keys, members)
         order[slots] = members
         opens_group = np.ones(len(slots) + 1, bool)
         np.not_equal(keys[1:], keys[:-1], out=opens_group[1:-1])
-        groups = np.maximum.accumulate(slots * opens_group[:-1])
-        rank[members] = groups + lead
-        if depth is not None and known >= depth:
+        groups = np.multiply(slots, opens_group[:-1], out=keys)
+        np.maximum.accumulate(groups, out=groups)
+        rank[members] = np.add(groups, lead, dtype=np.int32)
+        # The text's end looks like zero bytes until the rank of a place past it has been read.
+        if depth is not None and known >= depth + lead:
             break
         tied = np.flatnonzero(~(opens_group[:-1] & opens_group[1:]))
-        slots, members = slots[tied], members[tied]
-        keys = groups[tied] << bits | rank[members + known]
+        slots, members, keys = slots.take(tied), members.take(tied), groups.take(tied)
+        keys <<= bits
+        keys |= rank[known:].take(members)
         known *= 2
     return order
 
@@ -45,27 +50,38 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     """How many bytes, up to ``limit``, each suffix of ``order`` shares with the one before it.
 
     This is the scan of Kasai et al.: in text order, a suffix matches at least one byte fewer than
-    the previous one did, so comparing resumes there. Eight bytes are compared at a time.
+    the previous one did, so comparing resumes there. Eight bytes are compared at a time. Only the
+    first ``limit`` bytes need be in order; so after a match of that length, comparing starts anew.
     """
     size = len(text)
-    words = windows(text, "<u8", extra=1)
+    # Aligned words are read several times faster than overlapping ones.
+    words = windows(text, "<u8", extra=1).copy()
+
+    def equal_bytes(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        difference = words.take(here) ^ words.take(there)
+        return np.bitwise_count((difference - np.uint64(1)) & ~difference) >> 3
+
     neighbour = np.full(size, size, np.int32)
     neighbour[order[1:]] = order[:-1]
     by_start = np.empty(size, np.min_scalar_type(limit))
-    matched = np.zeros(-(-size // _LANE), np.int64)
-    for step in range(min(_LANE, size)):
-        here, there = np.arange(step, size, _LANE), neighbour[step::_LANE].astype(np.int64)
-        most = np.minimum(limit, size - np.maximum(here, there))
-        matched = np.maximum(matched[: len(here)] - 1, 0)
-        lanes = np.flatnonzero(matched < most)
-        while len(lanes):
-            done = matched[lanes]
-            difference = words[here[lanes] + done] ^ words[there[lanes] + done]
-            done += np.bitwise_count((difference - np.uint64(1)) & ~difference) >> 3
-            matched[lanes] = done
-            lanes = lanes[(difference == 0) & (done < most[lanes])]
-        by_start[step::_LANE] = matched = np.minimum(matched, most)
-    return by_start[order]
+    for first in range(0, size, _LANE * _LANES_AT_ONCE):
+        end = min(first + _LANE * _LANES_AT_ONCE, size)
+        matched = np.zeros(_LANES_AT_ONCE, np.int64)
+        for start in range(first, min(first + _LANE, end)):
+            here, there = np.arange(start, end, _LANE), neighbour[start:end:_LANE].astype(np.int64)
+            most = np.minimum(limit, size - np.maximum(here, there))
+            matched = matched[: len(here)]
+            gain = equal_bytes(here + matched, there + matched)
+            matched += gain
+            lanes = np.flatnonzero((gain == 8) & (matched < most))
+            while len(lanes):
+                done = matched[lanes]
+                gain = equal_bytes(here[lanes] + done, there[lanes] + done)
+                matched[lanes] = done = done + gain
+                lanes = lanes[(gain == 8) & (done < most[lanes])]
+            by_start[start:end:_LANE] = matched = np.minimum(matched, most)
+            matched = np.maximum(matched - 1, 0) * (matched < limit)
+    return by_start.take(order)
 
 
 def search(text: np.ndarray, order: np.ndarray, needles: np.ndarray, side: str) -> np.ndarray:
@@ -88,4 +104,6 @@ def sort_pairs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     packed = keys << value_bits
     packed |= values
     packed.sort()
-    return packed >> value_bits, packed & ((1 << value_bits) - 1)
+    values = packed & ((1 << value_bits) - 1)
+    packed >>= value_bits
+    return packed, values

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendmart.llm import queries, substring_dedup
+from spendmart.llm import queries, substring_dedup, suffix_arrays
 from spendmart.llm.substring_dedup import remove_repeats
 from spendmart.llm.suffix_arrays import common_prefixes, suffix_array
 from spendmart.llm.tables import read_corpus_table
@@ -41,6 +41,20 @@ def test_suffixes_and_common_prefixes(parts):
     assert common_prefixes(text, order, 21).tolist() == [min(length, 21) for length in shared]
 
 
+@pytest.mark.parametrize("depth", [6, 12, 24, 50])
+def test_common_prefixes_of_suffixes_that_are_sorted_only_so_deep(monkeypatch, depth):
+    monkeypatch.setattr(suffix_arrays, "_LANES_AT_ONCE", 3)
+    rng, parts = random.Random(depth), [b"\0", b"\0" * 30, b"a", b"ab" * 30, b"\xff"]
+    for n_parts in range(120):
+        data = b"".join(rng.choices(parts, k=n_parts % 40))
+        text = np.frombuffer(data, np.uint8)
+        order = suffix_array(text, depth)
+        heads = [data[start : start + depth] for start in order]
+        assert heads == sorted(data[start : start + depth] for start in range(len(data)))
+        shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *heads], heads)]
+        assert common_prefixes(text, order, depth).tolist() == shared
+
+
 @pytest.mark.parametrize("shard_bytes", [2000, 1 << 20])
 def test_copies_passages_and_odd_rows_in_any_number_of_shards(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(substring_dedup, "MANY_OCCURRENCES", 30)
