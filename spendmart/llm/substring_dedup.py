@@ -78,7 +78,7 @@ def remove_repeats(
     ``kept_bytes`` is what lies between them. Windows are judged on the input and never cross
     documents. With ``whole_characters`` a character that loses one byte goes entirely, so that the
     rest can be cast to a string. A task needs about 100 bytes of memory per byte of a shard, which
-    holds about ``shard_bytes`` of whole documents.
+    holds about ``shard_bytes`` of whole documents, but always all rows of one id.
 
     A null text has no spans and null ``kept_bytes``; texts shorter than a window stay whole. Rows
     that share an id never cut each other, so repeated rows get equal results. A row without an id
