@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from spendmart.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+# Every broadcast passes through the driver, so one that recurs with each batch must be smaller.
+MAX_RECURRING_BROADCAST_ROWS = 50_000
 MIN_HOT_KEY_ROWS = 100_000
 MAX_KEYS_IN_PLACE = 1000
 # No part of a hot key need be smaller than this share of all rows with a hot key.
@@ -20,10 +22,24 @@ MAX_FILTER_WORDS = 16_000_000
 
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
+_WORDS_PER_BLOCK = 16
+_SUSPECT = "_is_suspect"
+
+
+def can_broadcast(n_rows: int, *, recurring: bool = False) -> bool:
+    """Whether so many narrow rows may be broadcast: once, or ``recurring`` with every batch."""
+    if recurring and n_rows > MAX_RECURRING_BROADCAST_ROWS:
+        return False
+    return n_rows <= MAX_BROADCAST_ROWS
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    recurring: bool = False,
 ) -> DataFrame:
     """Join with a stored table that has one narrow row per key: left, inner, semi or anti.
 
@@ -33,7 +49,7 @@ def lookup_join(
     so it overlooks a flood of identical rows; here it remains as a second line of defence.
     """
     keys = list(keys)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if can_broadcast(lookup.count(), recurring=recurring):
         return rows.join(F.broadcast(lookup), keys, how)
 
     key_hash = _key_hash(rows, keys)
@@ -43,12 +59,19 @@ def lookup_join(
     stays = key_hash.isin([hashed for hashed, _ in hottest])
     in_place = rows.where(stays).join(F.broadcast(lookup.where(stays)), keys, how)
     if len(hottest) < MAX_KEYS_IN_PLACE:
-        return rows.where(~stays).join(lookup, keys, how).unionByName(in_place)
+        # Without the hint Spark might broadcast it after all, going by its compressed size.
+        shuffled = lookup.hint("merge") if recurring else lookup
+        return rows.where(~stays).join(shuffled, keys, how).unionByName(in_place)
     return _salted_join(rows.where(~stays), lookup, keys, how, frequent).unionByName(in_place)
 
 
 def rare_lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    recurring: bool = False,
 ) -> DataFrame:
     """:func:`lookup_join` for wide rows of which few have a partner.
 
@@ -56,23 +79,53 @@ def rare_lookup_join(
     rows that pass the filter are shuffled for the exact join; all others stay where they are.
     """
     n_keys = lookup.count()
-    if n_keys <= MAX_BROADCAST_ROWS:
+    if can_broadcast(n_keys, recurring=recurring):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
+    screened = _screened(rows, lookup, keys, n_keys)
+    suspects = screened.where(_SUSPECT).drop(_SUSPECT)
+    joined = lookup_join(suspects, lookup, keys, how, recurring=recurring)
+    if how in ("inner", "semi"):
+        return joined
+    cleared = screened.where(~F.col(_SUSPECT)).drop(_SUSPECT)
+    return joined.unionByName(cleared, allowMissingColumns=True)
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that agree with a row of ``wanted``, and maybe a few others. None is shuffled."""
+    n_keys = wanted.count()
+    if can_broadcast(n_keys, recurring=True):
+        return rows.join(F.broadcast(wanted), wanted.columns, "semi")
+    return _screened(rows, wanted, wanted.columns, n_keys).where(_SUSPECT).drop(_SUSPECT)
+
+
+def exact_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``wanted``, put into scratch space by a single scan."""
+    found = materialize(possible_matches(rows, wanted), "matches")
+    if can_broadcast(wanted.count(), recurring=True):
+        return found
+    exact = lookup_join(found, wanted, wanted.columns, "semi", recurring=True)
+    return materialize(exact, "matches")
+
+
+def _screened(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
+    """Flag the rows that pass a Bloom filter of the lookup's keys.
+
+    Its words are broadcast in blocks, which halves the bytes that a row for each would take.
+    """
     key_hash = _key_hash(rows, keys)
     word = F.pmod(key_hash, min(n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS))
+    block, slot = F.floor(word / _WORDS_PER_BLOCK), (word % _WORDS_PER_BLOCK).cast("int")
     places = (F.pmod(F.xxhash64(key_hash, F.lit(n)), 64).cast("int") for n in range(_BITS_PER_KEY))
     masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     bits = reduce(lambda some, mask: some.bitwiseOR(mask), masks)
-    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    screened = rows.join(F.broadcast(materialize(words, "filter")), word == F.col("_word"), "left")
-    is_suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
 
-    joined = lookup_join(screened.where(is_suspect).drop(*words.columns), lookup, keys, how)
-    if how in ("inner", "semi"):
-        return joined
-    cleared = screened.where(~is_suspect).drop(*words.columns)
-    return joined.unionByName(cleared, allowMissingColumns=True)
+    placed = lookup.select(block.alias("_block"), slot.alias("slot"), bits.alias("bits"))
+    words = (F.expr(f"bit_or(if(slot = {n}, bits, 0))") for n in range(_WORDS_PER_BLOCK))
+    blocks = materialize(placed.groupBy("_block").agg(F.array(*words).alias("_words")), "filter")
+    with_block = rows.join(F.broadcast(blocks), block == F.col("_block"), "left")
+    is_suspect = F.get("_words", slot).bitwiseAND(bits).eqNullSafe(bits)
+    return with_block.withColumn(_SUSPECT, is_suspect).drop(*blocks.columns)
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:

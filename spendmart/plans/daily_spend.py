@@ -17,7 +17,7 @@ from spendmart.functions.dates import date_literal
 from spendmart.models.changes import changed_totals
 from spendmart.models.spend import daily_spend, rolled_up_measures, spend_rows
 from spendmart.operators.filters import filter_in_place, having_values
-from spendmart.plans.raw_tables import merge_lines
+from spendmart.plans.raw_tables import merge_lines, replaced_rows
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec
 from spendmart.sources.monthly import MonthlyTable
 from spendmart.sources.scratch import materialize
@@ -77,7 +77,9 @@ def apply_corrections(
     """
     keys = list(DAILY_SPEND.keys)
     with target.next_release() as release:
-        removed, added = merge_lines(release, lines, specs)
+        before = target.current()
+        added = merge_lines(release, lines, specs)
+        removed = replaced_rows(before, added)
         taken_back = _entries(spend_rows(removed)).withColumns(
             {column: -F.col(column) for column in _ADDITIVE_COLUMNS}
         )

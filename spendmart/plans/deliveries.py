@@ -25,7 +25,7 @@ from spendmart.models.dimensions import (
 from spendmart.models.fact import campaign_performance
 from spendmart.models.spend import daily_spend, spend_rows
 from spendmart.models.star import CAMPAIGNS, DATES, FACT, PLATFORMS, derive_star
-from spendmart.operators.lookups import rare_lookup_join
+from spendmart.operators.lookups import possible_matches, rare_lookup_join
 from spendmart.plans.build import record_options, stored_calendar
 from spendmart.plans.raw_tables import merge_lines, write_feeds
 from spendmart.session import run_concurrently
@@ -75,10 +75,10 @@ def apply_delivery(
     as_of = build_time(as_of)
     with target.next_release() as release:
         delivered = lines.where(F.col("delivery_date") == date_literal(day))
-        added = materialize(spend_rows(merge_lines(release, delivered, specs)[1]), "added")
+        added = materialize(spend_rows(merge_lines(release, delivered, specs)), "added")
         if added.isEmpty():
             return
-        replaced = _having_keys(release.read(SPEND_ROWS), added, _ROW_KEYS)
+        replaced = release.read_matching(SPEND_ROWS, added.select(*_ROW_KEYS))
         touched = replaced.unionByName(added).select("campaign_sk", "ad_date").distinct()
         touched = materialize(touched, "touched")
         release.patch(SPEND_ROWS, _ROW_KEYS, added)
@@ -95,8 +95,10 @@ def _refresh_campaigns(
     release: Release, spend: DataFrame, touched: DataFrame, as_of: datetime
 ) -> None:
     keys = ["campaign_sk"]
-    fresh = campaign_dimension(latest_sightings(_having_keys(spend, touched, keys)), as_of)
-    _patch_differences(release, CAMPAIGNS, keys, touched, fresh)
+    scope = materialize(touched.select(*keys).distinct(), "touched-campaigns")
+    # These campaigns can own most of the rows, so those are reduced before the exact join.
+    sightings = latest_sightings(possible_matches(spend, scope)).join(scope.hint("merge"), keys)
+    _patch_differences(release, CAMPAIGNS, keys, scope, campaign_dimension(sightings, as_of))
 
 
 def _refresh_fact(
@@ -108,10 +110,11 @@ def _refresh_fact(
     moved = both.count().where(F.col("count") == 1)
     if not moved.isEmpty():
         release.write(DATES, dates)
-        crossing = _having_keys(spend, moved, ["ad_date"]).select(*touched.columns)
-        touched = materialize(touched.union(crossing).distinct(), "touched")
+        crossing = rare_lookup_join(spend, moved.select("ad_date"), ["ad_date"], "semi")
+        widened = touched.union(crossing.select(*touched.columns))
+        touched = materialize(widened.distinct(), "touched")
 
-    days = daily_spend(_having_keys(spend, touched, touched.columns))
+    days = daily_spend(release.read_matching(SPEND_ROWS, touched))
     fresh = campaign_performance(days, dates, release.read(PLATFORMS), as_of)
     scope = touched.withColumn("date_sk", surrogate_key(F.col("ad_date")))
     changed = _patch_differences(release, FACT, _FACT_KEYS, scope, fresh)
@@ -123,13 +126,9 @@ def _patch_differences(
 ) -> DataFrame:
     """Make a table's rows with the keys of ``scope`` equal ``fresh``; return those written."""
     values = F.struct(*fresh.drop(*keys, CREATED_AT, UPDATED_AT).columns)
-    stored = _having_keys(release.read(table), scope, keys).select(*keys, values.alias("before"))
+    stored = release.read_matching(table, scope.select(*keys)).select(*keys, values.alias("before"))
     compared = fresh.withColumn("after", values).join(stored, list(keys), "full")
     differing = materialize(compared.where(~F.col("before").eqNullSafe(F.col("after"))), table)
     written = differing.where(F.isnotnull("after"))
     release.patch(table, keys, written, gone=differing.where(F.isnull("after")))
     return written
-
-
-def _having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rare_lookup_join(rows, others.select(*keys), keys, "semi")

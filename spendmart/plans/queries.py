@@ -11,6 +11,7 @@ from spendmart.models.deliveries import accepted, as_feeds, screen_lines
 from spendmart.models.fact import FACT_KEYS, FACT_MEASURES
 from spendmart.models.staging import stage_feed
 from spendmart.models.star import StarSchema, derive_star
+from spendmart.operators.spreading import spread
 from spendmart.operators.unions import tagged_union
 from spendmart.plans import campaigns, daily_spend, deliveries, export, raw_tables
 from spendmart.plans.build import build_star
@@ -136,12 +137,21 @@ def star_apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         deliveries.apply_delivery(inbox, target, day, DELIVERY_TIME)
 
     star, changes = StarSchema.read(target.current()), target.read(deliveries.FACT_CHANGES)
-    fact = star.campaign_days().join(changes, ["campaign_sk", "date_sk"], "left")
+    n_rows = star.fact.count()
+    # A campaign's changes fit one row, with an entry per calendar day at most. So a single shuffle
+    # by campaign brings the fact to both its changes and its names.
+    changed_days = (
+        spread(changes.join(F.broadcast(star.dates), "date_sk"), n_rows, "campaign_sk")
+        .groupBy("campaign_sk")
+        .agg(F.map_from_entries(F.collect_list(F.struct("full_date", "day"))).alias("changed"))
+    )
+    totals = spread(star.campaign_days(), n_rows, "campaign_sk")
+    fact = totals.join(changed_days.hint("merge"), "campaign_sk", "left")
     return star.with_campaign_names(fact).select(
         "campaign_sk",
         "full_date",
         F.col("platform").alias("platform_name"),
         "campaign_name",
         *FACT_MEASURES,
-        F.col("day").alias("last_changed"),
+        F.try_element_at("changed", "full_date").alias("last_changed"),
     )

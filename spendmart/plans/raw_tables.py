@@ -83,18 +83,24 @@ def upsert_lines(
         merge_lines(release, lines, specs)
 
 
-def merge_lines(
-    release: Release, lines: DataFrame, specs: Sequence[FeedSpec]
-) -> tuple[Feeds, Feeds]:
-    """The work of :func:`upsert_lines` within a release. Returns the rows removed and added."""
+def merge_lines(release: Release, lines: DataFrame, specs: Sequence[FeedSpec]) -> Feeds:
+    """The work of :func:`upsert_lines` within a release. Returns the rows added."""
     screened = screen_lines(lines, specs, require_id=True)
     _add_rejects(release, rejected(screened))
     offers = as_feeds(materialize(latest_lines(accepted(screened)), "lines"), specs)
-    merged = run_concurrently(
+    added = run_concurrently(
         release.spark, lambda spec: _merge_feed(release, spec, offers[spec]), specs
     )
-    removed, added = zip(*merged)
-    return dict(zip(specs, removed)), dict(zip(specs, added))
+    return dict(zip(specs, added))
+
+
+def replaced_rows(before: Release, added: Feeds) -> Feeds:
+    """The stored rows whose place was taken by those that :func:`merge_lines` added."""
+
+    def replaced(spec: FeedSpec) -> DataFrame:
+        return before.read_matching(spec.raw_table, added[spec].select("id"))
+
+    return dict(zip(added, run_concurrently(before.spark, replaced, added)))
 
 
 def _add_rejects(release: Release, lines: DataFrame) -> None:
@@ -107,35 +113,31 @@ def _store_feed(release: Release, spec: FeedSpec, raw: DataFrame) -> None:
     _raw_table(spec).replace(release, raw.select(*RAW_SCHEMA.names, F.lit("kept").alias("action")))
 
 
-def _merge_feed(
-    release: Release, spec: FeedSpec, offered: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _merge_feed(release: Release, spec: FeedSpec, offered: DataFrame) -> DataFrame:
     """Apply one row per id to a raw table. Only the new rows are written, as a patch."""
     table = _raw_table(spec)
-    stored = release.read(table.name)
     # A table that was landed or compacted gets the layout for upserts on its first one.
-    if "action" not in stored.columns:
-        _store_feed(release, spec, stored)
-        stored = release.read(table.name)
-    newer = materialize(_newer_rows(offered, stored), "upserts")
-    added = newer.select(*stored.columns)
+    if "action" not in release.read_unpatched(table.name).columns:
+        _store_feed(release, spec, release.read(table.name))
+    layout = release.read_unpatched(table.name)
+    rivals = release.read_matching(
+        table.name, offered.select("id"), columns=["id", "synced_timestamp"]
+    )
+    if has_parsed_payload(layout):
+        offered = offered.withColumn("raw_payload", F.parse_json("raw_payload"))
+    added = materialize(_newer_rows(offered, rivals).select(*layout.columns), "upserts")
     if not added.isEmpty():
         release.patch(table.name, table.keys, added)
-    return rare_lookup_join(stored, newer.where("replaces").select("id"), ["id"], "semi"), added
+    return added
 
 
-def _newer_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered rows that are no stale replays. ``replaces`` is true if their id is stored."""
-    if has_parsed_payload(stored):
-        offered = offered.withColumn("raw_payload", F.parse_json("raw_payload"))
-    # Spark moves this join below the aggregation if the offer is small enough to broadcast.
-    stored_times = (
-        stored.groupBy("id")
-        .agg(F.max("synced_timestamp").alias("stored_time"), F.lit(True).alias("replaces"))
-        .join(offered, "id", "left_semi")
+def _newer_rows(offered: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The offered rows that are no stale replays of ``rivals``, the stored rows with their ids."""
+    stored_times = rivals.groupBy("id").agg(
+        F.max("synced_timestamp").alias("stored_time"), F.lit(True).alias("replaces")
     )
     return (
-        offered.join(stored_times, "id", "left")
+        offered.join(stored_times.hint("merge"), "id", "left")
         .where(F.isnull("stored_time") | (F.col("synced_timestamp") > F.col("stored_time")))
         .withColumn("action", F.when(F.col("replaces"), "updated").otherwise("inserted"))
     )

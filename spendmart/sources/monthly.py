@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from spendmart.operators.lookups import rare_lookup_join
 from spendmart.sources.scratch import materialize
 from spendmart.sources.warehouse import Release, stored_month
 
@@ -60,8 +59,7 @@ class MonthlyTable:
     def matching(self, release: Release, changes: DataFrame) -> DataFrame:
         """The stored rows with the keys of ``changes``. If keys tell months, no other is read."""
         months = self.months_of(changes) if self.month_of in self.keys else None
-        stored = release.read(self.name, months)
-        return rare_lookup_join(stored, changes.select(*self.keys), self.keys, "semi")
+        return release.read_matching(self.name, changes.select(*self.keys), months)
 
     def accumulate(
         self, release: Release, partial: DataFrame, roll_up: Callable[[DataFrame], DataFrame]

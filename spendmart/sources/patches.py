@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from spendmart.operators.lookups import rare_lookup_join
+from spendmart.operators.lookups import exact_matches, lookup_join, rare_lookup_join
 from spendmart.operators.ranking import first_per_key
 
 
@@ -41,11 +41,29 @@ def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table as the changes leave it. Rows that no change concerns are not shuffled."""
-    untouched = rare_lookup_join(rows, changes.select(*keys), keys, "anti")
+    untouched = rare_lookup_join(rows, changes.select(*keys), keys, "anti", recurring=True)
     current = latest_changes(changes, keys).where(~F.col("_gone"))
     return untouched.select(*rows.columns).union(current.select(*rows.columns))
 
 
+def current_matches(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], wanted: DataFrame
+) -> DataFrame:
+    """The rows of :func:`apply_changes` that agree with a row of ``wanted``.
+
+    Matching versions are picked first and the outdated ones dropped afterwards, so the keys of all
+    the changes never have to meet the whole table.
+    """
+    versions = rows.unionByName(changes, allowMissingColumns=True)
+    found = exact_matches(versions.select(*rows.columns, "_version", "_gone"), wanted)
+    if set(wanted.columns) <= set(keys):
+        # All versions of a key match alike.
+        changes = found.where(F.isnotnull("_version"))
+    latest = changes.groupBy(*keys).agg(F.max("_version").alias("_latest"))
+    is_current = F.col("_version").eqNullSafe(F.col("_latest")) & ~F.col("_gone").eqNullSafe(True)
+    return lookup_join(found, latest, keys, recurring=True).where(is_current).select(*rows.columns)
+
+
 def apply_changes_sql(rows: str, changes: str, keys: Sequence[str], columns: Sequence[str]) -> str:
     """:func:`apply_changes` over two queries, as the text of a view."""
     key_list, column_list = ", ".join(keys), ", ".join(columns)

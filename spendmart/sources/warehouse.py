@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendmart.functions.dates import date_literal
+from spendmart.operators.lookups import exact_matches
 from spendmart.session import run_concurrently
 from spendmart.sources import files, patches
 from spendmart.sources.literals import literal_table
@@ -81,9 +82,7 @@ class Release:
 
         A patched table can be read by month only if its keys tell the month.
         """
-        if table not in self.tables:
-            raise LookupError(f"{self.root} has no table {table}")
-        rows = self._scan(self._schema(table), self.folders(table, months))
+        rows = self.read_unpatched(table, months)
         if not self.patch_folders(table):
             return rows
         entry = self.tables[table]
@@ -92,6 +91,29 @@ class Release:
             changes = changes.where(stored_month(entry["month_of"]).isin(*months))
         return patches.apply_changes(rows, changes, entry["keys"])
 
+    def read_matching(
+        self,
+        table: str,
+        wanted: DataFrame,
+        months: Collection[str] | None = None,
+        columns: Sequence[str] = ("*",),
+    ) -> DataFrame:
+        """The rows of a table that agree with a row of ``wanted`` in all of that row's columns.
+
+        Only ``columns`` are read; they must include those of ``wanted`` and the patches' keys.
+        """
+        rows = self.read_unpatched(table, months).select(*columns)
+        if not self.patch_folders(table):
+            return exact_matches(rows, wanted).select(*rows.columns)
+        changes, keys = self._changes(table), self.tables[table]["keys"]
+        return patches.current_matches(rows, changes, keys, wanted)
+
+    def read_unpatched(self, table: str, months: Collection[str] | None = None) -> DataFrame:
+        """A table without its patches, whose columns and size can be told at no cost."""
+        if table not in self.tables:
+            raise LookupError(f"{self.root} has no table {table}")
+        return self._scan(self._schema(table), self.folders(table, months))
+
     def folders(self, table: str, months: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table's rows, or those of the given months."""
         return [
