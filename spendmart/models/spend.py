@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from spendmart.functions.keys import nullable_key, surrogate_key
 from spendmart.functions.money import total
 from spendmart.models.staging import STAGED_COLUMNS, stage_feed
+from spendmart.operators.spreading import spread
 from spendmart.operators.unions import union_all
 from spendmart.sources.feeds import Feeds, FeedSpec
+from spendmart.sources.scratch import LARGE_DICTIONARIES, materialize
+
+# What ``campaign_sk`` is a hash of. These are shorter than the key and compress far better.
+CAMPAIGN_PARTS = ("campaign_id", "platform")
+MIN_FLOOD_ROWS = 100_000
 
 
 def campaign_key(campaign_id: Column, platform: Column) -> Column:
@@ -22,6 +28,11 @@ def campaign_key(campaign_id: Column, platform: Column) -> Column:
     return surrogate_key(campaign_id, platform)
 
 
+def with_campaign_key(rows: DataFrame) -> DataFrame:
+    """Put ``campaign_sk`` in front of rows that have its parts."""
+    return rows.select(campaign_key(*map(F.col, CAMPAIGN_PARTS)).alias("campaign_sk"), "*")
+
+
 def unify(staged: Iterable[DataFrame]) -> DataFrame:
     """All staged rows, repeats included, with a text ``campaign_id`` and its ``campaign_sk``."""
     return _keyed_union(staged, campaign_key(F.col("campaign_id"), F.col("platform")))
@@ -40,6 +51,11 @@ def spend_rows(feeds: Feeds, keep: Sequence[str] = ()) -> DataFrame:
     return unify(stage_feed(raw, spec, keep=keep) for spec, raw in feeds.items())
 
 
+def materialize_spend(spend: DataFrame) -> DataFrame:
+    """Parse spend rows once into scratch space. The key is not stored but derived on reading."""
+    return with_campaign_key(materialize(spend.drop("campaign_sk"), "spend", LARGE_DICTIONARIES))
+
+
 def staged_by_feed(spend: DataFrame, specs: Iterable[FeedSpec]) -> dict[str, DataFrame]:
     """Split stored spend rows back into the staged feeds, to read those without parsing again."""
     return {
@@ -74,6 +90,26 @@ def daily_spend(spend: DataFrame, *more_aggregates: Column) -> DataFrame:
     return days.agg(*spend_measures(), *more_aggregates)
 
 
+def clustered_daily_spend(spend: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """:func:`daily_spend` of stored rows, with each campaign's days side by side.
+
+    In that order the long keys take next to no room, in files and in later shuffles by campaign.
+    ``campaigns`` tells each campaign's ``n_rows``. One that floods a feed is not sent to a single
+    task: its sums are combined before the shuffle.
+    """
+    campaign_hash = F.xxhash64(*CAMPAIGN_PARTS)
+    if_flooding = F.when(F.col("n_rows") >= MIN_FLOOD_ROWS, campaign_hash)
+    n_rows, flooding = campaigns.agg(F.sum("n_rows"), F.collect_list(if_flooding)).first()
+    floods = campaign_hash.isin(flooding)
+
+    keys = [*CAMPAIGN_PARTS, "ad_date"]
+    # Ids are only counted, so their values need not travel.
+    charges = spend.select(*keys, "ad_cost", F.when(F.isnotnull("raw_id"), 0).alias("raw_id"))
+    parts = spread(charges.where(~floods), n_rows or 0, *CAMPAIGN_PARTS), charges.where(floods)
+    days = union_all(part.groupBy(*keys).agg(*spend_measures()) for part in parts)
+    return with_campaign_key(days.sortWithinPartitions(*keys)).drop("campaign_id")
+
+
 def _keyed_union(staged: Iterable[DataFrame], key: Column) -> DataFrame:
     text_id = F.col("campaign_id").cast("string")
     rows = union_all(feed.withColumn("campaign_id", text_id) for feed in staged)

@@ -19,7 +19,14 @@ from spendmart.models.dimensions import (
     sighting,
 )
 from spendmart.models.fact import campaign_performance
-from spendmart.models.spend import campaign_key, daily_spend
+from spendmart.models.spend import (
+    CAMPAIGN_PARTS,
+    campaign_key,
+    clustered_daily_spend,
+    daily_spend,
+    materialize_spend,
+    with_campaign_key,
+)
 from spendmart.sources.feeds import FeedSpec
 from spendmart.sources.scratch import materialize
 from spendmart.sources.warehouse import Release
@@ -108,17 +115,23 @@ def derive_star(
     *,
     calendar: CalendarOptions = DEFAULT_CALENDAR,
     with_names: bool = True,
+    is_stored: bool = False,
 ) -> StarSchema:
-    """Derive all four tables from spend rows with one pass and one large shuffle.
+    """Derive all four tables from spend rows with one parse and one large, narrow shuffle.
 
-    The pass reduces the rows to one per campaign and day, with that day's latest name, and keeps
-    the result in scratch space; every table is a cheap step away from it. Turn ``with_names`` off
-    if the campaign dimension will not be read: the pass gets faster, and reading that dimension
-    after all would take a second one.
+    The rows are kept in scratch space, unless ``is_stored`` says that they are a table already.
+    From there they are reduced to one row per campaign, with its latest name, and to one per
+    campaign and day, without names; every table is a cheap step away from these two. Turn
+    ``with_names`` off if the campaign dimension will not be read: the rows are then reduced as
+    they are parsed, and reading that dimension after all would take a second parse.
     """
     if with_names:
-        daily = materialize(daily_spend(spend, F.max(sighting()).alias("sighting")), "daily")
-        sightings = latest_sightings(daily, F.col("sighting"))
+        spend = spend if is_stored else materialize_spend(spend)
+        campaigns = spend.groupBy(*CAMPAIGN_PARTS).agg(
+            F.max(sighting()).alias("sighting"), F.count("*").alias("n_rows")
+        )
+        sightings = with_campaign_key(materialize(campaigns, "campaigns"))
+        daily = materialize(clustered_daily_spend(spend, sightings), "daily")
     else:
         daily = materialize(daily_spend(spend), "daily")
         sightings = latest_sightings(spend)

@@ -54,7 +54,8 @@ def start_star(
     with target.next_release() as release:
         write_feeds(release, feeds)
         release.write(SPEND_ROWS, spend_rows(feeds))
-        star = derive_star(release.read(SPEND_ROWS), feeds, build_time(as_of), calendar=calendar)
+        spend = release.read(SPEND_ROWS)
+        star = derive_star(spend, feeds, build_time(as_of), calendar=calendar, is_stored=True)
         release.write_all({**star.tables(), FACT_CHANGES: no_changes})
         record_options(release, calendar)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.dates import build_time
 from spendmart.models.dimensions import DEFAULT_CALENDAR, CalendarOptions
-from spendmart.models.spend import spend_rows, staged_by_feed
+from spendmart.models.spend import materialize_spend, spend_rows, staged_by_feed
 from spendmart.models.star import StarSchema, derive_star
 from spendmart.operators.unions import union_all
 from spendmart.plans.build import record_options
@@ -18,7 +18,6 @@ from spendmart.quality.checks import ERROR
 from spendmart.quality.report import QualityReport
 from spendmart.quality.suite import check_star
 from spendmart.sources.feeds import Feeds
-from spendmart.sources.scratch import materialize
 from spendmart.sources.warehouse import Release, Warehouse
 
 
@@ -69,8 +68,9 @@ def publish_if_sound(
     as_of = build_time(as_of)
     with Warehouse.temporary(target.spark).next_release() as trial:
         # Both the build and the staging checks read the spend rows, and payloads are parsed once.
-        spend = materialize(spend_rows(source), "spend")
-        trial.write_all(derive_star(spend, source, as_of, calendar=calendar).tables())
+        spend = materialize_spend(spend_rows(source))
+        star = derive_star(spend, source, as_of, calendar=calendar, is_stored=True)
+        trial.write_all(star.tables())
         built = StarSchema.read(trial)
         report = check_star(source, staged_by_feed(spend, source), built, as_of)
     if not report.passed:

@@ -63,7 +63,7 @@ def onboard_new_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star for lookups; look up the busiest campaign, 2025-12-15 and TikTok."""
     spend = materialize(load_spend(spark, data_dir), "spend")
-    star = derive_star(spend, STANDARD_FEEDS, SNAPSHOT_TIME)
+    star = derive_star(spend, STANDARD_FEEDS, SNAPSHOT_TIME, is_stored=True)
     fact = publish_for_lookups(star, Warehouse.temporary(spark)).fact
     busiest = spend.groupBy("campaign_sk").count().orderBy(F.desc("count"), "campaign_sk").limit(1)
     lookups = {

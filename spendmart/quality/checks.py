@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.dates import build_time, date_literal, time_literal
 from spendmart.functions.money import TOTAL_TYPE
+from spendmart.operators.lookups import rare_lookup_join
 from spendmart.operators.membership import any_not_in, without_partner
 from spendmart.operators.unions import tagged_union
+from spendmart.sources.scratch import materialize
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -53,6 +55,16 @@ def check_no_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("num_records") > 1)
 
 
+def possible_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys hash like another row's. Only the hashes of the rest are shuffled.
+
+    Every duplicate is among them, so :func:`check_no_duplicates` finds the same here as in all.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    shared = materialize(check_unique(hashed, "_hash").select("_hash"), "shared-hashes")
+    return rare_lookup_join(hashed, shared, ["_hash"], "semi").drop("_hash")
+
+
 def check_accepted_values(rows: DataFrame, column: str, accepted: Collection) -> DataFrame:
     """Each non-null ``value`` outside the accepted ones, counted in ``n_records``."""
     outside = rows.where(F.col(column).isNotNull() & ~F.col(column).isin(*accepted))

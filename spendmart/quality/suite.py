@@ -120,7 +120,8 @@ def _dimension_checks(platforms: Sequence[str]) -> list[Check]:
 
 def _fact_checks(as_of: datetime) -> list[Check]:
     def repeated_keys(tables: Relations):
-        return checks.check_no_duplicates(tables[FACT], FACT_KEYS)
+        suspects = checks.possible_duplicates(tables[FACT], FACT_KEYS)
+        return checks.check_no_duplicates(suspects, FACT_KEYS)
 
     def looked_up(tables: Relations):
         return look_up_keys(tables[FACT], {key: tables[dim] for key, dim in _DIMENSION_OF.items()})

@@ -7,7 +7,7 @@ executor never loses them.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmart.sources.files import new_temporary_folder, release_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Writer options for texts that recur far apart, such as the names of campaigns in daily rows.
+# Parquet gives a dictionary up once it is full, or if the first page has too few repeats.
+LARGE_DICTIONARIES = {
+    "parquet.dictionary.page.size": 32 * 1024 * 1024,
+    "parquet.page.size": 16 * 1024 * 1024,
+    "parquet.page.row.count.limit": 500_000,
+}
 
 # The folders of the tables that were materialized in the innermost open scope.
 _SCOPE: ContextVar[list[str]] = ContextVar("scratch_scope")
@@ -37,7 +44,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return new_temporary_folder(spark, shared_folder(spark), f"spendmart-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns they
@@ -46,7 +53,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     _SCOPE.get([]).append(folder)
-    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    rows.write.options(**(options or {})).parquet(f"{folder}/rows", compression="zstd")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

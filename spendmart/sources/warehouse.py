@@ -41,6 +41,8 @@ ENVIRONMENTS = ("development", "production")
 # A table with this many patches has them merged into one, at a cost that follows their size.
 MAX_PATCHES = 50
 
+# Hash keys and JSON text take about half the room that they do under the default, Snappy.
+_COMPRESSION = "zstd"
 _WRITE_ID_PATTERN = "[0-9a-f]" * 32
 _MONTH_COLUMN = "stored_month"
 # In place of a month: the rows without a date, and a folder that is not divided by month.
@@ -150,7 +152,8 @@ class Release:
         """
         folder = self.new_folder(table)
         by_month = rows.withColumn(_MONTH_COLUMN, stored_month(month_of))
-        by_month.write.partitionBy(_MONTH_COLUMN).parquet(f"{self.root}/{folder}")
+        writer = by_month.write.partitionBy(_MONTH_COLUMN)
+        writer.parquet(f"{self.root}/{folder}", compression=_COMPRESSION)
 
         before = self._months(table)
         months = {month: list(before[month]) for month in before if not _may_hold(month, replacing)}
@@ -231,7 +234,7 @@ class Release:
 
     def _store(self, table: str, rows: DataFrame) -> str:
         folder = self.new_folder(table)
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", compression=_COMPRESSION)
         return folder
 
 

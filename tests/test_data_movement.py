@@ -8,10 +8,12 @@ from datetime import date
 import pytest
 
 from spendmart.functions.dates import CREATED_AT, UPDATED_AT
+from spendmart.models import spend
 from spendmart.models.star import StarSchema
 from spendmart.operators import lookups
 from spendmart.plans import deliveries
 from spendmart.plans.build import build_star
+from spendmart.plans.publish import publish_if_sound
 from spendmart.sources.feeds import read_stored_feeds
 from spendmart.sources.literals import literal_table
 from spendmart.sources.warehouse import Warehouse
@@ -73,3 +75,18 @@ def test_matching_rows_are_those_that_the_patches_leave(spark, warehouse, no_bat
     assert bag(red) == {(3, "red"): 2, (None, "red"): 1, (5, "red"): 1}
     by_id = release.read_matching("t", table((1, ""), (2, ""), (4, ""), (None, "")).select("id"))
     assert bag(by_id) == {(1, "blue"): 1, (4, "blue"): 1}
+
+
+def test_a_gated_build_shuffles_no_long_keys_with_its_days(spark, warehouse, written_plans):
+    attempt = publish_if_sound(make_feeds(spark, CHARGES), warehouse, AS_OF)
+    assert attempt.published and attempt.built.fact.count() == len(CHARGES)
+    assert not moves("Exchange", written_plans, "campaign_sk", "ad_date")
+    assert {"_hash", "count"} in inputs_of("Exchange", written_plans)
+
+
+def test_a_flooding_campaign_gets_the_same_totals(spark, warehouse, monkeypatch):
+    flood = [raw_row(number or None, campaign=None) for number in range(20)]
+    feeds = make_feeds(spark, [*CHARGES, *flood])
+    monkeypatch.setattr(spend, "MIN_FLOOD_ROWS", 10)
+    totals = build_star(feeds, warehouse).fact.select("total_ad_cost", "number_of_records")
+    assert bag(totals) == {(10, 1): len(CHARGES), (200, 19): 1}
