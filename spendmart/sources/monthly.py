@@ -19,12 +19,14 @@ class MonthlyTable:
 
     Before a write, ``rebalance`` splits a crowded month over many tasks and gives a thin month a
     single file. Turn it off to save that shuffle for rows that come nearly in month order.
+    Files are sorted by ``order``, so that long values which recur take little room.
     """
 
     name: str
     keys: tuple[str, ...]
     month_of: str
     rebalance: bool = True
+    order: tuple[str, ...] = ()
 
     def replace(
         self, release: Release, rows: DataFrame, months: Collection[str] | None = None
@@ -33,7 +35,7 @@ class MonthlyTable:
         if self.rebalance:
             by_month = rows.withColumn("_month", stored_month(self.month_of))
             rows = by_month.hint("rebalance", "_month").drop("_month")
-        release.write_months(self.name, rows, self.month_of, replacing=months)
+        release.write_months(self.name, rows, self.month_of, replacing=months, order=self.order)
 
     def append(self, release: Release, rows: DataFrame) -> None:
         """Add ``rows``. Stored files stay, unless many appends have left a month in fragments."""

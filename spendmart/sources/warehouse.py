@@ -143,15 +143,22 @@ class Release:
         run_concurrently(self.spark, lambda table: self.write(table, tables[table]), tables)
 
     def write_months(
-        self, table: str, rows: DataFrame, month_of: str, replacing: Collection[str] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        month_of: str,
+        replacing: Collection[str] | None = None,
+        order: Sequence[str] = (),
     ) -> None:
         """Store ``rows`` by the month of a column, in place of some months or of the whole table.
 
         ``rows`` take the place of exactly what ``read(table, replacing)`` returns. Other months
-        keep their files, so an empty collection appends.
+        keep their files, so an empty collection appends. Each file is sorted by ``order``.
         """
         folder = self.new_folder(table)
         by_month = rows.withColumn(_MONTH_COLUMN, stored_month(month_of))
+        if order:
+            by_month = by_month.sortWithinPartitions(_MONTH_COLUMN, *order)
         writer = by_month.write.partitionBy(_MONTH_COLUMN)
         writer.parquet(f"{self.root}/{folder}", compression=_COMPRESSION)
 

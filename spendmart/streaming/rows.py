@@ -10,15 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendmart.models.deliveries import accepted, latest_lines, rejected, screen_lines
 from spendmart.models.spend import spend_rows
+from spendmart.operators.lookups import possible_matches, rare_lookup_join
+from spendmart.operators.spreading import spread
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec
 from spendmart.sources.folders import RAW_SCHEMA
 from spendmart.sources.monthly import MonthlyTable
-from spendmart.sources.scratch import cached
+from spendmart.sources.scratch import cached, materialize
 from spendmart.sources.warehouse import Release, Warehouse
 from spendmart.streaming.runner import start_applying, triggered
 
 FIRST_DELIVERIES = MonthlyTable(
-    "first_deliveries", keys=("fingerprint", "synced_timestamp"), month_of="synced_timestamp"
+    "first_deliveries",
+    keys=("fingerprint", "synced_timestamp"),
+    month_of="synced_timestamp",
+    rebalance=False,
+    order=("campaign_sk", "synced_timestamp"),
 )
 LATEST_LINES = MonthlyTable("latest_lines", keys=("platform", "id"), month_of="synced_timestamp")
 LINES_SET_ASIDE = MonthlyTable("lines_set_aside", keys=("line_id",), month_of="delivery_date")
@@ -49,14 +55,11 @@ def append_first_deliveries(
         return raw.withColumn("fingerprint", F.unhex(F.sha2(identity, 256)))
 
     def append_unseen(release: Release, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as rows:
+        with cached(batch) as rows:
+            stored = None
             if FIRST_DELIVERIES.name in release.tables:
-                months = FIRST_DELIVERIES.months_of(rows)
-                stored = release.read(FIRST_DELIVERIES.name, months)
-                # In this order, a small batch is broadcast and the stored rows are not shuffled.
-                repeats = stored.join(rows, "fingerprint", "left_semi")
-                rows = rows.join(repeats, "fingerprint", "left_anti")
-            FIRST_DELIVERIES.append(release, rows.select(*batch.columns))
+                stored = release.read(FIRST_DELIVERIES.name, FIRST_DELIVERIES.months_of(rows))
+            FIRST_DELIVERIES.append(release, _unseen(rows, stored))
 
     marked = {spec: fingerprinted(raw, spec) for spec, raw in feeds.items()}
     spend = spend_rows(marked, keep=["fingerprint"])
@@ -78,3 +81,30 @@ def upsert_latest_lines(
 
     screened_lines = screen_lines(lines, specs, require_id=True).drop("payload")
     return start_applying(screened_lines, target, LATEST_LINES.name, upsert, every)
+
+
+def _unseen(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Each row of a batch once, unless its fingerprint is stored.
+
+    A row whose short hash no other row has is new, and stays where it is. Only the others are
+    shuffled and compared by their whole fingerprints.
+    """
+    rows = _with_short_hash(batch)
+    counts = rows.groupBy("_hash").count()
+    shared = counts.where(F.col("count") > 1).select("_hash")
+    if stored is not None:
+        seen = _with_short_hash(stored.select("fingerprint"))
+        # In this order, a small batch is broadcast and the stored rows are not shuffled.
+        shared = shared.union(seen.select("_hash").join(counts, "_hash", "left_semi"))
+    shared = materialize(shared, "shared-hashes")
+
+    singles = rare_lookup_join(rows, shared, ["_hash"], "anti", recurring=True)
+    suspects = rare_lookup_join(rows, shared, ["_hash"], "semi", recurring=True).distinct()
+    if stored is not None:
+        originals = possible_matches(seen, shared).hint("merge")
+        suspects = suspects.join(originals, "fingerprint", "left_anti")
+    return singles.unionByName(spread(suspects, shared.count(), "_hash")).select(*batch.columns)
+
+
+def _with_short_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_hash", F.xxhash64("fingerprint"))

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spendmart.models.spend import spend_rows
 from spendmart.sources import files
@@ -171,6 +172,26 @@ def test_only_exact_repeats_are_dropped(landing, warehouse):
     assert warehouse.read(rows.FIRST_DELIVERIES.name).count() == 2 + len(different) + len(blank)
 
 
+def test_rows_without_a_repeat_are_written_where_they_are(landing, warehouse):
+    for first in (0, 100):
+        landing.deliver([raw_row(first + number) for number in range(20)])
+    landing.run(rows.append_first_deliveries, warehouse, files_per_batch=2)
+    stored = warehouse.read(rows.FIRST_DELIVERIES.name).withColumn("file", F.input_file_name())
+    per_file = stored.groupBy("file").agg(F.min("raw_id"), F.max("raw_id"), F.count("*"))
+    assert sorted(per_file.drop("file").collect()) == [(0, 19, 20), (100, 119, 20)]
+
+
+def test_equal_short_hashes_drop_no_first_delivery(landing, warehouse, monkeypatch):
+    monkeypatch.setattr(
+        rows, "_with_short_hash", lambda batch: batch.withColumn("_hash", F.length("fingerprint"))
+    )
+    for ids in ((1, 1, 2), (2, 3, 4, 4)):
+        landing.deliver([raw_row(row_id) for row_id in ids])
+    landing.run(rows.append_first_deliveries, warehouse)
+    stored = warehouse.read(rows.FIRST_DELIVERIES.name).collect()
+    assert sorted(row.raw_id for row in stored) == [1, 2, 3, 4]
+
+
 def test_an_older_line_that_arrives_later_only_adds_to_the_count(spark, landing, warehouse):
     new, old = "2026-01-02 08:00:00", "2025-11-02 08:00:00"
     deliveries = [
