@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.models.star import StarSchema
+from spendmart.operators.spreading import spread
 from spendmart.sources.warehouse import Warehouse
 
 EXTRACT = "bi_extract"
@@ -36,10 +38,16 @@ _CSV_DIALECT = {
 
 
 def flat_extract(star: StarSchema, *, with_holidays: bool = False) -> DataFrame:
-    """One row per fact row, with its date, platform and campaign spelled out."""
+    """One row per fact row, with its date, platform and campaign spelled out.
+
+    The fact is dealt into tasks of equal size while its rows are narrow, and gets its names there.
+    """
     attributes = ["is_holiday"] if with_holidays else []
+    n_rows = star.fact.count()
+    days = spread(star.campaign_days(*attributes), n_rows, "campaign_sk")
     return (
-        star.with_campaign_names(star.campaign_days(*attributes))
+        replace(star, campaigns=spread(star.campaigns, n_rows, "campaign_sk").hint("merge"))
+        .with_campaign_names(days)
         .withColumnRenamed("platform", "platform_name")
         .withColumn("spend_month", F.date_format("full_date", "yyyy-MM"))
         .select(*EXTRACT_COLUMNS, *attributes)
@@ -56,7 +64,7 @@ def export_extract(star: StarSchema, target: Warehouse, *, with_holidays: bool =
     with target.next_release() as release:
         release.exports[EXTRACT] = release.new_folder(EXTRACT)
         release.notes[_DECLARED_COLUMNS] = dict(extract.dtypes)
-        writer = extract.hint("rebalance", "spend_month").write.options(**_CSV_DIALECT)
+        writer = extract.write.options(**_CSV_DIALECT)
         writer.partitionBy("spend_month").csv(f"{target.root}/{release.exports[EXTRACT]}")
     return extract_folder(target)
 

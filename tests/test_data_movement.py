@@ -6,6 +6,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spendmart.functions.dates import CREATED_AT, UPDATED_AT
 from spendmart.models import spend
@@ -13,12 +14,14 @@ from spendmart.models.star import StarSchema
 from spendmart.operators import lookups
 from spendmart.plans import deliveries
 from spendmart.plans.build import build_star
+from spendmart.plans.export import read_extract
 from spendmart.plans.publish import publish_if_sound
+from spendmart.plans.reporting import refresh_reporting
 from spendmart.sources.feeds import read_stored_feeds
 from spendmart.sources.literals import literal_table
 from spendmart.sources.warehouse import Warehouse
 from tests.builders import AS_OF, line, make_feeds, make_inbox, raw_row
-from tests.compare import bag
+from tests.compare import bag, plan_of
 
 CHARGES = [
     raw_row(10 * day + campaign, campaign=campaign, day=f"2025-03-0{day}")
@@ -90,3 +93,20 @@ def test_a_flooding_campaign_gets_the_same_totals(spark, warehouse, monkeypatch)
     monkeypatch.setattr(spend, "MIN_FLOOD_ROWS", 10)
     totals = build_star(feeds, warehouse).fact.select("total_ad_cost", "number_of_records")
     assert bag(totals) == {(10, 1): len(CHARGES), (200, 19): 1}
+
+
+def test_extract_rows_are_not_shuffled_once_they_have_names(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    plans, write = [], DataFrameWriter.csv
+
+    def record_and_write(writer: DataFrameWriter, folder: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", record_and_write)
+    address = str(tmp_path / "extract")
+    refresh_reporting(make_feeds(spark, CHARGES), warehouse, address, AS_OF)
+    assert not moves("Exchange", plans, "campaign_name", "total_ad_cost")
+    assert sum("total_ad_cost" in columns for columns in inputs_of("Exchange", plans)) == 1
+    assert read_extract(Warehouse(spark, address)).count() == len(CHARGES)
