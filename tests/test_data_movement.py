@@ -17,6 +17,7 @@ from spendmart.plans.build import build_star
 from spendmart.plans.export import read_extract
 from spendmart.plans.publish import publish_if_sound
 from spendmart.plans.reporting import refresh_reporting
+from spendmart.sources import files
 from spendmart.sources.feeds import read_stored_feeds
 from spendmart.sources.literals import literal_table
 from spendmart.sources.warehouse import Warehouse
@@ -110,3 +111,18 @@ def test_extract_rows_are_not_shuffled_once_they_have_names(
     assert not moves("Exchange", plans, "campaign_name", "total_ad_cost")
     assert sum("total_ad_cost" in columns for columns in inputs_of("Exchange", plans)) == 1
     assert read_extract(Warehouse(spark, address)).count() == len(CHARGES)
+
+
+def test_a_stopped_and_restarted_build_shuffles_no_name_per_day(
+    spark, warehouse, written_plans, monkeypatch
+):
+    def unreachable(*_):
+        raise ConnectionError
+
+    feeds = make_feeds(spark, CHARGES)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "publish_text", unreachable)
+        build_star(feeds, warehouse, AS_OF)
+    assert build_star(feeds, warehouse, AS_OF).fact.count() == len(CHARGES)
+    dated = [columns for columns in inputs_of("Exchange", written_plans) if "ad_date" in columns]
+    assert dated == [{"campaign_id", "platform", "ad_date", "ad_cost", "raw_id"}] * 2
