@@ -1,8 +1,9 @@
 """Keep a stored table of daily campaign spend current without rebuilding it.
 
 The table has no calendar limit. Batches and corrections write only the rows that they change, and
-a backfill only its months. Besides its two measures, each row counts its spend rows and their
-non-null costs. These tell a correction when a day's last cost, or last row, has been taken back.
+a backfill or a very large batch only its months. Besides its two measures, each row counts its
+spend rows and their non-null costs. These tell a correction when a day's last cost, or last row,
+has been taken back.
 """
 
 from __future__ import annotations

@@ -7,10 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from spendmart.operators.lookups import can_broadcast
+from spendmart.operators.spreading import spread
 from spendmart.sources.scratch import materialize
 from spendmart.sources.warehouse import Release, stored_month
 
 MAX_FOLDERS_PER_MONTH = 100
+# A large batch with this share of the rows of its months rewrites them instead of patching them.
+MIN_SHARE_TO_REWRITE = 0.25
 
 
 @dataclass(frozen=True)
@@ -66,11 +70,27 @@ class MonthlyTable:
     def accumulate(
         self, release: Release, partial: DataFrame, roll_up: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Fold a batch's aggregate into the table; ``roll_up`` reduces rows to one per key."""
-        if self.name in release.tables:
-            self.merge(release, partial, lambda stored, new: roll_up(stored.unionByName(new)))
-        else:
+        """Fold a batch's aggregate into the table; ``roll_up`` reduces rows to one per key.
+
+        A patch nearly as large as its months would burden every later read with its keys. Those
+        months are rewritten instead, which costs a small multiple of the batch and no lookup.
+        """
+        if self.name not in release.tables:
             self.replace(release, partial)
+            return
+        changes = materialize(partial, "changes")
+        n_changes = changes.count()
+        if self.month_of in self.keys and not can_broadcast(n_changes, recurring=True):
+            months = self.months_of(changes)
+            n_stored = release.read_unpatched(self.name, months).count()
+            if n_changes >= n_stored * MIN_SHARE_TO_REWRITE:
+                both = release.read(self.name, months).unionByName(changes)
+                other_keys = (key for key in self.keys if key != self.month_of)
+                rows = roll_up(spread(both, n_stored + n_changes, *other_keys))
+                release.write_months(self.name, rows, self.month_of, months, order=self.keys)
+                return
+        stored = self.matching(release, changes)
+        release.patch(self.name, self.keys, roll_up(stored.unionByName(changes)))
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The distinct months to which rows belong."""

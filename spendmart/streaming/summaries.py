@@ -24,7 +24,7 @@ from spendmart.sources.warehouse import Release, Warehouse
 from spendmart.streaming.runner import start_applying
 
 LIVE_DAILY_SPEND = MonthlyTable(
-    "live_daily_spend", keys=("campaign_sk", "ad_date"), month_of="ad_date"
+    "live_daily_spend", keys=("campaign_sk", "ad_date"), month_of="ad_date", order=("campaign_sk",)
 )
 LIVE_CAMPAIGNS = MonthlyTable("live_campaigns", keys=("campaign_sk",), month_of="last_synced")
 # These two have a few rows per platform and day, so they are simply rewritten.

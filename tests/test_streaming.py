@@ -150,6 +150,23 @@ def test_a_small_batch_writes_only_its_own_rows(spark, landing, warehouse):
     assert [warehouse.read(table).count() for table in tables] == [400, 400]
 
 
+def test_a_large_batch_rewrites_its_months_and_leaves_no_patch(
+    landing, warehouse, no_lookup_is_small, written_plans
+):
+    table = summaries.LIVE_DAILY_SPEND.name
+    landing.deliver([raw_row(1, day="2025-02-01"), raw_row(2), raw_row(3, day="2025-03-09")])
+    landing.run(summaries.track_daily_spend, warehouse)
+    february = warehouse.current().folders(table, ["2025-02"])
+    landing.deliver([raw_row(4, cost=5), raw_row(None, day="2025-04-02", cost=None)])
+    landing.run(summaries.track_daily_spend, warehouse)
+
+    release = warehouse.current()
+    assert (release.patch_folders(table), release.folders(table, ["2025-02"])) == ([], february)
+    assert not any("BroadcastExchange" in plan for plan in written_plans)
+    totals = release.read(table).select(F.day("ad_date"), "total_ad_cost", "number_of_records")
+    assert sorted(totals.collect()) == [(1, 10, 1), (2, None, 0), (3, 15, 2), (9, 10, 1)]
+
+
 def test_a_late_row_unites_two_runs(landing, warehouse):
     stored = []
     for times in (("08:00", "09:00"), ("08:30",)):
