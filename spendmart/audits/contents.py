@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.money import total
@@ -14,7 +12,10 @@ from spendmart.models.spend import spend_rows
 from spendmart.models.staging import PAYLOAD_COLUMNS
 from spendmart.operators.filters import having_values
 from spendmart.operators.ranking import top_per_key
+from spendmart.operators.spreading import count_values
+from spendmart.operators.unions import union_all
 from spendmart.sources.feeds import Feeds
+from spendmart.sources.scratch import LARGE_DICTIONARIES, materialize
 
 PROFILED_COLUMNS = ("raw_id", *PAYLOAD_COLUMNS)
 
@@ -44,29 +45,34 @@ def profile_columns(
 ) -> DataFrame:
     """Exact null and distinct counts, extremes and the most frequent value of each column.
 
-    One scan counts every value of every column, in the column's own type, and a second, much
-    smaller aggregation summarises those counts. Values are turned into text only at the end.
+    The rows are computed once into scratch space. Each column's values are then counted by
+    themselves, in the column's own type, and turned into text only when the counts are summarised.
     """
-    column_name = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
-    value_counts = rows.groupingSets([[per, column] for column in columns], per, *columns).agg(
-        column_name.alias("column_name"), F.count("*").alias("n")
-    )
-
-    def shown(aggregate: Callable[[str], Column]) -> Column:
-        # In one column's rows, all the other columns are null.
-        return F.coalesce(*(aggregate(column).cast("string") for column in columns))
-
-    is_filled = reduce(or_, map(F.isnotnull, columns))
-    most_frequent = F.min(F.when(is_filled, F.struct(-F.col("n"), *columns)))
-    return value_counts.groupBy(per, "column_name").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(is_filled, 0).otherwise(F.col("n"))).alias("n_null"),
-        F.count_if(is_filled).alias("n_distinct"),
-        shown(F.min).alias("min_value"),
-        shown(F.max).alias("max_value"),
-        shown(most_frequent.getField).alias("top_value"),
-        F.max(F.when(is_filled, F.col("n")).otherwise(0)).alias("top_count"),
-    )
+    stored = materialize(rows.select(*dict.fromkeys([per, *columns])), "values", LARGE_DICTIONARIES)
+    variety = (F.approx_count_distinct(F.xxhash64(per, column)) for column in columns)
+    n_rows, *n_distinct = stored.agg(F.count("*"), *variety).first()
+    value, count = F.col("value"), F.col("count")
+    is_filled = value.isNotNull()
+    most_frequent = F.min(F.when(is_filled, F.struct(-count, value)))
+
+    def profile(column: str, n_values: int) -> DataFrame:
+        values = stored.select(F.col(per).alias("group"), F.col(column).alias("value"))
+        return (
+            count_values(values, n_rows, n_values)
+            .groupBy(F.col("group").alias(per))
+            .agg(
+                F.lit(column).alias("column_name"),
+                F.sum(count).alias("n_rows"),
+                F.sum(F.when(is_filled, 0).otherwise(count)).alias("n_null"),
+                F.count_if(is_filled).alias("n_distinct"),
+                F.min(value).cast("string").alias("min_value"),
+                F.max(value).cast("string").alias("max_value"),
+                most_frequent["value"].cast("string").alias("top_value"),
+                F.max(F.when(is_filled, count).otherwise(0)).alias("top_count"),
+            )
+        )
+
+    return union_all(map(profile, columns, n_distinct))
 
 
 def id_collisions(spend: DataFrame) -> DataFrame:

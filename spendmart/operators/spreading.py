@@ -5,10 +5,13 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
 
 _ROWS_WORTH_A_TASK = 20_000
+# The smallest share of the rows that Spark's search for frequent items accepts.
+_MIN_SUPPORT = 1e-4
 
 
 def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
@@ -20,3 +23,20 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, n_rows // _ROWS_WORTH_A_TASK + 1)
     return rows.repartition(max(busy_cores, ceil(n_rows / ROWS_PER_TASK)), *keys)
+
+
+def count_values(rows: DataFrame, n_rows: int, n_distinct: int) -> DataFrame:
+    """Each distinct row of a stored table with its exact ``count``, in tasks of bounded memory.
+
+    The two sizes may be rough, as they only choose the way. Few values, and the frequent ones among
+    many, are counted where they are. All others are spread first, so no task has to hold them all.
+    """
+    if n_distinct <= ROWS_PER_TASK:
+        return rows.groupBy(*rows.columns).count()
+    row_hash = F.xxhash64(*rows.columns)
+    support = min(max(ROWS_PER_TASK / n_rows, _MIN_SUPPORT), 1.0)
+    (frequent,) = rows.select(row_hash.alias("hash")).freqItems(["hash"], support).first()
+    is_frequent = row_hash.isin(frequent)
+    in_place = rows.where(is_frequent).groupBy(*rows.columns).count()
+    others = spread(rows.where(~is_frequent), n_rows, *rows.columns)
+    return others.groupBy(*rows.columns).count().union(in_place)

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from spendmart.audits.contents import profile_columns
 from spendmart.functions.dates import CREATED_AT, UPDATED_AT
 from spendmart.models import spend
 from spendmart.models.star import StarSchema
@@ -126,3 +127,13 @@ def test_a_stopped_and_restarted_build_shuffles_no_name_per_day(
     assert build_star(feeds, warehouse, AS_OF).fact.count() == len(CHARGES)
     dated = [columns for columns in inputs_of("Exchange", written_plans) if "ad_date" in columns]
     assert dated == [{"campaign_id", "platform", "ad_date", "ad_cost", "raw_id"}] * 2
+
+
+def test_a_profile_takes_more_tasks_for_more_values(spark, monkeypatch):
+    monkeypatch.setattr("spendmart.operators.spreading.ROWS_PER_TASK", 100)
+    rows = spark.range(2000).selectExpr(
+        "'Radio' AS platform", "CASE WHEN id < 1200 THEN id WHEN id < 1700 THEN 77 END AS raw_id"
+    )
+    profile = profile_columns(rows, ["raw_id"])
+    assert re.search(r"hashpartitioning\(.*, 20\), REPARTITION_BY_NUM", plan_of(profile))
+    assert profile.collect() == [("Radio", "raw_id", 2000, 300, 1200, "0", "1199", "77", 501)]
