@@ -7,6 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.operators.spreading import spread
+from spendmart.sources.scratch import materialize
+
+
+def unshared_rows(old: DataFrame, new: DataFrame, stored_by: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that only the old state has, and those that only the new one has.
+
+    Neither may hold a row twice. Both are shuffled by the one column ``stored_by``, so rows that
+    were stored side by side stay so and compress well.
+    """
+    both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    equal_rows = spread(both, both.count(), stored_by).groupBy(*old.columns)
+    sign = F.col("_sign")
+    left = materialize(equal_rows.agg(F.sum(sign).alias("_sign")).where(sign != 0), "unshared")
+    return left.where(sign < 0).drop("_sign"), left.where(sign > 0).drop("_sign")
+
 
 def changed_totals(
     old: DataFrame,

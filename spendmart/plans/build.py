@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.dates import UPDATED_AT, WeekStyle, build_time
 from spendmart.functions.money import total
-from spendmart.models.changes import changed_totals
+from spendmart.models.changes import changed_totals, unshared_rows
 from spendmart.models.dimensions import DEFAULT_CALENDAR, CalendarOptions
+from spendmart.models.fact import FACT_MEASURES
 from spendmart.models.spend import unify
 from spendmart.models.staging import register_staged_views
 from spendmart.models.star import FACT, StarSchema, derive_star
@@ -66,7 +67,9 @@ def rebuild_star(
     calendar = calendar or stored_calendar(before)
     new = build_star(source, target, as_of, calendar=calendar, strict=strict).campaign_days()
     old = StarSchema.read(before).campaign_days() if FACT in before.tables else new.limit(0)
-    return changed_totals(old, new, ["campaign_sk", "full_date"])
+    keys = ["campaign_sk", "full_date"]
+    totals = (days.select(*keys, *FACT_MEASURES) for days in (old, new))
+    return changed_totals(*unshared_rows(*totals, stored_by="campaign_sk"), keys)
 
 
 def record_options(release: Release, calendar: CalendarOptions, strict: bool = False) -> None:

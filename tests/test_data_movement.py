@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -14,7 +16,7 @@ from spendmart.models import spend
 from spendmart.models.star import StarSchema
 from spendmart.operators import lookups
 from spendmart.plans import deliveries
-from spendmart.plans.build import build_star
+from spendmart.plans.build import build_star, rebuild_star
 from spendmart.plans.export import read_extract
 from spendmart.plans.publish import publish_if_sound
 from spendmart.plans.reporting import refresh_reporting
@@ -137,3 +139,15 @@ def test_a_profile_takes_more_tasks_for_more_values(spark, monkeypatch):
     profile = profile_columns(rows, ["raw_id"])
     assert re.search(r"hashpartitioning\(.*, 20\), REPARTITION_BY_NUM", plan_of(profile))
     assert profile.collect() == [("Radio", "raw_id", 2000, 300, 1200, "0", "1199", "77", 501)]
+
+
+def test_a_rebuild_joins_only_the_rows_that_differ(spark, warehouse):
+    build_star(make_feeds(spark, CHARGES), warehouse, AS_OF)
+    grown = [*CHARGES[:-1], raw_row(98, campaign=1, cost=5), raw_row(99, campaign=9, cost=None)]
+    changes = rebuild_star(make_feeds(spark, grown), warehouse, AS_OF)
+    assert sorted(changes.select("change", "old_total", "new_total").collect()) == [
+        ("added", None, None),
+        ("changed", 10, 15),
+        ("removed", 10, None),
+    ]
+    assert sum(pq.read_metadata(urlparse(uri).path).num_rows for uri in changes.inputFiles()) == 4
