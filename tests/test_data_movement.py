@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from itertools import groupby
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrameWriter
 from spendmart.audits.contents import profile_columns
 from spendmart.functions.dates import CREATED_AT, UPDATED_AT
 from spendmart.models import spend
-from spendmart.models.star import StarSchema
+from spendmart.models.star import FACT, StarSchema
 from spendmart.operators import lookups
 from spendmart.plans import deliveries
 from spendmart.plans.build import build_star, rebuild_star
+from spendmart.plans.catalog import refresh_catalog
 from spendmart.plans.export import read_extract
 from spendmart.plans.publish import publish_if_sound
 from spendmart.plans.reporting import refresh_reporting
@@ -151,3 +153,12 @@ def test_a_rebuild_joins_only_the_rows_that_differ(spark, warehouse):
         ("removed", 10, None),
     ]
     assert sum(pq.read_metadata(urlparse(uri).path).num_rows for uri in changes.inputFiles()) == 4
+
+
+def test_a_catalog_build_stores_each_campaigns_days_side_by_side(spark, many_slices, tmp_path):
+    spark.sql(f"CREATE DATABASE charges LOCATION '{tmp_path}'")
+    for spec, raw in make_feeds(spark, CHARGES).items():
+        raw.write.saveAsTable(f"charges.{spec.raw_table}", "parquet")
+    refresh_catalog(spark, "charges", "charge_marts", AS_OF)
+    keys = spark.table(f"charge_marts.{FACT}").select("campaign_sk").collect()
+    assert [len(list(run)) for _, run in groupby(keys)] == [6] * 5
