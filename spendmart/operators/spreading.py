@@ -20,9 +20,14 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     Spark sizes tasks by compressed bytes, so narrow rows crowd into tasks that then spill. A
     grouping that includes ``keys`` needs no further shuffle, and no more memory as the input grows.
     """
+    return rows.repartition(task_count(rows, n_rows), *keys)
+
+
+def task_count(rows: DataFrame, n_rows: int) -> int:
+    """The number of tasks over which :func:`spread` deals so many rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, n_rows // _ROWS_WORTH_A_TASK + 1)
-    return rows.repartition(max(busy_cores, ceil(n_rows / ROWS_PER_TASK)), *keys)
+    return max(busy_cores, ceil(n_rows / ROWS_PER_TASK))
 
 
 def count_values(rows: DataFrame, n_rows: int, n_distinct: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.models.star import StarSchema
-from spendmart.operators.spreading import spread
+from spendmart.operators.spreading import spread, task_count
 from spendmart.sources.warehouse import Warehouse
 
 EXTRACT = "bi_extract"
@@ -48,6 +48,8 @@ def flat_extract(star: StarSchema, *, with_holidays: bool = False) -> DataFrame:
     return (
         replace(star, campaigns=spread(star.campaigns, n_rows, "campaign_sk").hint("merge"))
         .with_campaign_names(days)
+        # Spark may widen a join of one task, which would cut a small extract into many files.
+        .coalesce(task_count(days, n_rows))
         .withColumnRenamed("platform", "platform_name")
         .withColumn("spend_month", F.date_format("full_date", "yyyy-MM"))
         .select(*EXTRACT_COLUMNS, *attributes)
