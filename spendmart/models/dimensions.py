@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.functions.dates import ISO_WEEK, WeekStyle, audit_timestamps, calendar_attributes
+from spendmart.functions.dates import (
+    ISO_WEEK,
+    WeekStyle,
+    audit_timestamps,
+    calendar_attributes,
+    time_literal,
+)
 from spendmart.functions.keys import surrogate_key
 from spendmart.sources.feeds import FeedSpec
 from spendmart.sources.literals import literal_table
@@ -17,6 +24,8 @@ from spendmart.sources.literals import literal_table
 CALENDAR_DAYS = 730
 NATIONAL_AREA = "national"
 
+_BELOW_ANY_ID, _ROOM_FOR_IDS = Decimal(-(2**63) - 1), Decimal(2**65)
+
 
 @dataclass(frozen=True)
 class CalendarOptions:
@@ -48,6 +57,22 @@ def latest_sightings(rows: DataFrame, seen: Column | None = None) -> DataFrame:
     return rows.groupBy("campaign_sk", "platform").agg(latest)
 
 
+def counted_sightings(spend: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each campaign's ``n_rows``, and a ``sighting`` with its id and current name.
+
+    To take the greatest of a struct, Spark sorts all rows of a task, names included, and a large
+    task spills them. Numbers are reduced in a hash table, so the rows first shrink that way to one
+    per campaign and name. Only those are sorted. ``keys`` must include ``campaign_id``.
+    """
+    epoch, place = _sync_order(spend)
+    names = spend.groupBy(*keys, "campaign_name", epoch.alias("epoch")).agg(
+        F.max(place).alias("place"), F.count("*").alias("n_rows")
+    )
+    return names.groupBy(*keys).agg(
+        F.max(sighting("epoch", "place")).alias("sighting"), F.sum("n_rows").alias("n_rows")
+    )
+
+
 def campaign_columns() -> list[Column]:
     """The descriptive columns of the campaign dimension, from a row with a ``sighting``."""
     return [
@@ -126,3 +151,21 @@ def mark_holidays(days: DataFrame, holidays: DataFrame, area: str = NATIONAL_ARE
         F.col("holiday_date").isNotNull().alias("is_holiday"),
         "holiday_name",
     )
+
+
+def _sync_order(spend: DataFrame) -> tuple[Column, Column]:
+    """An epoch and a place in it, which together order rows exactly as sync time and id do.
+
+    All times with a four-digit year share one epoch; any other, or null, is its own. The place is
+    one number, with the microseconds since then in front of the id. Feeds whose times or ids have
+    other types than the standard ones are compared field by field.
+    """
+    synced, raw_id = F.col("synced_timestamp"), F.col("raw_id")
+    types = dict(spend.dtypes)
+    if (types["synced_timestamp"], types["raw_id"]) != ("timestamp_ntz", "bigint"):
+        return synced.isNotNull(), F.struct(synced, raw_id)
+    first, last = time_literal(datetime.min), time_literal(datetime.max)
+    epoch = F.when(synced.between(first, last), first).otherwise(synced)
+    microseconds = ((synced - epoch).cast("decimal(18,6)") * 1_000_000).cast("decimal(18,0)")
+    id_place = F.coalesce(raw_id.cast("decimal(19,0)"), F.lit(_BELOW_ANY_ID))
+    return epoch, F.coalesce(microseconds, F.lit(0)) * F.lit(_ROOM_FOR_IDS) + id_place

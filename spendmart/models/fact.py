@@ -32,11 +32,14 @@ def with_platform_key(rows: DataFrame, platforms: DataFrame) -> DataFrame:
 
 
 def campaign_performance(
-    daily: DataFrame, dates: DataFrame, platforms: DataFrame, as_of: datetime
+    daily: DataFrame, dates: DataFrame, platforms: DataFrame, as_of: datetime, *, sort: bool = False
 ) -> DataFrame:
     """Key the rows of :func:`~spendmart.models.spend.daily_spend` by the dimensions.
 
     Looking the keys up after the aggregation keeps two 32-character columns out of its shuffle.
+    ``sort`` puts each campaign's days side by side; Spark drops a sort that comes before a join.
     """
     keyed = daily.transform(with_date_key, dates).transform(with_platform_key, platforms)
+    if sort:
+        keyed = keyed.sortWithinPartitions("campaign_sk", "ad_date")
     return keyed.select(*FACT_KEYS, *FACT_MEASURES).withColumns(audit_timestamps(as_of))

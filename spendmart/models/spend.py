@@ -19,6 +19,15 @@ from spendmart.sources.scratch import LARGE_DICTIONARIES, materialize
 CAMPAIGN_PARTS = ("campaign_id", "platform")
 MIN_FLOOD_ROWS = 100_000
 
+# Ids and sync times hardly recur but mostly rise, so they are stored as differences. A dictionary
+# would hold each of them in full, and add an index that widens as the files grow.
+_SPEND_ENCODING = {
+    **LARGE_DICTIONARIES,
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#raw_id": "false",
+    "parquet.enable.dictionary#synced_timestamp": "false",
+}
+
 
 def campaign_key(campaign_id: Column, platform: Column) -> Column:
     """The star schema's campaign key.
@@ -53,7 +62,7 @@ def spend_rows(feeds: Feeds, keep: Sequence[str] = ()) -> DataFrame:
 
 def materialize_spend(spend: DataFrame) -> DataFrame:
     """Parse spend rows once into scratch space. The key is not stored but derived on reading."""
-    return with_campaign_key(materialize(spend.drop("campaign_sk"), "spend", LARGE_DICTIONARIES))
+    return with_campaign_key(materialize(spend.drop("campaign_sk"), "spend", _SPEND_ENCODING))
 
 
 def staged_by_feed(spend: DataFrame, specs: Iterable[FeedSpec]) -> dict[str, DataFrame]:

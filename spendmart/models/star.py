@@ -13,10 +13,10 @@ from spendmart.models.dimensions import (
     DEFAULT_CALENDAR,
     CalendarOptions,
     campaign_dimension,
+    counted_sightings,
     date_dimension,
     latest_sightings,
     platform_dimension,
-    sighting,
 )
 from spendmart.models.fact import campaign_performance
 from spendmart.models.spend import (
@@ -116,6 +116,7 @@ def derive_star(
     calendar: CalendarOptions = DEFAULT_CALENDAR,
     with_names: bool = True,
     is_stored: bool = False,
+    read_once: bool = False,
 ) -> StarSchema:
     """Derive all four tables from spend rows with one parse and one large, narrow shuffle.
 
@@ -124,22 +125,24 @@ def derive_star(
     campaign and day, without names; every table is a cheap step away from these two. Turn
     ``with_names`` off if the campaign dimension will not be read: the rows are then reduced as
     they are parsed, and reading that dimension after all would take a second parse.
+
+    ``read_once`` is for a build that stores all four tables. Its fact comes straight out of the
+    shuffle, with no copy of the daily rows in scratch space.
     """
     if with_names:
         spend = spend if is_stored else materialize_spend(spend)
-        campaigns = spend.groupBy(*CAMPAIGN_PARTS).agg(
-            F.max(sighting()).alias("sighting"), F.count("*").alias("n_rows")
-        )
+        campaigns = counted_sightings(spend, CAMPAIGN_PARTS)
         sightings = with_campaign_key(materialize(campaigns, "campaigns"))
-        daily = materialize(clustered_daily_spend(spend, sightings), "daily")
+        daily = clustered_daily_spend(spend, sightings)
     else:
-        daily = materialize(daily_spend(spend), "daily")
+        daily = daily_spend(spend)
         sightings = latest_sightings(spend)
+    daily = daily if read_once else materialize(daily, "daily")
     platforms = platform_dimension(spend.sparkSession, specs, as_of)
-    dates = date_dimension(daily, as_of, calendar)
+    dates = date_dimension(spend if read_once else daily, as_of, calendar)
     return StarSchema(
         campaigns=campaign_dimension(sightings, as_of),
         platforms=platforms,
         dates=dates,
-        fact=campaign_performance(daily, dates, platforms, as_of),
+        fact=campaign_performance(daily, dates, platforms, as_of, sort=read_once),
     )

@@ -43,7 +43,7 @@ def build_star(
     """
     with target.next_release() as release:
         spend = unify(register_staged_views(source, strict=strict).values())
-        star = derive_star(spend, source, build_time(as_of), calendar=calendar)
+        star = derive_star(spend, source, build_time(as_of), calendar=calendar, read_once=True)
         release.write_all(star.tables())
         record_options(release, calendar, strict)
     return StarSchema.read(release)

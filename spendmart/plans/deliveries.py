@@ -55,7 +55,9 @@ def start_star(
         write_feeds(release, feeds)
         release.write(SPEND_ROWS, spend_rows(feeds))
         spend = release.read(SPEND_ROWS)
-        star = derive_star(spend, feeds, build_time(as_of), calendar=calendar, is_stored=True)
+        star = derive_star(
+            spend, feeds, build_time(as_of), calendar=calendar, is_stored=True, read_once=True
+        )
         release.write_all({**star.tables(), FACT_CHANGES: no_changes})
         record_options(release, calendar)
 

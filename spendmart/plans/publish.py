@@ -69,7 +69,7 @@ def publish_if_sound(
     with Warehouse.temporary(target.spark).next_release() as trial:
         # Both the build and the staging checks read the spend rows, and payloads are parsed once.
         spend = materialize_spend(spend_rows(source))
-        star = derive_star(spend, source, as_of, calendar=calendar, is_stored=True)
+        star = derive_star(spend, source, as_of, calendar=calendar, is_stored=True, read_once=True)
         trial.write_all(star.tables())
         built = StarSchema.read(trial)
         report = check_star(source, staged_by_feed(spend, source), built, as_of)

@@ -44,7 +44,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return new_temporary_folder(spark, shared_folder(spark), f"spendmart-{label}")
 
 
-def materialize(rows: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, options: Mapping[str, int | str] | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns they

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date
 from itertools import groupby
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -133,6 +134,25 @@ def test_a_stopped_and_restarted_build_shuffles_no_name_per_day(
     assert dated == [{"campaign_id", "platform", "ad_date", "ad_cost", "raw_id"}] * 2
 
 
+def test_a_build_sorts_no_charges_by_name_and_writes_its_days_once(spark, warehouse, written_plans):
+    assert build_star(make_feeds(spark, CHARGES), warehouse, AS_OF).fact.count() == len(CHARGES)
+    assert moves("Sort", written_plans, "campaign_name")
+    assert not moves("Sort", written_plans, "campaign_name", "raw_id")
+    assert sum("number_of_records" in plan for plan in written_plans) == 1
+
+
+def test_rising_ids_and_sync_times_take_next_to_no_scratch_space(spark):
+    charges = spark.range(50_000, numPartitions=1).selectExpr(
+        "id AS raw_id",
+        "TIMESTAMP_NTZ '2025-03-04' + make_dt_interval(0, 0, 0, id) AS synced_timestamp",
+        "'7' AS campaign_id",
+        "'Radio' AS platform",
+    )
+    stored = spend.materialize_spend(charges)
+    assert stored.drop("campaign_sk").collect() == charges.collect()
+    assert sum(Path(urlparse(uri).path).stat().st_size for uri in stored.inputFiles()) < 10_000
+
+
 def test_a_profile_takes_more_tasks_for_more_values(spark, monkeypatch):
     monkeypatch.setattr("spendmart.operators.spreading.ROWS_PER_TASK", 100)
     rows = spark.range(2000).selectExpr(

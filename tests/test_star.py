@@ -5,12 +5,12 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
-from itertools import groupby
+from itertools import combinations, groupby, product
 
 import pytest
 
 from spendmart.functions.dates import WeekStyle, build_time
-from spendmart.models.dimensions import calendar
+from spendmart.models.dimensions import calendar, counted_sightings
 from spendmart.models.history import name_history
 from spendmart.models.spend import spend_rows
 from spendmart.models.star import derive_star
@@ -74,6 +74,26 @@ def test_the_current_name_is_that_of_the_latest_sync(spark, with_names):
     assert names == {"1": "latest sync", "2": "greatest id", "3": "😀", "4": None}
 
 
+@pytest.mark.parametrize("id_type", ["bigint", "decimal(30,0)"])
+def test_any_two_syncs_are_ordered_by_time_and_then_by_id(spark, configure, id_type):
+    # The clocks of this zone skip 02:30 on that day, which must not matter.
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    times = [None, "-200000-01-01", "0001-01-01", "2025-03-09 02:30:00", "2025-03-09 03:00:00"]
+    times += ["9999-12-31 23:59:59.999998", "9999-12-31 23:59:59.999999", "+200000-01-01"]
+    syncs = product(times, [None, -(2**63), 0, 2**63 - 2, 2**63 - 1])
+    rows = [
+        (campaign, name, *sync)
+        for campaign, pair in enumerate(combinations(syncs, 2))
+        for name, sync in zip(("old", "new"), pair)
+    ]
+    schema = f"campaign_id int, campaign_name string, synced string, raw_id {id_type}"
+    spend = literal_table(spark, rows, schema).selectExpr(
+        "*", "CAST(synced AS timestamp_ntz) AS synced_timestamp"
+    )
+    found = counted_sightings(spend, ["campaign_id"]).select("sighting.campaign_name", "n_rows")
+    assert bag(found) == {("new", 2): len(rows) // 2}
+
+
 def test_calendar_attributes_around_new_year(spark):
     days = calendar(spend_on(spark, "2024-12-27"), days=4).drop("date_sk", "full_date")
     assert list(bag(days)) == [
