@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendmart.functions.keys import nullable_key, surrogate_key
 from spendmart.functions.money import total
 from spendmart.models.staging import STAGED_COLUMNS, stage_feed
-from spendmart.operators.spreading import spread
+from spendmart.operators.spreading import ROWS_PER_SCAN_TASK, scan_in_small_tasks, spread
 from spendmart.operators.unions import union_all
 from spendmart.sources.feeds import Feeds, FeedSpec
 from spendmart.sources.scratch import LARGE_DICTIONARIES, materialize
@@ -61,8 +61,12 @@ def spend_rows(feeds: Feeds, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def materialize_spend(spend: DataFrame) -> DataFrame:
-    """Parse spend rows once into scratch space. The key is not stored but derived on reading."""
-    return with_campaign_key(materialize(spend.drop("campaign_sk"), "spend", _SPEND_ENCODING))
+    """Parse spend rows once into scratch space. The key is not stored but derived on reading.
+
+    A new file begins after as many rows as one task can shuffle without spilling.
+    """
+    options = {**_SPEND_ENCODING, "maxRecordsPerFile": ROWS_PER_SCAN_TASK}
+    return with_campaign_key(materialize(spend.drop("campaign_sk"), "spend", options))
 
 
 def staged_by_feed(spend: DataFrame, specs: Iterable[FeedSpec]) -> dict[str, DataFrame]:
@@ -114,7 +118,8 @@ def clustered_daily_spend(spend: DataFrame, campaigns: DataFrame) -> DataFrame:
     keys = [*CAMPAIGN_PARTS, "ad_date"]
     # Ids are only counted, so their values need not travel.
     charges = spend.select(*keys, "ad_cost", F.when(F.isnotnull("raw_id"), 0).alias("raw_id"))
-    parts = spread(charges.where(~floods), n_rows or 0, *CAMPAIGN_PARTS), charges.where(floods)
+    ordinary = scan_in_small_tasks(charges, n_rows or 0).where(~floods)
+    parts = spread(ordinary, n_rows or 0, *CAMPAIGN_PARTS), charges.where(floods)
     days = union_all(part.groupBy(*keys).agg(*spend_measures()) for part in parts)
     return with_campaign_key(days.sortWithinPartitions(*keys)).drop("campaign_id")
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.operators.unions import union_all
+
 ROWS_PER_TASK = 500_000
+# So many narrow rows take about 300 MB while they wait to be shuffled.
+ROWS_PER_SCAN_TASK = 3_000_000
 
 _ROWS_WORTH_A_TASK = 20_000
 # The smallest share of the rows that Spark's search for frequent items accepts.
@@ -30,6 +36,28 @@ def task_count(rows: DataFrame, n_rows: int) -> int:
     return max(busy_cores, ceil(n_rows / ROWS_PER_TASK))
 
 
+def scan_in_small_tasks(stored: DataFrame, n_rows: int) -> DataFrame:
+    """All rows of a stored table, read by enough tasks to shuffle ``n_rows`` without spilling.
+
+    Spark packs files into tasks by their compressed size, and a task that feeds over 200 shuffle
+    partitions buffers all of its rows. But every scan is dealt over all cores, so a large table is
+    read as several scans, each of its own range of files. A task still reads whole row groups.
+    Rows that do not come from files are left as they are.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    names = sorted(uri.rpartition("/")[2] for uri in stored.inputFiles())
+    n_scans = min(len(names), ceil(n_rows / (cores * ROWS_PER_SCAN_TASK)))
+    if n_scans <= 1:
+        return stored
+    try:
+        name = F.coalesce(stored.metadataColumn("_metadata")["file_name"], F.lit(""))
+    except AnalysisException:
+        return stored
+    cuts = (names[len(names) * scan // n_scans] for scan in range(1, n_scans))
+    below = F.lit(False), *(name < cut for cut in cuts), F.lit(True)
+    return union_all(stored.where(~start & end) for start, end in pairwise(below))
+
+
 def count_values(rows: DataFrame, n_rows: int, n_distinct: int) -> DataFrame:
     """Each distinct row of a stored table with its exact ``count``, in tasks of bounded memory.
 

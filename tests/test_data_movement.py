@@ -8,15 +8,17 @@ from itertools import groupby
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from spendmart.audits.contents import profile_columns
 from spendmart.functions.dates import CREATED_AT, UPDATED_AT
 from spendmart.models import spend
 from spendmart.models.star import FACT, StarSchema
-from spendmart.operators import lookups
+from spendmart.operators import lookups, spreading
 from spendmart.plans import deliveries
 from spendmart.plans.build import build_star, rebuild_star
 from spendmart.plans.catalog import refresh_catalog
@@ -182,3 +184,43 @@ def test_a_catalog_build_stores_each_campaigns_days_side_by_side(spark, many_sli
     refresh_catalog(spark, "charges", "charge_marts", AS_OF)
     keys = spark.table(f"charge_marts.{FACT}").select("campaign_sk").collect()
     assert [len(list(run)) for _, run in groupby(keys)] == [6] * 5
+
+
+@pytest.mark.parametrize("rows_per_core", [200, 400])
+def test_more_charges_enter_the_shuffle_in_more_tasks_not_larger_ones(
+    spark, monkeypatch, rows_per_core
+):
+    task_sizes = []
+
+    def record_and_spread(rows, *arguments):
+        task_sizes.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return spreading.spread(rows, *arguments)
+
+    monkeypatch.setattr(spend, "spread", record_and_spread)
+    for module in (spend, spreading):
+        monkeypatch.setattr(module, "ROWS_PER_SCAN_TASK", 50, raising=False)
+    n_rows = rows_per_core * spark.sparkContext.defaultParallelism
+    charges = spark.range(n_rows, numPartitions=1).selectExpr(
+        "nullif(id % 7, 0) AS raw_id",
+        "string(nullif(id % 11, 0)) AS campaign_id",
+        "'Radio' AS platform",
+        "DATE '2025-03-01' + int(nullif(id % 5, 0)) AS ad_date",
+        "CAST(nullif(id % 3, 0) AS DECIMAL(10, 2)) AS ad_cost",
+    )
+    stored = spend.materialize_spend(charges)
+    campaigns = stored.groupBy(*spend.CAMPAIGN_PARTS).agg(F.count("*").alias("n_rows"))
+    days = spend.clustered_daily_spend(stored, campaigns)
+
+    assert sum(task_sizes) == n_rows and max(task_sizes) == 50
+    expected = spend.daily_spend(spend.with_campaign_key(charges))
+    assert bag(days) == bag(expected.select(*days.columns))
+
+
+def test_small_scans_read_each_file_once_whatever_its_name(spark, tmp_path):
+    for number, name in enumerate(["a b", "a!", "a%20b", "A", "z"]):
+        pq.write_table(pa.table({"id": [number, number, None]}), tmp_path / f"{name}.parquet")
+    stored = spark.read.parquet(str(tmp_path))
+    scanned = spreading.scan_in_small_tasks(stored, 10**12)
+    assert scanned.rdd.getNumPartitions() <= 5
+    for rows in (stored, stored.union(stored), spark.range(3)):
+        assert bag(spreading.scan_in_small_tasks(rows, 10**12)) == bag(rows)
