Scan stored spend twice per delivery, and the fact not at all

Symptom: star_apply_deliveries read all stored spend rows seven times and the whole fact once for each large delivery.
Evidence: On 3.1 million raw rows, the calendar and the campaign names each joined the patches into the full table again (about 8 and 17 CPU s a delivery), and the job had read 138.2 million rows when it ran out of driver memory in its fifth delivery.
Fix: One scan finds the replaced rows, and one more those of touched days and of campaigns whose name may change; old totals come from the same rows, and the calendar follows from its stored bounds unless a correction may have emptied one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 6411 -> 3898 s, shuffle 8.55 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 12.54 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 411 -> 369 MB; at 6 GB of input CPU 27358 -> 13204 s, shuffle 51.58 -> 34.90 GB, spill 2.72 -> 2.64 GB, read 112.60 -> 76.68 GB, longest task 56 -> 40 s, peak JVM execution memory of a task 1557 -> 987 MB; with hot keys, at 1 GB of input CPU 6526 -> 3614 s, shuffle 8.55 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 12.54 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 411 -> 369 MB.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,23 @@ def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return _screened(rows, wanted, wanted.columns, n_keys).where(_SUSPECT).drop(_SUSPECT)
 
 
+def flagged_matches(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
+    """The :func:`possible_matches` of several tables of distinct keys, found in a single pass.
+
+    Each row comes once. Under each table's name it has a flag that is true if it may match there.
+    """
+    flagged = rows
+    for flag, keys in wanted.items():
+        n_keys = keys.count()
+        if can_broadcast(n_keys, recurring=True):
+            listed = F.broadcast(keys.withColumn(_SUSPECT, F.lit(True)))
+            flagged = flagged.join(listed, keys.columns, "left")
+        else:
+            flagged = _screened(flagged, keys, keys.columns, n_keys)
+        flagged = flagged.withColumnRenamed(_SUSPECT, flag)
+    return flagged.where(reduce(or_, map(F.col, wanted))).select(*rows.columns, *wanted)
+
+
 def exact_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``wanted``, put into scratch space by a single scan."""
     found = materialize(possible_matches(rows, wanted), "matches")

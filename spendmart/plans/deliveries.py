@@ -1,36 +1,40 @@
 """Keep the whole star schema current from daily deliveries, without rebuilding it.
 
 Beside the feeds and the star, the target stores the spend rows. A delivery parses only its own
-lines. It then recomputes the campaigns and campaign-days that it touches from the stored spend
-rows, and writes only those that differ.
+lines, and scans the stored spend rows twice: for the rows that it replaces, and for those of the
+campaigns and campaign-days that it may change. It recomputes these and writes those that differ.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import CREATED_AT, UPDATED_AT, build_time, date_literal
 from spendmart.functions.keys import surrogate_key
+from spendmart.functions.money import total
 from spendmart.models.dimensions import (
     DEFAULT_CALENDAR,
     CalendarOptions,
+    campaign_columns,
     campaign_dimension,
     date_dimension,
     latest_sightings,
+    sighting,
 )
-from spendmart.models.fact import campaign_performance
+from spendmart.models.fact import FACT_MEASURES, campaign_performance
 from spendmart.models.spend import daily_spend, spend_rows
 from spendmart.models.star import CAMPAIGNS, DATES, FACT, PLATFORMS, derive_star
-from spendmart.operators.lookups import possible_matches, rare_lookup_join
+from spendmart.operators.unions import tagged_union
 from spendmart.plans.build import record_options, stored_calendar
 from spendmart.plans.raw_tables import merge_lines, write_feeds
 from spendmart.session import run_concurrently
 from spendmart.sources.feeds import STANDARD_FEEDS, Feeds, FeedSpec
 from spendmart.sources.literals import literal_table
+from spendmart.sources.patches import IS_NEW
 from spendmart.sources.scratch import materialize
 from spendmart.sources.warehouse import Release, Warehouse
 
@@ -39,7 +43,11 @@ SPEND_ROWS = "spend_rows"
 FACT_CHANGES = "fact_changes"
 
 _ROW_KEYS = ("platform", "raw_id")
+_DAY_KEYS = ("campaign_sk", "ad_date")
 _FACT_KEYS = ("campaign_sk", "date_sk")
+_CAMPAIGN_VALUES = ("campaign_id", "campaign_name", "platform")
+# Why a delivery needs a stored spend row.
+_ON_TOUCHED_DAY, _ON_MOVED_DAY, _MAY_NAME = "on_touched_day", "on_moved_day", "may_name"
 
 
 def start_star(
@@ -78,60 +86,147 @@ def apply_delivery(
     as_of = build_time(as_of)
     with target.next_release() as release:
         delivered = lines.where(F.col("delivery_date") == date_literal(day))
-        added = materialize(spend_rows(merge_lines(release, delivered, specs)), "added")
+        merged = merge_lines(release, delivered, specs)
+        added = materialize(spend_rows(merged, keep=["action"]), "added")
         if added.isEmpty():
             return
-        replaced = release.read_matching(SPEND_ROWS, added.select(*_ROW_KEYS))
-        touched = replaced.unionByName(added).select("campaign_sk", "ad_date").distinct()
-        touched = materialize(touched, "touched")
-        release.patch(SPEND_ROWS, _ROW_KEYS, added)
-
-        spend = release.read(SPEND_ROWS)
+        delta = _patch_spend(release, added)
+        moved = _refresh_calendar(release, delta, as_of)
+        unsettled = _unsettled_campaigns(release, delta)
+
+        wanted = {
+            _ON_TOUCHED_DAY: materialize(delta.select(*_DAY_KEYS).distinct(), "touched"),
+            _ON_MOVED_DAY: moved.select("ad_date"),
+            _MAY_NAME: unsettled.select("campaign_sk").distinct(),
+        }
+        spend = materialize(release.read_flagged(SPEND_ROWS, wanted), "concerned")
         refreshes = (
-            lambda: _refresh_campaigns(release, spend, touched, as_of),
-            lambda: _refresh_fact(release, spend, touched, as_of, day),
+            lambda: _refresh_campaigns(release, spend, unsettled, as_of),
+            lambda: _refresh_fact(release, _changed_days(spend, delta, moved), as_of, day),
         )
         run_concurrently(target.spark, lambda refresh: refresh(), refreshes)
 
 
+def _patch_spend(release: Release, added: DataFrame) -> DataFrame:
+    """Store the added spend rows. Return them, marked ``IS_NEW``, and the rows they replace."""
+    corrected = added.where(F.col("action") == "updated").select(*_ROW_KEYS)
+    replaced = release.read_matching(SPEND_ROWS, corrected).withColumn(IS_NEW, F.lit(False))
+    release.patch(SPEND_ROWS, _ROW_KEYS, added)
+    new = added.drop("action").withColumn(IS_NEW, F.lit(True))
+    return materialize(replaced.unionByName(new), "delta")
+
+
+def _refresh_calendar(release: Release, delta: DataFrame, as_of: datetime) -> DataFrame:
+    """Move the calendar if need be; return each ``ad_date`` that enters it or that it ``drops``.
+
+    The stored calendar stands in for all earlier spend, unless a correction may have taken away the
+    last row of a date that bounds it.
+    """
+    options, stored = stored_calendar(release), release.read(DATES)
+    known = stored.select(F.col("full_date").alias("ad_date")).unionByName(
+        delta.select("ad_date", IS_NEW), allowMissingColumns=True
+    )
+
+    def may_be_vacated(bound: Callable[[Column], Column]) -> Column:
+        day, is_new = F.col("ad_date"), F.col(IS_NEW)
+        loses_a_row = bound(F.when(~is_new, day)).eqNullSafe(bound(day))
+        return loses_a_row & ~bound(F.when(is_new, day)).eqNullSafe(bound(day))
+
+    bounds = (F.min, F.max) if options.days is None else (F.min,)
+    if any(known.agg(*map(may_be_vacated, bounds)).first()):
+        known = release.read(SPEND_ROWS)
+    dates = materialize(date_dimension(known, as_of, options), "dates")
+    moved = (
+        tagged_union({"old": stored, "new": dates}, "calendar")
+        .groupBy(F.col("full_date").alias("ad_date"))
+        .agg(F.count("*").alias("count"), F.every(F.col("calendar") == "old").alias("drops"))
+        .where(F.col("count") == 1)
+        .drop("count")
+    )
+    if moved.isEmpty():
+        # Spark leaves out a join with a relation that it knows to be empty.
+        return moved.limit(0)
+    release.write(DATES, dates)
+    return moved
+
+
+def _unsettled_campaigns(release: Release, delta: DataFrame) -> DataFrame:
+    """The campaigns that a delivery may add, rename or remove, with any stored row as ``before``.
+
+    A campaign stays as it is if the latest of its added and replaced rows is an added one that
+    agrees with the dimension: either that row names it now, or the one that did is still there.
+    """
+    seen = F.struct(sighting().alias("row"), IS_NEW)
+    latest = latest_sightings(delta, seen).select(
+        "campaign_sk", "platform", f"sighting.{IS_NEW}", F.col("sighting.row").alias("sighting")
+    )
+    latest = materialize(latest.select(*campaign_columns(), IS_NEW), "touched-campaigns")
+    values = F.struct(*_CAMPAIGN_VALUES)
+    stored = release.read_matching(CAMPAIGNS, latest.select("campaign_sk"))
+    stored = stored.select("campaign_sk", values.alias("before"))
+    is_confirmed = F.col(IS_NEW) & values.eqNullSafe(F.col("before"))
+    unsettled = latest.join(stored.hint("merge"), "campaign_sk", "left").where(~is_confirmed)
+    return materialize(unsettled.select(*stored.columns), "unsettled-campaigns")
+
+
 def _refresh_campaigns(
-    release: Release, spend: DataFrame, touched: DataFrame, as_of: datetime
+    release: Release, spend: DataFrame, unsettled: DataFrame, as_of: datetime
 ) -> None:
-    keys = ["campaign_sk"]
-    scope = materialize(touched.select(*keys).distinct(), "touched-campaigns")
-    # These campaigns can own most of the rows, so those are reduced before the exact join.
-    sightings = latest_sightings(possible_matches(spend, scope)).join(scope.hint("merge"), keys)
-    _patch_differences(release, CAMPAIGNS, keys, scope, campaign_dimension(sightings, as_of))
+    fresh = campaign_dimension(latest_sightings(spend.where(_MAY_NAME)), as_of)
+    fresh = fresh.withColumn("after", F.struct(*_CAMPAIGN_VALUES))
+    compared = unsettled.join(fresh.hint("merge"), "campaign_sk", "left")
+    differing = compared.where(~F.col("before").eqNullSafe(F.col("after")))
+    _patch_differences(release, CAMPAIGNS, ["campaign_sk"], differing, F.isnull("after"))
 
 
-def _refresh_fact(
-    release: Release, spend: DataFrame, touched: DataFrame, as_of: datetime, day: date
-) -> None:
-    """If the calendar moves, all campaign-days that enter or leave it count as touched."""
-    dates = materialize(date_dimension(spend, as_of, stored_calendar(release)), "dates")
-    both = dates.unionByName(release.read(DATES)).groupBy(F.col("full_date").alias("ad_date"))
-    moved = both.count().where(F.col("count") == 1)
-    if not moved.isEmpty():
-        release.write(DATES, dates)
-        crossing = rare_lookup_join(spend, moved.select("ad_date"), ["ad_date"], "semi")
-        widened = touched.union(crossing.select(*touched.columns))
-        touched = materialize(widened.distinct(), "touched")
-
-    days = daily_spend(release.read_matching(SPEND_ROWS, touched))
-    fresh = campaign_performance(days, dates, release.read(PLATFORMS), as_of)
-    scope = touched.withColumn("date_sk", surrogate_key(F.col("ad_date")))
-    changed = _patch_differences(release, FACT, _FACT_KEYS, scope, fresh)
+def _changed_days(spend: DataFrame, delta: DataFrame, moved: DataFrame) -> DataFrame:
+    """The campaign-days whose figures change, or that enter or leave the calendar.
+
+    The earlier figures are those of the rows that stay and the rows that were replaced. So one
+    aggregation gives both states, and the stored fact need not be read.
+    """
+    earlier = {"ad_cost": "old_cost", "raw_id": "old_id"}
+    current = spend.where(F.col(_ON_TOUCHED_DAY) | F.col(_ON_MOVED_DAY)).withColumns(
+        {old: F.when(~F.col(IS_NEW), F.col(column)) for column, old in earlier.items()}
+    )
+    replaced = delta.where(~F.col(IS_NEW)).drop(IS_NEW).withColumnsRenamed(earlier)
+    days = daily_spend(
+        current.unionByName(replaced, allowMissingColumns=True),
+        total("old_cost").alias("old_total"),
+        F.count("old_id").alias("old_records"),
+        F.count(IS_NEW).alias("n_rows"),
+    )
+    same_total = F.col("total_ad_cost").eqNullSafe(F.col("old_total"))
+    same_records = F.col("number_of_records") == F.col("old_records")
+    return (
+        days.join(F.broadcast(moved), "ad_date", "left")
+        .where(~(same_total & same_records) | F.isnotnull("drops"))
+        .withColumn("is_gone", (F.col("n_rows") == 0) | F.col("drops").eqNullSafe(True))
+        .select(*_DAY_KEYS, "platform", *FACT_MEASURES, "is_gone")
+    )
+
+
+def _refresh_fact(release: Release, days: DataFrame, as_of: datetime, day: date) -> None:
+    def as_fact(rows: DataFrame) -> DataFrame:
+        dates, platforms = release.read(DATES), release.read(PLATFORMS)
+        return campaign_performance(rows.drop("date_sk"), dates, platforms, as_of)
+
+    # A day that has left the calendar cannot look its key up there.
+    keyed = days.withColumn("date_sk", surrogate_key(F.col("ad_date")))
+    changed = _patch_differences(release, FACT, _FACT_KEYS, keyed, F.col("is_gone"), as_fact)
     release.patch(FACT_CHANGES, _FACT_KEYS, changed.withColumn("day", date_literal(day)))
 
 
 def _patch_differences(
-    release: Release, table: str, keys: Sequence[str], scope: DataFrame, fresh: DataFrame
+    release: Release,
+    table: str,
+    keys: Sequence[str],
+    differing: DataFrame,
+    is_gone: Column,
+    as_stored: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Make a table's rows with the keys of ``scope`` equal ``fresh``; return those written."""
-    values = F.struct(*fresh.drop(*keys, CREATED_AT, UPDATED_AT).columns)
-    stored = release.read_matching(table, scope.select(*keys)).select(*keys, values.alias("before"))
-    compared = fresh.withColumn("after", values).join(stored, list(keys), "full")
-    differing = materialize(compared.where(~F.col("before").eqNullSafe(F.col("after"))), table)
-    written = differing.where(F.isnotnull("after"))
-    release.patch(table, keys, written, gone=differing.where(F.isnull("after")))
+    """Drop the differing rows that are gone and write the others; return those written."""
+    differing = materialize(differing, table)
+    written = as_stored(differing.where(~is_gone))
+    release.patch(table, keys, written, gone=differing.where(is_gone))
     return written

@@ -10,7 +10,7 @@ from spendmart.functions.keys import surrogate_key
 from spendmart.models.deliveries import accepted, as_feeds, screen_lines
 from spendmart.models.fact import FACT_KEYS, FACT_MEASURES
 from spendmart.models.staging import stage_feed
-from spendmart.models.star import StarSchema, derive_star
+from spendmart.models.star import FACT, StarSchema, derive_star
 from spendmart.operators.spreading import spread
 from spendmart.operators.unions import tagged_union
 from spendmart.plans import campaigns, daily_spend, deliveries, export, raw_tables
@@ -137,7 +137,7 @@ def star_apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         deliveries.apply_delivery(inbox, target, day, DELIVERY_TIME)
 
     star, changes = StarSchema.read(target.current()), target.read(deliveries.FACT_CHANGES)
-    n_rows = star.fact.count()
+    n_rows = target.current().max_rows(FACT)
     # A campaign's changes fit one row, with an entry per calendar day at most. So a single shuffle
     # by campaign brings the fact to both its changes and its names.
     changed_days = (

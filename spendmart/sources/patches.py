@@ -6,14 +6,22 @@ which only the key is filled. The latest change of a key takes the place of all
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from spendmart.operators.lookups import exact_matches, lookup_join, rare_lookup_join
+from spendmart.operators.lookups import (
+    exact_matches,
+    flagged_matches,
+    lookup_join,
+    rare_lookup_join,
+)
 from spendmart.operators.ranking import first_per_key
+from spendmart.sources.scratch import materialize
+
+IS_NEW = "is_new"
 
 
 def change_schema(schema: StructType) -> StructType:
@@ -64,6 +72,27 @@ def current_matches(
     return lookup_join(found, latest, keys, recurring=True).where(is_current).select(*rows.columns)
 
 
+def current_flagged(
+    rows: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    wanted: Mapping[str, DataFrame],
+    version: int,
+) -> DataFrame:
+    """The ``flagged_matches`` among the rows of :func:`apply_changes`, from one scan of ``rows``.
+
+    ``IS_NEW`` marks those that came with the patch of the given version.
+    """
+    versions = rows.unionByName(changes, allowMissingColumns=True)
+    found = flagged_matches(versions.where(~F.col("_gone").eqNullSafe(True)), wanted)
+    latest = changes.groupBy(*keys).agg(F.max("_version").alias("_latest"))
+    return (
+        lookup_join(materialize(found, "matches"), latest, keys, recurring=True)
+        .where(F.col("_version").eqNullSafe(F.col("_latest")))
+        .select(*rows.columns, *wanted, F.col("_version").eqNullSafe(version).alias(IS_NEW))
+    )
+
+
 def apply_changes_sql(rows: str, changes: str, keys: Sequence[str], columns: Sequence[str]) -> str:
     """:func:`apply_changes` over two queries, as the text of a view."""
     key_list, column_list = ", ".join(keys), ", ".join(columns)

@@ -110,12 +110,25 @@ class Release:
         changes, keys = self._changes(table), self.tables[table]["keys"]
         return patches.current_matches(rows, changes, keys, wanted)
 
+    def read_flagged(self, table: str, wanted: Mapping[str, DataFrame]) -> DataFrame:
+        """Serve several lookups in a patched table by one scan; see ``patches.current_flagged``.
+
+        The rows of the table's latest patch are the new ones.
+        """
+        entry, rows, changes = self.tables[table], self.read_unpatched(table), self._changes(table)
+        return patches.current_flagged(rows, changes, entry["keys"], wanted, entry["version"])
+
     def read_unpatched(self, table: str, months: Collection[str] | None = None) -> DataFrame:
         """A table without its patches, whose columns and size can be told at no cost."""
         if table not in self.tables:
             raise LookupError(f"{self.root} has no table {table}")
         return self._scan(self._schema(table), self.folders(table, months))
 
+    def max_rows(self, table: str) -> int:
+        """An upper bound on a table's rows, from the files' footers: no patch is joined in."""
+        versions = self.read_unpatched(table).select().union(self._changes(table).select())
+        return versions.count()
+
     def folders(self, table: str, months: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table's rows, or those of the given months."""
         return [
