@@ -69,12 +69,12 @@ def materialize_spend(spend: DataFrame) -> DataFrame:
     return with_campaign_key(materialize(spend.drop("campaign_sk"), "spend", options))
 
 
-def staged_by_feed(spend: DataFrame, specs: Iterable[FeedSpec]) -> dict[str, DataFrame]:
+def staged_by_feed(
+    spend: DataFrame, specs: Iterable[FeedSpec], keep: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Split stored spend rows back into the staged feeds, to read those without parsing again."""
-    return {
-        spec.staged_view: spend.where(F.col("platform") == spec.platform).select(*STAGED_COLUMNS)
-        for spec in specs
-    }
+    staged = spend.select(*STAGED_COLUMNS, *keep)
+    return {spec.staged_view: staged.where(F.col("platform") == spec.platform) for spec in specs}
 
 
 def spend_measures() -> list[Column]:

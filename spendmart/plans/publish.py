@@ -16,7 +16,7 @@ from spendmart.operators.unions import union_all
 from spendmart.plans.build import record_options
 from spendmart.quality.checks import ERROR
 from spendmart.quality.report import QualityReport
-from spendmart.quality.suite import check_star
+from spendmart.quality.suite import HAS_PAYLOAD, check_star, mark_payloads
 from spendmart.sources.feeds import Feeds
 from spendmart.sources.warehouse import Release, Warehouse
 
@@ -67,12 +67,12 @@ def publish_if_sound(
     """
     as_of = build_time(as_of)
     with Warehouse.temporary(target.spark).next_release() as trial:
-        # Both the build and the staging checks read the spend rows, and payloads are parsed once.
-        spend = materialize_spend(spend_rows(source))
+        # Both the build and the feeds' checks read the spend rows, so payloads are read once.
+        spend = materialize_spend(spend_rows(mark_payloads(source), keep=[HAS_PAYLOAD]))
         star = derive_star(spend, source, as_of, calendar=calendar, is_stored=True, read_once=True)
         trial.write_all(star.tables())
         built = StarSchema.read(trial)
-        report = check_star(source, staged_by_feed(spend, source), built, as_of)
+        report = check_star(source, staged_by_feed(spend, source, keep=[HAS_PAYLOAD]), built, as_of)
     if not report.passed:
         return PublishAttempt(built, report, target.current())
     with target.next_release() as release:

@@ -32,8 +32,13 @@ def has_future_date(today: date | None = None) -> Column:
     return F.col("ad_date") > date_literal(today or build_time().date())
 
 
-def filled_share(column: str) -> Column:
-    """Aggregate: the share of rows in which a column is not null; null if there are no rows."""
+def filled_share(column: str, weight: str | None = None) -> Column:
+    """Aggregate: the share of rows in which a column is not null; null if there are no rows.
+
+    ``weight`` names a column that tells how many rows each one stands for.
+    """
+    if weight:
+        return F.try_divide(F.sum(F.isnotnull(column).cast("int") * F.col(weight)), F.sum(weight))
     return F.try_divide(F.count(column), F.count("*"))
 
 

@@ -38,6 +38,9 @@ class Check:
     ``tallies`` maps sources to aggregates, whose results are added up. All tallies of one source
     share a single pass, so this is the way for checks that can share any work.
     ``violations`` builds a DataFrame whose rows are counted, for a check that stands alone.
+
+    A shared source may fail for a reason that does not concern this check. The aggregate is then
+    taken from ``fallback``.
     """
 
     relation: str
@@ -46,6 +49,7 @@ class Check:
     severity: str = ERROR
     tallies: Mapping[Source, Column] = field(default_factory=dict)
     violations: Callable[[Relations], DataFrame] | None = None
+    fallback: Source | None = None
 
 
 class CheckResult(NamedTuple):
@@ -107,14 +111,19 @@ def run_checks(spark: SparkSession, relations: Relations, checks: Sequence[Check
     return report
 
 
-def _tally(relations: Relations, source: Source, checks: Sequence[Check]) -> Counts:
+def _tally(
+    relations: Relations, source: Source, checks: Sequence[Check], instead: Source | None = None
+) -> Counts:
     """Compute tallies in one scan. If that fails, try them singly to find the one at fault."""
+    read = instead or source
     try:
-        rows = relations[source] if isinstance(source, str) else source(relations)
+        rows = relations[read] if isinstance(read, str) else read(relations)
         row = rows.agg(*(check.tallies[source] for check in checks)).first()
     except _CHECK_ERRORS:
         if len(checks) > 1:
             return [count for check in checks for count in _tally(relations, source, [check])]
+        if checks[0].fallback and not instead:
+            return _tally(relations, source, checks, checks[0].fallback)
         return _not_evaluated(checks[0])
     return [(check, int(count or 0)) for check, count in zip(checks, row)]
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import UPDATED_AT, build_time, time_literal
@@ -22,7 +22,8 @@ from spendmart.sources.feeds import Feeds, FeedSpec, platform_names
 from spendmart.sources.folders import RAW_SCHEMA
 from spendmart.sources.warehouse import Warehouse
 
-_DIMENSION_OF = {"campaign_sk": CAMPAIGNS, "date_sk": DATES, "platform_sk": PLATFORMS}
+HAS_PAYLOAD = "has_payload"
+
 _DATE_ATTRIBUTES = ("year", "month", "week", "day_of_week", "day_name", "is_weekend", "is_holiday")
 
 
@@ -36,14 +37,23 @@ def check_star(
 ) -> QualityReport:
     """Run the standard suite over all three layers, whether or not they are published."""
     raw = {spec.raw_table: rows for spec, rows in feeds.items()}
-    suite = standard_checks(list(feeds), build_time(as_of))
+    are_marked = bool(staged) and all(HAS_PAYLOAD in rows.columns for rows in staged.values())
+    suite = standard_checks(list(feeds), build_time(as_of), payloads_marked=are_marked)
     return run_checks(star.fact.sparkSession, {**raw, **staged, **star.tables()}, suite)
 
 
-def standard_checks(specs: Sequence[FeedSpec], as_of: datetime) -> list[Check]:
+def mark_payloads(feeds: Feeds) -> Feeds:
+    """Add ``HAS_PAYLOAD``. If the staged feeds keep it, no check has to read a raw payload."""
+    has_payload = F.isnotnull("raw_payload")
+    return {spec: raw.withColumn(HAS_PAYLOAD, has_payload) for spec, raw in feeds.items()}
+
+
+def standard_checks(
+    specs: Sequence[FeedSpec], as_of: datetime, *, payloads_marked: bool = False
+) -> list[Check]:
     """The checks for a star schema built from the given feeds."""
     return [
-        *(check for spec in specs for check in _feed_checks(spec)),
+        *(check for spec in specs for check in _feed_checks(spec, payloads_marked)),
         _in_any_feed(specs, "negative_costs", checks.has_negative_cost()),
         _in_any_feed(specs, "future_dates", checks.has_future_date(as_of.date())),
         *_dimension_checks(platform_names(specs)),
@@ -79,7 +89,7 @@ def accepted_values(relation: str, column: str, accepted: Sequence[str]) -> Chec
     )
 
 
-def _feed_checks(spec: FeedSpec) -> list[Check]:
+def _feed_checks(spec: FeedSpec, payloads_marked: bool) -> list[Check]:
     def repeated_ids(tables: Relations):
         return checks.check_unique(tables[spec.raw_table], "id")
 
@@ -89,11 +99,26 @@ def _feed_checks(spec: FeedSpec) -> list[Check]:
         *not_null(spec.staged_view, STAGED_COLUMNS),
         Check(spec.staged_view, "unique", "raw_id", tallies=n_repeated),
         accepted_values(spec.staged_view, "platform", [spec.platform]),
-        *not_null(spec.raw_table, RAW_SCHEMA.names),
+        *_raw_not_null(spec, payloads_marked),
         Check(spec.raw_table, "unique", "id", tallies=n_repeated),
     ]
 
 
+def _raw_not_null(spec: FeedSpec, payloads_marked: bool) -> list[Check]:
+    """Every raw row has one staged row, so with the mark the staged feed's pass serves both."""
+    if not payloads_marked:
+        return not_null(spec.raw_table, RAW_SCHEMA.names)
+    lacks = {
+        "id": F.isnull("raw_id"),
+        "synced_timestamp": F.isnull("synced_timestamp"),
+        "raw_payload": ~F.col(HAS_PAYLOAD),
+    }
+    return [
+        Check(spec.raw_table, "not_null", column, tallies={spec.staged_view: F.count_if(is_null)})
+        for column, is_null in lacks.items()
+    ]
+
+
 def _in_any_feed(specs: Sequence[FeedSpec], name: str, defect: Column) -> Check:
     """A failure is a staged feed in which any row has the defect."""
     return Check("staging", name, tallies={spec.staged_view: F.bool_or(defect) for spec in specs})
@@ -123,19 +148,41 @@ def _fact_checks(as_of: datetime) -> list[Check]:
         suspects = checks.possible_duplicates(tables[FACT], FACT_KEYS)
         return checks.check_no_duplicates(suspects, FACT_KEYS)
 
-    def looked_up(tables: Relations):
-        return look_up_keys(tables[FACT], {key: tables[dim] for key, dim in _DIMENSION_OF.items()})
+    def single_rows(tables: Relations):
+        return tables[FACT].withColumn("n_rows", F.lit(1))
+
+    def n_rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_rows")))
+
+    def on_values(name: str, column: str, tally: Column, severity: str = checks.ERROR) -> Check:
+        return Check(FACT, name, column, severity, {_condensed_fact: tally}, fallback=single_rows)
 
-    def orphans(is_orphan: Column | str):
-        return {looked_up: F.count_if(is_orphan)}
+    def orphans(is_orphan: Column):
+        return {_condensed_fact: n_rows(is_orphan)}
 
-    too_few_costs = checks.filled_share("total_ad_cost") < checks.MIN_FILLED_SHARE
+    too_few_costs = checks.filled_share("total_ad_cost", "n_rows") < checks.MIN_FILLED_SHARE
     is_stale = F.max(UPDATED_AT) < time_literal(as_of - checks.MAX_AGE)
     return [
-        *not_null(FACT, (*FACT_KEYS, *FACT_MEASURES)),
-        *(Check(FACT, "relationships", k, tallies=orphans(is_unmatched(k))) for k in _DIMENSION_OF),
-        Check(FACT, "not_null_proportion", "total_ad_cost", tallies={FACT: too_few_costs}),
-        Check(FACT, "recency", UPDATED_AT, severity=checks.WARN, tallies={FACT: is_stale}),
+        *(on_values("not_null", c, n_rows(F.isnull(c))) for c in (*FACT_KEYS, *FACT_MEASURES)),
+        *(Check(FACT, "relationships", k, tallies=orphans(is_unmatched(k))) for k in FACT_KEYS),
+        on_values("not_null_proportion", "total_ad_cost", too_few_costs),
+        on_values("recency", UPDATED_AT, is_stale, severity=checks.WARN),
         Check(FACT, "no_duplicates", violations=repeated_keys),
-        Check(FACT, "foreign_keys", severity=checks.WARN, tallies=orphans(ANY_NOT_IN)),
+        Check(FACT, "foreign_keys", severity=checks.WARN, tallies=orphans(F.col(ANY_NOT_IN))),
     ]
+
+
+def _condensed_fact(tables: Relations) -> DataFrame:
+    """The fact with its keys looked up, as ``n_rows`` per campaign and combination of defects.
+
+    Dates and platforms are few, and are looked up where the rows are. Values are then reduced to
+    whether they are filled, so only a few rows per campaign meet the large campaign dimension.
+    """
+    fact = look_up_keys(tables[FACT], {"date_sk": tables[DATES], "platform_sk": tables[PLATFORMS]})
+    others = fact.drop("campaign_sk", ANY_NOT_IN, UPDATED_AT).columns
+    filled = (F.when(F.isnotnull(column), True).alias(column) for column in others)
+    newest = [F.max(UPDATED_AT).alias(UPDATED_AT)] if UPDATED_AT in fact.columns else []
+    kinds = fact.groupBy("campaign_sk", F.col(ANY_NOT_IN).alias("_other_not_in"), *filled)
+    counted = kinds.agg(F.count("*").alias("n_rows"), *newest)
+    looked_up = look_up_keys(counted, {"campaign_sk": tables[CAMPAIGNS]})
+    return looked_up.withColumn(ANY_NOT_IN, F.col(ANY_NOT_IN) | F.col("_other_not_in"))

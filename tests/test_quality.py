@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -12,6 +13,7 @@ from spendmart.models.spend import spend_rows
 from spendmart.models.staging import stage_feeds
 from spendmart.models.star import CAMPAIGNS, DATES, FACT, PLATFORMS, derive_star
 from spendmart.plans.build import build_star
+from spendmart.plans.publish import publish_if_sound
 from spendmart.quality import checks
 from spendmart.quality.quarantine import QUARANTINE_TABLE, quarantine_feeds
 from spendmart.quality.report import QualityReport, run_checks
@@ -26,8 +28,8 @@ from spendmart.sources.feeds import (
 )
 from spendmart.sources.folders import RAW_SCHEMA
 from spendmart.sources.literals import literal_table
-from tests.builders import AS_OF, files_under, make_feeds, raw_row
-from tests.compare import bag
+from tests.builders import AS_OF, files_under, make_feeds, raw_row, write_tables
+from tests.compare import bag, plan_of
 
 
 @pytest.fixture
@@ -86,6 +88,59 @@ def test_a_check_that_cannot_run_fails_alone(spark):
     assert outcomes == [(0, "pass"), (None, "error"), (0, "pass"), (None, "error")]
 
 
+def test_a_gate_counts_nulls_in_the_passes_that_it_makes_anyway(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    # The broken payload is made up for the test.
+    rows = [raw_row(1), raw_row(1), raw_row(None, None), (2, None, None), (3, AS_OF, "{broken")]
+    feeds = read_feeds(spark, write_tables(tmp_path / "feeds", raw_google_ads=rows))
+    frame = type(spark.range(0))
+    scans, first = [], frame.first
+
+    def record_and_run(tallies):
+        scans.extend(re.findall("ReadSchema: (.*)", plan_of(tallies)))
+        return first(tallies)
+
+    monkeypatch.setattr(frame, "first", record_and_run)
+    report = publish_if_sound(feeds, warehouse, AS_OF).report
+    of_raw = {r[1:3]: r.failures for r in report.results if r.relation == "raw_google_ads"}
+    assert of_raw == {
+        ("not_null", "id"): 1,
+        ("not_null", "synced_timestamp"): 2,
+        ("not_null", "raw_payload"): 1,
+        ("unique", "id"): 1,
+    }
+    assert not any("raw_payload" in scan for scan in scans)
+    assert sum("date_sk:string,platform_sk" in scan for scan in scans) == 1
+
+
+def test_odd_fact_rows_count_one_by_one_and_lost_columns_fail_alone(spark):
+    fact = literal_table(
+        spark,
+        [("c", "d", "p", 1, 1), *[("c", "x", "x", None, 1), (None, None, "p", 2, None)] * 2],
+        "campaign_sk string, date_sk string, platform_sk string, "
+        "total_ad_cost int, number_of_records int",
+    )
+    tables = {
+        FACT: fact,
+        CAMPAIGNS: literal_table(spark, [("other",), (None,)], "campaign_sk string"),
+        DATES: literal_table(spark, [("d",), ("d",)], "date_sk string"),
+        PLATFORMS: literal_table(spark, [("p",)], "platform_sk string"),
+    }
+    suite = [c for c in standard_checks(STANDARD_FEEDS, AS_OF) if c.relation == FACT and c.tallies]
+
+    def failures(some_checks, **changed) -> list:
+        report = run_checks(spark, {**tables, **changed}, some_checks)
+        return [result.failures for result in report.results]
+
+    stale = fact.withColumn("dbt_updated_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    assert failures(suite, **{FACT: stale}) == [2, 2, 0, 2, 2, 3, 2, 2, 1, 1, 2]
+    assert failures(suite, **{FACT: stale.limit(0)}) == [0] * 11
+    not_null_key, *_, recency, foreign_keys = suite
+    assert failures([recency, foreign_keys]) == [None, 2]
+    assert failures([not_null_key, foreign_keys], **{DATES: spark.range(1)}) == [2, None]
+
+
 def test_a_further_feed_brings_its_own_checks():
     assert len(standard_checks([*STANDARD_FEEDS, PODCAST_ADS], AS_OF)) == 77 + 13
 
