@@ -25,6 +25,7 @@ CALENDAR_DAYS = 730
 NATIONAL_AREA = "national"
 
 _BELOW_ANY_ID, _ROOM_FOR_IDS = Decimal(-(2**63) - 1), Decimal(2**65)
+_SPAN = {"first_date": F.min, "last_date": F.max}
 
 
 @dataclass(frozen=True)
@@ -57,22 +58,36 @@ def latest_sightings(rows: DataFrame, seen: Column | None = None) -> DataFrame:
     return rows.groupBy("campaign_sk", "platform").agg(latest)
 
 
-def counted_sightings(spend: DataFrame, keys: Sequence[str]) -> DataFrame:
+def counted_sightings(
+    spend: DataFrame, keys: Sequence[str], *, with_span: bool = False
+) -> DataFrame:
     """Each campaign's ``n_rows``, and a ``sighting`` with its id and current name.
 
     To take the greatest of a struct, Spark sorts all rows of a task, names included, and a large
     task spills them. Numbers are reduced in a hash table, so the rows first shrink that way to one
     per campaign and name. Only those are sorted. ``keys`` must include ``campaign_id``.
+
+    ``with_span`` adds each campaign's first and last spend date, for :func:`bounding_dates`.
     """
     epoch, place = _sync_order(spend)
+    span = _SPAN if with_span else {}
     names = spend.groupBy(*keys, "campaign_name", epoch.alias("epoch")).agg(
-        F.max(place).alias("place"), F.count("*").alias("n_rows")
+        F.max(place).alias("place"),
+        F.count("*").alias("n_rows"),
+        *(bound("ad_date").alias(name) for name, bound in span.items()),
     )
     return names.groupBy(*keys).agg(
-        F.max(sighting("epoch", "place")).alias("sighting"), F.sum("n_rows").alias("n_rows")
+        F.max(sighting("epoch", "place")).alias("sighting"),
+        F.sum("n_rows").alias("n_rows"),
+        *(bound(name).alias(name) for name, bound in span.items()),
     )
 
 
+def bounding_dates(campaigns: DataFrame) -> DataFrame:
+    """Both ends of each campaign's span as ``ad_date``. They give the calendar of all its rows."""
+    return campaigns.select(F.explode(F.array(*_SPAN)).alias("ad_date"))
+
+
 def campaign_columns() -> list[Column]:
     """The descriptive columns of the campaign dimension, from a row with a ``sighting``."""
     return [

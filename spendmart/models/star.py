@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spendmart.models.dimensions import (
     DEFAULT_CALENDAR,
     CalendarOptions,
+    bounding_dates,
     campaign_dimension,
     counted_sightings,
     date_dimension,
@@ -127,19 +128,23 @@ def derive_star(
     they are parsed, and reading that dimension after all would take a second parse.
 
     ``read_once`` is for a build that stores all four tables. Its fact comes straight out of the
-    shuffle, with no copy of the daily rows in scratch space.
+    shuffle, with no copy of the daily rows in scratch space, and its calendar from the first and
+    last dates of the campaigns, with no further scan of the rows.
     """
     if with_names:
         spend = spend if is_stored else materialize_spend(spend)
-        campaigns = counted_sightings(spend, CAMPAIGN_PARTS)
+        campaigns = counted_sightings(spend, CAMPAIGN_PARTS, with_span=read_once)
         sightings = with_campaign_key(materialize(campaigns, "campaigns"))
         daily = clustered_daily_spend(spend, sightings)
     else:
         daily = daily_spend(spend)
         sightings = latest_sightings(spend)
-    daily = daily if read_once else materialize(daily, "daily")
+    if read_once:
+        dated = bounding_dates(sightings) if with_names else spend
+    else:
+        dated = daily = materialize(daily, "daily")
     platforms = platform_dimension(spend.sparkSession, specs, as_of)
-    dates = date_dimension(spend if read_once else daily, as_of, calendar)
+    dates = date_dimension(dated, as_of, calendar)
     return StarSchema(
         campaigns=campaign_dimension(sightings, as_of),
         platforms=platforms,

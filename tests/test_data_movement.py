@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spendmart.audits.contents import profile_columns
 from spendmart.functions.dates import CREATED_AT, UPDATED_AT
 from spendmart.models import spend
+from spendmart.models.dimensions import CalendarOptions
 from spendmart.models.star import FACT, StarSchema
 from spendmart.operators import lookups, spreading
 from spendmart.plans import deliveries
@@ -121,6 +122,34 @@ def test_extract_rows_are_not_shuffled_once_they_have_names(
     assert read_extract(Warehouse(spark, address)).count() == len(CHARGES)
 
 
+@pytest.mark.parametrize(
+    ("rows", "days", "n_extracted"),
+    [
+        ([], [], 0),
+        ([raw_row(1, day=None)], [], 0),
+        (
+            [
+                raw_row(None, None, campaign=None, name=None, day="2025-03-01"),
+                *[raw_row(1, name="Earlier name", cost=None, day="2025-03-04")] * 2,
+                raw_row(2, day=None),
+            ],
+            [1, 2, 3, 4],
+            2,
+        ),
+    ],
+    ids=["empty", "undated", "odd"],
+)
+def test_a_refresh_scans_no_charges_for_its_calendar(
+    spark, warehouse, tmp_path, written_plans, rows, days, n_extracted
+):
+    address, calendar = str(tmp_path / "extract"), CalendarOptions(days=None)
+    refresh_reporting(make_feeds(spark, rows), warehouse, address, AS_OF, calendar=calendar)
+    dates = StarSchema.read(warehouse.current()).dates
+    assert bag(dates.select("full_date")) == {(date(2025, 3, day),): 1 for day in days}
+    assert read_extract(Warehouse(spark, address)).count() == n_extracted
+    assert not any("ReadSchema: struct<ad_date:date>" in plan for plan in written_plans)
+
+
 def test_a_stopped_and_restarted_build_shuffles_no_name_per_day(
     spark, warehouse, written_plans, monkeypatch
 ):
